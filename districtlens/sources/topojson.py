@@ -1,0 +1,215 @@
+"""Writing, checking and reading TopoJSON web maps.
+
+Documents are ordinary TopoJSON with each arc and each feature on a line of its own. That lets many
+tasks write one document, and many tasks read it back.
+"""
+
+import json
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from districtlens.execution import broadcast_if_small, counted, measured
+from districtlens.functions.crs import WGS84
+from districtlens.operators.fields import quoted
+from districtlens.operators.quantize import fit_grids, grid_positions, grid_steps
+from districtlens.operators.ranking import number_rows
+from districtlens.operators.topology import POINTS_ALONG_RING, RING, Topology, nest_uses
+from districtlens.sources.files import WrittenFiles, file_name, write_files
+
+_OPENING = '{"type":"Topology",'
+_CLOSING = "]}}}"
+_DOCUMENT = "type string, transform struct<scale:array<double>, translate:array<double>>"
+
+
+class BrokenMapError(ValueError):
+    """A written map cannot be read, or does not show what it was made from."""
+
+
+def write_topojson(
+    topology: Topology,
+    folder: str,
+    name: str,
+    properties: Sequence[str] | None = None,
+    grids: DataFrame | None = None,
+) -> WrittenFiles:
+    """Write one document per map, whose one object is called `name`.
+
+    Every feature is written, even one without a shape, with the given attributes or all of them as
+    typed properties. `grids` replace the grids that the maps would get by themselves. The list of
+    files that is returned also has the maps' keys.
+    """
+    by, key = topology.by, F.struct(*topology.key)
+    maps, n_maps = counted(
+        topology.features.groupBy(*by)
+        .agg(F.min(key).alias("_first"))
+        .join(fit_grids(topology) if grids is None else grids, by, "left")
+        .withColumn("_file", file_name(name, by, ".topojson"))
+    )
+    lookup = broadcast_if_small(maps, n_maps)
+    arcs = _numbered_arcs(topology)
+
+    refs = topology.refs.join(arcs.select(*topology.arc_key, "arc_no"), topology.arc_key)
+    shapes = nest_uses(refs, topology.key, F.expr("if(reversed, ~arc_no, arc_no)"), "_arcs")
+    features = topology.features.join(shapes, topology.key, "left").join(lookup, by, "left")
+    feature = _feature_json(topology.features.columns if properties is None else properties)
+    arc = F.to_json(grid_steps())
+
+    no_arc, no_feature = F.lit(None).cast("bigint"), F.lit(None)
+    sections = [
+        maps.select("_file", _frame_json(name)).select("_file", "pos", no_arc, no_feature, "col"),
+        arcs.join(lookup, by, "left").select(
+            "_file", F.lit(1), "arc_no", no_feature, _listed(arc, F.expr("arc_no = 0"))
+        ),
+        features.select("_file", F.lit(3), no_arc, key, _listed(feature, key == F.col("_first"))),
+    ]
+    fragments = reduce(DataFrame.union, sections).toDF("file", "section", "arc", "feature", "data")
+    write_files(fragments.withColumn("data", F.expr("binary(data)")), folder)
+    return WrittenFiles(folder, maps.select(*by, F.col("_file").alias("file")))
+
+
+def check_topojson(files: WrittenFiles) -> DataFrame:
+    """Read maps back, fail unless all parse and all arc indexes resolve, and describe each one.
+
+    Adds n_features, n_multi (with several polygons), n_null (without a shape), n_arcs, n_arc_points,
+    scale and translate to the list of files.
+    """
+    frame = ", ".join(f"max(if(kind = '{kind}', text, NULL))" for kind in ("head", "mid", "tail"))
+    aggregates = [
+        "count_if(kind = 'feature') AS n_features",
+        "count_if(array_size(polygons) > 1) AS n_multi",
+        "count_if(kind = 'feature' AND polygons IS NULL) AS n_null",
+        "count_if(kind = 'arc') AS n_arcs",
+        "coalesce(sum(array_size(steps)), 0) AS n_arc_points",
+        "count_if(kind NOT IN ('arc', 'feature')) AS n_frame_lines",
+        "count_if(kind IN ('arc', 'feature') AND NOT has_comma) AS n_list_ends",
+        "bool_and(parses) AS parses",
+        "max(array_max(transform(flatten(flatten(polygons)), i -> greatest(i, ~i)))) AS last_index",
+        f"from_json(concat({frame}), '{_DOCUMENT}') AS document",
+    ]
+    sound = """
+        parses AND document.type = 'Topology' AND n_frame_lines = 3
+        AND n_list_ends = sign(n_arcs) + sign(n_features) AND coalesce(last_index, -1) < n_arcs"""
+    described = _lines(files).groupBy("file").agg(*map(F.expr, aggregates))
+    described, found = measured(
+        files.names.join(described, "file", "left"), broken=F.expr(f"min(if({sound}, NULL, file))")
+    )
+    if found["broken"]:
+        raise BrokenMapError(f"{found['broken']} in {files.folder} is not a sound map")
+    counts = ["n_features", "n_multi", "n_null", "n_arcs", "n_arc_points"]
+    return described.select(*files.names.columns, *counts, "document.transform.*")
+
+
+def read_topojson(files: WrittenFiles, crs: str = WGS84) -> Topology:
+    """Decode written maps, by file. Features have feature_no and their properties as JSON."""
+    lines = number_rows(_lines(files), ["file", "kind"], ["block", "line"], "number")
+    lines, n_lines = counted(lines)
+    grids = lines.where("kind = 'head'").selectExpr(
+        "file", f"from_json(concat(text, ']}}'), '{_DOCUMENT}').transform AS grid"
+    )
+    arcs = lines.where("kind = 'arc'").join(broadcast_if_small(grids, n_lines), "file")
+    point = """named_struct(
+        'x', grid.translate[0] + grid.scale[0] * at[0],
+        'y', grid.translate[1] + grid.scale[1] * at[1])"""
+    arcs = arcs.withColumn("path", grid_positions("steps")).selectExpr(
+        "file", "number AS arc_id", f"transform(path, at -> {point}) AS points"
+    )
+    features = lines.where("kind = 'feature'").withColumnRenamed("number", "feature_no")
+    key = ["file", "feature_no"]
+    refs = (
+        features.selectExpr(*key, "posexplode(polygons) AS (polygon_no, rings)")
+        .selectExpr("*", "posexplode(rings) AS (ring_no, indexes)")
+        .selectExpr(*key, *RING, "posexplode(indexes) AS (seq, index)")
+        .selectExpr(*key, *RING, "seq", "greatest(index, ~index) AS arc_id", "index < 0 AS reversed")
+    )
+    return Topology(features.select(*key, "properties"), arcs, refs, ["file"], key, crs, n_lines)
+
+
+def verify_topojson(files: WrittenFiles, source: Topology) -> None:
+    """Fail unless every decoded ring closes and every point is within a grid step of its source."""
+    decoded = read_topojson(files)
+    ends = f"struct(seq, {POINTS_ALONG_RING}[0] AS start, element_at({POINTS_ALONG_RING}, -1) AS end)"
+    open_rings = (
+        decoded.uses()
+        .groupBy(*decoded.key, *RING)
+        .agg(F.expr(f"sort_array(collect_list({ends})) AS uses"))
+        .where("uses.end != concat(slice(uses.start, 2, size(uses)), array(uses[0].start))")
+    )
+    near = "abs(p.x - q.x) <= step_x AND abs(p.y - q.y) <= step_y"
+    strayed_arcs = (
+        _numbered_arcs(source)
+        .join(files.names.join(fit_grids(source), source.by), source.by)
+        .join(decoded.arcs.toDF("file", "arc_no", "decoded"), ["file", "arc_no"], "full")
+        .where(f"forall(zip_with(points, decoded, (p, q) -> {near}), ok -> ok) IS NOT TRUE")
+    )
+    faults = open_rings.select("file").union(strayed_arcs.select("file"))
+    if broken := faults.agg(F.min("file")).first()[0]:
+        raise BrokenMapError(f"{broken} in {files.folder} does not decode to its source")
+
+
+def _numbered_arcs(topology: Topology) -> DataFrame:
+    arcs = topology.arcs.select(*topology.arc_key, "points")
+    return number_rows(arcs, topology.by, ["arc_id"], "arc_no", max_rows=topology.max_arcs)
+
+
+def _listed(item: Column, is_first: Column) -> Column:
+    return F.concat(F.when(is_first, "\n").otherwise(",\n"), item)
+
+
+def _frame_json(name: str) -> Column:
+    """The text before the arcs, between arcs and features, and after the features, by section."""
+    transform = F.expr("""
+        if(step_x IS NULL, '', concat('"transform":', to_json(named_struct(
+            'scale', array(step_x, step_y), 'translate', array(origin_x, origin_y))), ','))""")
+    head = F.concat(F.lit(_OPENING), transform, F.lit('"arcs":['))
+    middle = f'\n],"objects":{{{json.dumps(name)}:{{"type":"GeometryCollection","geometries":['
+    frame = F.create_map(F.lit(0), head, F.lit(2), F.lit(middle), F.lit(4), F.lit(f"\n{_CLOSING}\n"))
+    return F.explode(frame).alias("pos", "col")
+
+
+def _feature_json(properties: Sequence[str]) -> Column:
+    values = f"struct({', '.join(map(quoted, properties))})"
+    return F.expr(f"""concat(
+        CASE WHEN _arcs IS NULL THEN '{{"type":null'
+             WHEN size(_arcs) = 1 THEN concat('{{"type":"Polygon","arcs":', to_json(_arcs[0]))
+             ELSE concat('{{"type":"MultiPolygon","arcs":', to_json(_arcs)) END,
+        ',"properties":', to_json({values}, map('ignoreNullFields', 'false')), '}}')""")
+
+
+def _lines(files: WrittenFiles) -> DataFrame:
+    """The parsed lines of the documents. Columns block and line give their order in their file."""
+    scan = files.names.sparkSession.read.text(files.folder, recursiveFileLookup=True)
+    lines = scan.selectExpr(
+        "_metadata",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "trim(TRAILING ',' FROM value) AS text",
+        "endswith(value, ',') AS has_comma",
+        f"""CASE WHEN startswith(value, '{_OPENING}') THEN 'head'
+                 WHEN startswith(value, '[') THEN 'arc'
+                 WHEN startswith(value, '{{') THEN 'feature'
+                 WHEN value = '{_CLOSING}' THEN 'tail' ELSE 'mid' END AS kind""",
+    )
+    # The depth of a feature's arcs depends on its type, so they are first taken as text.
+    feature = "type string, arcs string, properties string"
+    parsed = files.own_rows(lines).selectExpr(
+        "* EXCEPT (_metadata)",
+        "if(kind = 'arc', from_json(text, 'array<array<bigint>>'), NULL) AS steps",
+        f"if(kind = 'feature', from_json(text, '{feature}'), NULL) AS feature",
+    )
+    nested = "if(feature.type = 'Polygon', concat('[', feature.arcs, ']'), feature.arcs)"
+    parsed = parsed.selectExpr(
+        "*", f"from_json({nested}, 'array<array<array<bigint>>>') AS polygons"
+    )
+    return parsed.selectExpr(
+        "* EXCEPT (text, feature)",
+        "if(kind IN ('arc', 'feature'), NULL, text) AS text",
+        "feature.properties AS properties",
+        """CASE kind
+           WHEN 'arc' THEN (array_size(steps) > 1 AND try_parse_json(text) IS NOT NULL) IS TRUE
+           WHEN 'feature' THEN try_parse_json(text) IS NOT NULL
+                AND (feature.type IS NULL) = (polygons IS NULL)
+           ELSE true END AS parses""",
+    )
