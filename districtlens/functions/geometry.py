@@ -23,6 +23,17 @@ def line_travel(line: str, axis: str) -> Column:
     return F.expr(_sum(_per_segment(line, f"abs(q.{axis} - p.{axis})")))
 
 
+def segment_id(start: str, end: str) -> Column:
+    """Sixteen bytes that identify a directed segment, and sort nearby segments near each other.
+
+    They are the place of the start on a Z-order curve, followed by a digest of both ends.
+    """
+    # Reading binary digits in base 4 puts a zero between every two of them.
+    spaced = "bigint(conv(bin(floor({} * 64) & 1073741823), 4, 10))".format
+    halves = f"2 * {spaced(f'{start}.x')} + {spaced(f'{start}.y')}", f"xxhash64({start}, {end})"
+    return F.concat(*(F.expr(f"unhex(lpad(hex({half}), 16, '0'))") for half in halves))
+
+
 def area(shape: str = GEOM) -> Column:
     """The area of the shells less that of the holes, whichever way the rings run."""
     return F.expr(_sum_over_rings(shape, f"abs({_clockwise_area('ring')})"))

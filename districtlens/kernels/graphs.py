@@ -6,14 +6,14 @@ numbered from 0.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from districtlens.kernels.arrays import offsets, ranges
 
 
-def dense_ranks(table: pa.Table, column: str) -> np.ndarray:
-    """Number the distinct values of a plain or struct column from 0, in rising order."""
-    fields = table.select([column]).flatten().to_pandas()
-    return fields.groupby(list(fields.columns)).ngroup().to_numpy()
+def dense_ranks(column: pa.ChunkedArray) -> np.ndarray:
+    """Number the distinct values of a column from 0, in rising order."""
+    return pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64) - 1
 
 
 def smallest_connected(node: np.ndarray, link: np.ndarray) -> np.ndarray:

@@ -1,7 +1,12 @@
-"""Whether shapes meet and how much area they share, for the shapes of one grid cell.
+"""Whether shapes meet and how much area they share, for all shapes of one grid cell at once.
 
-Nothing is clipped. Both questions come down to pairs of edges that lie above one another, which a
-sorted sweep finds without trying all pairs. Common borders and corners need no special cases.
+Nothing is clipped. Two facts settle both questions: which edges touch, and which rings start inside
+which shapes. The common area is the integral of y dx along those parts of either outline that lie
+inside the other (Green's theorem), and a ring goes in or out only where edges cross.
+
+Common borders and corners need no special cases, because ties are broken as if the second shape lay
+a little higher and a very little further east. Crossings are derived from the same comparisons as
+insideness, so rounding cannot set the two at odds (Smith and Dodgson, 2007).
 """
 
 from collections.abc import Iterator
@@ -12,195 +17,201 @@ import pyarrow as pa
 
 from districtlens.kernels.arrays import coordinates, lengths, offsets, ranges
 
+# Candidate pairs are handled in batches that fit a processor's cache.
 PAIRS_AT_ONCE = 1 << 15
 
-# Sums of trapezoids that cancel to within this share of their size are rounding noise.
-RELATIVE_NOISE = 1e-13
+# Areas below this share of the integrals that they are the difference of are numerical noise.
+RELATIVE_NOISE = 1e-14
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class Edges(NamedTuple):
-    """Directed segments. `side` is 1 if the owner's interior lies to the right, else -1."""
+    """Directed segments."""
 
     x0: np.ndarray
     y0: np.ndarray
     x1: np.ndarray
     y1: np.ndarray
-    owner: np.ndarray
-    side: np.ndarray
-    opens_ring: np.ndarray
 
     def take(self, index: np.ndarray) -> "Edges":
-        """The edges at these positions, or under this mask."""
+        """The edges at these positions."""
         return Edges(*(column[index] for column in self))
 
     def boxes(self) -> np.ndarray:
         """The bounding boxes, as rows min_x, min_y, max_x and max_y."""
-        starts, ends = (self.x0, self.y0), (self.x1, self.y1)
-        return np.concatenate([np.minimum(starts, ends), np.maximum(starts, ends)])
+        return np.concatenate([np.minimum(self[:2], self[2:]), np.maximum(self[:2], self[2:])])
+
+    def turn(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """1 where a point is left of its edge's line, -1 where it is right of it, else 0."""
+        return np.sign((self.x1 - self.x0) * (y - self.y0) - (self.y1 - self.y0) * (x - self.x0))
+
+    def height(self, x: np.ndarray) -> np.ndarray:
+        """Each edge's y at an x, never outside the edge's own range."""
+        run = np.where(self.x0 == self.x1, 1, self.x1 - self.x0)
+        y = self.y0 + (self.y1 - self.y0) * ((x - self.x0) / run)
+        return y.clip(np.minimum(self.y0, self.y1), np.maximum(self.y0, self.y1))
 
 
 class Outlines:
-    """The edges, bounding boxes and areas of a batch of non-null shapes."""
+    """A batch of non-null shapes, as edges that know their ring and rings that know their shape."""
 
     def __init__(self, shapes: pa.ListArray):
         polygons = shapes.flatten()
         rings = polygons.flatten()
         x, y = coordinates(rings)
-        ring_starts = offsets(lengths(rings))[:-1]
-        ring, start = ranges(ring_starts, lengths(rings) - 1)
-        x0, y0, x1, y1 = x[start], y[start], x[start + 1], y[start + 1]
+        sizes = lengths(rings) - 1
+        self.ring, start = ranges(offsets(lengths(rings))[:-1], sizes)
+        self.edges = Edges(x[start], y[start], x[start + 1], y[start + 1])
+        self.first_edge = offsets(sizes)[:-1]
+        self.shape = np.arange(len(shapes)).repeat(lengths(shapes)).repeat(lengths(polygons))
 
-        shape = np.repeat(np.repeat(np.arange(len(shapes)), lengths(shapes)), lengths(polygons))
         role = np.full(len(rings), -1.0)
         role[offsets(lengths(polygons))[:-1]] = 1.0
-        heights = (y0 - y[ring_starts][ring]) + (y1 - y[ring_starts][ring])
-        clockwise_area = np.bincount(ring, (x1 - x0) * heights / 2, len(rings))
-        side = role * np.sign(clockwise_area)
-
-        self.edges = Edges(x0, y0, x1, y1, shape[ring], side[ring], start == ring_starts[ring])
-        self.areas = np.bincount(shape, role * np.abs(clockwise_area), len(shapes))
-        self.sizes = np.bincount(self.edges.owner, minlength=len(shapes))
-        self.starts = offsets(self.sizes)[:-1]
+        floor = self.edges.y0[self.first_edge][self.ring]
+        clockwise = np.bincount(self.ring, _area_below(self.edges, floor), len(rings))
+        # 1 for a ring whose shape lies to its right, else -1.
+        self.side = role * np.sign(clockwise)
+        self.ring_areas = self.side * clockwise
+        self.areas = np.bincount(self.shape, self.ring_areas, len(shapes))
+
+        first = self.first_edge[np.searchsorted(self.shape, np.arange(len(shapes)))]
         self.boxes = np.array(
-            [end.reduceat(v, self.starts) for end in (np.minimum, np.maximum) for v in (x0, y0)]
+            [end.reduceat(axis, first) for end in (np.minimum, np.maximum) for axis in self.edges[:2]]
         )
 
-    def edges_of(self, shapes: np.ndarray) -> Edges:
-        """The edges of some shapes, each owned by its shape's position in `shapes`."""
-        owner, index = ranges(self.starts[shapes], self.sizes[shapes])
-        return self.edges.take(index)._replace(owner=owner)
-
-
-def overlapping_boxes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all pairs of a box of `a` and a box of `b` that share a point."""
-    found = [np.empty((2, 0), dtype=np.int64)]
-    for i, j in _overlapping_intervals(a[0], a[2], b[0], b[2]):
-        meet = (a[1][i] <= b[3][j]) & (b[1][j] <= a[3][i])
-        found.append(np.stack([i[meet], j[meet]]))
-    i, j = np.concatenate(found, axis=1)
-    return i, j
+    def integrals(self, edge: np.ndarray, x: np.ndarray, floor: float) -> np.ndarray:
+        """The integral of (y - floor) dx from the start of each edge's ring to x on that edge."""
+        steps = _area_below(self.edges, floor)
+        # Returning to zero after each ring keeps the running sum small, and so precise.
+        steps[self.first_edge - 1] -= np.roll(self.side * self.ring_areas, 1)
+        partial = self.edges.take(edge)
+        partial = partial._replace(x1=x, y1=partial.height(x))
+        return np.append(0, steps.cumsum())[edge] + _area_below(partial, floor)
 
 
-def compare(
-    a: Outlines, i: np.ndarray, b: Outlines, j: np.ndarray, measure: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of shapes a[i] and b[j]: do they share a point, and if `measure`, what area?
+def compare(a: Outlines, b: Outlines, measure: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of shapes a[i] and b[j] that share a point, and if `measure`, their common areas.
 
     A shape covers its rings and whatever lies inside an odd number of them.
     """
-    if len(np.unique(i)) > len(np.unique(j)):
-        a, i, b, j = b, j, a, i
-    meets, areas = np.zeros(len(i), dtype=bool), np.zeros(len(i))
-    order = np.argsort(i, kind="stable")
-    for pairs in np.split(order, np.flatnonzero(np.diff(i[order], prepend=-1)))[1:]:
-        one, others = a.edges_of(i[pairs[:1]]), j[pairs]
-        near = np.zeros(len(pairs), dtype=bool)
-        near[overlapping_boxes(one.boxes(), b.boxes[:, others])[1]] = True
-
-        # A shape whose box no edge comes near is wholly inside or wholly outside.
-        corners = b.starts[others[~near]]
-        within = pairs[~near][_enclosed(b.edges.x0[corners], b.edges.y0[corners], one)[0]]
-        meets[within], areas[within] = True, b.areas[j[within]]
-
-        if near.any():
-            pairs, edges = pairs[near], b.edges_of(others[near])
-            meets[pairs] = found = _meet(one, edges, len(pairs))
-            if measure:
-                areas[pairs] = _common_areas(one, edges.take(found[edges.owner]), len(pairs))
-
-    smaller = np.minimum(a.areas[i], b.areas[j])
-    return meets, np.where(areas >= smaller * (1 - 1000 * RELATIVE_NOISE), smaller, areas)
+    ring, j = _rings_inside(a, b, ties_below=True)
+    found = [(a.shape[ring], j, a.ring_areas[ring])]
+    ring, i = _rings_inside(b, a, ties_below=False)
+    found.append((i, b.shape[ring], b.ring_areas[ring]))
+
+    crossings = []
+    for e, f in _overlapping_boxes(a.edges.boxes(), b.edges.boxes()):
+        ours, theirs = a.edges.take(e), b.edges.take(f)
+        touch = _straddles(ours, theirs) & _straddles(theirs, ours)
+        touching = np.unique(a.shape[a.ring[e[touch]]] * len(b.areas) + b.shape[b.ring[f[touch]]])
+        found.append((*np.divmod(touching, len(b.areas)), np.zeros(len(touching))))
+        if measure:
+            cross, x, entering = _crossings(ours, theirs)
+            crossings.append((e[cross], f[cross], x, entering))
+
+    floor = min(a.boxes[1].min(), b.boxes[1].min())
+    ceiling = max(a.boxes[3].max(), b.boxes[3].max())
+    if crossings:
+        e, f, x, entering = map(np.concatenate, zip(*crossings))
+        weight = entering * a.side[a.ring[e]] * b.side[b.ring[f]]
+        term = weight * (b.integrals(f, x, floor) - a.integrals(e, x, floor))
+        found.append((a.shape[a.ring[e]], b.shape[b.ring[f]], term))
+
+    i, j, terms = map(np.concatenate, zip(*found))
+    pairs, pair = np.unique(i * len(b.areas) + j, return_inverse=True)
+    (i, j), areas = np.divmod(pairs, len(b.areas)), np.bincount(pair, terms)
+    widths = (a.boxes[2] - a.boxes[0])[i] + (b.boxes[2] - b.boxes[0])[j]
+    noise, smaller = RELATIVE_NOISE * widths * (ceiling - floor), np.minimum(a.areas[i], b.areas[j])
+    return i, j, np.select([areas <= noise, areas >= smaller - noise], [0.0, smaller], areas)
+
+
+def _area_below(edges: Edges, floor: np.ndarray | float) -> np.ndarray:
+    return (edges.x1 - edges.x0) * ((edges.y0 - floor) + (edges.y1 - floor)) / 2
+
+
+def _overlapping_boxes(a: np.ndarray, b: np.ndarray) -> Iterator[Pairs]:
+    """Batches of the pairs of a box of `a` and a box of `b` that share a point.
+
+    The plane is cut into horizontal strips, which are laid end to end and swept from west to east.
+    """
+    both = np.hstack([a, b])
+    west, south = both[:2].min(axis=1)
+    width, height = 2 * (both[2].max() - west) or 1.0, 2 * np.mean(both[3] - both[1]) or 1.0
+
+    def in_strips(boxes: np.ndarray) -> tuple[np.ndarray, ...]:
+        first, last = ((boxes[1::2] - south) / height).astype(np.int64)
+        box, strip = ranges(first, last - first + 1)
+        low, high = (strip * width + (boxes[end][box] - west) for end in (0, 2))
+        order = np.argsort(low)
+        return box[order], (strip == first[box])[order], low[order], high[order]
+
+    (a_box, a_opens, *a_span), (b_box, b_opens, *b_span) = in_strips(a), in_strips(b)
+    a, b = a.take(a_box, axis=1), b.take(b_box, axis=1)
+    for i, j in _overlapping_intervals(*a_span, *b_span):
+        # A pair counts only in its first common strip, which is the first of one of the two.
+        meet = (a_opens[i] | b_opens[j]) & (a[1][i] <= b[3][j]) & (b[1][j] <= a[3][i])
+        i, j = i[meet], j[meet]
+        meet = (a[0][i] <= b[2][j]) & (b[0][j] <= a[2][i])
+        yield a_box[i[meet]], b_box[j[meet]]
 
 
 def _overlapping_intervals(
     a_low: np.ndarray, a_high: np.ndarray, b_low: np.ndarray, b_high: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of closed intervals that overlap: one of the two starts within the other."""
-    yield from _starting_within(a_low, a_high, b_low, "left")
-    yield from ((i, j) for j, i in _starting_within(b_low, b_high, a_low, "right"))
-
-
-def _starting_within(
-    low: np.ndarray, high: np.ndarray, starts: np.ndarray, side: str
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    order = np.argsort(starts)
-    first = np.searchsorted(starts[order], low, side)
-    counts = np.searchsorted(starts[order], high, "right") - first
-    batches = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE, prepend=-1))
-    for begin, end in zip(batches, [*batches[1:], len(counts)]):
-        interval, position = ranges(first[begin:end], counts[begin:end])
-        yield interval + begin, order[position]
-
-
-def _enclosed(x: np.ndarray, y: np.ndarray, edges: Edges) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs (point, owner) where an odd number of the owner's edges pass above the point."""
-    left, right = np.minimum(edges.x0, edges.x1), np.maximum(edges.x0, edges.x1)
-    crossings = [np.empty(0, dtype=np.int64)]
-    for edge, point in _starting_within(left, right, x, "left"):
-        over = edges.take(edge)
-        above = _turn(over, x[point], y[point]) * (over.x1 - over.x0) < 0
-        crossings.append((over.owner * len(x) + point)[above & (x[point] < right[edge])])
-    pairs, counts = np.unique(np.concatenate(crossings), return_counts=True)
-    owner, point = np.divmod(pairs[counts % 2 == 1], max(len(x), 1))
-    return point, owner
-
-
-def _turn(edges: Edges, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """1 where the point is left of the edge's line, -1 where it is right of it, 0 where on it."""
-    return np.sign((edges.x1 - edges.x0) * (y - edges.y0) - (edges.y1 - edges.y0) * (x - edges.x0))
-
-
-def _meet(one: Edges, others: Edges, count: int) -> np.ndarray:
-    meets = np.zeros(count, dtype=bool)
-    i, j = overlapping_boxes(one.boxes(), others.boxes())
-    e, f = one.take(i), others.take(j)
-    f_straddles = _turn(e, f.x0, f.y0) * _turn(e, f.x1, f.y1) <= 0
-    e_straddles = _turn(f, e.x0, e.y0) * _turn(f, e.x1, e.y1) <= 0
-    meets[f.owner[e_straddles & f_straddles]] = True
-
-    # Where no edges touch, each ring lies wholly inside or wholly outside the other shape.
-    if not meets.all():
-        apart = others.take(~meets[others.owner])
-        theirs, mine = apart.take(apart.opens_ring), one.take(one.opens_ring)
-        meets[theirs.owner[_enclosed(theirs.x0, theirs.y0, one)[0]]] = True
-        meets[_enclosed(mine.x0, mine.y0, apart)[1]] = True
-    return meets
-
-
-def _common_areas(one: Edges, others: Edges, count: int) -> np.ndarray:
-    """A shape is the signed sum of the regions below its edges, so the area that two shapes share
-    is a signed sum, over pairs of edges, of half the area between the two edges."""
-    e, f = (_Lines.of(edges, one.x0[0], one.y0[0]) for edges in (one, others))
-    areas, magnitudes = np.zeros(count), np.zeros(count)
-    for i, j in _overlapping_intervals(e.low, e.high, f.low, f.high):
-        low, high = np.maximum(e.low[i], f.low[j]), np.minimum(e.high[i], f.high[j])
-        gap_low = e.height(i, low) - f.height(j, low)
-        gap_high = gap_low + (e.slope[i] - f.slope[j]) * (high - low)
-        gaps = np.abs(gap_low) + np.abs(gap_high)
-        np.divide(gap_low**2 + gap_high**2, gaps, out=gaps, where=gap_low * gap_high < 0)
-        half_between = gaps * (high - low) / 4
-        areas -= np.bincount(others.owner[j], half_between * e.sign[i] * f.sign[j], count)
-        magnitudes += np.bincount(others.owner[j], half_between, count)
-    return np.where(areas > RELATIVE_NOISE * magnitudes, areas, 0.0)
-
-
-class _Lines(NamedTuple):
-    """Edges as linear functions on intervals; `sign` is 1 if the interior lies below."""
-
-    low: np.ndarray
-    high: np.ndarray
-    base: np.ndarray
-    slope: np.ndarray
-    sign: np.ndarray
-
-    @classmethod
-    def of(cls, edges: Edges, origin_x: float, origin_y: float) -> "_Lines":
-        # A shear keeps areas, and stops the edges of a north-south border from all overlapping.
-        y0, y1 = edges.y0 - origin_y, edges.y1 - origin_y
-        x0, x1 = edges.x0 - origin_x + y0 / 2, edges.x1 - origin_x + y1 / 2
-        slope = np.divide(y1 - y0, x1 - x0, out=np.zeros(len(x0)), where=x0 != x1)
-        sign = edges.side * np.sign(x1 - x0)
-        return cls(np.minimum(x0, x1), np.maximum(x0, x1), np.where(x0 < x1, y0, y1), slope, sign)
-
-    def height(self, index: np.ndarray, x: np.ndarray) -> np.ndarray:
-        return self.base[index] + self.slope[index] * (x - self.low[index])
+) -> Iterator[Pairs]:
+    """Of two closed intervals that overlap, one starts within the other. Both lists are sorted."""
+    yield from _batches(b_low.searchsorted(a_low), b_low.searchsorted(a_high, "right"))
+    for j, i in _batches(a_low.searchsorted(b_low, "right"), a_low.searchsorted(b_high, "right")):
+        yield i, j
+
+
+def _batches(starts: np.ndarray, stops: np.ndarray) -> Iterator[Pairs]:
+    """The pairs of a range's number and an index within that range, a batch at a time."""
+    counts = stops - starts
+    firsts = np.flatnonzero(np.diff(counts.cumsum() // PAIRS_AT_ONCE, prepend=-1))
+    for first, stop in zip(firsts, [*firsts[1:], len(counts)]):
+        number, index = ranges(starts[first:stop], counts[first:stop])
+        yield number + first, index
+
+
+def _rings_inside(rings: Outlines, shapes: Outlines, ties_below: bool) -> Pairs:
+    """The pairs of a ring and a shape that has an odd number of edges above the ring's start."""
+    order = np.argsort(rings.edges.x0[rings.first_edge])
+    x, y, *_ = rings.edges.take(rings.first_edge[order])
+    side, below = ("right", np.less_equal) if ties_below else ("left", np.less)
+    ends = x.searchsorted(shapes.edges.x0, side), x.searchsorted(shapes.edges.x1, side)
+    above = []
+    for edge, ring in _batches(np.minimum(*ends), np.maximum(*ends)):
+        covered = below(y[ring], shapes.edges.take(edge).height(x[ring]))
+        above.append((shapes.shape[shapes.ring[edge]] * len(x) + ring)[covered])
+    pairs, counts = np.unique(np.concatenate(above), return_counts=True)
+    shape, ring = np.divmod(pairs[counts % 2 == 1], len(x))
+    return order[ring], shape
+
+
+def _straddles(e: Edges, f: Edges) -> np.ndarray:
+    return f.turn(e.x0, e.y0) * f.turn(e.x1, e.y1) <= 0
+
+
+def _crossings(e: Edges, f: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which pairs of edges cross, at what x, and 1 where e goes to the right of f, else -1.
+
+    Between its ends, edge e changes from lying under edge f to not doing so only by crossing f or
+    by passing under one of f's ends.
+    """
+
+    def e_end_under_f(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.subtract(x <= f.x1, x <= f.x0, dtype=np.int8) * (y <= f.height(x))
+
+    def e_under_f_end(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.subtract(e.x0 <= x, e.x1 <= x, dtype=np.int8) * (e.height(x) <= y)
+
+    entering = e_end_under_f(e.x1, e.y1) - e_end_under_f(e.x0, e.y0)
+    entering += e_under_f_end(f.x1, f.y1) - e_under_f_end(f.x0, f.y0)
+    cross = np.flatnonzero(entering)
+
+    e, f = e.take(cross), f.take(cross)
+    low, high = np.maximum(e.boxes()[0], f.boxes()[0]), np.minimum(e.boxes()[2], f.boxes()[2])
+    gap_low, gap_high = (np.abs(e.height(x) - f.height(x)) for x in (low, high))
+    along = gap_low / np.where(gap_low > 0, gap_low + gap_high, 1)
+    return cross, low + along * (high - low), entering[cross]

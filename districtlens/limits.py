@@ -4,13 +4,13 @@
 BROADCAST_ROWS = 200_000
 
 # Rows of one group that a task may sort or hold. Larger inputs are cut into slices of this size.
-TASK_ROWS = 250_000
+TASK_ROWS = 500_000
 
 # Bare numbers that a task may sort as one array.
 TASK_VALUES = 2_000_000
 
 # Points of either layer that a task of a spatial join compares at once.
-JOIN_POINTS = 100_000
+JOIN_POINTS = 200_000
 
 # Bytes of a shapefile that a task decodes at once.
 SHAPEFILE_BLOCK_BYTES = 16 * 1024 * 1024

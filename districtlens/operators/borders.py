@@ -3,22 +3,22 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from districtlens.execution import materialize
 from districtlens.functions.crs import with_crs, with_shape
-from districtlens.functions.geometry import GEOM, SHAPE_TYPE, line_length, oriented
+from districtlens.functions.geometry import GEOM, SHAPE_TYPE, line_length, oriented, segment_id
 from districtlens.kernels.arrays import each_line, shape_array
 from districtlens.kernels.rings import nest_rings, stitch_rings
-from districtlens.operators.graph import connected_components, z_order
+from districtlens.operators.graph import connected_components
 from districtlens.operators.topology import POINTS_ALONG_RING, arc_uses, build_topology
 
 
 def border_graph(layer: DataFrame, by: Sequence[str], node: str) -> DataFrame:
     """The graph in which the values of column `node` are neighbours if they share a segment."""
     uses = arc_uses(layer, by, ids=["fid", node])
-    return uses.select(*by, F.col(node).alias("node"), _arc_link()).distinct()
+    return uses.selectExpr(*by, f"`{node}` AS node", "arc_id AS link")
 
 
 def feature_contacts(layer: DataFrame) -> DataFrame:
@@ -26,10 +26,11 @@ def feature_contacts(layer: DataFrame) -> DataFrame:
 
     Features can only meet along whole arcs or at arc ends, so only those are matched.
     """
-    uses = arc_uses(layer, by=()).withColumn("length", line_length("points"))
-    start = f"{POINTS_ALONG_RING}[0]"
-    corner = f"named_struct('x0', {start}.x, 'y0', {start}.y, 'x1', {start}.x, 'y1', {start}.y)"
-    places = uses.selectExpr("fid", f"stack(2, arc_id, length, {corner}, 0D) AS (place, length)")
+    start = "element_at(points, if(reversed, -1, 1))"
+    uses = arc_uses(layer, by=()).withColumns(
+        {"length": line_length("points"), "corner": segment_id(start, start)}
+    )
+    places = uses.selectExpr("fid", "stack(2, arc_id, length, corner, 0D) AS (place, length)")
     places = materialize(places.distinct())
     return (
         places.withColumnRenamed("fid", "fid_a")
@@ -51,24 +52,24 @@ def dissolve(
     """
     topology = build_topology(with_shape(layer, oriented()), within)
     uses = materialize(
-        topology.refs.join(members, topology.key).select(
-            *by, F.struct("fid", "polygon_no").alias("node"), "arc_id", "reversed"
+        topology.refs.join(members, topology.key).selectExpr(
+            *by, "concat(fid, '/', polygon_no) AS node", "arc_id", "reversed"
         )
     )
-    pieces = connected_components(uses.select(*by, "node", _arc_link()), by)
+    pieces = connected_components(uses.withColumnRenamed("arc_id", "link"), by)
 
     # Every ring has its interior on the right, so an arc that is run both ways lies inside.
     outline = (
-        uses.groupBy(*by, "arc_id")
+        uses.groupBy("arc_id", *by)
         .agg(
             F.expr("min(node) AS node"),
             F.expr("min(reversed) AS reversed"),
             F.expr("min(reversed) = max(reversed) AS one_way"),
         )
         .where("one_way")
-        .join(pieces, [*by, "node"])
+        .join(pieces, ["node", *by])
         .join(topology.arcs, topology.arc_key)
-        .groupBy(*by, "component")
+        .groupBy("component", *by)
         .agg(F.expr(f"sort_array(collect_list({POINTS_ALONG_RING})) AS arcs"))
     )
 
@@ -79,7 +80,3 @@ def dissolve(
     polygons = outline.select(*by, "component", stitched("arcs").alias("polygons"))
     shape = F.expr("flatten(sort_array(collect_list(struct(component, polygons))).polygons)")
     return with_crs(polygons.groupBy(*by).agg(shape.alias(GEOM)), topology.crs)
-
-
-def _arc_link() -> Column:
-    return F.struct(z_order("arc_id.x0", "arc_id.y0").alias("z"), "arc_id.*").alias("link")

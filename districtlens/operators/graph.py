@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from districtlens import limits
@@ -28,7 +28,7 @@ def connected_components(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     Each pass merges the nodes that are connected within a block, and forgets the links that this
     leaves with one node. Passes are few if nearby links sort near each other.
     """
-    node_key, link_key = [*by, "node"], [*by, "link"]
+    node_key, link_key = ["node", *by], ["link", *by]
     graph, rows = counted(graph.select(*by, "node", "link"))
     schema = graph.select(*node_key, F.col("node").alias("component")).schema
     merges = []
@@ -45,11 +45,11 @@ def connected_components(graph: DataFrame, by: Sequence[str]) -> DataFrame:
         graph, rows = counted(merged.join(shared, link_key, "left_semi"))
 
     for earlier in reversed(merges):
-        later = merge.toDF(*by, "component", "merged")
-        merge = earlier.join(later, [*by, "component"], "left").select(
+        later = merge.toDF("component", *by, "merged")
+        merge = earlier.join(later, ["component", *by], "left").select(
             *node_key, F.coalesce("merged", "component").alias("component")
         )
-    return merge
+    return merge.select(*by, "node", "component")
 
 
 def hop_counts(graph: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,7 +73,7 @@ def hop_counts(graph: DataFrame, by: Sequence[str]) -> DataFrame:
 def neighbour_pairs(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     """`by`, node and other for all neighbours, each pair once in either order."""
     graph = materialize(graph.select(*by, "link", "node"))
-    pairs = graph.join(graph.toDF(*by, "link", "other"), [*by, "link"]).where("node != other")
+    pairs = graph.join(graph.toDF(*by, "link", "other"), ["link", *by]).where("node != other")
     return pairs.select(*by, "node", "other").distinct()
 
 
@@ -110,13 +110,6 @@ def greedy_colors(nodes: DataFrame, neighbours: DataFrame, by: Sequence[str]) ->
     return colored.fillna({"n_neighbors": 0, "color": 1})
 
 
-def z_order(x: str, y: str) -> Column:
-    """A number that is close for close points in metres, to make blocks compact."""
-    # Reading binary digits in base 4 puts a zero between every two of them.
-    spaced = "bigint(conv(bin(pmod(floor({}), 1073741824)), 4, 10))".format
-    return F.expr(f"2 * {spaced(x)} + {spaced(y)}")
-
-
 def _with_blocks(df: DataFrame, by: Sequence[str], order: list[str], max_rows: int) -> DataFrame:
     """Add column block, which cuts each group, in order, into runs that one task can hold."""
     if max_rows <= limits.TASK_ROWS:
@@ -126,9 +119,9 @@ def _with_blocks(df: DataFrame, by: Sequence[str], order: list[str], max_rows: i
 
 
 def _merge_block(block: pa.Table, node_key: list[str]) -> pa.Table:
-    node = dense_ranks(block, "node")
+    node = dense_ranks(block["node"])
     nodes = block.select(node_key).take(np.unique(node, return_index=True)[1])
-    roots = smallest_connected(node, dense_ranks(block, "link"))
+    roots = smallest_connected(node, dense_ranks(block["link"]))
     return nodes.append_column("component", nodes["node"].take(roots))
 
 
@@ -137,15 +130,15 @@ def _relax(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _relax_block(block: pa.Table) -> pa.Table:
-    node = dense_ranks(block, "node")
-    hops = relaxed_hops(node, dense_ranks(block, "link"), block["hops"].to_numpy())[node]
+    node = dense_ranks(block["node"])
+    hops = relaxed_hops(node, dense_ranks(block["link"]), block["hops"].to_numpy())[node]
     column = pa.array(hops, mask=np.isinf(hops)).cast(pa.int32())
     return block.set_column(block.column_names.index("hops"), "hops", column)
 
 
 def _settle_between_blocks(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The blocks, with hops lowered to what their links offer once all distances are final."""
-    link_key, block_key = [*by, "link"], [*by, "block"]
+    link_key, block_key = ["link", *by], [*by, "block"]
     spans = blocks.groupBy(*link_key).agg(F.expr("min(block) < max(block) AS is_gate"))
     gates = blocks.join(spans.where("is_gate"), link_key, "left_semi")
     gates, n_gates = counted(gates.select(*link_key, "block").distinct())

@@ -42,14 +42,12 @@ def join_attributes(
 ) -> DataFrame:
     """Attach to each feature its first matching row, so that no feature is lost or multiplied.
 
-    A key column with the same name on both sides appears once. Null keys match nothing.
+    A key column with the same name on both sides, in any case, appears once. Null keys match nothing.
     """
     firsts = first_per_key(table, right_on, order_by, count_as)
-    hidden = {right: f"_key{n}" for n, right in enumerate(right_on) if right == left_on[n]}
-    matches = [
-        F.col(quoted(left)) == F.col(quoted(hidden.get(right, right)))
-        for left, right in zip(left_on, right_on, strict=True)
-    ]
+    pairs = list(zip(left_on, right_on, strict=True))
+    hidden = {right: f"_right_{right}" for left, right in pairs if left.lower() == right.lower()}
+    matches = [F.col(quoted(a)) == F.col(quoted(hidden.get(b, b))) for a, b in pairs]
     joined = layer.join(firsts.withColumnsRenamed(hidden), matches, "left").drop(*hidden.values())
     return joined.fillna({count_as: 0}) if count_as else joined
 

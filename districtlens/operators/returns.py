@@ -16,6 +16,9 @@ VTD = ["statefp", "cntyvtd"]
 
 YEARS_BETWEEN_ELECTIONS = 2
 
+# Republican, Democratic, Libertarian, Green, independent and write-in.
+PARTY_CODES = ("R", "D", "L", "G", "I", "W")
+
 # The parties that get columns of their own: the prefix of the columns, and the party's code.
 MAJOR_PARTIES = {"rep": "R", "dem": "D"}
 
@@ -88,6 +91,23 @@ def vtd_votes(race: DataFrame, parties: Mapping[str, str] = MAJOR_PARTIES) -> Da
     return party_votes(race, [*ELECTION, vtd], parties, keep_unknown=True)
 
 
+def party_standings(returns: DataFrame, by: list[str]) -> DataFrame:
+    """Each group's total_votes and standings, the (votes, party) of its parties in falling order.
+
+    The usual parties are summed as columns, which is several times cheaper than collecting rows.
+    Only other spellings, which count as parties of their own, are collected.
+    """
+    usual = party_votes(returns, by, {party: party for party in PARTY_CODES})
+    unusual = (
+        total_votes(returns.where(f"party NOT IN {PARTY_CODES}"), [*by, "party"])
+        .groupBy(*by)
+        .agg(F.expr("collect_list(struct(total_votes AS votes, party)) AS others"))
+    )
+    tallies = ", ".join(f"struct({p}_votes AS votes, '{p}' AS party)" for p in PARTY_CODES)
+    standings = f"sort_array(concat(array({tallies}), coalesce(others, array())), false)"
+    return usual.join(unusual, by, "left").selectExpr(*by, "total_votes", f"{standings} standings")
+
+
 def with_percentages(
     votes: DataFrame, parties: Mapping[str, str] = MAJOR_PARTIES, ties: str = "half_up"
 ) -> DataFrame:

@@ -18,13 +18,13 @@ from districtlens import limits
 from districtlens.execution import broadcast_if_small, measured, named
 from districtlens.functions.crs import IN_DEGREES, LCC, CoordinateSystemError, crs_of, with_crs
 from districtlens.functions.geometry import GEOM, bounds, point_count
-from districtlens.kernels.overlay import Outlines, compare, overlapping_boxes
+from districtlens.kernels.overlay import Outlines, compare
 from districtlens.operators.grid import BASE, CELL, box_level, place
 
 AREAS = ("common_area", "left_area", "right_area")
 
 # Shapes with few points get roomier cells, so that a cell full of them has at least this many.
-_POINTS_PER_CELL = 1000
+_POINTS_PER_CELL = 2000
 
 
 def spatial_join(
@@ -72,11 +72,7 @@ def filter_intersecting(pairs: DataFrame, a: str, b: str) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def intersects(first: pa.Array, second: pa.Array) -> pa.Array:
-        present = pc.and_(first.is_valid(), second.is_valid())
-        ours, theirs = Outlines(first.filter(present)), Outlines(second.filter(present))
-        rows = np.arange(len(ours.areas))
-        meets, _ = compare(ours, rows, theirs, rows, measure=False)
-        return pc.replace_with_mask(present, present, pa.array(meets))
+        return pa.array([_meet(first[n : n + 1], second[n : n + 1]) for n in range(len(first))])
 
     box_a, box_b = bounds(a), bounds(b)
     for axis in "xy":
@@ -85,6 +81,12 @@ def filter_intersecting(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.where(intersects(a, b))
 
 
+def _meet(one: pa.Array, other: pa.Array) -> bool:
+    if one.null_count or other.null_count:
+        return False
+    return len(compare(Outlines(one), Outlines(other), measure=False)[0]) > 0
+
+
 def _require_comparable(left: DataFrame, right: DataFrame) -> None:
     systems = {crs_of(left), crs_of(right)}
     if systems != {LCC} and not systems <= set(IN_DEGREES):
@@ -96,7 +98,7 @@ def _require_comparable(left: DataFrame, right: DataFrame) -> None:
 
 def _boxed(layer: DataFrame, on: list[str], side: str) -> DataFrame:
     attributes = [f"`{name}`" for name in layer.columns if name not in (*on, GEOM)]
-    boxed = layer.dropna(subset=[*on, GEOM]).select(
+    boxed = layer.select(
         *on,
         F.struct(*attributes).alias(side),
         GEOM,
@@ -105,7 +107,9 @@ def _boxed(layer: DataFrame, on: list[str], side: str) -> DataFrame:
         *named(bounds()),
     )
     room = F.expr(f"greatest(1, sqrt({_POINTS_PER_CELL} / n_points))")
-    return boxed.withColumn("level", box_level(room))
+    # Null shapes get no level and so no cells. A filter would compute converted shapes twice.
+    boxed = boxed.withColumn("level", F.when(F.expr("n_points > 0"), box_level(room)))
+    return boxed.dropna(subset=on) if on else boxed
 
 
 def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int) -> DataFrame:
@@ -134,15 +138,14 @@ def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int) -> DataFr
 def _pairs_in_block(block: pa.Table, from_left: list[str], areas: bool) -> pa.Table:
     left, right = block.filter(block["is_left"]), block.filter(pc.invert(block["is_left"]))
     a, b = (Outlines(side[GEOM].combine_chunks()) for side in (left, right))
-    i, j = overlapping_boxes(a.boxes, b.boxes)
+    i, j, common = compare(a, b, measure=areas)
 
     level, *cell = (block[name][0].as_py() for name in ("cell_level", "cell_x", "cell_y"))
     corner = np.maximum(a.boxes[:2, i], b.boxes[:2, j])
     here = (np.floor(corner.T / float(BASE) ** level) == cell).all(axis=1)
-    meets, common = compare(a, i[here], b, j[here], measure=areas)
-    i, j = i[here][meets], j[here][meets]
+    i, j, common = i[here], j[here], common[here]
 
     columns = {name: left[name].take(i) for name in from_left} | {"right": right["right"].take(j)}
     if areas:
-        columns |= dict(zip(AREAS, (common[meets], a.areas[i], b.areas[j])))
+        columns |= dict(zip(AREAS, (common, a.areas[i], b.areas[j])))
     return pa.table(columns)

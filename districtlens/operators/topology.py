@@ -11,12 +11,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize, measured
+from districtlens.execution import counted, materialize
 from districtlens.functions.crs import crs_of, with_shape
 from districtlens.functions.geometry import (
     GEOM,
     line_length,
     line_without_repeats,
+    segment_id,
     without_collapsed_rings,
     without_repeats,
 )
@@ -32,11 +33,12 @@ class Topology:
     """Many maps at once, told apart by the columns `by`, as three tables.
 
     features: the attributes; the columns `key`, which include `by`, identify a row.
-    arcs: `by`, arc_id, points and n_uses. An arc runs in the direction in which its sequence of
-        points is smaller, and arc_id is its first two points, so ids are exact and repeatable.
+    arcs: arc_id, `by`, points and n_uses. An arc runs in the direction in which its sequence of
+        points is smaller, and has the `segment_id` of its first segment, the same on every run.
     refs: `key`, polygon_no, ring_no, seq, arc_id and reversed; one row per use of an arc.
 
-    `max_arcs` is an upper bound on the number of arcs and of references, for size checks.
+    `max_arcs` is an upper bound on the number of arcs and of references, for size checks. Keys
+    start with their most varied column, as Spark sorts fastest when the first column decides.
     """
 
     features: DataFrame
@@ -50,7 +52,7 @@ class Topology:
     @property
     def arc_key(self) -> list[str]:
         """The columns that identify an arc."""
-        return [*self.by, "arc_id"]
+        return ["arc_id", *self.by]
 
     def uses(self) -> DataFrame:
         """The references with the points of their arcs."""
@@ -63,13 +65,13 @@ class Topology:
 
 def build_topology(layer: DataFrame, by: Sequence[str], ids: Sequence[str] = ("fid",)) -> Topology:
     """Find the shared arcs of each map. `ids` identify a feature in its map; no key may be null."""
-    key = _merged(by, ids)
+    key = _merged(ids, by)
     return _from_uses(arc_uses(layer, by, ids), layer.drop(GEOM), list(by), key, crs_of(layer))
 
 
 def arc_uses(layer: DataFrame, by: Sequence[str], ids: Sequence[str] = ("fid",)) -> DataFrame:
     """Cut all rings at their junctions: the references of `Topology`, each with its points."""
-    key = _merged(by, ids)
+    key = _merged(ids, by)
     ring_key = [*key, *RING]
     rings = (
         layer.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
@@ -85,7 +87,7 @@ def arc_uses(layer: DataFrame, by: Sequence[str], ids: Sequence[str] = ("fid",))
     corners = corners.select(*ring_key, "at", "point.x", "point.y", neighbours)
 
     # Only two segments meet at a point if every ring passes it between the same two neighbours.
-    point_key = [*by, "x", "y"]
+    point_key = ["x", "y", *by]
     differ = F.expr("min(neighbours) != max(neighbours) AS differ")
     junctions = corners.groupBy(*point_key).agg(differ).where("differ")
     cuts = (
@@ -98,7 +100,7 @@ def arc_uses(layer: DataFrame, by: Sequence[str], ids: Sequence[str] = ("fid",))
 
 def distinct_arcs(uses: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each arc of `arc_uses` once, with the number of its uses."""
-    return uses.groupBy(*by, "arc_id").agg(
+    return uses.groupBy("arc_id", *by).agg(
         F.expr("any_value(points) AS points"), F.expr("int(count(*)) AS n_uses")
     )
 
@@ -114,19 +116,22 @@ def subset_topology(
     """
     features = topology.features.where(chosen) if isinstance(chosen, Column) else chosen
     by = _merged(topology.by, by)
-    key = _merged(by, topology.key)
+    key = _merged(topology.key, by)
     ring_key = [*key, *RING]
     uses = materialize(topology.uses().join(features.select(*key), topology.key))
 
-    ends = F.expr("posexplode(array(points[0], element_at(points, -1))) AS (end_no, start)")
+    point_key = ["x", "y", *by]
     junctions = (
-        uses.select(*by, "arc_id", ends)
-        .groupBy(*by, "start")
-        .agg(F.expr("count(DISTINCT arc_id, end_no) >= 3 AS at_junction"))
+        uses.select("arc_id", *by, F.expr("array(points[0], element_at(points, -1)) AS ends"))
+        .distinct()
+        .select(*by, F.inline("ends"))
+        .groupBy(*point_key)
+        .agg(F.expr("count(*) >= 3 AS at_junction"))
         .where("at_junction")
     )
     walked = uses.withColumn("points", F.expr(POINTS_ALONG_RING))
-    walked = walked.withColumn("start", F.expr("points[0]")).join(junctions, [*by, "start"], "left")
+    walked = walked.selectExpr("*", "points[0].x AS x", "points[0].y AS y")
+    walked = walked.join(junctions, point_key, "left")
     step = """struct(
         seq,
         slice(points, 1, size(points) - 1) AS points,
@@ -194,8 +199,6 @@ def _cut_rings(rings: DataFrame, ring_key: Sequence[str]) -> DataFrame:
         if(cut_no + 1 < size(cuts),
            slice(ring, at + 1, cuts[cut_no + 1] - at + 1),
            concat(slice(ring, at + 1, size(ring) - at), slice(ring, 2, cuts[0])))"""
-    first_two = """named_struct(
-        'x0', points[0].x, 'y0', points[0].y, 'x1', points[1].x, 'y1', points[1].y)"""
     key = [f"`{name}`" for name in ring_key]
     return (
         rings.selectExpr(*key, "ring", f"{cuts} AS cuts")
@@ -204,16 +207,15 @@ def _cut_rings(rings: DataFrame, ring_key: Sequence[str]) -> DataFrame:
         .selectExpr(*key, "pmod(cut_no - lead, size(cuts)) AS seq", f"{stretch} AS points")
         .selectExpr("*", "reverse(points) < points AS reversed")
         .selectExpr(*key, "seq", "reversed", f"{POINTS_ALONG_RING} AS points")
-        .selectExpr(*key, "seq", f"{first_two} AS arc_id", "reversed", "points")
+        .withColumn("arc_id", segment_id("points[0]", "points[1]"))
     )
 
 
 def _from_uses(
     uses: DataFrame, features: DataFrame, by: list[str], key: list[str], crs: str
 ) -> Topology:
-    uses, found = measured(uses, rows=F.count("*"))
-    arcs = distinct_arcs(uses, by)
-    return Topology(features, arcs, uses.drop("points"), by, key, crs, found["rows"])
+    uses, n_uses = counted(uses)
+    return Topology(features, distinct_arcs(uses, by), uses.drop("points"), by, key, crs, n_uses)
 
 
 def _merged(first: Sequence[str], second: Sequence[str]) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from districtlens.functions.geometry import line_length
-from districtlens.operators.quantize import quantize
+from districtlens.operators.quantize import GRID, quantize
 from districtlens.operators.topology import (
     RING,
     arc_uses,
@@ -17,13 +17,16 @@ from districtlens.sources.catalog import load_table
 from districtlens.sources.stored import Output
 from districtlens.sources.topology_tables import save_topology
 
+# The first two points of an arc, which tell it from all other arcs of its map.
+FIRST_SEGMENT = [f"points[{n}].{axis} AS {axis}{n}" for n in (0, 1) for axis in "xy"]
+
 
 def build_arcs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each state's VTDs as features, arcs and ring references, and describe every arc."""
     topology = build_topology(load_table(spark, data_dir, "vtd_shapes"), ["statefp"])
     return save_topology(topology, Output(spark, out_dir)).arcs.select(
         "statefp",
-        "arc_id.*",
+        *map(F.expr, FIRST_SEGMENT),
         F.expr("element_at(points, -1).x AS end_x"),
         F.expr("element_at(points, -1).y AS end_y"),
         F.size("points").alias("n_points"),
@@ -35,7 +38,7 @@ def build_arcs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def ring_arc_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ring of every district as an ordered list of the arcs of its plan."""
     uses = arc_uses(load_table(spark, data_dir, "district_plans"), PLAN)
-    return uses.select("fid", *RING, "seq", "arc_id.*", "reversed")
+    return uses.selectExpr("fid", *RING, "seq", *FIRST_SEGMENT, "reversed")
 
 
 def county_topologies(
@@ -62,6 +65,7 @@ def county_topologies(
 def quantize_arcs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each state's county arcs as steps on a grid, with that grid, and return every step."""
     topology = build_topology(load_table(spark, data_dir, "county_shapes"), ["statefp"])
-    arcs = Output(spark, out_dir).save("arcs", quantize(topology).arcs.drop("points"))
-    steps = arcs.selectExpr("statefp", "arc_id", "posexplode(steps) AS (point_no, step)")
-    return steps.selectExpr("statefp", "arc_id.*", "point_no", "step[0] AS dx", "step[1] AS dy")
+    arcs = quantize(topology).arcs.selectExpr("statefp", *FIRST_SEGMENT, *GRID, "steps")
+    stored = Output(spark, out_dir).save("arcs", arcs).drop(*GRID)
+    steps = stored.selectExpr("* EXCEPT (steps)", "posexplode(steps) AS (point_no, step)")
+    return steps.selectExpr("* EXCEPT (step)", "step[0] AS dx", "step[1] AS dy")

@@ -27,7 +27,7 @@ from districtlens.plans.defaults import CENSUS_YEAR
 from districtlens.plans.inputs import load_drawable_vtds
 from districtlens.sources.catalog import (
     load_census,
-    load_layer,
+    load_spread,
     load_table,
     load_tracts,
     spread_if_compact,
@@ -38,7 +38,7 @@ from districtlens.sources.stored import Output
 def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the faults of the VTD layer, and a copy with its rings turned and repeats removed."""
     output = Output(spark, out_dir)
-    vtds = load_layer(spark, data_dir, "vtd_shapes")
+    vtds = load_spread(spark, data_dir, "vtd_shapes")
     cleaned = with_shape(with_shape(vtds, without_repeats()), oriented())
     faults, _ = side_by_side(
         spark,

@@ -14,7 +14,7 @@ from districtlens.operators.ranking import number_rows
 from districtlens.operators.selection import select_district
 from districtlens.plans.defaults import DISTRICT
 from districtlens.plans.inputs import DISTRICT_OF_PLAN, PLAN, load_districts
-from districtlens.sources.catalog import load_layer, load_table
+from districtlens.sources.catalog import load_spread, load_table
 from districtlens.sources.stored import Output
 
 # Smaller moves of a district's centre are numerical noise.
@@ -86,7 +86,7 @@ def label_points(spark: SparkSession, data_dir: str, quality: float = 0.91) -> D
     def label(shapes: pa.Array) -> pa.Array:
         return pa.array([deepest_point(shape, quality) for shape in each_shape(shapes)], fields)
 
-    districts = load_layer(spark, data_dir, "district_plans").dropna(subset=GEOM)
+    districts = load_spread(spark, data_dir, "district_plans").dropna(subset=GEOM)
     return districts.withColumn("label", label(GEOM)).select("fid", *DISTRICT_OF_PLAN, "label.*")
 
 

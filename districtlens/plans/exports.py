@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.execution import side_by_side
 from districtlens.functions.geometry import area, hole_count, polygon_count
 from districtlens.operators.reproject import topology_to_wgs84
 from districtlens.operators.returns import ELECTION, party_votes, with_vtd
 from districtlens.operators.topology import build_topology
 from districtlens.plans.inputs import COUNTY
-from districtlens.sources.catalog import load_layer, load_table
+from districtlens.sources.catalog import load_spread, load_table
 from districtlens.sources.ordered_csv import export_csv
 from districtlens.sources.shapefile_reader import read_layer
 from districtlens.sources.shapefile_writer import write_layer
 from districtlens.sources.stored import Output
-from districtlens.sources.topojson import check_topojson, verify_topojson, write_topojson
+from districtlens.sources.topojson_reader import check_topojson
+from districtlens.sources.topojson_writer import write_topojson
 
 
 def export_results_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def export_results_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the VTD layer, with every point, as one shapefile set per state."""
     folder = Output(spark, out_dir).folder("shapefiles")
-    written = write_layer(load_layer(spark, data_dir, "vtd_shapes"), folder, "vtds", ["statefp"])
+    written = write_layer(load_spread(spark, data_dir, "vtd_shapes"), folder, "vtds", ["statefp"])
     file = F.expr("concat(substring_index(stem, '/', -2), '.shp')")
     records = read_layer(spark, folder).withColumn("file", file)
     return records.join(written.names, "file", "left_semi").select(
@@ -49,10 +49,7 @@ def export_topojson(spark: SparkSession, data_dir: str, out_dir: str | None = No
     vtds = build_topology(load_table(spark, data_dir, "vtd_shapes"), COUNTY)
     topology = topology_to_wgs84(vtds).materialized()
     files = write_topojson(topology, Output(spark, out_dir).folder("maps"), "vtds")
-    described, _ = side_by_side(
-        spark, lambda: check_topojson(files), lambda: verify_topojson(files, topology)
-    )
-    return described.selectExpr(
+    return check_topojson(files, topology).selectExpr(
         "* EXCEPT (file, scale, translate)",
         "translate[0] AS translate_x",
         "translate[1] AS translate_y",

@@ -12,7 +12,7 @@ from districtlens.operators.returns import ELECTION, VTD, top_race_votes, with_v
 from districtlens.operators.spatial_join import spatial_join
 from districtlens.plans.inputs import load_projected_tracts, load_tract_points
 from districtlens.plans.overlays import crosswalk
-from districtlens.sources.catalog import load_census, load_layer, load_table
+from districtlens.sources.catalog import load_census, load_spread, load_table
 
 TURNOUTS = ("hispanic_turnout", "other_turnout")
 SUPPORTS = ("hispanic_support", "other_support")
@@ -46,7 +46,7 @@ def vtd_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A feature that is stored twice under one key counts once.
     """
-    features = with_vtd(load_layer(spark, data_dir, "vtd_shapes"))
+    features = with_vtd(load_spread(spark, data_dir, "vtd_shapes"))
     distinct = features.groupBy(*VTD, fingerprint()).agg(F.min("fid").alias("vtd_fid"))
     return (
         crosswalk(load_projected_tracts(spark, data_dir), features)

@@ -7,7 +7,7 @@ from districtlens.functions.geometry import GEOM, point_shape
 from districtlens.operators.reproject import to_lcc
 from districtlens.operators.returns import with_vtd
 from districtlens.plans.defaults import CENSUS_YEAR
-from districtlens.sources.catalog import load_layer, load_table, load_tracts, spread_if_compact
+from districtlens.sources.catalog import load_spread, load_table, load_tracts, spread_if_compact
 
 COUNTY = ["statefp", "countyfp"]
 PLAN = ["statefp", "plan_year"]
@@ -16,7 +16,7 @@ DISTRICT_OF_PLAN = [*PLAN, "district"]
 
 def load_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and shape of every district of every plan."""
-    return load_layer(spark, data_dir, "district_plans").select(*DISTRICT_OF_PLAN, GEOM)
+    return load_spread(spark, data_dir, "district_plans").select(*DISTRICT_OF_PLAN, GEOM)
 
 
 def load_drawable_vtds(spark: SparkSession, data_dir: str) -> DataFrame:

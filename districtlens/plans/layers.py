@@ -10,7 +10,7 @@ from districtlens.functions.geometry import GEOM, area, bounds, perimeter, point
 from districtlens.operators import joins
 from districtlens.operators.fields import qualify_fields, quoted, shorten_fields
 from districtlens.operators.reproject import to_lcc, to_wgs84
-from districtlens.sources.catalog import load_layer, load_table, load_tracts, spread_if_compact
+from districtlens.sources.catalog import load_spread, load_table, load_tracts, spread_if_compact
 from districtlens.sources.census_files import survey_rows
 from districtlens.sources.stored import Output
 
@@ -113,7 +113,7 @@ def query_layers(
 
 def reproject_to_wgs84(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the VTD layer in longitude and latitude, and return every converted point."""
-    converted = to_wgs84(load_layer(spark, data_dir, "vtd_shapes"))
+    converted = to_wgs84(load_spread(spark, data_dir, "vtd_shapes"))
     return (
         Output(spark, out_dir)
         .save("vtds", converted)

@@ -14,14 +14,18 @@ from districtlens.operators.amendments import (
     is_incomplete,
     merge_decisions,
 )
-from districtlens.operators.returns import ELECTION, RACE, VTD, house_race_votes, with_vtd
+from districtlens.operators.returns import (
+    ELECTION,
+    PARTY_CODES,
+    RACE,
+    VTD,
+    house_race_votes,
+    with_vtd,
+)
 from districtlens.plans.defaults import LATEST_ELECTION
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread, load_table
 from districtlens.sources.stored import Output, StoredTable
 
-# Republican, Democratic, Libertarian, Green, independent and write-in.
-PARTY_CODES = ("R", "D", "L", "G", "I", "W")
-
 # Election night ends this long after an election's first report.
 ELECTION_NIGHT_MICROSECONDS = 24 * 3600 * 1_000_000
 
@@ -32,7 +36,7 @@ def ingest_returns(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns the rows and votes of each state, election and status, counted from what was written.
     """
     output = Output(spark, out_dir)
-    returns = load_table(spark, data_dir, "election_returns")
+    returns = load_spread(spark, data_dir, "election_returns")
     files = output.save("files", returns, by="election_year", csv=True)
     accepted = output.table("returns", by="election_year")
     quarantine = output.table("quarantine", by="election_year")

@@ -21,7 +21,7 @@ from districtlens.operators.joins import first_per_key
 from districtlens.operators.returns import top_races, total_votes
 from districtlens.plans.defaults import CENSUS_YEAR
 from districtlens.plans.inputs import COUNTY
-from districtlens.sources.catalog import load_census, load_table, spread_if_compact
+from districtlens.sources.catalog import load_census, load_spread, load_table
 from districtlens.sources.census_files import (
     CELLS_PER_ESTIMATE_FILE,
     ESTIMATE_CELL,
@@ -80,7 +80,7 @@ def read_population_estimates(
     Also writes the rejected lines, and the files that lack some of their cells.
     """
     output = Output(spark, out_dir)
-    lines = spread_if_compact(load_table(spark, data_dir, "estimate_lines"))
+    lines = load_spread(spark, data_dir, "estimate_lines")
     parsed = materialize(parse_estimate_lines(lines))
     cells = estimate_cells(parsed).hint("rebalance", "estimate_year")
     n_cells = F.count_distinct(F.when(F.col("well_formed"), F.struct(*ESTIMATE_CELL)))
@@ -128,7 +128,7 @@ def county_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_hispanic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's Hispanic share in the yearly estimates, followed by that in the census."""
-    cells = estimate_cells(parse_estimate_lines(load_table(spark, data_dir, "estimate_lines")))
+    cells = estimate_cells(parse_estimate_lines(load_spread(spark, data_dir, "estimate_lines")))
     total, hispanic = (
         with_county(table.selectExpr("geoid2", f"coalesce({EVERYONE}, 0) AS n").distinct())
         for table in load_census(spark, data_dir)

@@ -20,7 +20,8 @@ from districtlens.plans.web_maps import require_stages, web_topology
 from districtlens.sources.catalog import load_table
 from districtlens.sources.files import WrittenFiles, copy_files
 from districtlens.sources.stored import Output
-from districtlens.sources.topojson import check_topojson, write_topojson
+from districtlens.sources.topojson_reader import check_topojson
+from districtlens.sources.topojson_writer import write_topojson
 
 STAGES = ("plans", "counties", "tracts", "elections")
 PRODUCTS = ("plan", "county", "extract", "tract", "election")

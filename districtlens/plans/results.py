@@ -15,9 +15,9 @@ from districtlens.operators.returns import (
     filter_contest,
     for_each_election,
     house_race_votes,
+    party_standings,
     party_votes,
     top_races,
-    total_votes,
     vote_sums,
     vtd_votes,
     with_percentages,
@@ -25,7 +25,7 @@ from districtlens.operators.returns import (
 )
 from districtlens.plans.defaults import OFFICE
 from districtlens.plans.inputs import COUNTY
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread, load_table
 from districtlens.sources.csv_tables import read_lookup
 from districtlens.sources.stored import Output
 
@@ -47,7 +47,7 @@ def precinct_results(
     def as_csv(name: str, rows: DataFrame) -> DataFrame:
         return output.save(name, rows, by="election_year", csv=True)
 
-    returns = as_csv("returns", load_table(spark, data_dir, "election_returns"))
+    returns = as_csv("returns", load_spread(spark, data_dir, "election_returns"))
     race = as_csv("race", filter_contest(returns, office))
     votes = as_csv("party_totals", vtd_votes(race, parties))
     return as_csv("percentages", with_percentages(votes, parties))
@@ -84,16 +84,7 @@ def join_results_as_text(
 def precinct_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party that won each VTD in every race, with its votes and its margin over the next."""
     key = [*RACE, "cntyvtd"]
-    returns = with_vtd(load_table(spark, data_dir, "election_returns"))
-    tally = "if(party IS NULL, NULL, named_struct('votes', total_votes, 'party', party))"
-    contests = (
-        total_votes(returns, [*key, "party"])
-        .groupBy(*key)
-        .agg(
-            F.sum("total_votes").alias("total_votes"),
-            F.expr(f"sort_array(collect_list({tally}), false) AS standings"),
-        )
-    )
+    contests = party_standings(with_vtd(load_table(spark, data_dir, "election_returns")), key)
     first, second = (F.expr(f"coalesce(get(standings, {place}).votes, 0)") for place in (0, 1))
     return contests.select(
         *key,

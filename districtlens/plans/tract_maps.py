@@ -17,7 +17,7 @@ from districtlens.plans.web_maps import web_topology
 from districtlens.sources.catalog import load_census, load_table, load_tracts
 from districtlens.sources.files import WrittenFiles, copy_files
 from districtlens.sources.stored import Output
-from districtlens.sources.topojson import write_topojson
+from districtlens.sources.topojson_writer import write_topojson
 
 PROPERTIES = ["geo_label", "hisp_perc"]
 

@@ -11,13 +11,25 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where one side's partitions turn out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A map job generates several hundred classes, and most of them recur from stage to stage.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # One class loader for all sessions lets restarted streams reuse those classes too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine, where files are small, tasks are short and pauses of the JVM do no harm.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -25,6 +37,6 @@ def build_session(
     """Start a session on `local_cores` threads, or on whatever spark-submit was told to use."""
     builder = SparkSession.builder.appName("districtlens").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,15 +1,16 @@
 """The input tables: their declared schemas and coordinate systems."""
 
+from math import ceil
 from posixpath import join
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from districtlens.execution import spread
 from districtlens.functions.crs import LCC, NAD83, with_crs
 from districtlens.functions.geometry import GEOM, SHAPE_TYPE
 from districtlens.operators.fields import stack_vintages
-from districtlens.sources.storage import file_size
+from districtlens.sources.storage import file_size, open_input
 
 _SHAPE = f"{GEOM} {SHAPE_TYPE}"
 _CENSUS = "geoid2 string, geoid string, geodisplaylabel string, " + ", ".join(
@@ -59,8 +60,9 @@ COORDINATE_SYSTEMS = {
     **{f"tracts_{vintage}": NAD83 for vintage in TRACT_SUFFIXES},
 }
 
-# The usual size of a Parquet row group, the smallest piece of a file that a task can scan.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# The smallest piece that Spark cuts a file into, and the compressed size that is worth a task.
+_SPLIT_BYTES = 4 * 1024 * 1024
+_TASK_BYTES = 100 * 1024
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
@@ -70,8 +72,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
     return with_crs(table, COORDINATE_SYSTEMS[name]) if name in COORDINATE_SYSTEMS else table
 
 
-def load_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose shapes are going to be worked on, point by point."""
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows are about to get costly work, such as on each of their points."""
     return spread_if_compact(load_table(spark, data_dir, name))
 
 
@@ -92,14 +94,22 @@ def load_tracts(
     return stack_vintages(layers, lambda vintage, name: name.removesuffix(TRACT_SUFFIXES[vintage]))
 
 
-def spread_if_compact(layer: DataFrame) -> DataFrame:
-    """Deal a layer over all cores, by its first column, if its files are too small to do so.
+def spread_if_compact(table: DataFrame) -> DataFrame:
+    """Deal a table over the cores, by its first column, if its files would keep most of them idle.
 
-    Shapes compress so well that one row group can hold minutes of work. Large inputs are left alone.
+    A task scans at least one whole row group, and shapes compress so well that one row group can
+    hold minutes of work. Tables with enough files or row groups are left alone.
     """
-    cores = layer.sparkSession.sparkContext.defaultParallelism
-    files = layer.inputFiles()
-    if len(files) >= cores:
-        return layer
-    size = sum(file_size(unquote(file)) for file in files)
-    return spread(layer, layer.columns[0]) if size < cores * _ROW_GROUP_BYTES else layer
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files = [unquote(file) for file in table.inputFiles()]
+    if 2 * len(files) > cores:
+        return table
+    sizes = list(map(file_size, files))
+    scans = sum(min(_row_groups(f), ceil(size / _SPLIT_BYTES)) for f, size in zip(files, sizes))
+    tasks = min(cores, sum(sizes) // _TASK_BYTES)
+    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * scans > 0 else table
+
+
+def _row_groups(file: str) -> int:
+    with open_input(file) as content:
+        return pq.read_metadata(content).num_row_groups

@@ -17,18 +17,18 @@ SURVEY_HEADERS = ("GEO.id", "Id")
 # The margins of estimates that are fixed by a population control, and so have no sampling error.
 CONTROLLED_MARGINS = ("*****", "$*****")
 
-# The fields of an estimate line: first position, width, and the least and greatest valid value.
+# The fields of an estimate line, as first position and width, and the ranges of its codes.
 ESTIMATE_LAYOUT = {
-    "year": (1, 2, 0, 99),
-    "statefp": (3, 4, 0, 9999),
-    "countyfp": (7, 3, 0, 999),
-    "age_group": (11, 2, 0, 18),
-    "race_sex": (14, 1, 1, 8),
-    "ethnicity": (16, 1, 1, 2),
-    "population": (17, 7, 0, 9_999_999),
+    "year": (1, 2),
+    "statefp": (3, 4),
+    "countyfp": (7, 3),
+    "age_group": (11, 2),
+    "race_sex": (14, 1),
+    "ethnicity": (16, 1),
+    "population": (17, 7),
 }
-ESTIMATE_LINE_LENGTH = 23
-ESTIMATE_CELL = ("estimate_year", "statefp", "countyfp", "age_group", "race_sex", "ethnicity")
+ESTIMATE_CODES = {"age_group": (0, 18), "race_sex": (1, 8), "ethnicity": (1, 2)}
+ESTIMATE_CELL = ("estimate_year", "statefp", "countyfp", *ESTIMATE_CODES)
 CELLS_PER_ESTIMATE_FILE = 19 * 8 * 2
 HISPANIC = 2
 
@@ -86,19 +86,21 @@ def survey_rows(lines: DataFrame, controlled_as_zero: bool = False) -> DataFrame
 
 def parse_estimate_lines(lines: DataFrame) -> DataFrame:
     """Add well_formed, and for well-formed lines the `ESTIMATE_CELL` and its population."""
-    text, number, checks = {}, {}, [rf"line_text RLIKE r'(?s)^.{{{ESTIMATE_LINE_LENGTH}}}\r?\z'"]
-    for name, (position, width, low, high) in ESTIMATE_LAYOUT.items():
-        text[name] = f"ltrim(substring(line_text, {position}, {width}))"
-        number[name] = f"try_cast({text[name]} AS int)"
-        checks += [f"btrim({text[name]}, '0123456789') = ''", f"{number[name]} >= {low}"]
-        checks += [f"{number[name]} <= {high}"]
+    pattern, end, number, in_range = "", 0, {}, []
+    for name, (position, width) in ESTIMATE_LAYOUT.items():
+        right_aligned = "|".join(f"{' ' * blanks}[0-9]{{{width - blanks}}}" for blanks in range(width))
+        pattern += "." * (position - 1 - end) + f"(?:{right_aligned})"
+        end = position - 1 + width
+        number[name] = f"try_cast(substring(line_text, {position}, {width}) AS int)"
+    for name, (low, high) in ESTIMATE_CODES.items():
+        in_range.append(f"{number[name]} BETWEEN {low} AND {high}")
     return lines.selectExpr(
         "*",
-        f"({' AND '.join(checks)}) IS TRUE AS well_formed",
+        rf"line_text RLIKE r'(?s)^{pattern}\r?\z' AND {' AND '.join(in_range)} AS well_formed",
         f"1900 + {number['year']} AS estimate_year",
-        f"lpad({text['statefp']}, 4, '0') AS statefp",
-        f"lpad({text['countyfp']}, 3, '0') AS countyfp",
-        *(f"{number[name]} AS {name}" for name in ("age_group", "race_sex", "ethnicity")),
+        f"lpad(string({number['statefp']}), 4, '0') AS statefp",
+        f"lpad(string({number['countyfp']}), 3, '0') AS countyfp",
+        *(f"{number[name]} AS {name}" for name in ESTIMATE_CODES),
         f"bigint({number['population']}) AS population",
     )
 

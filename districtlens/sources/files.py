@@ -11,6 +11,7 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from posixpath import join
+from urllib.parse import quote_plus
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,8 +40,8 @@ class WrittenFiles:
 
     def own_rows(self, scan: DataFrame) -> DataFrame:
         """Add column file to a scan of the folder, and leave out what earlier runs left there."""
-        uri = F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0)
-        file = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+        # The path is a URI, in which the percent signs of `file_name` are escaped once more.
+        file = F.expr("replace(substring_index(_metadata.file_path, '/', -2), '%25', '%')")
         return scan.withColumn("file", file).join(self.names, "file", "left_semi")
 
 
@@ -50,13 +51,12 @@ def file_name(name: str, by: Sequence[str], extension: str = "") -> Column:
     The first column names a subfolder, which keeps folders small. Values are escaped, so that no
     two combinations share a path and no value leads out of the folder.
     """
-    escaped = [
-        F.expr(f"replace(replace(url_encode(string(`{column}`)), '_', '%5F'), '*', '%2A')")
-        for column in by
-    ]
+    text = "replace(replace(url_encode(string(`{}`)), '_', '%5F'), '*', '%2A')".format
+    escaped = [F.expr(f"coalesce({text(column)}, '~null')") for column in by]
     # Spark hides folders whose names start with a dot, and an empty name would be no folder at all.
     folder = F.regexp_replace(escaped[0], r"^(?=\.|$)", "~") if by else F.lit("all")
-    return F.concat(folder, F.concat_ws("_", F.lit(f"/{name}"), *escaped[1:]), F.lit(extension))
+    stem = F.concat_ws("_", F.lit(quote_plus(name)), *escaped[1:])
+    return F.concat(folder, F.lit("/"), stem, F.lit(extension))
 
 
 def write_files(fragments: DataFrame, folder: str) -> WrittenFiles:

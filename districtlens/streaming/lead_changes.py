@@ -8,7 +8,7 @@ from districtlens.execution import counted
 from districtlens.functions.shares import two_party_leader
 from districtlens.operators.ranking import with_preceding
 from districtlens.operators.returns import RACE, house_races, party_votes
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming.feeds import replay
 from districtlens.streaming.sinks import rederive_into
@@ -21,7 +21,7 @@ def stream_lead_changes(
 ) -> DataFrame:
     """Replay the returns as a stream, and return every change of the lead in a House race."""
     output = Output(spark, out_dir)
-    replay(load_table(spark, data_dir, "election_returns"), follow_leads, output)
+    replay(load_spread(spark, data_dir, "election_returns"), follow_leads, output)
     return leads_table(output).read()
 
 

@@ -8,7 +8,7 @@ from districtlens.execution import broadcast_if_small
 from districtlens.functions.shares import winner
 from districtlens.operators.returns import VTD, top_race_votes, top_races
 from districtlens.plans.inputs import load_drawable_vtds
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming.feeds import replay
 from districtlens.streaming.sinks import append_to, upsert_into
@@ -20,7 +20,7 @@ def stream_map_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replay the returns as a stream, and return the votes and the leader of each map feature."""
     output = Output(spark, out_dir)
     features = broadcast_if_small(load_drawable_vtds(spark, data_dir).select("fid", *VTD))
-    returns = load_table(spark, data_dir, "election_returns")
+    returns = load_spread(spark, data_dir, "election_returns")
     replay(returns, lambda stream, into: follow_map(stream, features, into), output)
     return properties_table(output).read()
 
@@ -42,7 +42,7 @@ def follow_map(
             winner({"R": "rep_votes", "D": "dem_votes"}).alias("leader"),
         )
 
-    unmatched = top_races(returns).join(features, VTD, "left_anti")
+    unmatched = top_races(returns).join(features, VTD, "left_anti").select(returns.columns)
     return [
         upsert_into(top_race_votes(returns), properties_table(output), interval, properties),
         append_to(unmatched, output.table("unmatched"), interval),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from districtlens.operators.returns import RACE, house_races, vote_sums, with_percentages, with_vtd
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming.feeds import replay
 from districtlens.streaming.sinks import upsert_into
@@ -18,7 +18,7 @@ def stream_precinct_results(
 ) -> DataFrame:
     """Replay the returns as a stream, and return the House results per VTD that it leaves."""
     output = Output(spark, out_dir)
-    replay(load_table(spark, data_dir, "election_returns"), follow_results, output)
+    replay(load_spread(spark, data_dir, "election_returns"), follow_results, output)
     return results_table(output).read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from districtlens.operators.returns import ELECTION, top_races, total_votes, with_vtd
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming.feeds import replay
 from districtlens.streaming.sinks import rederive_into
@@ -18,7 +18,7 @@ def stream_reporting_progress(
 ) -> DataFrame:
     """Replay the returns as a stream, and return the top race's progress by quarter hour."""
     output = Output(spark, out_dir)
-    replay(load_table(spark, data_dir, "election_returns"), follow_progress, output)
+    replay(load_spread(spark, data_dir, "election_returns"), follow_progress, output)
     return progress_table(output).read()
 
 

@@ -29,8 +29,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.log.level": "ERROR", "spark.driver.memory": "4g"}
-    return build_session(local_cores=4, settings=settings)
+    return build_session(local_cores=4, settings={"spark.log.level": "FATAL"})
 
 
 @pytest.fixture(scope="session")

@@ -79,6 +79,13 @@ def segment_distance(point, start, end):
     return min(math.dist(point, start), math.dist(point, end))
 
 
+def exact_segment_distance(point, start, end):
+    """In fractions up to the final root, so that equal distances come out equal."""
+    (x, y), (dx, dy) = ([Fraction(p[k] - start[k]) for k in (0, 1)] for p in (point, end))
+    along = min(max((x * dx + y * dy) / (dx * dx + dy * dy or 1), 0), 1)
+    return math.sqrt((x - along * dx) ** 2 + (y - along * dy) ** 2)
+
+
 def ground_distance(point, start, end):
     """By the navigator's formulas for distance, bearing and cross-track error."""
 
