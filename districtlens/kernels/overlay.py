@@ -76,9 +76,8 @@ class Outlines:
         self.areas = np.bincount(self.shape, self.ring_areas, len(shapes))
 
         first = self.first_edge[np.searchsorted(self.shape, np.arange(len(shapes)))]
-        self.boxes = np.array(
-            [end.reduceat(axis, first) for end in (np.minimum, np.maximum) for axis in self.edges[:2]]
-        )
+        corners = [end.reduceat(self.edges[:2], first, axis=1) for end in (np.minimum, np.maximum)]
+        self.boxes = np.concatenate(corners)
 
     def integrals(self, edge: np.ndarray, x: np.ndarray, floor: float) -> np.ndarray:
         """The integral of (y - floor) dx from the start of each edge's ring to x on that edge."""

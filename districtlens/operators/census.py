@@ -19,7 +19,9 @@ EVERYONE, MALES, FEMALES = "d001", "d002", "d026"
 BANDS_BY_SEX = {"male": cells(3, 25), "female": cells(27, 49)}
 
 # The lowest age of each of the 23 bands that either sex has.
-BAND_AGES = (0, 5, 10, 15, 18, 20, 21, 22, 25, 30, 35, 40, 45, 50, 55, 60, 62, 65, 67, 70, 75, 80, 85)
+BAND_AGES = (
+    0, 5, 10, 15, 18, 20, 21, 22, 25, 30, 35, 40, 45, 50, 55, 60, 62, 65, 67, 70, 75, 80, 85,
+)
 
 
 def age_bands(low: int = 0, high: int | None = None) -> tuple[str, ...]:

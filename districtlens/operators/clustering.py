@@ -53,7 +53,8 @@ def fit_centres(df: DataFrame, shares: Sequence[str], k: int) -> np.ndarray:
         distance = F.array_min(_squared_distances(shares, centres)).alias("distance")
         outlier = F.max(F.struct(distance, F.array(*shares).alias("row"))).alias("outlier")
         assigned = df.withColumn("cluster", nearest_centre(shares, centres))
-        clusters = sorted(assigned.groupBy("cluster").agg(*_summary(means), moved, outlier).collect())
+        summaries = assigned.groupBy("cluster").agg(*_summary(means), moved, outlier)
+        clusters = sorted(summaries.collect())
 
         farthest = max(cluster.outlier for cluster in clusters)
         spare = [farthest.row] if len(clusters) < k and farthest.distance > 1e-16 else []

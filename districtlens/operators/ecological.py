@@ -49,7 +49,7 @@ def split_rate(
     )
     typical = broadcast_if_small(typical, n_areas)
 
-    # (_across_x, _across_y) is the unit vector at right angles to the area's line of possible pairs.
+    # (_across_x, _across_y) is the unit vector at right angles to the line of possible pairs.
     frame = ["_x / hypot(_x, 1 - _x) AS _across_x", "(1 - _x) / hypot(_x, 1 - _x) AS _across_y"]
     miss = "(_y - _x * _group - (1 - _x) * _others) / hypot(_x, 1 - _x)"
     deviation = f"sqrt(sum(pow({miss}, 2)) / greatest(count(*) - 2, 1))"

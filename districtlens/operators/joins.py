@@ -42,7 +42,7 @@ def join_attributes(
 ) -> DataFrame:
     """Attach to each feature its first matching row, so that no feature is lost or multiplied.
 
-    A key column with the same name on both sides, in any case, appears once. Null keys match nothing.
+    A key column that both sides name alike, in any case, appears once. Null keys match nothing.
     """
     firsts = first_per_key(table, right_on, order_by, count_as)
     pairs = list(zip(left_on, right_on, strict=True))

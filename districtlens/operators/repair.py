@@ -51,7 +51,8 @@ def simplify_and_repair(topology: Topology, keep: float) -> Repair:
         crossed = broadcast_if_small(_crossed_links(found, by), 2 * n_found)
         splittable = crossed.where("link.stop > link.start + 1")
         broken = links.join(splittable, link_key, "left_semi")
-        fresh, made = _split(broken.withColumn("cutoff", F.array_max("weights")), by, len(crossings))
+        at_heaviest = broken.withColumn("cutoff", F.array_max("weights"))
+        fresh, made = _split(at_heaviest, by, pass_no=len(crossings))
         if not made["rows"]:
             break
         links = links.join(splittable, link_key, "left_anti").unionByName(fresh)
@@ -72,7 +73,7 @@ def _split(spans: DataFrame, by: list[str], pass_no: int) -> tuple[DataFrame, di
 
     A link runs from p to q, and carries its dropped points in case it has to be split again.
     """
-    stops = spans.withColumn("stops", F.expr(f"filter(sequence(0, size(weights) + 1), i -> {STAYS})"))
+    stops = spans.selectExpr("*", f"filter(sequence(0, size(weights) + 1), i -> {STAYS}) AS stops")
     pairs = "arrays_zip(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops) - 1))"
     links = stops.selectExpr("*", f"inline({pairs}) AS (i, j)").select(
         *by,

@@ -68,7 +68,7 @@ def spatial_join(
 
 
 def filter_intersecting(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    """Keep the rows whose shapes in columns `a` and `b`, in one coordinate system, share a point."""
+    """Keep the rows whose shapes `a` and `b`, in one coordinate system, share a point."""
 
     @F.arrow_udf("boolean")
     def intersects(first: pa.Array, second: pa.Array) -> pa.Array:

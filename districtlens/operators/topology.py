@@ -140,7 +140,7 @@ def subset_topology(
     rings = rings.select(
         *ring_key,
         F.expr("concat(flatten(steps.points), array(steps[0].points[0])) AS ring"),
-        F.expr("array_compact(transform(flatten(steps.marks), (m, at) -> if(m, at, NULL))) AS cuts"),
+        F.expr("array_compact(transform(flatten(steps.marks), (m, i) -> if(m, i, NULL))) AS cuts"),
     )
     return _from_uses(_cut_rings(rings, ring_key), features, by, key, topology.crs)
 

@@ -40,8 +40,8 @@ def publish_all_maps(
 ) -> DataFrame:
     """Build the plan, county, tract and election maps, publish them, and list what is published.
 
-    A map reaches the folder `published` only after it was read back and found sound. `years` limits
-    the election maps to those elections. The `STAGES` in `skip` keep what earlier runs published.
+    A map reaches the folder `published/<product>` only after it was read back and found sound.
+    `years` limits the election maps, and the `STAGES` in `skip` keep what earlier runs published.
     Tract maps wait for the simplified plans; everything else runs at the same time.
     """
     require_stages(skip, STAGES)
@@ -114,6 +114,6 @@ class _Site:
 
     def _publish(self, maps: WrittenFiles, product: str, vintage: Column) -> None:
         checked = check_topojson(maps).withColumns({"product": F.lit(product), "vintage": vintage})
-        copy_files(maps, self.output.folder("published"))
+        copy_files(maps, self.output.folder(f"published/{product}"))
         listed = checked.select("product", "statefp", "vintage", "n_features", "file")
         self.lists[product].write(listed)

@@ -8,7 +8,8 @@ WITH tracts AS (
     FROM (SELECT false AS is_hispanic, * FROM census_total
           UNION ALL SELECT true, * FROM census_hispanic)
 ), counties AS (
-    SELECT geoid2[1:4] AS statefp, geoid2[5:7] AS countyfp, sum(t.n) AS n_all, sum(h.n) AS n_hispanic
+    SELECT geoid2[1:4] AS statefp, geoid2[5:7] AS countyfp,
+           sum(t.n) AS n_all, sum(h.n) AS n_hispanic
     FROM tracts t JOIN tracts h USING (geoid2)
     WHERE h.is_hispanic AND NOT t.is_hispanic AND t.n IS NOT NULL AND h.n IS NOT NULL
     GROUP BY ALL

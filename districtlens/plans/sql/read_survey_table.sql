@@ -8,7 +8,8 @@ WITH split AS (
 ), data_lines AS (
     SELECT line_id, survey_year,
            [if(c LIKE '"%"', replace(c[2:-2], '""', '"'), c) FOR c IN cells] AS field,
-           [if(regexp_full_match(c, '[0-9]+'), try_cast(c AS BIGINT), NULL) FOR c IN field] AS number
+           [if(regexp_full_match(c, '[0-9]+'), try_cast(c AS BIGINT), NULL) FOR c IN field]
+               AS number
     FROM split
     WHERE len(cells) = 9 AND field[1] NOT IN ('GEO.id', 'Id')
 )

@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """file_name, line_id and line_text of text files. line_id rises within a file."""
     return spark.read.text(paths, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS n) AS line_id",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS n) AS line_id",
         "value AS line_text",
     )
 
@@ -88,7 +88,7 @@ def parse_estimate_lines(lines: DataFrame) -> DataFrame:
     """Add well_formed, and for well-formed lines the `ESTIMATE_CELL` and its population."""
     pattern, end, number, in_range = "", 0, {}, []
     for name, (position, width) in ESTIMATE_LAYOUT.items():
-        right_aligned = "|".join(f"{' ' * blanks}[0-9]{{{width - blanks}}}" for blanks in range(width))
+        right_aligned = "|".join(" " * pad + f"[0-9]{{{width - pad}}}" for pad in range(width))
         pattern += "." * (position - 1 - end) + f"(?:{right_aligned})"
         end = position - 1 + width
         number[name] = f"try_cast(substring(line_text, {position}, {width}) AS int)"

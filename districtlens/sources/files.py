@@ -3,6 +3,9 @@
 Maps, shapefiles and ordered exports each have to be one file, and one state may hold a third of
 all rows. So a file is never built as one value. Its fragments are rows, which Spark encodes, sorts
 and writes as pieces on many executors; only a plain byte copy then joins the pieces of a file.
+
+A rerun replaces files of the same names, and the folder's table `_index`, which lists the files
+that are current. Other files in the folder are never deleted.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,19 +19,21 @@ from urllib.parse import quote_plus
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize, spread
+from districtlens.execution import spread
 from districtlens.sources.storage import (
     concatenate,
     exists,
     fresh_path,
-    locate,
     move,
     open_output,
     staging_folder,
 )
+from districtlens.sources.stored import StoredTable
+
+INDEX = "_index"
 
 
 @dataclass(frozen=True)
@@ -77,18 +82,22 @@ def write_files(fragments: DataFrame, folder: str) -> WrittenFiles:
 
 
 def copy_files(files: WrittenFiles, folder: str) -> WrittenFiles:
-    """Copy finished files to another folder, where each appears whole or not at all."""
+    """Copy finished files to a folder of the same store, where each appears whole or not at all."""
     source = F.concat(F.lit(join(files.folder, "")), "file")
     listed = spread(files.names, "file").select("file", F.array(source).alias("pieces"))
-    with staging_folder(folder) as staging:
+    with staging_folder(files.folder) as staging:
         return _finish(listed, staging, folder, consume=False)
 
 
+def current_files(spark: SparkSession, folder: str) -> WrittenFiles:
+    """The files that the last finished run wrote or copied to a folder."""
+    return WrittenFiles(folder, StoredTable(spark, join(folder, INDEX)).read())
+
+
 def _finish(listed: DataFrame, staging: str, folder: str, consume: bool) -> WrittenFiles:
-    system, inner = locate(folder)
-    system.create_dir(inner)
     joined = listed.mapInArrow(partial(_join_pieces, staging, folder, consume), "file string")
-    return WrittenFiles(folder, materialize(joined))
+    StoredTable(listed.sparkSession, join(folder, INDEX)).write(joined)
+    return current_files(listed.sparkSession, folder)
 
 
 def _write_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

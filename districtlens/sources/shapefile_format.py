@@ -124,7 +124,7 @@ def decode_rows(
 
 
 def encode_shape(polygons: Polygons) -> bytes:
-    """The content of a .shp record. The rings must already run the right way round."""
+    """The content of a .shp record. Shells must already run clockwise, and holes must not."""
     rings = [ring for polygon in polygons for ring in polygon]
     if not rings:
         return struct.pack("<i", NULL_SHAPE)

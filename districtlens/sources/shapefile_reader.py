@@ -43,7 +43,8 @@ _FINDINGS = """
     status string, n_records int, n_deleted int, record_bytes int,
     fields array<struct<name:string, type:string, width:int, decimals:int>>,
     blocks array<struct<
-        first_record:int, shp_start:bigint, shp_bytes:bigint, dbf_start:bigint, dbf_bytes:bigint>>"""
+        first_record:int, shp_start:bigint, shp_bytes:bigint, dbf_start:bigint, dbf_bytes:bigint
+    >>"""
 _RECORD = f"record_no int, content_bytes bigint, attributes map<string,string>, {GEOM} {SHAPE_TYPE}"
 
 

@@ -16,7 +16,8 @@ PERCENTS = (1, 2, 5, 10, 20)
 
 
 def state_maps(tables, name):
-    return {state: bf.map_of(rows) for (state,), rows in grouped(tables.rows(name), "statefp").items()}
+    states = grouped(tables.rows(name), "statefp")
+    return {state: bf.map_of(features) for (state,), features in states.items()}
 
 
 def test_build_arcs(spark, tables, out):
@@ -50,7 +51,8 @@ def test_county_topologies(spark, tables, out):
     states, expected, expected_arcs = state_maps(tables, "vtd_shapes"), [], set()
     for county, features in grouped(tables.rows("vtd_shapes"), "statefp", "countyfp").items():
         rings = [ring for feature in features for ring in bf.rings_of(feature.geom)]
-        before = {min(arc, arc[::-1]) for ring in rings for arc in states[county[0]].stretches(ring)}
+        walked = (arc for ring in rings for arc in states[county[0]].stretches(ring))
+        before = {min(arc, arc[::-1]) for arc in walked}
         after = bf.map_of(features).arcs
         sizes = len(bf.points_of([rings])), math.fsum(map(bf.length, after))
         expected.append((*county, len(features), len(before), len(after), *sizes))
@@ -119,11 +121,11 @@ def test_simplification_report(spark, tables):
     for plan, districts in plans(tables).items():
         topology, shapes = bf.map_of(districts), [d.geom for d in districts if d.geom]
         for percent in PERCENTS if shapes else ():
-            kept = topology.kept(percent / 100)
+            kept, cutoff = topology.kept(percent / 100), topology.cutoff(percent / 100)
             after = [bf.thinned(shape, kept) for shape in shapes]
             lost = sum(not bf.encloses(ring) for shape in after for ring in bf.rings_of(shape))
             change = max(abs(bf.area(new) / bf.area(old) - 1) for old, new in zip(shapes, after))
-            expected.append((*plan, percent, topology.cutoff(percent / 100), len(kept), lost, change))
+            expected.append((*plan, percent, cutoff, len(kept), lost, change))
     assert_rows(simplification.simplification_report(spark, tables.path), expected)
 
 

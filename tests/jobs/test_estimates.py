@@ -123,8 +123,10 @@ def test_polarized_voting_regression(spark, tables):
             elections[state, year].append((hispanic / total, dem_share(votes), major(votes)))
     for election, points in elections.items():
         x, y, weights = np.transpose(points)
-        fitted = len(set(x)) > 1 and np.polyval(np.polyfit(x, y, 1, w=weights**0.5), [0, 1]).tolist()
-        expected.append((*election, len(x), *(fitted or (None, None))))
+        ends = None, None
+        if len(set(x)) > 1:
+            ends = np.polyval(np.polyfit(x, y, 1, w=weights**0.5), [0, 1]).tolist()
+        expected.append((*election, len(x), *ends))
     assert_rows(group_voting.polarized_voting_regression(spark, tables.path), expected)
 
 
@@ -161,7 +163,8 @@ def test_inference_recovers_rates_that_it_cannot_see(spark):
     means = dict(hispanic_turnout=0.35, other_turnout=0.6, hispanic_support=0.75, other_support=0.3)
     truth = pd.DataFrame({name: dice.normal(mean, 0.06, n) for name, mean in means.items()})
     share = np.append(dice.beta(1, 1.5, n - 2), [0, 1])
-    hispanic, others = 5000 * share * truth.hispanic_turnout, 5000 * (1 - share) * truth.other_turnout
+    hispanic = 5000 * share * truth.hispanic_turnout
+    others = 5000 * (1 - share) * truth.other_turnout
     democrats = hispanic * truth.hispanic_support + others * truth.other_support
     votes = pd.DataFrame({"total_votes": hispanic + others, "dem_votes": democrats}).astype(int)
     vtds = votes.eval("rep_votes = total_votes - dem_votes").assign(
@@ -195,7 +198,8 @@ def test_impute_uncontested_races(spark, tables, out):
     guess, actual, predicted, votes = np.transpose(known)
     assert rmse(predicted - actual, votes) <= rmse(guess - actual, votes)
     trial = Output(spark, out).table("held_out_error").read().first()
-    assert 0 < trial.n_rows < len(known) and trial.predicted_share_rmse < 0.1
+    assert 0 < trial.n_rows < len(known)
+    assert trial.predicted_share_rmse <= 1.05 * trial.top_share_rmse
 
 
 def test_vote_share_forecast(spark, tables, out):
@@ -214,8 +218,8 @@ def test_vote_share_forecast(spark, tables, out):
     report = Output(spark, out).table("error").read().first()
     for guess in ("predicted_share", "prior_share"):
         errors = [np.array([row[guess] - row.actual_share for row in rows]) for rows in states]
-        centred = [e - np.average(e, weights=w) for e, w in zip(errors, weights)]
-        assert report[f"{guess}_rmse"] == pytest.approx(rmse(np.hstack(centred), np.hstack(weights)))
+        centred = np.hstack([e - np.average(e, weights=w) for e, w in zip(errors, weights)])
+        assert report[f"{guess}_rmse"] == pytest.approx(rmse(centred, np.hstack(weights)))
     assert report.predicted_share_rmse <= 1.05 * report.prior_share_rmse
 
 

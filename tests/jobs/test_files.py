@@ -138,7 +138,8 @@ def test_export_topojson(spark, tables, out):
 
         arcs = [list(map(bf.to_degrees, arc)) for arc in bf.map_of(vtds).arcs]
         steps = [step for arc in arcs for step in pairwise(arc)]
-        scale = [want.share(sum(abs(q[k] - p[k]) for p, q in steps), 50 * len(steps)) for k in (0, 1)]
+        travel = [sum(abs(q[axis] - p[axis]) for p, q in steps) for axis in (0, 1)]
+        scale = [want.share(total, 50 * len(steps)) for total in travel]
         features = len(shapes), sum(len(shape or ()) > 1 for shape in shapes), shapes.count(None)
         corner = bf.box([point for arc in arcs for point in arc])[:2]
         expected.append((state, county, *features, len(arcs), sum(map(len, arcs)), *corner, *scale))

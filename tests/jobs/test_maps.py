@@ -35,7 +35,8 @@ def assert_both_formats(out, stem, features, kept):
     assert web_map.properties == list(map(attributes, features))
 
     assert "WGS_1984" in Path(f"{out}/shapefiles/{stem}.prj").read_text()
-    for (cells, rings), feature in zip(read_shapefile(f"{out}/shapefiles/{stem}"), features, strict=True):
+    records = read_shapefile(f"{out}/shapefiles/{stem}")
+    for (cells, rings), feature in zip(records, features, strict=True):
         left = bf.drawable(bf.moved(bf.thinned(feature.geom, kept), bf.to_degrees))
         assert int(cells["fid"]) == feature.fid
         assert sum(map(bf.clockwise_area, rings)) == pytest.approx(bf.area(left))
@@ -193,10 +194,10 @@ def test_publish_all_maps(spark, tables, out):
 
     published = files_below(f"{out}/published")
     listed = Output(spark, out).table("published_maps").read().collect()
-    maps = {row.file: WebMap(f"{out}/published/{row.file}") for row in listed}
-    assert maps.keys() == published.keys()
-    for file in (file for file in maps if "extract" in file):
-        assert maps[file].transform == maps[file.replace("extract", "counties")].transform
+    assert {f"{row.product}/{row.file}" for row in listed} == published.keys()
+    maps = {row[:3]: WebMap(f"{out}/published/{row.product}/{row.file}") for row in listed}
+    for _, state, year in (key for key in maps if key[0] == "extract"):
+        assert maps["extract", state, year].transform == maps["county", state, year].transform
 
     again = publishing.publish_all_maps(spark, tables.path, out, skip=publishing.STAGES)
     assert_rows(again, expected)

@@ -84,11 +84,13 @@ def test_label_points(spark, tables):
         probes = product(np.linspace(west, east, 20), np.linspace(south, north, 20))
         assert region.surrounds((label.x, label.y))
         assert label.clearance_m == pytest.approx(region.clearance((label.x, label.y)))
-        assert label.clearance_m >= 0.9 * max(map(region.clearance, filter(region.surrounds, probes)))
+        deepest = max(map(region.clearance, filter(region.surrounds, probes)), default=0)
+        assert label.clearance_m >= 0.9 * deepest
 
 
 def test_color_districts(spark, tables):
-    colored = grouped(districts.color_districts(spark, tables.path).collect(), "statefp", "plan_year")
+    rows = districts.color_districts(spark, tables.path).collect()
+    colored = grouped(rows, "statefp", "plan_year")
     for plan, features in want.plans(tables).items():
         graph = bf.neighbours((d.district, d.geom) for d in features)
         colors = {row.district: row.color for row in colored[plan]}
@@ -138,14 +140,16 @@ def test_hops_from_district(spark, tables):
     graphs, reported, expected = vtd_graphs(tables), want.tallies(tables, want.SEAT_27), []
     for state, year in grouped(tables.rows("election_returns"), "statefp", "election_year"):
         graph = graphs.get(state, {})
-        hops = bf.distances(graph, [k for k in graph if (state, year, "U.S. Rep 27", k) in reported])
+        sources = [key for key in graph if (state, year, "U.S. Rep 27", key) in reported]
+        hops = bf.distances(graph, sources)
         expected += [(state, year, key, hops.get(key)) for key in graph]
     assert_rows(neighbours.hops_from_district(spark, tables.path), expected)
 
 
 def test_geometry_audit(spark, tables, out):
     vtds, expected = tables.rows("vtd_shapes"), []
-    keys, shapes = grouped(vtds, "statefp", "cntyvtd"), Counter(bf.segments_of(v.geom) for v in vtds)
+    keys = grouped(vtds, "statefp", "cntyvtd")
+    shapes = Counter(bf.segments_of(vtd.geom) for vtd in vtds)
     for vtd in vtds:
         faults = {
             "no_shape": vtd.geom is None,

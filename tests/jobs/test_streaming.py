@@ -82,7 +82,7 @@ def test_a_late_row_moves_a_voting_district_to_an_earlier_window(deliver, output
 
 
 def test_returns_without_a_shape_are_set_aside(spark, deliver, output):
-    features = spark.createDataFrame([(7, "0001", "1A")], "fid bigint, statefp string, cntyvtd string")
+    features = spark.createDataFrame([(7, "0001", "1A")], ["fid", "statefp", "cntyvtd"])
     stray = report("R", 2, 0, "Governor", vtd=None)
     deliver(
         lambda stream, into: live_map.follow_map(stream, features, into),

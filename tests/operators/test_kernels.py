@@ -75,7 +75,8 @@ def test_common_areas_survive_borders_that_coincide_only_up_to_rounding(first, s
         return bf.moved(shape, lambda p: (1e6 + 100.1 * p[0] + 33.3 * p[1], 7e5 + 100.7 * p[1]))
 
     exact = sum(overlay([first], [second]).values()) * 100.1 * 100.7
-    assert sum(overlay([skewed(first)], [skewed(second)]).values()) == pytest.approx(exact, abs=1e-5)
+    found = sum(overlay([skewed(first)], [skewed(second)]).values())
+    assert found == pytest.approx(exact, abs=1e-5)
 
 
 FRAME = [[square(0, 0, 10), square(2, 2, 6)[::-1]], [square(20, 0, 2)]]

@@ -108,7 +108,8 @@ def arc_weights(arc, distance=segment_distance):
     weights, spans = [None] * len(arc), [(0, len(arc) - 1, math.inf)]
     while spans:
         first, last, cap = spans.pop()
-        inner = [(-distance(arc[i], arc[first], arc[last]), arc[i], i) for i in range(first + 1, last)]
+        chord = arc[first], arc[last]
+        inner = [(-distance(arc[i], *chord), arc[i], i) for i in range(first + 1, last)]
         if inner:
             negated, _, split = min(inner)
             weights[split] = min(-negated, cap)
@@ -185,16 +186,15 @@ class Region:
         self.box = box(points_of(shape))
 
     def meets(self, other):
-        window = self._window(other)
-        if window is None:
+        if self._window(other) is None:
             return False
-        if any(map(other.surrounds, self.starts)) or any(map(self.surrounds, other.starts)):
-            return True
-        a, b = self._within(*window)[:, :, None], other._within(*window)[:, None, :]
-        return bool(_touch(a[:2], a[2:], b[:2], b[2:]).any())
+        inside = any(map(other.surrounds, self.starts)) or any(map(self.surrounds, other.starts))
+        return inside or self._touching_edges(other)[0].size > 0
 
     def surrounds(self, point):
-        return bool((_heights(self.edges, np.array([point[0]])) > point[1]).sum() % 2)
+        x, y = point
+        passing = self.edges[:, (self.edges[0] > x) != (self.edges[2] > x)]
+        return bool((_height(passing, x) > y).sum() % 2)
 
     def holds(self, point):
         west, south, east, north = self.box
@@ -208,23 +208,33 @@ class Region:
 
     def common_area(self, other):
         """Cut into vertical slabs that hold no corner and no crossing, and add up the slabs."""
-        window = self._window(other)
-        if window is None:
+        if self._window(other) is None:
             return 0.0
-        a, b = self._within(*window)[:, :, None], other._within(*window)[:, None, :]
+        a, b = self._touching_edges(other)
         before, after = turn(b[:2], b[2:], a[:2]), turn(b[:2], b[2:], a[2:])
-        i, j = np.nonzero(_touch(a[:2], a[2:], b[:2], b[2:]) & (before != after))
-        crossings = a[0, i, 0] + (a[2] - a[0])[i, 0] * before[i, j] / (before - after)[i, j]
-
-        west, _, east, _ = window
-        a, b = (region._within(west, -np.inf, east, np.inf) for region in (self, other))
-        walls = np.unique(np.concatenate([a[0], a[2], b[0], b[2], crossings]).clip(west, east))
-        heights = _heights(np.hstack([a, b]), (walls[1:] + walls[:-1]) / 2)
-        slab, edge = np.nonzero(~np.isnan(heights))
-        order = np.lexsort((heights[slab, edge], slab))
-        slab, edge = slab[order], edge[order]
-        in_both = (np.cumsum(edge < a.shape[1]) % 2 * (np.cumsum(edge >= a.shape[1]) % 2))[:-1]
-        return float((np.diff(heights[slab, edge]) * np.diff(walls)[slab[:-1]] * in_both).sum())
+        crossings = a[0] + (a[2] - a[0]) * before / np.where(before == after, 1, before - after)
+
+        west, _, east, _ = self._window(other)
+        edges = np.hstack([self.edges, other.edges])
+        walls = np.unique(np.concatenate([edges[0], crossings]).clip(west, east))
+        first, stop = np.sort(walls.searchsorted(edges[::2].clip(west, east)), axis=0)
+        edge = np.arange(len(first)).repeat(stop - first)
+        slab = first[edge] + np.arange(len(edge)) - edge.searchsorted(edge)
+        heights = _height(edges[:, edge], (walls[slab] + walls[slab + 1]) / 2)
+
+        upwards = np.lexsort((heights, slab))
+        is_ours = edge[upwards] < self.edges.shape[1]
+        widths = np.diff(walls)[slab[upwards]] * (is_ours.cumsum() % 2) * ((~is_ours).cumsum() % 2)
+        return float(np.diff(heights[upwards]) @ widths[:-1])
+
+    def _touching_edges(self, other):
+        a, b = (region._within(*self._window(other)) for region in (self, other))
+        near = np.minimum(a[:2], a[2:])[:, :, None] <= np.maximum(b[:2], b[2:])[:, None]
+        near &= np.maximum(a[:2], a[2:])[:, :, None] >= np.minimum(b[:2], b[2:])[:, None]
+        i, j = np.nonzero(near[0] & near[1])
+        p, q, r, s = a[:2, i], a[2:, i], b[:2, j], b[2:, j]
+        touch = (turn(p, q, r) * turn(p, q, s) <= 0) & (turn(r, s, p) * turn(r, s, q) <= 0)
+        return a[:, i[touch]], b[:, j[touch]]
 
     def _window(self, other):
         west, south = map(max, self.box[:2], other.box[:2])
@@ -237,17 +247,9 @@ class Region:
         return self.edges[:, across & (ys.max(axis=0) >= south) & (ys.min(axis=0) <= north)]
 
 
-def _heights(edges, xs):
+def _height(edges, x):
     x0, y0, x1, y1 = edges
-    spans = (x0 > xs[:, None]) != (x1 > xs[:, None])
-    slope = (y1 - y0) / np.where(x0 == x1, 1, x1 - x0)
-    return np.where(spans, y0 + (xs[:, None] - x0) * slope, np.nan)
-
-
-def _touch(p, q, r, s):
-    apart = (np.minimum(p, q) > np.maximum(r, s)) | (np.minimum(r, s) > np.maximum(p, q))
-    straddle = (turn(p, q, r) * turn(p, q, s) <= 0) & (turn(r, s, p) * turn(r, s, q) <= 0)
-    return straddle & ~apart.any(axis=0)
+    return y0 + (x - x0) * (y1 - y0) / (x1 - x0)
 
 
 def with_regions(features):

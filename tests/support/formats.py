@@ -67,7 +67,8 @@ def parse_dbf(data, encoding="utf-8"):
     rows = []
     for at in range(header, header + n_rows * size, size):
         spans = pairwise(accumulate((width for *_, width in fields), initial=at + 1))
-        cells = {f[0]: data[i:j].decode(encoding).strip() or None for f, (i, j) in zip(fields, spans)}
+        texts = (data[start:stop].decode(encoding).strip() for start, stop in spans)
+        cells = {name: text or None for (name, *_), text in zip(fields, texts)}
         rows.append(None if data[at] == ord("*") else cells)
     return fields, rows
 
@@ -117,6 +118,6 @@ class WebMap:
 
 
 def files_below(folder, pattern="*"):
-    """The content of every file below a folder, by its relative path."""
-    files = (path for path in Path(folder).rglob(pattern) if path.is_file())
+    """The content of every file below a folder, indexes aside, by its relative path."""
+    files = (p for p in Path(folder).rglob(pattern) if p.is_file() and "_index" not in p.parts)
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}

@@ -29,6 +29,14 @@ ODD_OFFICES = (
     "",
 )
 
+# By cell: no votes, a tie on exactly 12.5%, nothing reported, and exactly 57.5%.
+ODD_VOTES = {
+    (0, 2): {"D": 0, "R": 0},
+    (0, 3): {"D": 25, "R": 25, "G": 150},
+    (1, 3): {"D": None, "R": None},
+    (3, 3): {"D": 23, "R": 17},
+}
+
 LCC_WKT = (
     'PROJCS["Grid",GEOGCS["Base",DATUM["D_North_American_1983",'
     'SPHEROID["GRS_80",6378137,298.257222101]],PRIMEM["Greenwich",0],UNIT["Degree",0.01745329]],'
@@ -126,12 +134,14 @@ def build_world():
 
 def _vtds():
     rows = {
-        cell: dict(statefp=state, countyfp=county_of(cell), cntyvtd=vtd_of(cell), geom=outline([cell]))
+        cell: dict(statefp=state, countyfp=county_of(cell), cntyvtd=vtd_of(cell))
+        | dict(geom=outline([cell]))
         for state, cells in STATES.items()
         for cell in cells
     }
     x, y = position(1.25, 1.25)
-    lake, island, enclave = square(x, y, 900), square(x + 300, y + 300, 200), square(x + 4096, y, 700)
+    lake, island = square(x, y, 900), square(x + 300, y + 300, 200)
+    enclave = square(*position(3.25, 1.25), 700)
     rows[1, 1]["geom"] = ((rows[1, 1]["geom"][0][0], lake[::-1]), (island,))
     rows[3, 1]["geom"] = ((rows[3, 1]["geom"][0][0], enclave[::-1]),)
     rows["enclave"] = rows[3, 1] | dict(cntyvtd=vtd_of((0, 0)), geom=restarted([[enclave]], 2))
@@ -142,7 +152,8 @@ def _vtds():
     rows["copy with other key"] = rows[2, 1] | dict(cntyvtd="007 ")
     rows[4, 4]["geom"], rows[0, 5]["cntyvtd"], rows[5, 0]["cntyvtd"] = None, None, ""
     rows["shapeless"] = dict(statefp=SHAPELESS_STATE, countyfp="001", cntyvtd="10000", geom=None)
-    return [row | {"fid": fid} for fid, row in zip([2**62 + 1, -5, *range(900, 0, -7)], rows.values())]
+    ids = [2**62 + 1, -5, *range(900, 0, -7)]
+    return [row | {"fid": fid} for fid, row in zip(ids, rows.values())]
 
 
 def _counties():
@@ -181,7 +192,8 @@ def _plans():
     bay = [(x + 100 * i, y + 3985 + i * (80 - i) + 4 * (i * i % 3)) for i in range(10, 71)]
     lake = (bay[0], (x + 4000, y + 2000), *bay[::-1])
     shape = ((((x, y), *shore, (x + 8000, y), (x, y)), lake),)
-    rows.append(dict(statefp="0001", plan_year=1996, district=27, planmoddat="8/7/1996", geom=shape))
+    rows.append(dict(statefp="0001", plan_year=1996, district=27, geom=shape))
+    rows[-1]["planmoddat"] = "8/7/1996"
     return [row | {"fid": fid} for fid, row in enumerate(rows, 1)]
 
 
@@ -271,8 +283,7 @@ def _returns(dice):
             for office in offices:
                 share = lean + dice.uniform(-0.03, 0.03)
                 votes = {"D": int(800 * share), "R": int(800 * (1 - share)), "L": 20, None: 3}
-                votes = {(0, 2): {"D": 0, "R": 0}, (0, 3): {"D": 25, "R": 25, "G": 150}}.get(cell, votes)
-                votes = {(1, 3): {"D": None, "R": None}, (3, 3): {"D": 23, "R": 17}}.get(cell, votes)
+                votes = ODD_VOTES.get(cell, votes)
                 place = dict(cntyvtd=vtd_of(cell), statefp=state, countyfp=county_of(cell))
                 rows += [
                     dict(place, election_year=year, office=office, party=party, votes=n)
@@ -327,6 +338,7 @@ def _estimate_lines(dice):
         if year == 93:
             lines[:4] = [lines[0][:16] + "     NA", lines[1][:12], "", lines[3] + "\r"]
             lines += [lines[9][:16] + "      1", lines[9] + "0", lines[9][:16] + "    -12"]
-            lines += [f"{year}{county} {cell}      5" for cell in ("19 1 1", " 1 9 1", " 1 1 3", "1  1 1")]
+            bad_codes = ("19 1 1", " 1 9 1", " 1 1 3", "1  1 1")
+            lines += [f"{year}{county} {codes}      5" for codes in bad_codes]
         rows += [dict(file_name=f"{county}/{year}", line_id=next(ids), line_text=t) for t in lines]
     return rows
