@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from importlib import import_module
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from districtlens import plans, streaming
 from districtlens.session import build_session
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and store its result or show the start of it."""
     arguments = vars(build_parser().parse_args(argv))
     job, cores, target = (arguments.pop(name) for name in ("job", "local", "result"))
-    result = job(build_session(cores), **arguments)
+    result = job(SparkSession.getActiveSession() or build_session(cores), **arguments)
     if target:
         result.write.parquet(target)
     else:

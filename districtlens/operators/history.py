@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from districtlens.execution import broadcast_if_small
 from districtlens.functions.crs import crs_of, with_crs
 from districtlens.functions.geometry import GEOM, fingerprint
 
@@ -17,7 +18,8 @@ def merge_plans(history: DataFrame | None, plans: DataFrame) -> DataFrame:
     """
     if history is not None:
         seen = history.groupBy("statefp").agg(F.expr("max(coalesce(valid_to, last_plan)) AS seen"))
-        plans = plans.join(seen, "statefp", "left").where("seen IS NULL OR plan_year > seen")
+        plans = plans.join(broadcast_if_small(seen), "statefp", "left")
+        plans = plans.where("seen IS NULL OR plan_year > seen")
     periods = plans.where(f"{GEOM} IS NOT NULL").select(
         *DISTRICT,
         F.expr("plan_year AS valid_from"),
@@ -32,8 +34,8 @@ def merge_plans(history: DataFrame | None, plans: DataFrame) -> DataFrame:
 
     calendar = plans.groupBy("statefp").agg(F.collect_set("plan_year").alias("years"))
     next_plan = F.expr("coalesce(valid_to, array_min(filter(years, year -> year > last_plan)))")
-    closed = periods.join(calendar, "statefp", "left").withColumn("valid_to", next_plan)
-    return with_crs(_join_unchanged(closed), crs_of(plans))
+    dated = periods.join(broadcast_if_small(calendar), "statefp", "left")
+    return with_crs(_join_unchanged(dated.withColumn("valid_to", next_plan)), crs_of(plans))
 
 
 def _join_unchanged(periods: DataFrame) -> DataFrame:

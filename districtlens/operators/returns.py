@@ -47,6 +47,11 @@ def is_house_race() -> Column:
     return F.expr(r"startswith(office, 'U.S. Rep ') AND office RLIKE r'^U\.S\. Rep [0-9]+\z'")
 
 
+def house_district() -> Column:
+    """The district number with which a House race's office ends."""
+    return F.expr("try_cast(substring_index(office, ' ', -1) AS int)")
+
+
 def with_vtd(df: DataFrame) -> DataFrame:
     """The rows that name a voting district, that is, whose cntyvtd is neither null nor empty."""
     return df.where("cntyvtd != ''")

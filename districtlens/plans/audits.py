@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from districtlens.execution import materialize, side_by_side
 from districtlens.functions.crs import with_shape
 from districtlens.functions.geometry import (
+    GEOM,
     fingerprint,
     has_repeated_point,
     has_wrong_winding,
@@ -22,9 +23,25 @@ from districtlens.operators.census import (
     MALES,
     band_sum,
 )
-from districtlens.operators.returns import ELECTION, VTD, house_races, total_votes, with_vtd
-from districtlens.plans.defaults import CENSUS_YEAR
-from districtlens.plans.inputs import load_drawable_vtds
+from districtlens.operators.returns import (
+    ELECTION,
+    RACE,
+    VTD,
+    house_district,
+    house_race_votes,
+    house_races,
+    total_votes,
+    with_vtd,
+)
+from districtlens.operators.spatial_join import spatial_join
+from districtlens.plans.defaults import CENSUS_YEAR, TOUCHING_M2
+from districtlens.plans.inputs import (
+    DISTRICT_OF_PLAN,
+    PLAN,
+    load_districts,
+    load_drawable_vtds,
+    load_plan_terms,
+)
 from districtlens.sources.catalog import (
     load_census,
     load_spread,
@@ -117,6 +134,39 @@ def returns_shape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misfiled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each House race, the reporting VTDs that have no land in its district, and their votes.
+
+    The district is that of the plan in force at the election. Only VTDs and districts that have a
+    shape can be judged, and n_vtds counts the VTDs that were.
+    """
+    districts, vtds = load_districts(spark, data_dir), load_drawable_vtds(spark, data_dir)
+    in_force = "election_year >= plan_year AND (next_plan IS NULL OR election_year < next_plan)"
+    reports = materialize(
+        house_race_votes(load_table(spark, data_dir, "election_returns"))
+        .withColumn("district", house_district())
+        .join(load_plan_terms(spark, data_dir), "statefp")
+        .where(in_force)
+        .join(vtds, VTD, "left_semi")
+        .join(districts.dropna(subset=GEOM), DISTRICT_OF_PLAN, "left_semi")
+    )
+    contested = districts.join(reports.select(*PLAN).distinct(), PLAN, "left_semi")
+    land = (
+        spatial_join(vtds.select(*VTD, GEOM), contested, on=["statefp"], areas=True)
+        .groupBy("cntyvtd", *DISTRICT_OF_PLAN)
+        .agg(F.expr(f"max(common_area) > {TOUCHING_M2} AS has_land"))
+    )
+    return (
+        reports.join(land, ["cntyvtd", *DISTRICT_OF_PLAN], "left")
+        .groupBy(*RACE, "plan_year")
+        .agg(
+            F.count("*").alias("n_vtds"),
+            F.expr("count_if(has_land IS NOT TRUE) AS n_misfiled"),
+            F.expr("sum(if(has_land, 0, total_votes)) AS misfiled_votes"),
+        )
+    )
+
+
 def tract_vintage_changes(
     spark: SparkSession, data_dir: str, old: int = 2010, new: int = 2012
 ) -> DataFrame:

@@ -14,5 +14,8 @@ KEEP_PERCENTS = (1, 2, 5, 10, 20)
 # The plan that was in force when each vintage of the tracts was published.
 PLAN_OF_VINTAGE = {2010: 2006, 2012: 2012}
 
+# A common area of at most this many square metres is mere touching.
+TOUCHING_M2 = 1.0
+
 CENSUS_YEAR = 2010
 LATEST_ELECTION = 2014

@@ -1,7 +1,9 @@
 """Keys and prepared layers that jobs of several kinds start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from districtlens.execution import broadcast_if_small
 from districtlens.functions.crs import NAD83, with_shape
 from districtlens.functions.geometry import GEOM, point_shape
 from districtlens.operators.reproject import to_lcc
@@ -19,6 +21,13 @@ def load_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "district_plans").select(*DISTRICT_OF_PLAN, GEOM)
 
 
+def load_plan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's plans, with next_plan, the year of the plan that replaced it, if any."""
+    plans = load_table(spark, data_dir, "district_plans").select(*PLAN).distinct()
+    next_plan = F.lead("plan_year").over(Window.partitionBy("statefp").orderBy("plan_year"))
+    return broadcast_if_small(plans.withColumn("next_plan", next_plan))
+
+
 def load_drawable_vtds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voting district features that have both a key and a shape."""
     return with_vtd(load_table(spark, data_dir, "vtd_shapes")).dropna(subset=GEOM)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize
+from districtlens.execution import broadcast_if_small, materialize
 from districtlens.functions.geometry import area, perimeter, polygon_count
 from districtlens.functions.shares import two_party_leader
 from districtlens.operators.borders import border_graph, dissolve, feature_contacts
@@ -71,7 +71,7 @@ def hops_from_district(spark: SparkSession, data_dir: str, office: str = OFFICE)
     sources = filter_contest(returns, office).selectExpr(*ELECTION, "cntyvtd AS node").distinct()
     graph = (
         _vtd_graph(spark, data_dir)
-        .join(returns.select(*ELECTION).distinct(), "statefp")
+        .join(broadcast_if_small(returns.select(*ELECTION).distinct()), "statefp")
         .join(sources.withColumn("is_source", F.lit(True)), [*ELECTION, "node"], "left")
     )
     return hop_counts(graph, ELECTION).withColumnRenamed("node", "cntyvtd")

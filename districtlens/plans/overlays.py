@@ -1,18 +1,22 @@
 """One layer laid over another: which features meet, and how much land they share."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from districtlens.functions.geometry import GEOM
 from districtlens.operators.reproject import to_wgs84
 from districtlens.operators.spatial_join import spatial_join
-from districtlens.plans.inputs import DISTRICT_OF_PLAN, PLAN, load_districts, load_projected_tracts
+from districtlens.plans.defaults import TOUCHING_M2
+from districtlens.plans.inputs import (
+    DISTRICT_OF_PLAN,
+    PLAN,
+    load_districts,
+    load_plan_terms,
+    load_projected_tracts,
+)
 from districtlens.sources.catalog import TRACT_SUFFIXES, load_table, load_tracts
 from districtlens.sources.stored import Output
 
-# A common area of at most this many square metres is mere touching.
-TOUCHING_M2 = 1.0
-
 # Borders drawn by different offices leave slivers below this share of the smaller feature.
 SLIVER_SHARE = 0.01
 
@@ -67,12 +71,9 @@ def crosswalk(tracts: DataFrame, vtds: DataFrame) -> DataFrame:
 
 def plan_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much land each district passed to each district of its state's next plan."""
-    successions = _plans_of_states(spark, data_dir).withColumn(
-        "new_plan", F.lead("plan_year").over(Window.partitionBy("statefp").orderBy("plan_year"))
-    )
     districts = load_districts(spark, data_dir)
-    old = districts.join(successions, PLAN).withColumnsRenamed(
-        {"plan_year": "old_plan", "district": "old_district"}
+    old = districts.join(load_plan_terms(spark, data_dir), PLAN).withColumnsRenamed(
+        {"plan_year": "old_plan", "district": "old_district", "next_plan": "new_plan"}
     )
     new = districts.withColumnsRenamed({"plan_year": "new_plan", "district": "new_district"})
     pairs = spatial_join(old, new, on=["statefp", "new_plan"], areas=True)
@@ -99,12 +100,8 @@ def county_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        counties.join(_plans_of_states(spark, data_dir), "statefp")
+        counties.join(load_plan_terms(spark, data_dir), "statefp")
         .join(splits, [*PLAN, "fid"], "left")
         .fillna({"n_districts": 0})
         .select("statefp", "fips", "plan_year", "n_districts", "district_list", "largest_share")
     )
-
-
-def _plans_of_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "district_plans").select(*PLAN).distinct()

@@ -1,6 +1,6 @@
 """Analyses of races: who won, what moved, and how votes turned into seats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from districtlens.execution import counted
@@ -15,6 +15,7 @@ from districtlens.operators.returns import (
     party_votes,
     top_race_votes,
     top_races,
+    total_votes,
     vote_sums,
     with_vtd,
 )
@@ -37,18 +38,19 @@ def race_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(if(party IS NULL, NULL, struct(-n_rows, party))).party AS party"),
         )
     )
-    standings = F.expr("sort_array(collect_list(struct(-votes, candidate, party, votes)))")
+    # Spark applies the limit on place before the shuffle too, so no task gets a whole ballot.
+    place = F.row_number().over(Window.partitionBy(*RACE).orderBy(F.desc("votes"), "candidate"))
     outcomes = (
-        candidates.groupBy(*RACE)
-        .agg(standings.alias("ballot"), F.sum("votes").alias("total_votes"))
-        .selectExpr(
-            *RACE,
-            "ballot[0].candidate AS winner",
-            "ballot[0].party AS winner_party",
-            "get(ballot, 1).candidate AS runner_up",
-            "ballot[0].votes - coalesce(get(ballot, 1).votes, 0) AS margin",
-            "total_votes",
+        candidates.withColumn("place", place)
+        .where("place <= 2")
+        .groupBy(*RACE)
+        .agg(
+            F.expr("min_by(candidate, place) AS winner"),
+            F.expr("min_by(party, place) AS winner_party"),
+            F.expr("max(if(place = 2, candidate, NULL)) AS runner_up"),
+            F.expr("sum(if(place = 1, votes, -votes)) AS margin"),
         )
+        .join(total_votes(returns, RACE), RACE)
     )
     held_by = at_election("winner_party", ["statefp", "office"], -1)
     return outcomes.withColumn("flipped", F.col("winner_party") != held_by)
@@ -153,3 +155,24 @@ def efficiency_gap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(if(abs(2 * place + 1 - n) <= 1, share, NULL)) AS median_share"),
         )
     )
+
+
+def seats_votes_curve(spark: SparkSession, data_dir: str, max_swing: int = 10) -> DataFrame:
+    """The House seats that each party would have won had every race swung by the same amount.
+
+    A swing is in whole points of the two-party share, towards the Democrats. dem_share is then the
+    state's two-party share. In a fair plan the seats divide evenly where the votes do.
+    """
+    votes = party_votes(house_races(load_table(spark, data_dir, "election_returns")), RACE)
+    # Votes are scaled by 100, so that a swung race is still compared in whole numbers.
+    swung = (
+        votes.selectExpr("*", "dem_votes + rep_votes AS major")
+        .where("major > 0")
+        .selectExpr("*", f"explode(sequence({-max_swing}, {max_swing})) AS swing")
+        .selectExpr("*", "least(greatest(100 * dem_votes + swing * major, 0), 100 * major) AS dem")
+    )
+    return swung.groupBy(*ELECTION, "swing").agg(
+        F.expr("sum(dem) / sum(100 * major) AS dem_share"),
+        F.expr("count_if(dem > 50 * major) AS dem_seats"),
+        F.expr("count_if(dem < 50 * major) AS rep_seats"),
+    )

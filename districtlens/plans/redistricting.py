@@ -9,7 +9,7 @@ from districtlens.operators.census import known_persons
 from districtlens.operators.ranking import with_group_totals
 from districtlens.operators.returns import VTD, top_race_votes
 from districtlens.operators.spatial_join import spatial_join
-from districtlens.plans.defaults import CENSUS_YEAR
+from districtlens.plans.defaults import CENSUS_YEAR, TOUCHING_M2
 from districtlens.plans.inputs import (
     DISTRICT_OF_PLAN,
     PLAN,
@@ -18,7 +18,6 @@ from districtlens.plans.inputs import (
     load_projected_tracts,
     load_tract_points,
 )
-from districtlens.plans.overlays import TOUCHING_M2
 from districtlens.sources.catalog import load_census, load_table, load_tracts
 
 # Areas that agree to this many decimals of a square metre count as tied.
@@ -88,6 +87,25 @@ def population_moves(
     )
 
 
+def county_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's adults by plan and district, and how much they weigh in that district.
+
+    A fall in share_of_district from one plan to the next means that a county lost its hold on a
+    seat. A tract counts wholly in the district that holds its internal point.
+    """
+    points, districts = load_tract_points(spark, data_dir), load_districts(spark, data_dir)
+    parts = (
+        _districts_of_tracts(points, districts)
+        .join(load_tracts(spark, data_dir, CENSUS_YEAR).select("geoid", "countyfp"), "geoid")
+        .join(known_persons(*load_census(spark, data_dir)), "geoid", "left")
+        .groupBy(*DISTRICT_OF_PLAN, "countyfp")
+        .agg(*_sums("adults", "hispanic_adults"))
+    )
+    return with_group_totals(parts, DISTRICT_OF_PLAN, in_district=F.sum("adults")).selectExpr(
+        "* EXCEPT (in_district)", "try_divide(adults, in_district) AS share_of_district"
+    )
+
+
 def votes_under_each_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each election's top race recounted in the districts of every plan.
 

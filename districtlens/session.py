@@ -22,6 +22,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The streams never forget a report, so on a cluster their state is kept off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # For one machine, where files are small, tasks are short and pauses of the JVM do no harm.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
@@ -39,4 +47,6 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

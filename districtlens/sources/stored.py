@@ -23,8 +23,8 @@ from districtlens.sources.csv_tables import read_table, write_table
 VERSION = "version"
 COMMIT_FILE = "_commit.json"
 
-# How many upserts may pile up before they are folded into one version.
-MAX_UPSERTS = 16
+# How many appended versions may pile up before they are folded into one.
+MAX_APPENDS = 16
 
 
 class MissingOutputError(FileNotFoundError):
@@ -61,8 +61,8 @@ class StoredTable:
         """The current rows, with the schema and column metadata that they were written with."""
         commit = self._checked_commit()
         rows = self._scan(commit, commit["folders"])
-        if self.key and len(_versions(commit["folders"])) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
+        if commit["key"] and len(_versions(commit["folders"])) > 1:
+            newest_first = Window.partitionBy(*commit["key"]).orderBy(F.desc(VERSION))
             rows = rows.withColumn(VERSION, F.rank().over(newest_first)).where(f"{VERSION} = 1")
         return rows.drop(VERSION)
 
@@ -77,6 +77,8 @@ class StoredTable:
 
     def append(self, df: DataFrame, **notes: Any) -> None:
         """Add rows."""
+        if len(_versions(self._current_folders())) >= MAX_APPENDS:
+            self.write(self.read(), **self.notes())
         self._commit(df, self._current_folders(), notes)
 
     def upsert(self, df: DataFrame) -> None:
@@ -84,9 +86,9 @@ class StoredTable:
 
         Only the new rows are written; `read` picks the newest row of each key.
         """
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to upsert by")
         self.append(df)
-        if len(_versions(self._current_folders())) > MAX_UPSERTS:
-            self.write(self.read())
 
     def replace_partitions(self, df: DataFrame, values: Iterable[int], **notes: Any) -> None:
         """Replace the partitions `values` by the rows that `df` has for them, possibly none."""
@@ -108,7 +110,13 @@ class StoredTable:
         if self.by:
             names = sorted(storage.child_names(folder))
             added = [join(version, name) for name in names if name.startswith(f"{self.by}=")]
-        commit = dict(schema=df.schema.jsonValue(), folders=kept + added, added=added, notes=notes)
+        commit = {
+            "schema": df.schema.jsonValue(),
+            "key": list(self.key),
+            "folders": kept + added,
+            "added": added,
+            "notes": notes,
+        }
         storage.write_text(join(folder, COMMIT_FILE), json.dumps(commit))
 
     def _scan(self, commit: dict[str, Any], folders: list[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streams of arriving files, and the replay of a stored table as such a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from posixpath import join
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,21 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def without_resent_rows(stream: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """Each row once, however far apart its copies arrive. By default all columns identify a row.
+
+    A stream's dropDuplicates sends every copy to one task, so copies that arrive together are
+    dropped before the shuffle.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(identity)
+
+
 def catch_up(queries: list[StreamingQuery]) -> None:
     """Wait until the queries have taken in what has arrived. If one fails, all are stopped."""
     try:

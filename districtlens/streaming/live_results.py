@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from districtlens.operators.returns import RACE, house_races, vote_sums, with_percentages, with_vtd
 from districtlens.sources.catalog import load_spread
 from districtlens.sources.stored import Output, StoredTable
-from districtlens.streaming.feeds import replay
+from districtlens.streaming.feeds import replay, without_resent_rows
 from districtlens.streaming.sinks import upsert_into
 
 KEY = [*RACE, "cntyvtd"]
@@ -26,7 +26,7 @@ def follow_results(
     returns: DataFrame, output: Output, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the `results_table` current. A report counts once, however much later it is resent."""
-    reports = with_vtd(house_races(returns)).dropDuplicates()
+    reports = without_resent_rows(with_vtd(house_races(returns)))
     votes = reports.groupBy(*KEY).agg(*vote_sums(), F.max("reported_at").alias("last_reported"))
     results = with_percentages(votes).selectExpr("* EXCEPT (last_reported)", "last_reported")
     return [upsert_into(results, results_table(output), interval)]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from districtlens.operators.amendments import COUNT, decisions_in_force, is_incomplete
 from districtlens.sources.catalog import load_table
 from districtlens.sources.stored import Output, StoredTable
-from districtlens.streaming.feeds import replay
+from districtlens.streaming.feeds import replay, without_resent_rows
 from districtlens.streaming.sinks import append_to, upsert_into
 
 
@@ -22,7 +22,7 @@ def follow_amendments(
     amendments: DataFrame, output: Output, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the `decisions_table` current, and set incomplete amendments aside in a quarantine."""
-    decisions = amendments.where(~is_incomplete()).dropDuplicates(["amendment_id"])
+    decisions = without_resent_rows(amendments.where(~is_incomplete()), ["amendment_id"])
     in_force = decisions_in_force(decisions, F.count("*").alias("n_decisions")).select(
         *COUNT, "amendment_id", "kind", "votes", "issued_at", "n_decisions"
     )

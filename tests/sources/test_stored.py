@@ -52,7 +52,7 @@ def test_replacing_partitions_can_empty_them(output, pairs):
 
 
 def test_upserts_are_folded_together_from_time_to_time(output, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(stored, "MAX_APPENDS", 3)
     table = output.table("t", key=["year"])
     for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(2, "d")]):
         table.upsert(pairs(*rows))
