@@ -7,7 +7,9 @@ loss of any executor.
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,16 +19,20 @@ from districtlens import limits
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every node can reach. Only a local session may do without the setting."""
+    """The URI of this application's folder below `spark.checkpoint.dir`.
+
+    Only a session that runs on one machine may do without the setting.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured and normpath(urlparse(configured).path) not in current:
+        context.setCheckpointDir(configured)
+    elif not current:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="districtlens-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="districtlens-"))
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owner, np.arange(len(owner)) + (starts - offsets(counts)[:-1])[owner]
 
 
+def batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into consecutive runs whose sizes add up to about `limit`."""
+    firsts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // limit, prepend=-1)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
+
+
 def coordinates(lines: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The x and the y of all points of all lines."""
     points = lines.flatten()

@@ -3,10 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from districtlens.kernels.arrays import coordinates, lengths, offsets, ranges
+from districtlens.kernels.arrays import batches, coordinates, lengths, offsets, ranges
 
 EARTH_RADIUS = 6_371_000.0
 
+# Bounds the temporary arrays, whatever the size of the batches that Spark sends.
+POINTS_AT_ONCE = 1 << 16
+
 
 def inner_weights(arcs: pa.ListArray, on_sphere: bool = False) -> pa.ListArray:
     """For each arc, the weights of its inner points.
@@ -15,6 +18,21 @@ def inner_weights(arcs: pa.ListArray, on_sphere: bool = False) -> pa.ListArray:
     weight is that distance, but at most the weight of the point that made the span, so the points
     above any threshold are exactly those that Douglas-Peucker keeps at that tolerance.
     """
+    parts = batches(lengths(arcs), POINTS_AT_ONCE)
+    return pa.concat_arrays([_weigh(arcs[part], on_sphere) for part in parts])
+
+
+def segment_distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The planar distance from points to segments, all given as complex numbers."""
+    chord, reach, overshoot = end - start, point - start, point - end
+    along, chord_squared = _dot(reach, chord), _dot(chord, chord)
+    across = reach.real * chord.imag - reach.imag * chord.real
+    squared = np.where(along <= 0, _dot(reach, reach), _dot(overshoot, overshoot))
+    np.divide(across**2, chord_squared, out=squared, where=(along > 0) & (along < chord_squared))
+    return np.sqrt(squared)
+
+
+def _weigh(arcs: pa.ListArray, on_sphere: bool) -> pa.ListArray:
     x, y = coordinates(arcs)
     bounds = offsets(lengths(arcs))
     points = _unit_vectors(x, y) if on_sphere else x + 1j * y
@@ -43,16 +61,6 @@ def inner_weights(arcs: pa.ListArray, on_sphere: bool = False) -> pa.ListArray:
     return pa.ListArray.from_arrays(inner_bounds, np.delete(weights, ends))
 
 
-def segment_distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The planar distance from points to segments, all given as complex numbers."""
-    chord, reach, overshoot = end - start, point - start, point - end
-    along, chord_squared = _dot(reach, chord), _dot(chord, chord)
-    across = reach.real * chord.imag - reach.imag * chord.real
-    squared = np.where(along <= 0, _dot(reach, reach), _dot(overshoot, overshoot))
-    np.divide(across**2, chord_squared, out=squared, where=(along > 0) & (along < chord_squared))
-    return np.sqrt(squared)
-
-
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.real * b.real + a.imag * b.imag
 

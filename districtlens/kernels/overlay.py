@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from districtlens.kernels.arrays import coordinates, lengths, offsets, ranges
+from districtlens.kernels.arrays import batches, coordinates, lengths, offsets, ranges
 
 # Candidate pairs are handled in batches that fit a processor's cache.
 PAIRS_AT_ONCE = 1 << 15
@@ -159,18 +159,17 @@ def _overlapping_intervals(
     a_low: np.ndarray, a_high: np.ndarray, b_low: np.ndarray, b_high: np.ndarray
 ) -> Iterator[Pairs]:
     """Of two closed intervals that overlap, one starts within the other. Both lists are sorted."""
-    yield from _batches(b_low.searchsorted(a_low), b_low.searchsorted(a_high, "right"))
-    for j, i in _batches(a_low.searchsorted(b_low, "right"), a_low.searchsorted(b_high, "right")):
+    yield from _range_pairs(b_low.searchsorted(a_low), b_low.searchsorted(a_high, "right"))
+    for j, i in _range_pairs(*(a_low.searchsorted(end, "right") for end in (b_low, b_high))):
         yield i, j
 
 
-def _batches(starts: np.ndarray, stops: np.ndarray) -> Iterator[Pairs]:
+def _range_pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[Pairs]:
     """The pairs of a range's number and an index within that range, a batch at a time."""
     counts = stops - starts
-    firsts = np.flatnonzero(np.diff(counts.cumsum() // PAIRS_AT_ONCE, prepend=-1))
-    for first, stop in zip(firsts, [*firsts[1:], len(counts)]):
-        number, index = ranges(starts[first:stop], counts[first:stop])
-        yield number + first, index
+    for batch in batches(counts, PAIRS_AT_ONCE):
+        number, index = ranges(starts[batch], counts[batch])
+        yield number + batch.start, index
 
 
 def _rings_inside(rings: Outlines, shapes: Outlines, ties_below: bool) -> Pairs:
@@ -180,7 +179,7 @@ def _rings_inside(rings: Outlines, shapes: Outlines, ties_below: bool) -> Pairs:
     side, below = ("right", np.less_equal) if ties_below else ("left", np.less)
     ends = x.searchsorted(shapes.edges.x0, side), x.searchsorted(shapes.edges.x1, side)
     above = []
-    for edge, ring in _batches(np.minimum(*ends), np.maximum(*ends)):
+    for edge, ring in _range_pairs(np.minimum(*ends), np.maximum(*ends)):
         covered = below(y[ring], shapes.edges.take(edge).height(x[ring]))
         above.append((shapes.shape[shapes.ring[edge]] * len(x) + ring)[covered])
     pairs, counts = np.unique(np.concatenate(above), return_counts=True)

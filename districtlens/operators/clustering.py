@@ -1,16 +1,16 @@
 """Grouping similar rows: exact classes on one whole-number value, and k-means on several shares."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from districtlens.kernels.histograms import best_classes, seed_centres
+
 # k-means is seeded from a histogram with at most this many cells, however many rows there are.
 _SEED_CELLS = 200_000
-_SEED_TRIALS = 10
 
 # k-means has settled once no more than this share of the rows would change cluster.
 _SETTLED = 0.002
@@ -29,9 +29,15 @@ def natural_classes(df: DataFrame, by: Sequence[str], value: str, n_classes: int
     schema = histogram.selectExpr(
         *by, "0 AS class_no", "value AS low", "value AS high", "n_rows", "n_rows AS group_rows"
     ).schema
-    return histogram.groupBy(*by).applyInPandas(
-        lambda counts: _best_classes(counts, list(by), n_classes), schema
-    )
+
+    def classify(counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values("value")
+        numbers = best_classes(*counts[["value", "n_rows"]].to_numpy(float).T, n_classes)
+        classes = counts.assign(class_no=numbers).groupby([*by, "class_no"])
+        ranges = classes.agg(low=("value", "min"), high=("value", "max"), n_rows=("n_rows", "sum"))
+        return ranges.reset_index().assign(group_rows=counts["n_rows"].sum())
+
+    return histogram.groupBy(*by).applyInPandas(classify, schema)
 
 
 def fit_centres(df: DataFrame, shares: Sequence[str], k: int) -> np.ndarray:
@@ -41,27 +47,18 @@ def fit_centres(df: DataFrame, shares: Sequence[str], k: int) -> np.ndarray:
     so equal input gives equal clusters, and they are so good that few passes over `df` remain.
     """
     steps = int(_SEED_CELLS ** (1 / len(shares))) - 1
-    means = F.expr(f"array({', '.join(f'round(avg({s}), {_MEAN_DIGITS})' for s in shares)})")
-    cell = [F.floor(F.col(share) * steps) for share in shares]
-    cells = sorted((r.mean, r.n) for r in df.groupBy(*cell).agg(*_summary(means)).collect())
+    histogram = df.groupBy(*(F.floor(F.col(share) * steps) for share in shares))
+    cells = sorted((cell.mean, cell.size) for cell in histogram.agg(*_summary(shares)).collect())
     if not cells:
         return np.empty((0, len(shares)))
-    centres = previous = _seeds(*map(np.array, zip(*cells)), k)
+    means, sizes = map(np.array, zip(*cells))
 
+    previous, centres = np.empty((0, len(shares))), seed_centres(means, sizes, k)
     while True:
-        moved = F.count_if(nearest_centre(shares, previous) != F.col("cluster")).alias("moved")
-        distance = F.array_min(_squared_distances(shares, centres)).alias("distance")
-        outlier = F.max(F.struct(distance, F.array(*shares).alias("row"))).alias("outlier")
-        assigned = df.withColumn("cluster", nearest_centre(shares, centres))
-        summaries = assigned.groupBy("cluster").agg(*_summary(means), moved, outlier)
-        clusters = sorted(summaries.collect())
-
-        farthest = max(cluster.outlier for cluster in clusters)
-        spare = [farthest.row] if len(clusters) < k and farthest.distance > 1e-16 else []
-        settled = sum(c.moved for c in clusters) <= _SETTLED * sum(c.n for c in clusters)
-        if settled and not spare and centres is not previous and len(previous) == len(clusters):
+        following, share_moved = _lloyd_pass(df, shares, previous, centres, k)
+        if share_moved <= _SETTLED and len(previous) == len(centres) == len(following):
             return previous
-        previous, centres = centres, np.array([cluster.mean for cluster in clusters] + spare)
+        previous, centres = centres, following
 
 
 def nearest_centre(shares: Sequence[str], centres: np.ndarray) -> Column:
@@ -70,58 +67,34 @@ def nearest_centre(shares: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _summary(means: Column) -> list[Column]:
-    return [means.alias("mean"), F.count("*").alias("n")]
+def _lloyd_pass(
+    df: DataFrame, shares: Sequence[str], previous: np.ndarray, centres: np.ndarray, k: int
+) -> tuple[np.ndarray, float]:
+    """The next centres, and the share of rows that `centres` group differently from `previous`.
+
+    While there are fewer than k clusters, the row farthest from its centre founds another.
+    """
+    distance = F.array_min(_squared_distances(shares, centres))
+    before, after = nearest_centre(shares, previous), nearest_centre(shares, centres)
+    summaries = df.groupBy(after.alias("number")).agg(
+        *_summary(shares),
+        F.count_if(before != after).alias("moved"),
+        F.max(F.struct(distance.alias("distance"), F.array(*shares).alias("row"))).alias("outlier"),
+    )
+    clusters = sorted(summaries.collect())
+    following = [cluster.mean for cluster in clusters]
+    farthest = max(cluster.outlier for cluster in clusters)
+    if len(clusters) < k and farthest.distance > len(shares) * 100.0**-_MEAN_DIGITS:
+        following.append(farthest.row)
+    return np.array(following), sum(c.moved for c in clusters) / sum(c.size for c in clusters)
+
+
+def _summary(shares: Sequence[str]) -> list[Column]:
+    means = (F.round(F.avg(share), _MEAN_DIGITS) for share in shares)
+    return [F.array(*means).alias("mean"), F.count("*").alias("size")]
 
 
 def _squared_distances(shares: Sequence[str], centres: np.ndarray) -> Column:
     term = "({0} - {1}D) * ({0} - {1}D)".format
     distances = ", ".join(" + ".join(map(term, shares, centre)) for centre in centres.tolist())
     return F.expr(f"cast(array({distances}) AS array<double>)")
-
-
-def _seeds(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several runs of k-means++ on weighted points, in rising order."""
-    trial = partial(_trial, points, weights, min(k, len(points)), np.random.default_rng(0))
-    _, centres = min((trial() for _ in range(_SEED_TRIALS)), key=lambda result: result[0])
-    return np.array(sorted(centres.tolist()))
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = random.choice(points, 1, p=weights / weights.sum())
-    while len(centres) < k:
-        chances = weights * squared_distances(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-    best = np.inf
-    while (cost := weights @ (distances := squared_distances(centres)).min(axis=1)) < best:
-        best, nearest = cost, distances.argmin(axis=1)
-        members = (nearest == cluster for cluster in np.unique(nearest))
-        centres = np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
-    return best, centres
-
-
-def _best_classes(histogram: pd.DataFrame, by: list[str], n_classes: int) -> pd.DataFrame:
-    histogram = histogram.sort_values("value")
-    values, counts = histogram["value"].to_numpy(float), histogram["n_rows"].to_numpy(float)
-    # Entry [i, j] of each matrix is a sum over the values at positions i to j - 1.
-    prefixes = (np.cumsum(np.append(0, counts * values**power)) for power in range(3))
-    rows, sums, squares = (prefix[None, :] - prefix[:, None] for prefix in prefixes)
-    errors = np.where(rows > 0, squares - sums**2 / np.maximum(rows, 1), np.inf)
-
-    best, choices = errors[0], []
-    for _ in range(min(n_classes, len(values)) - 1):
-        totals = best[:, None] + errors
-        best, choices = totals.min(axis=0), [totals.argmin(axis=0), *choices]
-    opens_class, end = np.zeros(len(values), dtype=int), len(values)
-    for last_start in choices:
-        end = last_start[end]
-        opens_class[end] = 1
-
-    classes = histogram.assign(class_no=1 + opens_class.cumsum()).groupby([*by, "class_no"])
-    ranges = classes.agg(low=("value", "min"), high=("value", "max"), n_rows=("n_rows", "sum"))
-    return ranges.reset_index().assign(group_rows=histogram["n_rows"].sum())

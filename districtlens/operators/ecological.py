@@ -12,15 +12,20 @@ Like all such methods, this assumes that a group's rate does not depend on its s
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from districtlens.execution import broadcast_if_small, counted
+from districtlens.functions.shares import clamp
 from districtlens.operators.regression import fit_lines
 
 # A region of few areas may fit its line by chance; this keeps its intervals from vanishing.
 MIN_DEVIATION = 0.01
 
+# The length of the vector (x, 1 - x), and the distance from the typical pair to an area's line.
+_NORM = "hypot(x, 1 - x)"
+_MISS = f"((rate - x * group_rate - (1 - x) * other_rate) / {_NORM})"
+
 
 def split_rate(
     areas: DataFrame,
@@ -37,71 +42,76 @@ def split_rate(
     Each also gets columns `<name>_low` and `<name>_high`, an interval that holds the truth with
     probability `level`. The medians reproduce the area's rate exactly. All are null where `rate` or
     `share` is null, and for a group that has no members in the area. If `share` is itself an
-    estimate, `share_margin` is half the width of its interval.
+    estimate, `share_margin` is half the width of its interval. The inputs are SQL expressions.
     """
     region = list(region)
-    areas, n_areas = counted(areas.selectExpr("*", f"{share} AS _x", f"{rate} AS _y"))
-    known = areas.where("_x IS NOT NULL AND _y IS NOT NULL")
-    typical = fit_lines(known, region, "_x", "_y", weight).selectExpr(
-        *region,
-        f"{_unit('coalesce(at_one, mean)')} AS _group",
-        f"{_unit('coalesce(at_zero, mean)')} AS _others",
+    inputs = {"x": share, "x_margin": share_margin, "rate": rate, "weight": weight}
+    rows, n_rows = counted(
+        areas.selectExpr(*region, "struct(*) AS area", *(f"{v} AS {k}" for k, v in inputs.items()))
     )
-    typical = broadcast_if_small(typical, n_areas)
-
-    # (_across_x, _across_y) is the unit vector at right angles to the line of possible pairs.
-    frame = ["_x / hypot(_x, 1 - _x) AS _across_x", "(1 - _x) / hypot(_x, 1 - _x) AS _across_y"]
-    miss = "(_y - _x * _group - (1 - _x) * _others) / hypot(_x, 1 - _x)"
-    deviation = f"sqrt(sum(pow({miss}, 2)) / greatest(count(*) - 2, 1))"
-    scale = F.expr(f"greatest({deviation}, {MIN_DEVIATION}) * {math.sqrt(3) / math.pi} AS _scale")
-    model = known.join(typical, region).groupBy(*region, "_group", "_others").agg(scale)
-    placed = (
-        areas.join(broadcast_if_small(model, n_areas), region, "left")
-        .selectExpr("*", *frame, f"{miss} AS _miss")
-        .selectExpr("*", "_group + _miss * _across_x AS _g", "_others + _miss * _across_y AS _o")
-        .selectExpr(
-            "*",
-            "greatest(try_divide(-_g, _across_y), try_divide(_o - 1, _across_x)) AS _from",
-            "least(try_divide(1 - _g, _across_y), try_divide(_o, _across_x)) AS _to",
-        )
-        .selectExpr("*", f"{_logistic('_from')} AS _p_from", f"{_logistic('_to')} AS _p_to")
+    models = broadcast_if_small(_fit_regions(rows, region, n_rows), n_rows)
+    lines = _with_quantiles(_with_line(rows.join(models, region, "left")), level)
+    return lines.select(
+        "area.*",
+        *_estimate(names[0], "x", "group_start + median * other_pull", "behind", "ahead"),
+        *_estimate(names[1], "1 - x", "other_start - median * group_pull", "ahead", "behind"),
     )
 
-    tail = (1 - level) / 2
-    spans = placed.selectExpr("*", f"{_along(0.5)} AS _median").selectExpr(
-        "*",
-        f"_median - {_along(tail)} AS _back",
-        f"{_along(1 - tail)} - _median AS _ahead",
-        # An error in the share shifts the whole line sideways, independently of the scatter.
-        f"({share_margin}) * (_group - _others) / hypot(_x, 1 - _x) AS _shift",
+
+def _fit_regions(rows: DataFrame, region: list[str], n_rows: int) -> DataFrame:
+    """Each region's typical pair of rates, and the scale of the scatter around that pair."""
+    known = rows.dropna(subset=["x", "rate"])
+    typical = fit_lines(known, region, "x", "rate", "weight").select(
+        *region,
+        clamp(F.coalesce("at_one", "mean")).alias("group_rate"),
+        clamp(F.coalesce("at_zero", "mean")).alias("other_rate"),
     )
-    group = _estimate(names[0], "_x > 0", "_g + _median * _across_y", "_back", "_ahead", "y", "x")
-    others = _estimate(names[1], "_x < 1", "_o - _median * _across_x", "_ahead", "_back", "x", "y")
-    return spans.selectExpr(*areas.columns[:-2], *group, *others)
+    deviation = F.expr(f"sqrt(sum(pow({_MISS}, 2)) / greatest(count(*) - 2, 1))")
+    scale = F.greatest(deviation, F.lit(MIN_DEVIATION)) * (math.sqrt(3) / math.pi)
+    misses = known.join(broadcast_if_small(typical, n_rows), region)
+    return misses.groupBy(*typical.columns).agg(scale.alias("scale"))
 
 
-def _estimate(
-    name: str, present: str, median: str, down: str, up: str, along: str, across: str
-) -> list[str]:
-    """One group's three columns. `along` and `across` say which axis each kind of error acts on."""
-    reach = f"hypot({{}} * _across_{along}, _shift * _across_{across})".format
-    values = {"": median, "_low": f"{median} - {reach(down)}", "_high": f"{median} + {reach(up)}"}
-    return [
-        f"if({present} AND _y IS NOT NULL, {_unit(value)}, NULL) AS {name}{suffix}"
-        for suffix, value in values.items()
-    ]
+def _with_line(rows: DataFrame) -> DataFrame:
+    """Add the area's line of possible pairs.
 
-
-def _unit(value: str) -> str:
-    return f"least(greatest({value}, 0D), 1D)"
+    It starts from the pair nearest to the typical one. At distance d along it, the group's rate has
+    risen by d * other_pull and the others' has fallen by d * group_pull; d runs from first to last.
+    """
+    pulls = [f"x / {_NORM} AS group_pull", f"(1 - x) / {_NORM} AS other_pull"]
+    start = [f"{g}_rate + {_MISS} * {g}_pull AS {g}_start" for g in ("group", "other")]
+    first = "try_divide(-group_start, other_pull), try_divide(other_start - 1, group_pull)"
+    last = "try_divide(1 - group_start, other_pull), try_divide(other_start, group_pull)"
+    ends = [f"greatest({first}) AS first", f"least({last}) AS last"]
+    return rows.selectExpr("*", *pulls).selectExpr("*", *start).selectExpr("*", *ends)
+
+
+def _with_quantiles(lines: DataFrame, level: float) -> DataFrame:
+    """Add the median distance along the line, and how far the interval reaches behind and ahead."""
+
+    def quantile(fraction: float) -> str:
+        p = f"(p_first + {fraction}D * (p_last - p_first))"
+        log_odds = f"ln(greatest({p}, 1e-300) / greatest(1 - {p}, 1e-15))"
+        return f"least(greatest(scale * {log_odds}, first), last)"
+
+    cumulative = [f"1 / (1 + exp(-{end} / scale)) AS p_{end}" for end in ("first", "last")]
+    return (
+        lines.selectExpr("*", *cumulative)
+        .selectExpr("*", f"{quantile(0.5)} AS median")
+        .selectExpr("*", f"median - {quantile((1 - level) / 2)} AS behind")
+        .selectExpr("*", f"{quantile((1 + level) / 2)} - median AS ahead")
+    )
 
 
-def _logistic(distance: str) -> str:
-    return f"1 / (1 + exp(-{distance} / _scale))"
+def _estimate(name: str, share: str, median: str, down: str, up: str) -> list[Column]:
+    """The three columns of the group that makes up `share` of the area."""
 
+    def reach(distance: str) -> str:
+        scatter = f"{distance} * (1 - ({share})) / {_NORM}"
+        # An error in x shifts the whole line sideways, independently of the scatter along it.
+        shift = f"x_margin * (group_rate - other_rate) * ({share}) / pow({_NORM}, 2)"
+        return f"hypot({scatter}, {shift})"
 
-def _along(quantile: float) -> str:
-    """The distance along the line at a quantile of the scatter between the bounds."""
-    p = f"(_p_from + {quantile}D * (_p_to - _p_from))"
-    log_odds = f"ln(greatest({p}, 1e-300) / greatest(1 - {p}, 1e-15))"
-    return f"least(greatest(_scale * {log_odds}, _from), _to)"
+    values = {"": median, "_low": f"{median} - {reach(down)}", "_high": f"{median} + {reach(up)}"}
+    defined = F.expr(f"{share} > 0 AND rate IS NOT NULL")
+    return [F.when(defined, clamp(F.expr(sql))).alias(name + end) for end, sql in values.items()]

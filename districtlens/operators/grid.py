@@ -33,14 +33,12 @@ def place(
     `boxes` has the columns `BOX`, level and is_left; the levels are those that occur on each side.
     On equal levels the right side hosts.
     """
-    left, right = (f"array({', '.join(map(str, found))})" for found in (left_levels, right_levels))
-    stay = "named_struct('cell_level', {}, 'left_hosts', {})".format
-    as_left_guest = f"transform(filter({right}, n -> n >= level), n -> {stay('int(n)', 'false')})"
-    as_right_guest = f"transform(filter({left}, n -> n > level), n -> {stay('int(n)', 'true')})"
+    left, right = (_int_array(levels) for levels in (left_levels, right_levels))
+    visits = f"if(is_left, filter({right}, n -> n >= level), filter({left}, n -> n > level))"
+    as_guest = f"transform({visits}, n -> struct(n AS cell_level, NOT is_left AS left_hosts))"
     has_guests = f"if(is_left, level > array_min({right}), level >= array_min({left}))"
-    stays = f"""concat(
-        if(is_left, {as_left_guest}, {as_right_guest}),
-        if({has_guests}, array({stay("level", "is_left")}), array()))"""
+    as_host = "array(struct(level AS cell_level, is_left AS left_hosts))"
+    stays = f"concat({as_guest}, if({has_guests}, {as_host}, array()))"
     placed = boxes.selectExpr("*", f"inline({stays})")
     for axis in "xy":
         cells = f"sequence({cell_index(f'min_{axis}')}, {cell_index(f'max_{axis}')})"
@@ -51,3 +49,7 @@ def place(
 def cell_index(coordinate: str) -> str:
     """SQL for the cell, at the row's cell_level, that holds a coordinate. The division is exact."""
     return f"floor({coordinate} / pow({BASE}, cell_level))"
+
+
+def _int_array(values: Collection[int]) -> str:
+    return f"cast(array({', '.join(map(str, sorted(values)))}) AS array<int>)"

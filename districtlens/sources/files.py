@@ -19,10 +19,10 @@ from urllib.parse import quote_plus
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from districtlens.execution import spread
+from districtlens.execution import broadcast_if_small, spread
 from districtlens.sources.storage import (
     concatenate,
     exists,
@@ -44,10 +44,29 @@ class WrittenFiles:
     names: DataFrame
 
     def own_rows(self, scan: DataFrame) -> DataFrame:
-        """Add column file to a scan of the folder, and leave out what earlier runs left there."""
-        # The path is a URI, in which the percent signs of `file_name` are escaped once more.
-        file = F.expr("replace(substring_index(_metadata.file_path, '/', -2), '%25', '%')")
-        return scan.withColumn("file", file).join(self.names, "file", "left_semi")
+        """The rows of a scan of the folder that come from these files.
+
+        They gain file, block (where their split of the file starts) and line, which counts up by
+        one within a block.
+        """
+        located = scan.selectExpr(
+            "*",
+            # The path is a URI, in which the percent signs of `file_name` are escaped once more.
+            "replace(substring_index(_metadata.file_path, '/', -2), '%25', '%') AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+        )
+        return located.join(self.names, "file", "left_semi")
+
+
+def number_lines(rows: DataFrame, by: Sequence[str], name: str, max_rows: int) -> DataFrame:
+    """Count materialized `own_rows` from 0 within runs of lines, such as files, without a sort."""
+    block = [*by, "block"]
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.min("line").alias("first"))
+    before = F.sum("size").over(Window.partitionBy(*by).orderBy("block")) - F.col("size")
+    shifts = sizes.select(*block, (before - F.col("first")).alias(name))
+    shifted = rows.join(broadcast_if_small(shifts, max_rows), block, "left")
+    return shifted.withColumn(name, F.col(name) + F.col("line")).drop("block", "line")
 
 
 def file_name(name: str, by: Sequence[str], extension: str = "") -> Column:
@@ -65,7 +84,7 @@ def file_name(name: str, by: Sequence[str], extension: str = "") -> Column:
 
 
 def write_files(fragments: DataFrame, folder: str) -> WrittenFiles:
-    """Write files from rows of file (a path below `folder`) and data (binary).
+    """Write files from rows of file (a path below `folder`) and data (bytes or text).
 
     The other columns order the fragments within their file. No file appears before all pieces of
     all files are written, each appears whole, and it replaces an earlier file of its name.
@@ -73,7 +92,7 @@ def write_files(fragments: DataFrame, folder: str) -> WrittenFiles:
     order = ["file", *(name for name in fragments.columns if name not in ("file", "data"))]
     ordered = fragments.repartitionByRange(*order).sortWithinPartitions(*order)
     with staging_folder(folder) as staging:
-        pieces = ordered.select("file", "data").mapInArrow(
+        pieces = ordered.selectExpr("file", "binary(data) AS data").mapInArrow(
             partial(_write_pieces, staging), "file string, place bigint, piece string"
         )
         in_order = F.expr("sort_array(collect_list(struct(place, piece))).piece AS pieces")

@@ -21,7 +21,7 @@ from districtlens import limits
 from districtlens.execution import spread
 from districtlens.functions.crs import PER_ROW, describe_wkt, with_crs
 from districtlens.functions.geometry import GEOM, SHAPE_TYPE
-from districtlens.kernels.arrays import shape_array
+from districtlens.kernels.arrays import batches, shape_array
 from districtlens.sources.files import WrittenFiles, write_files
 from districtlens.sources.shapefile_format import (
     DbfLayout,
@@ -151,22 +151,20 @@ def _open(part: bytes | str) -> pa.NativeFile:
 
 
 def _blocks(shp_bounds: np.ndarray, layout: DbfLayout, block_bytes: int) -> list[dict]:
-    dbf_bounds = layout.header_bytes + layout.record_bytes * np.arange(len(shp_bounds))
-    firsts = np.flatnonzero(np.diff((shp_bounds + dbf_bounds)[:-1] // block_bytes, prepend=-1))
     return [
         {
-            "first_record": first + 1,
-            "shp_start": shp_bounds[first],
-            "shp_bytes": shp_bounds[stop] - shp_bounds[first],
-            "dbf_start": dbf_bounds[first],
-            "dbf_bytes": dbf_bounds[stop] - dbf_bounds[first],
+            "first_record": records.start + 1,
+            "shp_start": shp_bounds[records.start],
+            "shp_bytes": shp_bounds[records.stop] - shp_bounds[records.start],
+            "dbf_start": layout.header_bytes + layout.record_bytes * records.start,
+            "dbf_bytes": layout.record_bytes * (records.stop - records.start),
         }
-        for first, stop in zip(firsts, [*firsts[1:], layout.n_records])
+        for records in batches(np.diff(shp_bounds) + layout.record_bytes, block_bytes)
     ]
 
 
-def _decode(keep: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _decode(keep: list[str], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
         for position, block in enumerate(batch.to_pylist()):
             fields = [Field(**field) for field in block["fields"]]
             encoding = (block["cpg"] or "").strip() or DEFAULT_ENCODING
