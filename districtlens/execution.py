@@ -38,7 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # New column ids: with the old ones, Spark may fail to join a checkpoint to its own source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

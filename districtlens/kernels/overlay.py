@@ -73,7 +73,7 @@ class Outlines:
         # 1 for a ring whose shape lies to its right, else -1.
         self.side = role * np.sign(clockwise)
         self.ring_areas = self.side * clockwise
-        self.areas = np.bincount(self.shape, self.ring_areas, len(shapes))
+        self.areas = np.bincount(self.shape, self.ring_areas, len(shapes)).astype(float)
 
         first = self.first_edge[np.searchsorted(self.shape, np.arange(len(shapes)))]
         corners = [end.reduceat(self.edges[:2], first, axis=1) for end in (np.minimum, np.maximum)]
@@ -94,6 +94,8 @@ def compare(a: Outlines, b: Outlines, measure: bool) -> tuple[np.ndarray, np.nda
 
     A shape covers its rings and whatever lies inside an odd number of them.
     """
+    if not (len(a.areas) and len(b.areas)):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     ring, j = _rings_inside(a, b, ties_below=True)
     found = [(a.shape[ring], j, a.ring_areas[ring])]
     ring, i = _rings_inside(b, a, ties_below=False)

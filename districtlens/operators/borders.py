@@ -6,14 +6,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize
+from districtlens.execution import materialize, spread
 from districtlens.functions.crs import with_crs, with_shape
 from districtlens.functions.geometry import GEOM, SHAPE_TYPE, line_length, oriented, segment_id
 from districtlens.kernels.arrays import each_line, shape_array
 from districtlens.kernels.rings import nest_rings, stitch_rings
 from districtlens.operators.graph import connected_components
+from districtlens.operators.ranking import with_group_totals
 from districtlens.operators.topology import POINTS_ALONG_RING, arc_uses, build_topology
 
+_COPIES_PER_TASK = 100
+
 
 def border_graph(layer: DataFrame, by: Sequence[str], node: str) -> DataFrame:
     """The graph in which the values of column `node` are neighbours if they share a segment."""
@@ -24,7 +27,8 @@ def border_graph(layer: DataFrame, by: Sequence[str], node: str) -> DataFrame:
 def feature_contacts(layer: DataFrame) -> DataFrame:
     """Each pair of features with a common point: fid_a < fid_b, and shared, their common length.
 
-    Features can only meet along whole arcs or at arc ends, so only those are matched.
+    Features can only meet along whole arcs or at arc ends, so only those places are matched, and
+    only for one original of each shape. Its copies then get the same contacts.
     """
     start = "element_at(points, if(reversed, -1, 1))"
     uses = arc_uses(layer, by=()).withColumns(
@@ -32,13 +36,19 @@ def feature_contacts(layer: DataFrame) -> DataFrame:
     )
     places = uses.selectExpr("fid", "stack(2, arc_id, length, corner, 0D) AS (place, length)")
     places = materialize(places.distinct())
-    return (
-        places.withColumnRenamed("fid", "fid_a")
-        .join(places.selectExpr("place", "fid AS fid_b"), "place")
-        .where("fid_a < fid_b")
-        .groupBy("fid_a", "fid_b")
+
+    digest = "struct(bit_xor(xxhash64(1, place)), bit_xor(xxhash64(2, place))) AS shape"
+    shapes = places.groupBy("fid").agg(F.expr(digest))
+    features = with_group_totals(shapes, ["shape"], original=F.min("fid"), copies=F.count("*"))
+    originals = places.join(features.where("fid = original"), "fid")
+    contacts = (
+        originals.selectExpr("place", "fid AS a")
+        .join(originals.selectExpr("place", "fid AS b", "copies", "length"), "place")
+        .where("a < b OR a = b AND copies > 1")
+        .groupBy("a", "b", "copies")
         .agg(F.sum("length").alias("shared"))
     )
+    return _for_all_copies(contacts, features)
 
 
 def dissolve(
@@ -80,3 +90,19 @@ def dissolve(
     polygons = outline.select(*by, "component", stitched("arcs").alias("polygons"))
     shape = F.expr("flatten(sort_array(collect_list(struct(component, polygons))).polygons)")
     return with_crs(polygons.groupBy(*by).agg(shape.alias(GEOM)), topology.crs)
+
+
+def _for_all_copies(contacts: DataFrame, features: DataFrame) -> DataFrame:
+    """Repeat each contact of originals a and b for all their copies, salted if b has many."""
+    n_salts = f"ceil(copies / {_COPIES_PER_TASK})"
+    firsts = contacts.join(features.selectExpr("original AS a", "fid AS one"), "a")
+    firsts = firsts.selectExpr("*", f"pmod(xxhash64(one), {n_salts}) AS salt")
+    seconds = features.selectExpr(
+        "original AS b", "fid AS other", f"explode(sequence(0, {n_salts} - 1)) AS salt"
+    )
+    return (
+        spread(firsts, "b", "salt")
+        .join(seconds, ["b", "salt"], "left")
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS fid_a", "greatest(one, other) AS fid_b", "shared")
+    )

@@ -21,6 +21,12 @@ from districtlens.execution import broadcast_if_small, counted, materialize, mea
 from districtlens.kernels.graphs import dense_ranks, relaxed_hops, smallest_connected
 from districtlens.operators.ranking import number_rows
 
+# The two gates that a row may lie at, and the hops that it takes to pass them.
+_TOLLS = {
+    "struct(node, nullif(link, link) AS link)": 0,
+    "struct(nullif(node, node) AS node, link)": 1,
+}
+
 
 def connected_components(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     """`by`, node and component, which is the smallest node that the node is connected to.
@@ -55,19 +61,15 @@ def connected_components(graph: DataFrame, by: Sequence[str]) -> DataFrame:
 def hop_counts(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     """`by`, node and hops: the fewest steps to a node whose column is_source is true, else null.
 
-    Blocks tell each other the distances on the links that they share. A pass visits only the blocks
-    that learned something in the pass before, and stores only those links.
+    Blocks tell each other the distances at their gates, the nodes and links that they share. A pass
+    visits only the blocks that learned something in the pass before, and stores only the gates.
     """
-    node_key = [*by, "node"]
     hops = F.expr("if(is_source, 0, NULL) AS hops")
-    graph, rows = counted(graph.select(*node_key, "link", hops))
-    if rows <= limits.TASK_ROWS:
-        blocks = graph.withColumn("block", F.lit(0))
-    else:
-        nodes = graph.groupBy(*node_key).agg(F.min("link").alias("place"))
-        nodes = _with_blocks(nodes, by, ["place", "node"], rows).drop("place")
-        blocks = _settle_between_blocks(materialize(graph.join(nodes, node_key)), by)
-    return _relax(blocks, by).select(*node_key, "hops").distinct()
+    graph, rows = counted(graph.select(*by, "node", "link", hops))
+    blocks = _with_blocks(graph, by, ["link", "node"], rows)
+    if rows > limits.TASK_ROWS:
+        blocks = _settle_gates(materialize(blocks), by)
+    return _relax(blocks, by).select(*by, "node", "hops").distinct()
 
 
 def neighbour_pairs(graph: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -136,35 +138,41 @@ def _relax_block(block: pa.Table) -> pa.Table:
     return block.set_column(block.column_names.index("hops"), "hops", column)
 
 
-def _settle_between_blocks(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The blocks, with hops lowered to what their links offer once all distances are final."""
-    link_key, block_key = ["link", *by], [*by, "block"]
-    spans = blocks.groupBy(*link_key).agg(F.expr("min(block) < max(block) AS is_gate"))
-    gates = blocks.join(spans.where("is_gate"), link_key, "left_semi")
-    gates, n_gates = counted(gates.select(*link_key, "block").distinct())
-    offers = gates.select(*link_key, F.lit(None).cast("int").alias("offer")).distinct()
-
-    def accepting(rows: DataFrame, known: DataFrame) -> DataFrame:
-        known = broadcast_if_small(known.select(*link_key, "offer"), n_gates)
-        lowered = rows.join(known, link_key, "left").withColumn("hops", F.least("hops", "offer"))
-        return lowered.drop("offer")
+def _settle_gates(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The blocks, with hops lowered to what their gates offer once all distances are final."""
+    gate_key, block_key = ["gate", *by], [*by, "block"]
+    entries = materialize(_at_gates(blocks).select(*gate_key, "block").distinct())
+    shared = entries.groupBy(*gate_key).count().where("count > 1")
+    entries, n_entries = counted(entries.join(shared, gate_key, "left_semi"))
+    offers = entries.selectExpr(*gate_key, "int(NULL) AS offer").distinct()
 
     awake = blocks
     while True:
-        reached = _relax(accepting(awake, offers), by).join(gates, link_key, "left_semi")
-        bids = reached.groupBy(*link_key).agg(F.expr("min(hops) + 1 AS bid"))
+        known = broadcast_if_small(offers.select(*gate_key, "offer"), n_entries)
+        reached = _at_gates(_relax(_accept(awake, known, gate_key), by))
+        bids = reached.join(known, gate_key, "left_semi").groupBy(*gate_key)
         offers, found = measured(
-            offers.join(bids, link_key, "left").select(
-                *link_key,
-                F.expr("NOT least(offer, bid) <=> offer AS improved"),
-                F.expr("least(offer, bid) AS offer"),
+            offers.join(bids.agg(F.expr("min(hops + toll) AS bid")), gate_key, "left").selectExpr(
+                *gate_key, "NOT least(offer, bid) <=> offer AS improved", "least(offer, bid) offer"
             ),
             improved=F.count_if("improved"),
         )
         if not found["improved"]:
-            return accepting(blocks, offers)
-        woken = gates.join(offers.where("improved"), link_key, "left_semi").select(*block_key)
-        awake = blocks.join(broadcast_if_small(woken.distinct(), n_gates), block_key, "left_semi")
+            return _accept(blocks, known, gate_key)
+        woken = entries.join(offers.where("improved"), gate_key, "left_semi").select(*block_key)
+        awake = blocks.join(broadcast_if_small(woken.distinct(), n_entries), block_key, "left_semi")
+
+
+def _at_gates(rows: DataFrame) -> DataFrame:
+    both = ", ".join(f"{gate}, {toll}" for gate, toll in _TOLLS.items())
+    return rows.selectExpr("*", f"stack({len(_TOLLS)}, {both}) AS (gate, toll)")
+
+
+def _accept(rows: DataFrame, offers: DataFrame, gate_key: list[str]) -> DataFrame:
+    for gate in _TOLLS:
+        offered = rows.withColumn("gate", F.expr(gate)).join(offers, gate_key, "left")
+        rows = offered.withColumn("hops", F.least("hops", "offer")).drop("gate", "offer")
+    return rows
 
 
 def _color_block(block: pd.DataFrame, node_key: list[str]) -> pd.DataFrame:

@@ -13,7 +13,7 @@ from districtlens.operators.topology import (
     subset_topology,
 )
 from districtlens.plans.inputs import COUNTY, PLAN
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_spread
 from districtlens.sources.stored import Output
 from districtlens.sources.topology_tables import save_topology
 
@@ -23,7 +23,7 @@ FIRST_SEGMENT = [f"points[{n}].{axis} AS {axis}{n}" for n in (0, 1) for axis in
 
 def build_arcs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each state's VTDs as features, arcs and ring references, and describe every arc."""
-    topology = build_topology(load_table(spark, data_dir, "vtd_shapes"), ["statefp"])
+    topology = build_topology(load_spread(spark, data_dir, "vtd_shapes"), ["statefp"])
     return save_topology(topology, Output(spark, out_dir)).arcs.select(
         "statefp",
         *map(F.expr, FIRST_SEGMENT),
@@ -37,7 +37,7 @@ def build_arcs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def ring_arc_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ring of every district as an ordered list of the arcs of its plan."""
-    uses = arc_uses(load_table(spark, data_dir, "district_plans"), PLAN)
+    uses = arc_uses(load_spread(spark, data_dir, "district_plans"), PLAN)
     return uses.selectExpr("fid", *RING, "seq", *FIRST_SEGMENT, "reversed")
 
 
@@ -48,7 +48,7 @@ def county_topologies(
 
     `where` is a SQL condition that chooses the features to keep.
     """
-    states = build_topology(load_table(spark, data_dir, "vtd_shapes"), ["statefp"])
+    states = build_topology(load_spread(spark, data_dir, "vtd_shapes"), ["statefp"])
     counties = save_topology(subset_topology(states, F.expr(where), COUNTY), Output(spark, out_dir))
     used = (
         counties.features.join(states.refs, states.key, "left")
@@ -64,7 +64,7 @@ def county_topologies(
 
 def quantize_arcs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each state's county arcs as steps on a grid, with that grid, and return every step."""
-    topology = build_topology(load_table(spark, data_dir, "county_shapes"), ["statefp"])
+    topology = build_topology(load_spread(spark, data_dir, "county_shapes"), ["statefp"])
     arcs = quantize(topology).arcs.selectExpr("statefp", *FIRST_SEGMENT, *GRID, "steps")
     stored = Output(spark, out_dir).save("arcs", arcs).drop(*GRID)
     steps = stored.selectExpr("* EXCEPT (steps)", "posexplode(steps) AS (point_no, step)")

@@ -92,7 +92,7 @@ def label_points(spark: SparkSession, data_dir: str, quality: float = 0.91) -> D
 
 def color_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few fill colours for each plan, such that districts with a common border always differ."""
-    plans = load_table(spark, data_dir, "district_plans")
+    plans = load_spread(spark, data_dir, "district_plans")
     neighbours = neighbour_pairs(border_graph(plans, PLAN, "district"), PLAN)
     colored = greedy_colors(plans.selectExpr(*PLAN, "district AS node"), neighbours, PLAN)
     return colored.withColumnRenamed("node", "district")

@@ -46,7 +46,7 @@ def export_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def export_topojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the VTDs, with every point, as one web map per county, and prove that they decode."""
-    vtds = build_topology(load_table(spark, data_dir, "vtd_shapes"), COUNTY)
+    vtds = build_topology(load_spread(spark, data_dir, "vtd_shapes"), COUNTY)
     topology = topology_to_wgs84(vtds).materialized()
     files = write_topojson(topology, Output(spark, out_dir).folder("maps"), "vtds")
     return check_topojson(files, topology).selectExpr(

@@ -17,7 +17,7 @@ from districtlens.plans.election_maps import PROPERTIES, results_layer
 from districtlens.plans.inputs import PLAN
 from districtlens.plans.tract_maps import save_demographic_layer, write_tract_maps
 from districtlens.plans.web_maps import require_stages, web_topology
-from districtlens.sources.catalog import load_table
+from districtlens.sources.catalog import load_table, spread_if_compact
 from districtlens.sources.files import WrittenFiles, copy_files
 from districtlens.sources.stored import Output
 from districtlens.sources.topojson_reader import check_topojson
@@ -73,7 +73,7 @@ class _Site:
         self.drafts = {product: output.folder(f"{product}_maps") for product in PRODUCTS}
 
     def simplify_plans(self) -> Topology:
-        plans = web_topology(self._load("district_plans"), PLAN, KEEP_OUTLINES)
+        plans = web_topology(spread_if_compact(self._load("district_plans")), PLAN, KEEP_OUTLINES)
         self.simplified_plans.write(assemble_polygons(plans, keep_collapsed=True))
         return plans
 

@@ -25,7 +25,7 @@ from districtlens.operators.topology import (
 )
 from districtlens.plans.defaults import KEEP_MOSAICS, KEEP_OUTLINES, KEEP_PERCENTS
 from districtlens.plans.inputs import PLAN
-from districtlens.sources.catalog import load_table, load_tracts
+from districtlens.sources.catalog import load_spread, load_tracts
 from districtlens.sources.stored import Output
 from districtlens.sources.topology_tables import save_topology
 
@@ -41,7 +41,7 @@ def vertex_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keeping the points above any threshold gives the map at that tolerance.
     """
-    uses = arc_uses(load_table(spark, data_dir, "county_shapes"), ["statefp"])
+    uses = arc_uses(load_spread(spark, data_dir, "county_shapes"), ["statefp"])
     arcs = distinct_arcs(uses, ["statefp"]).withColumn("weights", point_weights())
     return arcs.selectExpr("statefp", "points", "posexplode(weights) AS (i, weight)").selectExpr(
         "statefp",
@@ -71,7 +71,7 @@ def simplify_vtds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: float = KEEP_OUTLINES
 ) -> DataFrame:
     """Write the VTDs rebuilt from simplified shared arcs, and return what is left of each."""
-    topology = build_topology(load_table(spark, data_dir, "vtd_shapes"), ["statefp"])
+    topology = build_topology(load_spread(spark, data_dir, "vtd_shapes"), ["statefp"])
     rebuilt = Output(spark, out_dir).save("vtds", assemble_polygons(simplify(topology, keep)))
     return rebuilt.select(
         "fid",
@@ -86,7 +86,7 @@ def simplification_report(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = KEEP_PERCENTS
 ) -> DataFrame:
     """For each plan and level of simplification: points kept, rings lost and worst distortion."""
-    plans = load_table(spark, data_dir, "district_plans").dropna(subset=GEOM)
+    plans = load_spread(spark, data_dir, "district_plans").dropna(subset=GEOM)
     topology = build_topology(plans.withColumn("full_area", area()), PLAN)
     levels = simplify_to_levels(topology, [percent / 100 for percent in percents]).materialized()
 
@@ -118,7 +118,7 @@ def repair_simplified_borders(
     Writes the repaired topology and the place of every crossing, and counts the work per plan.
     """
     output = Output(spark, out_dir)
-    plans = load_table(spark, data_dir, "district_plans")
+    plans = load_spread(spark, data_dir, "district_plans")
     repair = simplify_and_repair(build_topology(plans, PLAN), keep)
     side_by_side(
         spark,
@@ -132,7 +132,7 @@ def approx_simplify_cutoff(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = KEEP_PERCENTS
 ) -> DataFrame:
     """Estimate, from one sketch, the tolerances that keep given shares of all VTD borders."""
-    arcs = distinct_arcs(arc_uses(load_table(spark, data_dir, "vtd_shapes"), by=()), by=())
+    arcs = distinct_arcs(arc_uses(load_spread(spark, data_dir, "vtd_shapes"), by=()), by=())
     weights = arcs.select(point_weights().alias("weights")).selectExpr("explode(weights) AS weight")
     # The sketch counts ranks from below, so the weights are negated to count from the heaviest.
     shares = F.lit([percent / 100 for percent in percents])

@@ -167,7 +167,7 @@ def test_election_map(spark, tables, out):
     assert files_below(f"{out}/published") == files_below(f"{out}/maps")
 
 
-def test_all_race_maps(spark, tables, out):
+def test_all_race_maps(spark, tables, out, either_size):
     result, expected = election_maps.all_race_maps(spark, tables.path, out), []
     votes = want.tallies(tables, want.HOUSE)
     for race, features in race_maps(tables, want.HOUSE).items():

@@ -136,7 +136,7 @@ def test_party_strongholds(spark, tables):
     assert_rows(neighbours.party_strongholds(spark, tables.path), expected)
 
 
-def test_hops_from_district(spark, tables):
+def test_hops_from_district(spark, tables, either_size):
     graphs, reported, expected = vtd_graphs(tables), want.tallies(tables, want.SEAT_27), []
     for state, year in grouped(tables.rows("election_returns"), "statefp", "election_year"):
         graph = graphs.get(state, {})

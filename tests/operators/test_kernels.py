@@ -57,7 +57,7 @@ def slow_overlay(first, second):
 
 
 @thorough
-@given(st.lists(stars(), min_size=1, max_size=2), st.lists(stars(), min_size=1, max_size=2))
+@given(st.lists(stars(), max_size=3), st.lists(stars(), max_size=3))
 def test_overlay_of_shapes_with_common_corners_and_edges(first, second):
     assert overlay(first, second) == pytest.approx(slow_overlay(first, second), abs=1e-9)
 

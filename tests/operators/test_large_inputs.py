@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from districtlens import limits
 from districtlens.execution import broadcast_if_small
+from districtlens.operators.borders import feature_contacts
 from districtlens.operators.graph import (
     connected_components,
     greedy_colors,
@@ -68,11 +69,12 @@ def test_cutoffs_are_exact_despite_ties_zeros_and_crowds(spark, either_size):
 
 @pytest.fixture
 def maze(spark):
-    """A grid with many passages closed, a crowd of nodes on one link, and its neighbour sets."""
+    """A grid with many passages closed, a crowded link and a hub; and its neighbour sets."""
     dice, links = random.Random(3), [[0, *range(100, 170)]]
     for node in range(64):
         beside = [other for other in (node + 8, node + 1) if other < 64 and other % 8 >= node % 8]
         links += [[node], *([node, other] for other in beside if dice.random() < 0.6)]
+    links += [[63, spoke] for spoke in range(200, 280)]
     neighbours = defaultdict(set)
     for nodes in links:
         for node in nodes:
@@ -111,6 +113,13 @@ def test_colours_do_not_depend_on_the_size_of_blocks(maze, monkeypatch):
     assert all(in_one_block[a] != in_one_block[b] for a in neighbours for b in neighbours[a])
 
 
+def test_contacts_of_many_copies(spark):
+    shapes = [[[square(0, 0, 1)]]] * 250 + [[[square(1, 0, 1)]], [[square(-1, -1, 1)]]]
+    shared = {250: 1.0, 251: 0.0}
+    expected = [(a, b, shared.get(b, 4.0)) for a in range(250) for b in range(a + 1, 252)]
+    assert_rows(feature_contacts(layer_of(spark, shapes)), expected)
+
+
 def test_spatial_join_of_mixed_sizes_and_many_copies(spark, either_size):
     dice = random.Random(4)
 
