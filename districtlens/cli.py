@@ -14,6 +14,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+import districtlens
 from districtlens import plans, streaming
 from districtlens.session import build_session
 
@@ -34,7 +35,7 @@ def find_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="districtlens", description=__doc__)
+    parser = argparse.ArgumentParser(prog="districtlens", description=districtlens.__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(find_jobs().items()):
@@ -46,7 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", type=_path, help="a new Parquet folder for the result")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_option(parameter))
+            settings = {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument(flag, **(settings | _option(parameter)))
     return parser
 
 
@@ -64,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if parameter.name.endswith("_dir"):
-        return {"type": _path}
+        return {"type": _path, "help": "default: a new folder below spark.checkpoint.dir"}
     if get_origin(kind) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     if get_origin(kind) in (Collection, Sequence):

@@ -5,9 +5,10 @@ loss of any executor.
 """
 
 import tempfile
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from posixpath import normpath
+from posixpath import join, normpath
 from typing import Any
 from urllib.parse import urlparse
 
@@ -55,6 +56,18 @@ def counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["rows"]
 
 
+def carried_over(df: DataFrame, count_where: str = "true") -> tuple[DataFrame, int]:
+    """Store the state of a loop for its next pass, and count the rows that meet a condition.
+
+    A checkpoint would inherit the estimated size of its plan. Every join multiplies that estimate,
+    and after twenty passes the number alone takes minutes to work out. A table has its true size.
+    """
+    spark, observation = df.sparkSession, Observation()
+    path = join(shared_folder(spark), f"state-{uuid.uuid4().hex}")
+    df.observe(observation, F.expr(f"count_if({count_where}) AS rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a narrow frame for broadcast only if its row count is proven to be small.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from districtlens import limits
-from districtlens.execution import broadcast_if_small, counted, materialize, measured
+from districtlens.execution import broadcast_if_small, carried_over, counted, materialize
 from districtlens.kernels.graphs import dense_ranks, relaxed_hops, smallest_connected
 from districtlens.operators.ranking import number_rows
 
@@ -48,7 +48,7 @@ def connected_components(graph: DataFrame, by: Sequence[str]) -> DataFrame:
         merged = graph.join(merge, node_key).select(*link_key, F.col("component").alias("node"))
         merged = merged.distinct()
         shared = merged.groupBy(*link_key).count().where("count > 1")
-        graph, rows = counted(merged.join(shared, link_key, "left_semi"))
+        graph, rows = carried_over(merged.join(shared, link_key, "left_semi"))
 
     for earlier in reversed(merges):
         later = merge.toDF("component", *by, "merged")
@@ -107,7 +107,7 @@ def greedy_colors(nodes: DataFrame, neighbours: DataFrame, by: Sequence[str]) ->
         colors = done if colors is None else colors.union(done)
         if last:
             break
-        waiting, n_waiting = counted(_pass_colors_on(waiting, done, by))
+        waiting, n_waiting = carried_over(_pass_colors_on(waiting, done, by))
     colored = nodes.join(degrees, node_key, "left").join(colors, node_key, "left")
     return colored.fillna({"n_neighbors": 0, "color": 1})
 
@@ -150,22 +150,23 @@ def _settle_gates(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     while True:
         known = broadcast_if_small(offers.select(*gate_key, "offer"), n_entries)
         reached = _at_gates(_relax(_accept(awake, known, gate_key), by))
-        bids = reached.join(known, gate_key, "left_semi").groupBy(*gate_key)
-        offers, found = measured(
-            offers.join(bids.agg(F.expr("min(hops + toll) AS bid")), gate_key, "left").selectExpr(
-                *gate_key, "NOT least(offer, bid) <=> offer AS improved", "least(offer, bid) offer"
-            ),
-            improved=F.count_if("improved"),
+        bid = F.expr("min(hops + toll) AS bid")
+        bids = reached.join(known, gate_key, "left_semi").groupBy(*gate_key).agg(bid)
+        lowered = offers.join(bids, gate_key, "left").selectExpr(
+            *gate_key,
+            "least(offer, bid) IS DISTINCT FROM offer AS improved",
+            "least(offer, bid) AS offer",
         )
-        if not found["improved"]:
+        offers, n_improved = carried_over(lowered, count_where="improved")
+        if not n_improved:
             return _accept(blocks, known, gate_key)
         woken = entries.join(offers.where("improved"), gate_key, "left_semi").select(*block_key)
         awake = blocks.join(broadcast_if_small(woken.distinct(), n_entries), block_key, "left_semi")
 
 
 def _at_gates(rows: DataFrame) -> DataFrame:
-    both = ", ".join(f"{gate}, {toll}" for gate, toll in _TOLLS.items())
-    return rows.selectExpr("*", f"stack({len(_TOLLS)}, {both}) AS (gate, toll)")
+    both = ", ".join(f"struct({gate} AS gate, {toll} AS toll)" for gate, toll in _TOLLS.items())
+    return rows.selectExpr("*", f"inline(array({both}))")
 
 
 def _accept(rows: DataFrame, offers: DataFrame, gate_key: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from districtlens.sources.stored import StoredTable
 
 # A fit is pulled towards zero as if this many further rows had shown no effect at all.
-SCEPTICAL_ROWS = 20
+SCEPTICAL_ROWS = 100
 
 # Sums of doubles differ in their last digits from run to run. Coefficients are cut well above that.
 COEFFICIENT_DIGITS = 8

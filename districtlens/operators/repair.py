@@ -36,8 +36,7 @@ def simplify_and_repair(topology: Topology, keep: float) -> Repair:
     whole_arcs = with_cutoffs(topology, [keep]).arcs.select(
         *by,
         F.expr("named_struct('arc_id', arc_id, 'start', 0) AS link"),
-        "points",
-        "weights",
+        *("n_uses", "points", "weights"),
         F.try_element_at("cutoffs", F.lit(float(keep))).alias("cutoff"),
     )
     first_links, made = _split(whole_arcs, by, pass_no=0)
@@ -58,8 +57,8 @@ def simplify_and_repair(topology: Topology, keep: float) -> Repair:
         links = links.join(splittable, link_key, "left_anti").unionByName(fresh)
 
     ends = "sort_array(collect_list(struct(link.start, p, q)))"
-    arcs = links.groupBy(*by, F.col("link.arc_id").alias("arc_id")).agg(
-        F.expr(f"concat(array({ends}[0].p), {ends}.q) AS points")
+    arcs = links.groupBy(F.expr("link.arc_id AS arc_id"), *by).agg(
+        F.expr(f"concat(array({ends}[0].p), {ends}.q) AS points"), F.max("n_uses").alias("n_uses")
     )
     return Repair(
         replace(topology, arcs=arcs),
@@ -79,6 +78,7 @@ def _split(spans: DataFrame, by: list[str], pass_no: int) -> tuple[DataFrame, di
         *by,
         F.expr("""named_struct(
             'arc_id', link.arc_id, 'start', link.start + i, 'stop', link.start + j) AS link"""),
+        "n_uses",
         F.lit(pass_no).alias("pass_no"),
         F.expr("points[i] AS p"),
         F.expr("points[j] AS q"),
@@ -105,6 +105,7 @@ def _crossings(
         along = f"({link}.q.x - {link}.p.x) * ({point}.y - {link}.p.y)"
         return f"({along} - ({link}.q.y - {link}.p.y) * ({point}.x - {link}.p.x))"
 
+    # Two fresh links meet in both orders, and any two may meet in several cells; only one counts.
     conditions = [
         "(a.pass_no > b.pass_no OR a.link < b.link)",
         f"sign({turn('a', 'b.p')}) * sign({turn('a', 'b.q')}) < 0",

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from districtlens.execution import side_by_side
 from districtlens.operators.returns import ELECTION, filter_contest, vtd_votes
-from districtlens.operators.selection import select_district
 from districtlens.operators.topology import Topology, assemble_polygons
 from districtlens.plans import defaults
 from districtlens.plans.boundary_maps import write_county_extracts
 from districtlens.plans.defaults import CENSUS_YEAR, KEEP_MOSAICS, KEEP_OUTLINES
 from districtlens.plans.election_maps import PROPERTIES, results_layer
 from districtlens.plans.inputs import PLAN
-from districtlens.plans.tract_maps import save_demographic_layer, write_tract_maps
+from districtlens.plans.tract_maps import (
+    district_outlines,
+    save_demographic_layer,
+    write_tract_maps,
+)
 from districtlens.plans.web_maps import require_stages, web_topology
 from districtlens.sources.catalog import load_table, spread_if_compact
 from districtlens.sources.files import WrittenFiles, copy_files
@@ -82,7 +85,7 @@ class _Site:
         self._publish(maps, "plan", F.col("plan_year"))
 
     def publish_tracts(self, district: int) -> None:
-        outlines = select_district(self.simplified_plans.read(), "district", district)
+        outlines = district_outlines(self.simplified_plans.read(), district)
         layer = save_demographic_layer(self.data_dir, outlines, self.output)
         maps = write_tract_maps(layer, ["statefp", "vintage"], KEEP_MOSAICS, self.drafts["tract"])
         self._publish(maps, "tract", F.col("vintage"))

@@ -64,19 +64,22 @@ def all_district_demographic_maps(
     )
 
 
-def tracts_meeting(tracts: DataFrame, simplified_districts: DataFrame) -> DataFrame:
+def district_outlines(simplified_plans: DataFrame, district: int | None) -> DataFrame:
+    """One district of each simplified plan, or all, with every ring that has not collapsed."""
+    outlines = with_shape(simplified_plans, without_collapsed_rings(keep_orphans=True))
+    return outlines if district is None else select_district(outlines, "district", district)
+
+
+def tracts_meeting(tracts: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each tract, whole, with every district of its vintage's plan that it shares a point with."""
     vintages = " ".join(f"WHEN {plan} THEN {vintage}" for vintage, plan in PLAN_OF_VINTAGE.items())
-    districts = simplified_districts.selectExpr(
+    districts = outlines.selectExpr(
         f"CASE plan_year {vintages} END AS vintage", "statefp", "district", GEOM
     )
-    outlines = with_shape(districts, without_collapsed_rings(keep_orphans=True))
-    return spatial_join(tracts, outlines, on=["vintage", "statefp"], keep_shape=True)
+    return spatial_join(tracts, districts, on=["vintage", "statefp"], keep_shape=True)
 
 
-def save_demographic_layer(
-    data_dir: str, simplified_districts: DataFrame, output: Output
-) -> DataFrame:
+def save_demographic_layer(data_dir: str, outlines: DataFrame, output: Output) -> DataFrame:
     """Store the districts' tracts with their label, adults and share, from the one census."""
     tracts = load_tracts(output.spark, data_dir).select("vintage", "statefp", "geoid", GEOM)
     shares = with_adult_share(adult_counts(*load_census(output.spark, data_dir))).selectExpr(
@@ -86,7 +89,7 @@ def save_demographic_layer(
         "total_over_18_pop AS adults",
         "hispanic_over_18_pop AS hispanic_adults",
     )
-    layer = tracts_meeting(tracts, simplified_districts).join(shares, "geoid", "left")
+    layer = tracts_meeting(tracts, outlines).join(shares, "geoid", "left")
     return output.save("tracts", layer, by="vintage")
 
 
@@ -105,4 +108,4 @@ def _simplified_districts(
         wanted = select_district(plans, "district", district).select(*PLAN)
         plans = plans.join(wanted, PLAN, "left_semi")
     districts = assemble_polygons(web_topology(plans, PLAN, KEEP_OUTLINES), keep_collapsed=True)
-    return districts if district is None else select_district(districts, "district", district)
+    return district_outlines(districts, district)

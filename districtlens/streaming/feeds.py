@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from districtlens.sources.storage import exists
+from districtlens.sources.storage import child_names
 from districtlens.sources.stored import Output
 
 # Starts the queries of one job on a stream.
@@ -50,12 +50,19 @@ def replay(table: DataFrame, follow: Follower, output: Output, deliveries: int =
     """Send all rows of a table through a streaming job, in deliveries that ignore their order.
 
     The job is stopped after each delivery and starts again from its checkpoint. A replay that was
-    interrupted carries on with the first delivery that is not complete.
+    interrupted carries on with the first delivery that has not arrived.
     """
     inbox = output.folder("inbox")
     delivery_no = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
     for number in range(deliveries):
         folder = join(inbox, f"delivery-{number + 1}-of-{deliveries}")
-        if not exists(join(folder, "_SUCCESS")):
+        if not _is_delivered(folder):
             table.where(delivery_no == number).write.parquet(folder, mode="append")
         catch_up(follow(arriving_files(output.spark, inbox, table.schema), output))
+
+
+def _is_delivered(folder: str) -> bool:
+    names = child_names(folder)
+    if "_SUCCESS" not in names and any(name.endswith(".parquet") for name in names):
+        raise FileExistsError(f"{folder} arrived in part; sending it again would double its rows")
+    return "_SUCCESS" in names

@@ -29,7 +29,10 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session(local_cores=4, settings={"spark.log.level": "FATAL"})
+    # Test jobs end long before the JVM's optimizing compiler would pay for itself.
+    quick_jvm = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    settings = {"spark.log.level": "FATAL", "spark.driver.extraJavaOptions": quick_jvm}
+    return build_session(local_cores=4, settings=settings)
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Streams under late rows, resent rows and crashes. The returns are made up for these tests."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from districtlens.sources.catalog import SCHEMAS
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming import lead_changes, live_map, live_results, progress, recounts
-from districtlens.streaming.feeds import arriving_files, catch_up
+from districtlens.streaming.feeds import arriving_files, catch_up, replay
 from tests.support.tables import assert_rows
 
 
@@ -93,6 +94,17 @@ def test_returns_without_a_shape_are_set_aside(spark, deliver, output):
     assert_rows(output.table("unmatched").read(), [stray])
 
 
+def test_a_replay_never_sends_a_delivery_twice(spark, output):
+    for _ in range(2):
+        replay(spark.range(30), lambda *_: [], output)
+    inbox = Path(output.folder("inbox").removeprefix("file:"))
+    assert spark.read.parquet(*map(str, inbox.iterdir())).count() == 30
+
+    next(inbox.rglob("_SUCCESS")).unlink()
+    with pytest.raises(FileExistsError, match="arrived in part"):
+        replay(spark.range(30), lambda *_: [], output)
+
+
 def test_an_older_decision_cannot_revive_a_voided_count(deliver, output):
     def decision(number, kind, votes):
         return number, "0001", 2014, "1A", "Governor", "Candidate", "D", kind, votes, at(number)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from districtlens import limits
-from districtlens.execution import broadcast_if_small
+from districtlens.execution import broadcast_if_small, carried_over
 from districtlens.operators.borders import feature_contacts
 from districtlens.operators.graph import (
     connected_components,
@@ -31,6 +31,12 @@ def test_only_frames_that_are_proven_small_are_broadcast(spark, tiny_limits, cap
         assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
+def test_loop_state_is_planned_by_its_true_size(spark, capsys):
+    state, n_odd = carried_over(spark.range(10**5).join(spark.range(10**5), "id"), "id % 2 = 1")
+    state.explain("cost")
+    assert n_odd == 50_000 and "KiB" in capsys.readouterr().out
+
+
 def test_running_totals_with_a_hot_group(spark, either_size):
     dice, rows, expected = random.Random(1), [], []
     for group, size in [("hot", 300), ("a", 1), ("z", 70)]:
