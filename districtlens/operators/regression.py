@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from districtlens.sources.stored import StoredTable
 
-# A fit is pulled towards zero as if this many further rows had shown no effect at all.
-SCEPTICAL_ROWS = 100
+# A fit is pulled towards zero as if this many further independent cases had shown no effect.
+SCEPTICAL_CASES = 100
 
 # Sums of doubles differ in their last digits from run to run. Coefficients are cut well above that.
 COEFFICIENT_DIGITS = 8
@@ -37,10 +37,13 @@ class LinearModel:
         return cls(table.read().first().asDict())
 
 
-def fit_ridge(df: DataFrame, features: Sequence[str], target: str, weight: str) -> LinearModel:
+def fit_ridge(
+    df: DataFrame, features: Sequence[str], target: str, weight: str, case: Sequence[str] = ()
+) -> LinearModel:
     """Fit the SQL expression `target` on the rows where it is not null, without an intercept.
 
-    The ridge fades as rows are added. Without any rows, all coefficients are 0.
+    The ridge fades as cases are added. Each row is a case, unless rows that agree in the columns
+    `case` err together and so count as one. Without any rows, all coefficients are 0.
     """
     products = ", ".join(
         f"coalesce(sum(double({weight}) * `{a}` * ({b})), 0)"
@@ -48,10 +51,11 @@ def fit_ridge(df: DataFrame, features: Sequence[str], target: str, weight: str)
         for b in [*(f"`{name}`" for name in features), target]
     )
     known = df.where(f"({target}) IS NOT NULL")
-    n_rows, sums = known.selectExpr("count(*)", f"array({products})").first()
+    count = F.count_distinct(*case) if case else F.count("*")
+    n_cases, sums = known.agg(count, F.expr(f"array({products})")).first()
     moments = np.reshape(sums, (len(features), -1))
     gram, cross = moments[:, :-1], moments[:, -1]
-    ridge = np.diag(gram.diagonal()) * SCEPTICAL_ROWS / max(n_rows, 1)
+    ridge = np.diag(gram.diagonal()) * SCEPTICAL_CASES / max(n_cases, 1)
     solution = np.linalg.lstsq(gram + ridge, cross)[0].round(COEFFICIENT_DIGITS)
     return LinearModel(dict(zip(features, solution.tolist())))
 

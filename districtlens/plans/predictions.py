@@ -56,7 +56,9 @@ def impute_uncontested_races(
     rows = _with_features(materialize(shares), IMPUTATION_FEATURES)
 
     def fit(examples: DataFrame) -> LinearModel:
-        return fit_ridge(examples, [*IMPUTATION_FEATURES], "house_share - top_share", "house_votes")
+        # The VTDs of a race share its candidates, so a race is one piece of evidence, not hundreds.
+        target = "house_share - top_share"
+        return fit_ridge(examples, [*IMPUTATION_FEATURES], target, "house_votes", case=RACE)
 
     def report_trial() -> None:
         held_out = F.xxhash64(*RACE) < 0
