@@ -66,7 +66,7 @@ def parse_survey_lines(lines: DataFrame) -> DataFrame:
              WHEN size(cells) = {len(SURVEY_FIELDS)} THEN 'data'
              ELSE 'malformed' END AS kind"""
     fields = [f"get(cells, {position}) AS {name}" for position, name in enumerate(SURVEY_FIELDS)]
-    # A generator keeps filters on the fields from being pushed below it, to split the line again.
+    # Filters are not pushed below a generator. Without it, each would split the line once more.
     parsed = split.selectExpr("* EXCEPT (cells)", "explode(array(cells)) AS cells")
     return parsed.selectExpr("* EXCEPT (cells)", kind, *fields)
 
@@ -86,17 +86,16 @@ def survey_rows(lines: DataFrame, controlled_as_zero: bool = False) -> DataFrame
 
 def parse_estimate_lines(lines: DataFrame) -> DataFrame:
     """Add well_formed, and for well-formed lines the `ESTIMATE_CELL` and its population."""
-    pattern, end, number, in_range = "", 0, {}, []
-    for name, (position, width) in ESTIMATE_LAYOUT.items():
-        right_aligned = "|".join(" " * pad + f"[0-9]{{{width - pad}}}" for pad in range(width))
-        pattern += "." * (position - 1 - end) + f"(?:{right_aligned})"
-        end = position - 1 + width
-        number[name] = f"try_cast(substring(line_text, {position}, {width}) AS int)"
+    number = {
+        name: f"try_cast(substring(line_text, {position}, {width}) AS int)"
+        for name, (position, width) in ESTIMATE_LAYOUT.items()
+    }
+    checks = [f"line_text RLIKE r'{_estimate_line_pattern()}'"]
     for name, (low, high) in ESTIMATE_CODES.items():
-        in_range.append(f"{number[name]} BETWEEN {low} AND {high}")
+        checks.append(f"{number[name]} BETWEEN {low} AND {high}")
     return lines.selectExpr(
         "*",
-        rf"line_text RLIKE r'(?s)^{pattern}\r?\z' AND {' AND '.join(in_range)} AS well_formed",
+        f"{' AND '.join(checks)} AS well_formed",
         f"1900 + {number['year']} AS estimate_year",
         f"lpad(string({number['statefp']}), 4, '0') AS statefp",
         f"lpad(string({number['countyfp']}), 3, '0') AS countyfp",
@@ -113,3 +112,13 @@ def estimate_cells(parsed: DataFrame) -> DataFrame:
 
 def _digits(cell: str) -> Column:
     return F.expr(rf"if({cell} RLIKE r'^[0-9]+\z', try_cast({cell} AS bigint), NULL)")
+
+
+def _estimate_line_pattern() -> str:
+    """A regular expression for lines that have right-aligned digits in every field."""
+    pattern, end = "", 0
+    for position, width in ESTIMATE_LAYOUT.values():
+        right_aligned = "|".join(" " * pad + f"[0-9]{{{width - pad}}}" for pad in range(width))
+        pattern += "." * (position - 1 - end) + f"(?:{right_aligned})"
+        end = position - 1 + width
+    return rf"(?s)^{pattern}\r?\z"

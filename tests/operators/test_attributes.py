@@ -21,7 +21,13 @@ def test_whole_percentages_are_rounded_once(spark):
         (243, 389, 62, 62),
         (23, 40, 58, 58),
         (14, 112, 13, 12),
+        (35, 200, 18, 17),
+        (65, 200, 33, 32),
         (153, 408, 38, 37),
+        (166, 400, 42, 41),
+        (217, 280, 78, 78),
+        (106, 326, 33, 33),
+        (3, 3, 100, 100),
         (210, 336, 63, 63),
         (3, 2, 150, 150),
         (0, 0, 0, 0),
