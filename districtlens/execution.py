@@ -15,6 +15,7 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from districtlens import limits
 
@@ -68,15 +69,38 @@ def carried_over(df: DataFrame, count_where: str = "true") -> tuple[DataFrame, i
     return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a narrow frame for broadcast only if its row count is proven to be small.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """The frame, and whether both its rows and its bytes are proven few enough to broadcast.
 
-    `max_rows` is an upper bound that the caller already knows. If it proves nothing, the frame is
-    materialized and counted.
+    `max_rows` is an upper bound that the caller already knows. If it proves nothing, or the rows
+    have no fixed width, the frame is materialized and measured.
     """
-    if max_rows is None or max_rows > limits.BROADCAST_ROWS:
-        df, max_rows = counted(df)
-    return F.broadcast(df) if max_rows <= limits.BROADCAST_ROWS else df
+    rows, (fixed, varying) = max_rows, _row_bytes(df.schema, F.struct("*"))
+    extra = 0
+    if rows is None or rows > limits.BROADCAST_ROWS or varying:
+        total = F.coalesce(F.sum(sum(varying, F.lit(0).cast("long"))), F.lit(0))
+        df, metrics = measured(df, rows=F.count("*"), extra=total)
+        rows, extra = metrics["rows"], metrics["extra"]
+    return df, rows <= limits.BROADCAST_ROWS and rows * fixed + extra <= limits.BROADCAST_BYTES
+
+
+def _row_bytes(schema: StructType, row: Column) -> tuple[int, list[Column]]:
+    """The bytes that every row takes, and the size of each field whose width varies."""
+    fixed, varying = 8 * len(schema), []
+    for field in schema:
+        value = row[field.name]
+        if isinstance(field.dataType, StructType):
+            inner_fixed, inner_varying = _row_bytes(field.dataType, value)
+            fixed, varying = fixed + inner_fixed, varying + inner_varying
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
+            varying.append(F.coalesce(F.octet_length(value.cast("string")), F.lit(0)))
+    return fixed, varying
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a frame for broadcast only if it `fits_broadcast`."""
+    df, fits = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if fits else df
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:

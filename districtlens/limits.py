@@ -1,7 +1,8 @@
 """Sizes at which operators change strategy. They affect speed and memory, never results."""
 
-# Narrow rows that may be broadcast. Larger frames are joined through a shuffle.
+# Rows and bytes that may be broadcast. Larger frames are joined through a shuffle.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Rows of one group that a task may sort or hold. Larger inputs are cut into slices of this size.
 TASK_ROWS = 500_000
