@@ -46,12 +46,14 @@ def with_preceding(
     totals = sliced.groupBy(*by, "_slice").agg(*named(aggregates))
     merged = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     carried = _over(totals, _preceding(by, ["_slice"]), merged, sums)
-    carried = carried.select(*by, "_slice", F.struct(*aggregates).alias("_carry"))
+    # Structs are equal even if their fields are null, so a null key is a group like any other.
+    place = F.struct(*by, "_slice").alias("_place")
+    carried = carried.select(place, F.struct(*aggregates).alias("_carry"))
 
     local = _over(sliced, _preceding([*by, "_slice"], order), aggregates, sums)
     combined = {name: F.col(name) + F.col("_carry")[name] for name in sums}
     combined |= {name: F.greatest(name, F.col("_carry")[name]) for name in maxima}
-    joined = local.join(carried, [*by, "_slice"], "left").withColumns(combined)
+    joined = local.select("*", place).join(carried, "_place", "left").withColumns(combined)
     return joined.select(*df.columns, *aggregates)
 
 
@@ -94,14 +96,15 @@ def share_cutoffs(
     points = df.select(*by, F.explode(values).alias("value"))
     histogram = _histogram(points, by, F.floor(F.log2("value") * _BUCKETS_PER_OCTAVE))
     histogram = histogram.withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
-    histogram = histogram.select("*", wanted)
+    histogram, group = histogram.select("*", wanted), F.struct(*by).alias("_group")
     while True:
         brackets, found = measured(
             _bracket_of_rank(histogram, by), rows=F.count("*"), open=F.expr("count_if(low < high)")
         )
         if not found["open"]:
             return brackets.select(*by, "share", F.col("low").alias("cutoff"))
-        inside = points.join(broadcast_if_small(brackets, found["rows"]), list(by))
+        lookup = broadcast_if_small(brackets.select("*", group).drop(*by), found["rows"])
+        inside = points.select("*", group).join(lookup, "_group")
         finer = f"floor(try_divide(value - low, high - low) * {_BUCKETS_PER_PASS})"
         histogram = _histogram(
             inside.where("value BETWEEN low AND high"),
