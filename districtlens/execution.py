@@ -103,9 +103,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits else df
 
 
-def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows over all cores, for steps whose cost is far larger than their rows suggest."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """Deal rows over `tasks` tasks and all cores, for steps that cost far more than rows suggest.
+
+    By default the tasks follow the shuffle partitions, which are set by the size of the data.
+    """
+    spark = df.sparkSession
+    tasks = shuffle_partitions(spark) // 16 if tasks is None else tasks
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

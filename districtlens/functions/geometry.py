@@ -23,6 +23,11 @@ def line_travel(line: str, axis: str) -> Column:
     return F.expr(_sum(_per_segment(line, f"abs(q.{axis} - p.{axis})")))
 
 
+def line_sweep(line: str) -> Column:
+    """The signed area below a line. The lines of a ring add up to its area if it runs clockwise."""
+    return F.expr(_clockwise_area(line))
+
+
 def segment_id(start: str, end: str) -> Column:
     """Sixteen bytes that identify a directed segment, and sort nearby segments near each other.
 

@@ -21,11 +21,15 @@ def nest_rings(rings: Iterable[np.ndarray]) -> Polygons:
     """
     measured = [(clockwise_area(ring), ring) for ring in rings]
     shells = [(area, [ring]) for area, ring in measured if area > 0]
-    smallest_first = sorted(shells, key=lambda shell: shell[0])
     polygons = [polygon for _, polygon in shells]
+    if len(shells) == len(measured):
+        return polygons
+    shells.sort(key=lambda shell: shell[0])
+    reaches = np.array([_reach(polygon[0]) for _, polygon in shells]).reshape(-1, 4)
     for area, ring in measured:
         if area <= 0:
-            around = (p for size, p in smallest_first if size > -area and _surrounds(p[0], ring))
+            boxed = (shells[n] for n in np.flatnonzero((reaches >= _reach(ring)).all(axis=1)))
+            around = (p for size, p in boxed if size > -area and _surrounds(p[0], ring))
             if polygon := next(around, None):
                 polygon.append(ring)
             else:
@@ -50,6 +54,11 @@ def stitch_rings(arcs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
                 yield np.concatenate([*reversed(loop), arc[-1:]])
 
 
+def _reach(ring: np.ndarray) -> np.ndarray:
+    """How far a ring extends to the east, north, west and south."""
+    return np.append(ring.max(axis=0), -ring.min(axis=0))
+
+
 def _surrounds(shell: np.ndarray, ring: np.ndarray) -> bool:
     """Rings do not cross, so the first point of `ring` that is not on `shell` decides."""
     for point in ring:

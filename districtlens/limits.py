@@ -7,6 +7,9 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # Rows of one group that a task may sort or hold. Larger inputs are cut into slices of this size.
 TASK_ROWS = 500_000
 
+# Records, arcs or lines of one file that a single task may write.
+FILE_ROWS = 100_000
+
 # Bare numbers that a task may sort as one array.
 TASK_VALUES = 2_000_000
 

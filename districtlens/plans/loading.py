@@ -24,6 +24,7 @@ from districtlens.operators.returns import (
 )
 from districtlens.plans.defaults import LATEST_ELECTION
 from districtlens.sources.catalog import load_spread, load_table
+from districtlens.sources.storage import file_stamp, input_files
 from districtlens.sources.stored import Output, StoredTable
 
 # Election night ends this long after an election's first report.
@@ -55,11 +56,11 @@ def load_returns(
 ) -> None:
     """Validate the complete returns of some elections and store them in place of earlier loads.
 
-    Files that both tables were last loaded from are not even read again.
+    Files that both tables were last loaded from are not read again, unless one has changed.
     """
-    names = "\n".join(sorted(files.inputFiles()))
-    source = hashlib.sha256(names.encode()).hexdigest()
-    if names and accepted.notes() == quarantine.notes() == {"source": source}:
+    stamps = [(file, file_stamp(file)) for file in input_files(files)]
+    source = hashlib.sha256(repr(stamps).encode()).hexdigest()
+    if stamps and accepted.notes() == quarantine.notes() == {"source": source}:
         return
     judged, found = measured(judge_returns(files, vtds), years=F.collect_set("election_year"))
     good = judged.where("status = 'accepted'").drop("status", "copies")
@@ -93,11 +94,13 @@ def judge_returns(returns: DataFrame, vtds: DataFrame) -> DataFrame:
 def apply_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every candidate's count per VTD, then merge the recount decisions into that table.
 
-    Returns the counts that stand, each with the amendment that set it, if any.
+    A later run only merges, so that stopping it never undoes a recount. Returns the counts that
+    stand, each with the amendment that set it, if any.
     """
     output = Output(spark, out_dir)
     counts = output.table("counts", by="election_year")
-    counts.write(first_counts(with_vtd(load_table(spark, data_dir, "election_returns"))))
+    if not counts.exists():
+        counts.write(first_counts(with_vtd(load_table(spark, data_dir, "election_returns"))))
     amendments = load_table(spark, data_dir, "return_amendments")
     amend_counts(counts, amendments, output.table("quarantine"))
     return counts.read().where("kind != 'void'").select(*COUNT, "votes", "amendment_id")
@@ -134,10 +137,17 @@ def election_year_reload(
 ) -> DataFrame:
     """Store all House results as of election night, then rebuild `years` with their late returns.
 
-    Returns the stored table, in which load_no tells which load wrote a row.
+    A later run only rebuilds. Returns the stored table; load_no tells which load wrote a row.
     """
     returns = load_table(spark, data_dir, "election_returns")
     results = Output(spark, out_dir).table("results", by="election_year")
+    if not results.exists():
+        _load_election_nights(results, returns)
+    load_elections(results, returns, years, load_no=2)
+    return results.read()
+
+
+def _load_election_nights(results: StoredTable, returns: DataFrame) -> None:
     openings, found = measured(
         returns.groupBy("election_year").agg(F.expr("min(unix_micros(reported_at)) AS opened")),
         years=F.collect_set("election_year"),
@@ -145,8 +155,6 @@ def election_year_reload(
     timed = returns.join(broadcast_if_small(openings, len(found["years"])), "election_year")
     on_the_night = timed.where(f"unix_micros(reported_at) - opened < {ELECTION_NIGHT_MICROSECONDS}")
     load_elections(results, on_the_night, found["years"], load_no=1)
-    load_elections(results, returns, years, load_no=2)
-    return results.read()
 
 
 def load_elections(

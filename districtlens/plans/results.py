@@ -26,7 +26,7 @@ from districtlens.operators.returns import (
 from districtlens.plans.defaults import OFFICE
 from districtlens.plans.inputs import COUNTY
 from districtlens.sources.catalog import load_spread, load_table
-from districtlens.sources.csv_tables import read_lookup
+from districtlens.sources.csv_tables import read_lookup, write_table
 from districtlens.sources.stored import Output
 
 
@@ -62,9 +62,8 @@ def join_results_as_text(
     """
     output = Output(spark, out_dir)
     returns = with_vtd(filter_contest(load_table(spark, data_dir, "election_returns"), office))
-    stored = output.table("results", csv=True)
-    stored.write(party_votes(returns, [*ELECTION, "cntyvtd"]))
-    results = read_lookup(spark, stored.folders())
+    write_table(party_votes(returns, [*ELECTION, "cntyvtd"]), output.folder("results"))
+    results = read_lookup(spark, output.folder("results"))
 
     features = qualify_fields(load_table(spark, data_dir, "vtd_shapes"), "layer", "_")
     joined = join_attributes(

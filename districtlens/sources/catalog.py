@@ -2,7 +2,6 @@
 
 from math import ceil
 from posixpath import join
-from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from districtlens.functions.crs import LCC, NAD83, with_crs
 from districtlens.functions.geometry import GEOM, SHAPE_TYPE
 from districtlens.operators.fields import stack_vintages
-from districtlens.sources.storage import file_size, open_input
+from districtlens.sources.storage import file_size, input_files, open_input
 
 _SHAPE = f"{GEOM} {SHAPE_TYPE}"
 _CENSUS = "geoid2 string, geoid string, geodisplaylabel string, " + ", ".join(
@@ -42,6 +41,7 @@ SCHEMAS = {
     "district_plans": (
         f"fid bigint, statefp string, plan_year int, district int, planmoddat string, {_SHAPE}"
     ),
+    "draft_plans": f"fid bigint, statefp string, draft_no int, district int, {_SHAPE}",
     "plan_files": (
         "file_id bigint, statefp string, plan_year int, layer_name string, "
         "shp binary, shx binary, dbf binary, prj string, cpg string"
@@ -49,6 +49,10 @@ SCHEMAS = {
     **{f"tracts_{vintage}": _TRACTS.format(suffix) for vintage, suffix in TRACT_SUFFIXES.items()},
     "census_total": _CENSUS,
     "census_hispanic": _CENSUS,
+    "census_blocks": (
+        "block_id bigint, statefp string, geoid2 string, intptlat string, intptlon string, "
+        "persons bigint, hispanic_persons bigint, adults bigint, hispanic_adults bigint"
+    ),
     "survey_lines": "line_id bigint, file_name string, survey_year int, line_text string",
     "estimate_lines": "line_id bigint, file_name string, line_text string",
 }
@@ -57,6 +61,7 @@ COORDINATE_SYSTEMS = {
     "vtd_shapes": LCC,
     "county_shapes": LCC,
     "district_plans": LCC,
+    "draft_plans": LCC,
     **{f"tracts_{vintage}": NAD83 for vintage in TRACT_SUFFIXES},
 }
 
@@ -101,7 +106,7 @@ def spread_if_compact(table: DataFrame) -> DataFrame:
     hold minutes of work. Tables with enough files or row groups are left alone.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    files = [unquote(file) for file in table.inputFiles()]
+    files = input_files(table)
     if 2 * len(files) > cores:
         return table
     sizes = list(map(file_size, files))

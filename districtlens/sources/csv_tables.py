@@ -1,10 +1,22 @@
 """Header CSV that returns what was written: zeros, spaces, quotes, line breaks, null and empty."""
 
+import csv
+import io
+import json
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+from posixpath import join
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from districtlens.operators.fields import quoted
+from districtlens.sources import storage
+
 WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -14,16 +26,79 @@ WRITE_OPTIONS = {
 
 # A blank cell is always read as null. Unless some other text is declared to mean null, Spark takes
 # a quoted empty cell for null as well, so a code point that is no character plays that part.
-READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\uffff", "mode": "FAILFAST"}
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "￿", "mode": "FAILFAST"}
 
-# A file whose cells may span lines is read by a single task, so such files are kept small.
+# A file whose cells span lines is read by a single task, so written files are kept small.
 ROWS_PER_FILE = 2_000_000
 
+MANIFEST = "_manifest.json"
+
+
+class MissingColumnError(ValueError):
+    """A file lacks a column that is needed."""
+
 
 def write_table(df: DataFrame, path: str, by: str | None = None) -> None:
-    """Write a new folder of header CSV files, with a subfolder for each value of column `by`."""
-    writer = df.write.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
-    (writer.partitionBy(by) if by else writer).csv(path)
+    """Make `df` the content of a folder of header CSV files, with a subfolder per value of `by`."""
+    CsvTable(df.sparkSession, path, by).write(df)
+
+
+def header_line(names: Sequence[str]) -> str:
+    """The first line of a file with these columns."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue()
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """A folder in which any CSV reader finds the current rows and no others.
+
+    Files have the same names on every run, and replace their predecessors only once all of them are
+    written. A file that a smaller result no longer needs is left with nothing but its header.
+    """
+
+    spark: SparkSession
+    path: str
+    by: str | None = None
+
+    def write(self, df: DataFrame) -> None:
+        """Replace all rows."""
+        texts = F.concat_ws("", *(quoted(name) for name, kind in df.dtypes if kind == "string"))
+        broken, observation = texts.contains("\n") | texts.contains("\r"), Observation()
+        writer = df.observe(observation, F.count_if(broken).alias("broken")).write
+        writer = writer.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
+        header = header_line([name for name in df.columns if name != self.by])
+
+        with storage.staging_folder(self.path) as staging, ThreadPoolExecutor() as pool:
+            (writer.partitionBy(self.by) if self.by else writer).csv(staging, mode="append")
+            moves = {
+                join(staging, folder, name): join(self.path, folder, f"part-{number:05}.csv")
+                for folder, names in self._parts(staging).items()
+                for number, name in enumerate(names)
+            }
+            earlier = self._parts(self.path).items()
+            stale = {join(self.path, folder, name) for folder, names in earlier for name in names}
+            for file in stale - set(moves.values()):
+                storage.write_text(file, header)
+            list(pool.map(storage.move, moves, moves.values()))
+        manifest = {"schema": df.schema.jsonValue(), "multiline": observation.get["broken"] > 0}
+        storage.write_text(join(self.path, MANIFEST), json.dumps(manifest))
+
+    def read(self) -> DataFrame:
+        """The current rows, with the schema that they were written with."""
+        manifest = json.loads(storage.read_text(join(self.path, MANIFEST)))
+        schema = StructType.fromJson(manifest["schema"])
+        reader = self.spark.read.options(**READ_OPTIONS, multiLine=manifest["multiline"])
+        return reader.csv(self.path, schema).select(*map(quoted, schema.names))
+
+    def _parts(self, root: str) -> dict[str, list[str]]:
+        """The part files in the folder itself, or in each of its partitions."""
+        partitions = (name for name in storage.child_names(root) if name.startswith(f"{self.by}="))
+        return {
+            folder: sorted(n for n in storage.child_names(join(root, folder)) if n[:5] == "part-")
+            for folder in (partitions if self.by else [""])
+        }
 
 
 def read_table(
@@ -31,26 +106,86 @@ def read_table(
     paths: str | list[str],
     schema: StructType | str | None = None,
     keys: Sequence[str] = (),
-    **options: str | bool,
 ) -> DataFrame:
-    """Read header CSV files with a declared schema, or else with an inferred one.
+    """Read the header CSV files below some paths with a declared schema, or an inferred one.
 
+    Each file's columns are bound by the names in its header, whatever their order and case.
     Inference would turn the code 007 into the number 7, so the columns `keys` always stay text.
-    Pass `multiLine=False` for large files without line breaks in cells, to read them in parallel.
     """
+    headers = read_headers(files_below(spark, paths))
     if schema is None:
-        inferred = _reader(spark, options).csv(paths, inferSchema=True).schema
-        text = {key.lower() for key in keys}
-        schema = StructType(
-            [StructField(f.name, StringType()) if f.name.lower() in text else f for f in inferred]
-        )
-    return _reader(spark, options).schema(schema).csv(paths)
+        text, fields = {key.lower() for key in keys}, {}
+        for files in _alike(headers).values():
+            reader = spark.read.options(**READ_OPTIONS, multiLine=True, inferSchema=True)
+            for field in reader.csv(files).schema:
+                kind = StringType() if field.name.lower() in text else field.dataType
+                fields.setdefault(field.name.lower(), StructField(field.name, kind))
+        schema = StructType(list(fields.values()))
+    return bind_columns(spark, headers, schema)
+
+
+def read_lookup(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read header CSV files with every column of the first one as text."""
+    headers = read_headers(files_below(spark, paths))
+    names = next(iter(headers.values()), ())
+    return bind_columns(spark, headers, StructType([StructField(n, StringType()) for n in names]))
+
+
+def files_below(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """The files below some paths, but for hidden ones."""
+    return storage.input_files(spark.read.text(paths, recursiveFileLookup=True))
+
+
+def read_headers(files: list[str]) -> dict[str, tuple[str, ...]]:
+    """The column names of each file."""
+
+    def header(file: str) -> tuple[str, ...]:
+        with storage.open_stream(file) as content:
+            text = io.TextIOWrapper(content, "utf-8-sig", "replace", newline="")
+            return tuple(next(filter(None, csv.reader(text)), ()))
+
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(files, pool.map(header, files)))
+
+
+def missing_columns(header: Sequence[str], names: Sequence[str]) -> list[str]:
+    """The names that a header lacks in any case and spacing."""
+    return [name for name in names if _plain(name) not in map(_plain, header)]
+
+
+def bind_columns(
+    spark: SparkSession, headers: dict[str, tuple[str, ...]], schema: StructType | str
+) -> DataFrame:
+    """The columns `schema` of files with these headers. A file that lacks one is an error.
+
+    A large file is read by many tasks, unless a first scan finds that a cell in it spans lines.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    for file, header in headers.items():
+        if missing := missing_columns(header, schema.names):
+            raise MissingColumnError(f"{file} has no column {', '.join(missing)}")
+    lines = spark.read.text(list(headers)).where("contains(value, '\"')")
+    open_quotes = lines.where("(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1")
+    found = open_quotes.select("_metadata.file_path").distinct().collect()
+    multiline = {storage.from_uri(uri) for (uri,) in found}
+
+    scans = [spark.read.schema(schema).csv([])] if not headers else []
+    layouts = {file: (header, file in multiline) for file, header in headers.items()}
+    for (header, is_multiline), files in _alike(layouts).items():
+        fields = [StructField(f"_unused_{place}", StringType()) for place in range(len(header))]
+        for field in schema:
+            fields[list(map(_plain, header)).index(_plain(field.name))] = field
+        reader = spark.read.options(**READ_OPTIONS, multiLine=is_multiline)
+        scans.append(reader.csv(files, StructType(fields)).select(*map(quoted, schema.names)))
+    return reduce(DataFrame.union, scans)
 
 
-def read_lookup(spark: SparkSession, paths: str | list[str], **options: str | bool) -> DataFrame:
-    """Read header CSV files with every column as text."""
-    return _reader(spark, options).csv(paths)
+def _plain(name: str) -> str:
+    return name.strip().lower()
 
 
-def _reader(spark: SparkSession, options: dict[str, str | bool]) -> DataFrameReader:
-    return spark.read.options(**(READ_OPTIONS | {"multiLine": True} | options))
+def _alike(layouts: dict[str, tuple]) -> dict[tuple, list[str]]:
+    files = defaultdict(list)
+    for file, layout in layouts.items():
+        files[layout].append(file)
+    return files

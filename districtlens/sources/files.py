@@ -5,15 +5,16 @@ all rows. So a file is never built as one value. Its fragments are rows, which S
 and writes as pieces on many executors; only a plain byte copy then joins the pieces of a file.
 
 A rerun replaces files of the same names, and the folder's table `_index`, which lists the files
-that are current. Other files in the folder are never deleted.
+that are current. Nothing is deleted: a file that only the run before wrote is replaced by a valid
+file without content, so that a reader who knows nothing of the index finds no stale data.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from posixpath import join
+from posixpath import join, splitext
 from urllib.parse import quote_plus
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from districtlens import limits
 from districtlens.execution import broadcast_if_small, spread
 from districtlens.sources.storage import (
     concatenate,
@@ -38,10 +40,14 @@ INDEX = "_index"
 
 @dataclass(frozen=True)
 class WrittenFiles:
-    """The files that one run wrote: `names` has their paths below `folder` in column file."""
+    """The files that one run wrote: `names` has their paths below `folder` in column file.
+
+    `blanks` has, by extension, what such a file looks like without content.
+    """
 
     folder: str
     names: DataFrame
+    blanks: Mapping[str, bytes]
 
     def own_rows(self, scan: DataFrame) -> DataFrame:
         """The rows of a scan of the folder that come from these files.
@@ -83,21 +89,29 @@ def file_name(name: str, by: Sequence[str], extension: str = "") -> Column:
     return F.concat(folder, F.lit("/"), stem, F.lit(extension))
 
 
-def write_files(fragments: DataFrame, folder: str) -> WrittenFiles:
+def write_files(
+    fragments: DataFrame,
+    folder: str,
+    blanks: Mapping[str, bytes] | None = None,
+    max_rows: int | None = None,
+) -> WrittenFiles:
     """Write files from rows of file (a path below `folder`) and data (bytes or text).
 
     The other columns order the fragments within their file. No file appears before all pieces of
     all files are written, each appears whole, and it replaces an earlier file of its name.
+    If `max_rows` proves that no file has many fragments, files are not cut into pieces.
     """
     order = ["file", *(name for name in fragments.columns if name not in ("file", "data"))]
-    ordered = fragments.repartitionByRange(*order).sortWithinPartitions(*order)
+    small = max_rows is not None and max_rows <= limits.FILE_ROWS
+    dealt = fragments.repartition("file") if small else fragments.repartitionByRange(*order)
     with staging_folder(folder) as staging:
-        pieces = ordered.selectExpr("file", "binary(data) AS data").mapInArrow(
+        ordered = dealt.sortWithinPartitions(*order).selectExpr("file", "binary(data) AS data")
+        pieces = ordered.mapInArrow(
             partial(_write_pieces, staging), "file string, place bigint, piece string"
         )
         in_order = F.expr("sort_array(collect_list(struct(place, piece))).piece AS pieces")
-        listed = spread(pieces, "file").groupBy("file").agg(in_order)
-        return _finish(listed, staging, folder, consume=True)
+        listed = (pieces if small else spread(pieces, "file")).groupBy("file").agg(in_order)
+        return _finish(listed, staging, folder, blanks or {}, consume=True)
 
 
 def copy_files(files: WrittenFiles, folder: str) -> WrittenFiles:
@@ -105,17 +119,27 @@ def copy_files(files: WrittenFiles, folder: str) -> WrittenFiles:
     source = F.concat(F.lit(join(files.folder, "")), "file")
     listed = spread(files.names, "file").select("file", F.array(source).alias("pieces"))
     with staging_folder(files.folder) as staging:
-        return _finish(listed, staging, folder, consume=False)
+        return _finish(listed, staging, folder, files.blanks, consume=False)
 
 
 def current_files(spark: SparkSession, folder: str) -> WrittenFiles:
     """The files that the last finished run wrote or copied to a folder."""
-    return WrittenFiles(folder, StoredTable(spark, join(folder, INDEX)).read())
-
-
-def _finish(listed: DataFrame, staging: str, folder: str, consume: bool) -> WrittenFiles:
-    joined = listed.mapInArrow(partial(_join_pieces, staging, folder, consume), "file string")
-    StoredTable(listed.sparkSession, join(folder, INDEX)).write(joined)
+    index = StoredTable(spark, join(folder, INDEX))
+    names = index.read()
+    blanks = {end: bytes.fromhex(blank) for end, blank in index.notes()["blanks"].items()}
+    return WrittenFiles(folder, names, blanks)
+
+
+def _finish(
+    listed: DataFrame, staging: str, folder: str, blanks: Mapping[str, bytes], consume: bool
+) -> WrittenFiles:
+    """Give the listed files their content, empty the others of the old index, and write the new."""
+    index = StoredTable(listed.sparkSession, join(folder, INDEX))
+    if index.exists():
+        listed = listed.join(index.read(), "file", "full")
+    finish = partial(_join_pieces, staging, folder, blanks, consume)
+    in_hex = {end: blank.hex() for end, blank in blanks.items()}
+    index.write(listed.mapInArrow(finish, "file string"), blanks=in_hex)
     return current_files(listed.sparkSession, folder)
 
 
@@ -142,15 +166,26 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _join_pieces(
-    staging: str, folder: str, consume: bool, batches: Iterator[pa.RecordBatch]
+    staging: str,
+    folder: str,
+    blanks: Mapping[str, bytes],
+    consume: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """Finish each file. One without pieces is stale: it is emptied and not listed again."""
     for batch in batches:
         for file, pieces in zip(batch["file"].to_pylist(), batch["pieces"].to_pylist()):
-            whole, target = pieces[0], join(folder, file)
-            if len(pieces) > 1 or not consume:
-                whole = fresh_path(staging)
+            whole, target = fresh_path(staging), join(folder, file)
+            if pieces and len(pieces) == 1 and consume:
+                whole = pieces[0]
+            elif pieces:
                 concatenate(pieces, whole)
+            elif blank := blanks.get(splitext(file)[1]):
+                with open_output(whole) as output:
+                    output.write(blank)
+            else:
+                continue
             moved_by_earlier_attempt = not exists(whole) and exists(target)
             if not moved_by_earlier_attempt:
                 move(whole, target)
-        yield batch.select(["file"])
+        yield batch.select(["file"]).filter(batch["pieces"].is_valid())

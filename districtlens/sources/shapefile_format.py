@@ -1,5 +1,7 @@
 """The bytes of polygon shapefiles, after the ESRI Shapefile Technical Description (1998)."""
 
+import codecs
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -31,6 +33,12 @@ _DBF_START = "<4BIHH20x"
 _DBF_FIELD = "<11sc4xBB14x"
 _DBF_ENTRY_BYTES = 32
 
+_WALK_BYTES = 1024 * 1024
+
+DEFAULT_ENCODING = "iso8859-1"
+
+FIELDS_TYPE = "array<struct<name:string, type:string, width:int, decimals:int>>"
+
 
 class Field(NamedTuple):
     """A column of a .dbf file."""
@@ -64,12 +72,29 @@ def record_bounds(shp: pa.NativeFile, shx: pa.NativeFile | None) -> np.ndarray |
         bounds = HEADER_BYTES + offsets(RECORD_HEADER_BYTES + contents)
         if np.array_equal(bounds, np.append(starts, size)):
             return bounds
-    walked = [HEADER_BYTES]
+    walked, window, window_start = [HEADER_BYTES], b"", 0
     while (start := walked[-1]) + RECORD_HEADER_BYTES <= size:
-        walked.append(start + RECORD_HEADER_BYTES + 2 * int.from_bytes(shp.read_at(4, start + 4)))
+        if start + RECORD_HEADER_BYTES > window_start + len(window):
+            window, window_start = shp.read_at(min(_WALK_BYTES, size - start), start), start
+        (words,) = struct.unpack_from(">I", window, start - window_start + 4)
+        walked.append(start + RECORD_HEADER_BYTES + 2 * words)
     return np.array(walked) if walked[-1] == size else None
 
 
+def text_encoding(cpg: str | None) -> str | None:
+    """The codec that a .cpg file names, in any usual spelling; None if there is no such codec."""
+    name = (cpg or "").strip("\ufeff \t\r\n\0").upper()
+    if iso := re.fullmatch(r"(?:ISO)?[ _-]?8859[ _-]?([0-9]+)", name):
+        name = f"iso8859-{iso[1]}"
+    elif page := re.fullmatch(r"(?:ANSI|OEM|CP|WINDOWS)?[ _-]?([0-9]+)", name):
+        name = f"cp{page[1]}"
+    try:
+        b"a".decode(name or DEFAULT_ENCODING, "replace")
+    except (LookupError, ValueError):
+        return None
+    return codecs.lookup(name or DEFAULT_ENCODING).name
+
+
 def holds_polygons(shp: pa.NativeFile) -> bool:
     """Whether the header of a .shp file announces polygons, or no shapes at all."""
     return int.from_bytes(shp.read_at(4, 32), "little") in (NULL_SHAPE, *POLYGON_TYPES)
@@ -137,8 +162,6 @@ def encode_shape(polygons: Polygons) -> bytes:
 
 def encode_header(file_bytes: int, box: Sequence[float]) -> bytes:
     """The header of a .shp or .shx file."""
-    if file_bytes > MAX_FILE_BYTES:
-        raise ValueError("a shapefile cannot pass 2 GB; split the layer by more columns")
     return struct.pack(">i20xi", 9994, file_bytes // 2) + struct.pack(
         "<2i4d32x", 1000, POLYGON, *box
     )

@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from districtlens import limits
-from districtlens.execution import spread
-from districtlens.functions.crs import PER_ROW, describe_wkt, with_crs
+from districtlens.execution import measured, spread
+from districtlens.functions.crs import KNOWN, PER_ROW, describe_wkt, with_crs
 from districtlens.functions.geometry import GEOM, SHAPE_TYPE
 from districtlens.kernels.arrays import batches, shape_array
 from districtlens.sources.files import WrittenFiles, write_files
 from districtlens.sources.shapefile_format import (
+    FIELDS_TYPE,
     DbfLayout,
     Field,
     count_deleted,
@@ -32,16 +33,15 @@ from districtlens.sources.shapefile_format import (
     decode_shapes,
     holds_polygons,
     record_bounds,
+    text_encoding,
 )
 from districtlens.sources.storage import open_input
 
 BINARY_PARTS = ("shp", "shx", "dbf")
 TEXT_PARTS = ("prj", "cpg")
-DEFAULT_ENCODING = "ISO-8859-1"
 
-_FINDINGS = """
-    status string, n_records int, n_deleted int, record_bytes int,
-    fields array<struct<name:string, type:string, width:int, decimals:int>>,
+_FINDINGS = f"""
+    status string, n_records int, n_deleted int, record_bytes int, fields {FIELDS_TYPE},
     blocks array<struct<
         first_record:int, shp_start:bigint, shp_bytes:bigint, dbf_start:bigint, dbf_bytes:bigint
     >>"""
@@ -50,12 +50,16 @@ _RECORD = f"record_no int, content_bytes bigint, attributes map<string,string>,
 
 def read_layer(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The `read_records` of all sets under some folders, by stem. A damaged set is an error."""
-    # A .dbf with neither of these is a plain table.
-    sets = inspect_sets(list_sets(spark, paths).dropna(how="all", subset=["shp", "shx"]))
+    sets = inspect_folder(spark, paths)
     sound = "if(status = 'ok', status, raise_error(concat(stem, ' is damaged: ', status)))"
     return read_records(sets.withColumn("status", F.expr(sound)), ["stem"])
 
 
+def inspect_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The `inspect_sets` of some folders. A .dbf without .shp and .shx is a table and no set."""
+    return inspect_sets(list_sets(spark, paths).dropna(how="all", subset=["shp", "shx"]))
+
+
 def list_sets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The file sets under some folders, by stem, their path without the extension.
 
@@ -86,17 +90,21 @@ def inspect_sets(sets: DataFrame) -> DataFrame:
     """Add crs, status, n_records, n_deleted, fields and the blocks of records to file sets.
 
     status is the first that applies of no_dbf, bad_length (the .shp is not as long as it says),
-    count_mismatch (.shp and .dbf differ in their number of records), not_polygons and ok.
+    count_mismatch (.shp and .dbf differ in their number of records), not_polygons,
+    unknown_encoding and ok.
     """
     findings, block_bytes = StructType.fromDDL(_FINDINGS), limits.SHAPEFILE_BLOCK_BYTES
 
     @F.arrow_udf(findings)
-    def inspect(shp: pa.Array, shx: pa.Array, dbf: pa.Array) -> pa.Array:
-        found = [_inspect([p.as_py() for p in parts], block_bytes) for parts in zip(shp, shx, dbf)]
+    def inspect(shp: pa.Array, shx: pa.Array, dbf: pa.Array, cpg: pa.Array) -> pa.Array:
+        found = [
+            _inspect([part.as_py() for part in parts], code_page.as_py(), block_bytes)
+            for *parts, code_page in zip(shp, shx, dbf, cpg)
+        ]
         return pa.array(found, to_arrow_type(findings))
 
     # Without this mark, a filter on the status would open every file a second time.
-    inspected = sets.withColumn("_found", inspect.asNondeterministic()(*BINARY_PARTS))
+    inspected = sets.withColumn("_found", inspect.asNondeterministic()(*BINARY_PARTS, "cpg"))
     crs = describe_wkt("prj")["crs"].alias("crs")
     return inspected.select(*sets.columns, crs, "_found.*")
 
@@ -109,14 +117,22 @@ def read_records(inspected: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     keep = [*keep, "crs"]
     blocks = inspected.where("status = 'ok'").selectExpr(
-        *keep, "shp", "dbf", "cpg", "record_bytes", "fields", "inline(blocks)"
+        *dict.fromkeys([*keep, "shp", "dbf", "cpg", "record_bytes", "fields"]), "inline(blocks)"
     )
     if dict(blocks.dtypes)["shp"] == "binary":
         cut = "substring({0}, int({0}_start) + 1, int({0}_bytes))".format
         blocks = blocks.withColumns({part: F.expr(cut(part)) for part in ("shp", "dbf")})
     schema = StructType([*(blocks.schema[name] for name in keep), *StructType.fromDDL(_RECORD)])
-    records = spread(blocks, *keep, "first_record").mapInArrow(partial(_decode, keep), schema)
-    return with_crs(records, PER_ROW)
+    blocks, found = measured(blocks, size=F.expr("coalesce(sum(shp_bytes + dbf_bytes), 0)"))
+    tasks = found["size"] // limits.SHAPEFILE_BLOCK_BYTES
+    dealt = spread(blocks, *keep, "first_record", tasks=tasks)
+    return with_crs(dealt.mapInArrow(partial(_decode, keep), schema), PER_ROW)
+
+
+def with_known_crs(inspected: DataFrame) -> DataFrame:
+    """Give sets that are sound but in no known coordinate system the status crs_<reason>."""
+    status = f"if(status = 'ok' AND crs NOT IN {KNOWN}, concat('crs_', crs), status)"
+    return inspected.withColumn("status", F.expr(status))
 
 
 def attribute(pattern: str) -> Column:
@@ -125,7 +141,7 @@ def attribute(pattern: str) -> Column:
     return F.get(F.map_values(matching), 0)
 
 
-def _inspect(parts: list[bytes | str | None], block_bytes: int) -> dict:
+def _inspect(parts: list[bytes | str | None], cpg: str | None, block_bytes: int) -> dict:
     with ExitStack() as stack:
         shp, shx, dbf = (None if p is None else stack.enter_context(_open(p)) for p in parts)
         if dbf is None:
@@ -143,6 +159,8 @@ def _inspect(parts: list[bytes | str | None], block_bytes: int) -> dict:
             return found | {"status": "count_mismatch"}
         if not holds_polygons(shp):
             return found | {"status": "not_polygons"}
+        if not text_encoding(cpg):
+            return found | {"status": "unknown_encoding"}
         return found | {"status": "ok", "blocks": _blocks(bounds, layout, block_bytes)}
 
 
@@ -167,7 +185,7 @@ def _decode(keep: list[str], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in blocks:
         for position, block in enumerate(batch.to_pylist()):
             fields = [Field(**field) for field in block["fields"]]
-            encoding = (block["cpg"] or "").strip() or DEFAULT_ENCODING
+            encoding = text_encoding(block["cpg"])
             rows = decode_rows(_content(block, "dbf"), block["record_bytes"], fields, encoding)
             records = zip(decode_shapes(_content(block, "shp")), rows, strict=True)
             live = [

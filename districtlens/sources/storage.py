@@ -8,10 +8,12 @@ import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from posixpath import dirname, join
+from posixpath import dirname, join, normpath
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
@@ -26,6 +28,22 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + uri["path"]
 
 
+def normalised(path: str) -> str:
+    """A path that names its file system, spelled the way Spark spells it."""
+    system, inner = re.fullmatch(r"([^:]+:(?://[^/]+)?)/*(.*)", path, re.S).groups()
+    return system + normpath(f"/{inner}")
+
+
+def from_uri(uri: str) -> str:
+    """The `normalised` path that a URI with escapes stands for."""
+    return normalised(unquote(uri))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths of the files that a frame reads, in order."""
+    return sorted(map(from_uri, scan.inputFiles()))
+
+
 def exists(path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, inner = locate(path)
@@ -38,6 +56,13 @@ def file_size(path: str) -> int:
     return system.get_file_info(inner).size
 
 
+def file_stamp(path: str) -> tuple[int, int]:
+    """A file's length and time of change, which differ once it was written again."""
+    system, inner = locate(path)
+    info = system.get_file_info(inner)
+    return info.size, info.mtime_ns
+
+
 def child_names(folder: str) -> list[str]:
     """The names directly under a folder; none if it does not exist."""
     system, inner = locate(folder)
@@ -51,6 +76,12 @@ def open_input(path: str) -> pa.NativeFile:
     return system.open_input_file(inner)
 
 
+def open_stream(path: str) -> pa.NativeFile:
+    """Open a file for reading from its start, decompressed if its extension says so."""
+    system, inner = locate(path)
+    return system.open_input_stream(inner)
+
+
 def open_output(path: str) -> pa.NativeFile:
     """Create a file in an existing folder."""
     system, inner = locate(path)
@@ -80,6 +111,8 @@ def read_text(path: str) -> str:
 
 def write_text(path: str, text: str) -> None:
     """Write a small UTF-8 file that appears whole or not at all."""
+    system, folder = locate(dirname(path))
+    system.create_dir(folder)
     draft = fresh_path(dirname(path), "_draft-")
     with open_output(draft) as output:
         output.write(text.encode())

@@ -7,24 +7,33 @@ folders stay in place for the store's retention policy to collect.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from posixpath import basename, dirname, isabs, join
+from posixpath import isabs, join
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from districtlens.execution import shared_folder
+from districtlens.execution import shared_folder, shuffle_partitions
+from districtlens.operators.fields import quoted
 from districtlens.sources import storage
-from districtlens.sources.csv_tables import read_table, write_table
+from districtlens.sources.csv_tables import CsvTable
 
 VERSION = "version"
+BUCKET = "bucket"
 COMMIT_FILE = "_commit.json"
+# Holds the number of a recent version, so that finding the newest takes no listing of all.
+HINT_FILE = "_recent_version"
 
-# How many appended versions may pile up before they are folded into one.
-MAX_APPENDS = 16
+# So many appends of one size to a partition are folded into one. A row is thus rewritten only each
+# time that its partition has grown by this factor.
+MAX_APPENDS = 8
+
+# The folders of a table, oldest first, each with the number of writes that were folded into it.
+Folders = dict[str, int]
 
 
 class MissingOutputError(FileNotFoundError):
@@ -33,17 +42,23 @@ class MissingOutputError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet or CSV table, optionally partitioned by one column and keyed for upserts."""
+    """A Parquet table, optionally keyed for upserts and partitioned.
+
+    It is partitioned by column `by`, and within that by a hash of the columns `bucket_by`. The
+    first write fixes the number of buckets: `n_buckets`, or one for every four shuffle partitions.
+    A partition is named by its path, such as `election_year=2012/bucket=3`.
+    """
 
     spark: SparkSession
     path: str
     by: str | None = None
     key: Sequence[str] = ()
-    csv: bool = False
+    bucket_by: Sequence[str] = ()
+    n_buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether any write was finished."""
-        return self._last_commit() is not None
+        return bool(self._last_commit())
 
     def require(self, purpose: str) -> None:
         """Fail, naming the `purpose`, unless the table can be read."""
@@ -51,35 +66,52 @@ class StoredTable:
 
     def notes(self) -> dict[str, Any]:
         """What the last finished write recorded about itself."""
-        return (self._last_commit() or {}).get("notes", {})
+        return self._last_commit().get("notes", {})
+
+    def buckets(self) -> int:
+        """The number of buckets that the table has, or will get."""
+        usual = max(1, shuffle_partitions(self.spark) // 4)
+        return self._last_commit().get("buckets") or self.n_buckets or usual
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
         return [join(self.path, folder) for folder in self._checked_commit()["folders"]]
 
-    def read(self) -> DataFrame:
-        """The current rows, with the schema and column metadata that they were written with."""
-        commit = self._checked_commit()
-        rows = self._scan(commit, commit["folders"])
-        if commit["key"] and len(_versions(commit["folders"])) > 1:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some partitions or of all, with their schema and column metadata."""
+        commit = self._checked_commit(partitions=partitions)
+        runs = _by_partition(commit["folders"]).values()
+        layered = [folder for own in runs if commit["key"] and len(own) > 1 for folder in own]
+        rows = self._scan(commit, commit["folders"].keys() - layered)
+        if layered:
             newest_first = Window.partitionBy(*commit["key"]).orderBy(F.desc(VERSION))
-            rows = rows.withColumn(VERSION, F.rank().over(newest_first)).where(f"{VERSION} = 1")
+            ranked = self._scan(commit, layered).withColumn(VERSION, F.rank().over(newest_first))
+            rows = rows.union(ranked.where(f"{VERSION} = 1"))
         return rows.drop(VERSION)
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the last finished write added."""
-        commit = self._checked_commit()
-        return self._scan(commit, commit["added"]).drop(VERSION)
+    def last_write(self) -> tuple[DataFrame, set[str]]:
+        """The rows that the last finished write added, and their partitions."""
+        commit = self._checked_commit(partitions=())
+        added = commit["added"]
+        return self._scan(commit, added).drop(VERSION), set(_by_partition(added))
 
     def write(self, df: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
-        self._commit(df, [], notes)
+        self._commit(df, {}, notes)
 
     def append(self, df: DataFrame, **notes: Any) -> None:
-        """Add rows."""
-        if len(_versions(self._current_folders())) >= MAX_APPENDS:
-            self.write(self.read(), **self.notes())
-        self._commit(df, self._current_folders(), notes)
+        """Add rows. Only the partitions that get some may be read and folded."""
+        commit = self._commit(df, self._last_commit().get("folders", {}), notes)
+        while full := _full_runs(commit["folders"]):
+            rows = self._scan(commit, full)
+            if self.key:
+                newest = F.max(VERSION).over(Window.partitionBy(*self.key))
+                rows = rows.withColumn(VERSION, F.col(VERSION) == newest).where(VERSION)
+            size = {_partition_of(folder): count * MAX_APPENDS for folder, count in full.items()}
+            version, added = self._write_version(rows.drop(VERSION))
+            kept = {name: count for name, count in commit["folders"].items() if name not in full}
+            commit["folders"] = kept | {folder: size[_partition_of(folder)] for folder in added}
+            self._publish(version, commit)
 
     def upsert(self, df: DataFrame) -> None:
         """Add rows, one per key, in place of stored rows with the same key.
@@ -90,70 +122,108 @@ class StoredTable:
             raise ValueError(f"{self.path} has no key to upsert by")
         self.append(df)
 
+    def replace(self, df: DataFrame, partitions: Collection[str], **notes: Any) -> None:
+        """Replace some partitions by `df`, which must have rows for no others."""
+        folders = self._last_commit().get("folders", {})
+        kept = {name: n for name, n in folders.items() if _partition_of(name) not in partitions}
+        self._commit(df, kept, notes)
+
     def replace_partitions(self, df: DataFrame, values: Iterable[int], **notes: Any) -> None:
-        """Replace the partitions `values` by the rows that `df` has for them, possibly none."""
+        """Replace the rows with these `values` of `by` by those that `df` has, possibly none."""
         values = list(values)
-        replaced = {f"{self.by}={value}" for value in values}
-        kept = [folder for folder in self._current_folders() if basename(folder) not in replaced]
-        self._commit(df.where(F.col(self.by).isin(values)), kept, notes)
+        partitions = {f"{self.by}={value}" for value in values}
+        self.replace(df.where(F.col(self.by).isin(values)), partitions, **notes)
 
-    def _commit(self, df: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
-        if VERSION in map(str.lower, df.columns):
-            raise ValueError(f"a stored table cannot have a column named {VERSION}")
-        version = f"{VERSION}={max(self._version_numbers(), default=0) + 1}"
-        folder = join(self.path, version)
-        if self.csv:
-            write_table(df, folder, self.by)
-        else:
-            df.write.parquet(folder, partitionBy=self.by)
-        added = [version]
-        if self.by:
-            names = sorted(storage.child_names(folder))
-            added = [join(version, name) for name in names if name.startswith(f"{self.by}=")]
+    def _commit(self, df: DataFrame, kept: Folders, notes: dict[str, Any]) -> dict[str, Any]:
+        version, added = self._write_version(df)
         commit = {
             "schema": df.schema.jsonValue(),
             "key": list(self.key),
-            "folders": kept + added,
+            "buckets": self.buckets() if self.bucket_by else None,
+            "folders": kept | dict.fromkeys(added, 1),
             "added": added,
             "notes": notes,
         }
-        storage.write_text(join(folder, COMMIT_FILE), json.dumps(commit))
+        self._publish(version, commit)
+        return commit
 
-    def _scan(self, commit: dict[str, Any], folders: list[str]) -> DataFrame:
+    def _write_version(self, df: DataFrame) -> tuple[int, list[str]]:
+        """Write rows under a new version number, and list the folders that hold them."""
+        if VERSION in map(str.lower, df.columns):
+            raise ValueError(f"a stored table cannot have a column named {VERSION}")
+        levels = [self.by] if self.by else []
+        if self.bucket_by:
+            levels.append(BUCKET)
+            bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets()))
+            df = df.select("*", bucket.alias(BUCKET)).hint("rebalance", *levels)
+        version = self._newest_version() + 1
+        folders = [f"{VERSION}={version}"]
+        df.write.parquet(join(self.path, folders[0]), partitionBy=levels or None)
+        for level in levels:
+            folders = [
+                join(folder, name)
+                for folder in folders
+                for name in sorted(storage.child_names(join(self.path, folder)))
+                if name.startswith(f"{level}=")
+            ]
+        return version, folders
+
+    def _publish(self, version: int, commit: dict[str, Any]) -> None:
+        storage.write_text(join(self.path, f"{VERSION}={version}", COMMIT_FILE), json.dumps(commit))
+        storage.write_text(join(self.path, HINT_FILE), str(version))
+
+    def _scan(self, commit: dict[str, Any], folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"]).add(VERSION, "integer")
-        paths = [join(self.path, folder) for folder in folders]
-        if self.csv:
-            rows = read_table(self.spark, paths, schema, basePath=self.path)
-        else:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _version_numbers(self) -> list[int]:
-        names = (name.partition("=") for name in storage.child_names(self.path))
-        return [int(number) for prefix, _, number in names if prefix == VERSION]
-
-    def _last_commit(self) -> dict[str, Any] | None:
-        for number in sorted(self._version_numbers(), reverse=True):
-            file = join(self.path, f"{VERSION}={number}", COMMIT_FILE)
+        paths = [join(self.path, folder) for folder in sorted(folders)]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _newest_version(self) -> int:
+        """The highest number in use, whether or not that write was finished."""
+        hint = join(self.path, HINT_FILE)
+        version = int(storage.read_text(hint)) if storage.exists(hint) else 0
+        while storage.exists(join(self.path, f"{VERSION}={version + 1}")):
+            version += 1
+        return version
+
+    def _last_commit(self) -> dict[str, Any]:
+        for version in range(self._newest_version(), 0, -1):
+            file = join(self.path, f"{VERSION}={version}", COMMIT_FILE)
             if storage.exists(file):
                 return json.loads(storage.read_text(file))
-        return None
+        return {}
 
-    def _current_folders(self) -> list[str]:
-        return (self._last_commit() or {}).get("folders", [])
-
-    def _checked_commit(self, purpose: str = "cannot read") -> dict[str, Any]:
+    def _checked_commit(
+        self, purpose: str = "cannot read", partitions: Collection[str] | None = None
+    ) -> dict[str, Any]:
+        """The last commit, with only the folders of `partitions` if any are given."""
         commit = self._last_commit()
-        if commit is None:
+        if not commit:
             raise MissingOutputError(f"{purpose}: {self.path} is missing or was never finished")
-        for folder in commit["folders"]:
-            if not storage.exists(join(self.path, folder)):
+        for folder in list(commit["folders"]):
+            if partitions is not None and _partition_of(folder) not in partitions:
+                del commit["folders"][folder]
+            elif not storage.exists(join(self.path, folder)):
                 raise MissingOutputError(f"{purpose}: {self.path} has lost its folder {folder}")
         return commit
 
 
-def _versions(folders: list[str]) -> set[str]:
-    return {dirname(folder) or folder for folder in folders}
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+    runs = defaultdict(list)
+    for folder in folders:
+        runs[_partition_of(folder)].append(folder)
+    return runs
+
+
+def _full_runs(folders: Folders) -> Folders:
+    """The newest MAX_APPENDS folders of each partition in which those are of one size."""
+    tails = (own[-MAX_APPENDS:] for own in _by_partition(folders).values())
+    full = (own for own in tails if len(own) == MAX_APPENDS and folders[own[0]] == folders[own[-1]])
+    return {folder: folders[folder] for own in full for folder in own}
 
 
 class Output:
@@ -168,12 +238,12 @@ class Output:
         return join(self.path, name)
 
     def table(self, name: str, **layout: Any) -> StoredTable:
-        """The table in a subfolder; `layout` gives its `by`, `key` and `csv`."""
+        """The table in a subfolder; `layout` gives its key and partitioning."""
         return StoredTable(self.spark, self.folder(name), **layout)
 
-    def save(self, name: str, df: DataFrame, **layout: Any) -> DataFrame:
-        """Replace a table's rows by `df` and return them as read back."""
-        table = self.table(name, **layout)
+    def save(self, name: str, df: DataFrame, by: str | None = None, csv: bool = False) -> DataFrame:
+        """Replace the rows of a Parquet or CSV table by `df` and return them as read back."""
+        table = (CsvTable if csv else StoredTable)(self.spark, self.folder(name), by)
         table.write(df)
         return table.read()
 

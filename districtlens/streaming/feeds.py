@@ -1,9 +1,8 @@
 """Streams of arriving files, and the replay of a stored table as such a stream."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from posixpath import join
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +14,9 @@ from districtlens.sources.stored import Output
 # Starts the queries of one job on a stream.
 Follower = Callable[[DataFrame, Output], list[StreamingQuery]]
 
+# The most tasks that the copies of one row are dealt over.
+_SALTS = 256
+
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder."""
@@ -24,16 +26,15 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str) ->
 def without_resent_rows(stream: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """Each row once, however far apart its copies arrive. By default all columns identify a row.
 
-    A stream's dropDuplicates sends every copy to one task, so copies that arrive together are
-    dropped before the shuffle.
+    All that is remembered of a row is a digest of 128 bits. A stream's dropDuplicates sends every
+    copy to one task, so the copies are first thinned out by the task that read them.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(identity)
+    # A hash skips nulls, so their places are hashed too.
+    values = [part for name in identity or stream.columns for part in (F.isnull(name), F.col(name))]
+    digest = {f"_digest_{half}": F.xxhash64(F.lit(half), *values) for half in range(2)}
+    marked = stream.withColumns(digest | {"_salt": F.spark_partition_id() % _SALTS})
+    thinned = marked.dropDuplicates([*digest, "_salt"])
+    return thinned.dropDuplicates([*digest]).drop(*digest, "_salt")
 
 
 def catch_up(queries: list[StreamingQuery]) -> None:

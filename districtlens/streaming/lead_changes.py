@@ -14,6 +14,7 @@ from districtlens.streaming.feeds import replay
 from districtlens.streaming.sinks import rederive_into
 
 MOMENT = [*RACE, "reported_at"]
+LAYOUT = {"by": "election_year", "bucket_by": RACE}
 
 
 def stream_lead_changes(
@@ -29,13 +30,13 @@ def follow_leads(
     returns: DataFrame, output: Output, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the `leads_table` current. A late row may add changes, or withdraw earlier ones."""
-    rows, log, leads = house_races(returns), output.table("reports"), leads_table(output)
+    rows, log, leads = house_races(returns), output.table("reports", **LAYOUT), leads_table(output)
     return [rederive_into(rows, log, leads, RACE, _reports, _lead_changes, interval)]
 
 
 def leads_table(output: Output) -> StoredTable:
     """Each race's first lead and every later change, with both parties' votes at that time."""
-    return output.table("lead_changes")
+    return output.table("lead_changes", **LAYOUT)
 
 
 def _reports(returns: DataFrame) -> DataFrame:

@@ -51,4 +51,4 @@ def follow_map(
 
 def properties_table(output: Output) -> StoredTable:
     """Votes and leading party per election and feature. Features with one key show the same."""
-    return output.table("properties", key=KEY)
+    return output.table("properties", key=KEY, by="election_year", bucket_by=["fid"])

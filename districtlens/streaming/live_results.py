@@ -34,4 +34,4 @@ def follow_results(
 
 def results_table(output: Output) -> StoredTable:
     """Votes, percentages and the time of the last report, per race and VTD."""
-    return output.table("results", key=KEY)
+    return output.table("results", key=KEY, by="election_year", bucket_by=RACE)

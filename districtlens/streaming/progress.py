@@ -11,6 +11,7 @@ from districtlens.streaming.feeds import replay
 from districtlens.streaming.sinks import rederive_into
 
 WINDOW = "15 minutes"
+LAYOUT = {"by": "election_year", "bucket_by": ELECTION}
 
 
 def stream_reporting_progress(
@@ -26,13 +27,14 @@ def follow_progress(
     returns: DataFrame, output: Output, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the `progress_table` current. A late row corrects its own window and all later ones."""
-    rows, log, progress = top_races(returns), output.table("reports"), progress_table(output)
+    log, progress = output.table("reports", **LAYOUT), progress_table(output)
+    rows = top_races(returns)
     return [rederive_into(rows, log, progress, ELECTION, _reports, _progress, interval)]
 
 
 def progress_table(output: Output) -> StoredTable:
     """Votes and newly reporting VTDs per state, election and window, with their running totals."""
-    return output.table("progress")
+    return output.table("progress", **LAYOUT)
 
 
 def _reports(returns: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from districtlens.operators.amendments import COUNT, decisions_in_force, is_incomplete
+from districtlens.operators.returns import RACE
 from districtlens.sources.catalog import load_table
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming.feeds import replay, without_resent_rows
@@ -34,4 +35,4 @@ def follow_amendments(
 
 def decisions_table(output: Output) -> StoredTable:
     """For each count, the decision in force and the number of decisions seen."""
-    return output.table("decisions", key=COUNT)
+    return output.table("decisions", key=COUNT, by="election_year", bucket_by=RACE)

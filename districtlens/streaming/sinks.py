@@ -5,6 +5,7 @@ it keeps running.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from posixpath import join
 
 from pyspark.sql import DataFrame
@@ -39,16 +40,18 @@ def rederive_into(
     """Keep a table of results that a late row may change or withdraw.
 
     Each batch is condensed and added to `log`. The groups that it touched are then derived afresh
-    from their whole log, and replace their earlier rows.
+    from their log, and replace their earlier rows. Both tables must be partitioned alike, by
+    columns of `group`; only the partitions of the touched groups are read and written.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         append_once(log, condense(batch), batch_id)
-        touched = log.read_last_write().select(*group).distinct()
-        fresh = derive(log.read().join(touched, group, "left_semi"))
+        added, partitions = log.last_write()
+        touched = added.select(*group).distinct()
+        fresh = derive(log.read(partitions).join(touched, group, "left_semi"))
         if derived.exists():
-            fresh = fresh.unionByName(derived.read().join(touched, group, "left_anti"))
-        derived.write(fresh)
+            fresh = fresh.unionByName(derived.read(partitions).join(touched, group, "left_anti"))
+        replace(derived, n_buckets=log.buckets()).replace(fresh, partitions)
 
     return _start(rows, "append", derived, interval, refresh)
 

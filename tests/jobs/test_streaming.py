@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from districtlens.session import CLUSTER_SETTINGS
 from districtlens.sources.catalog import SCHEMAS
 from districtlens.sources.stored import Output, StoredTable
 from districtlens.streaming import lead_changes, live_map, live_results, progress, recounts
 from districtlens.streaming.feeds import arriving_files, catch_up, replay
+from tests.support.formats import files_below
 from tests.support.tables import assert_rows
 
 
@@ -56,6 +58,17 @@ def crash_after_storing(monkeypatch, deliver):
     return run
 
 
+@pytest.fixture(params=["heap", "rocksdb"])
+def either_state_store(spark, request):
+    settings = CLUSTER_SETTINGS if request.param == "rocksdb" else {}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("either_state_store")
 def test_resent_reports_and_repeated_batches_count_once(deliver, crash_after_storing, output):
     deliver(live_results.follow_results, report("D", 30, 10))
     crash_after_storing(live_results.follow_results, report("R", 10, 5))
@@ -75,6 +88,31 @@ def test_a_late_row_withdraws_a_lead_change(deliver, crash_after_storing, output
     assert_rows(changes(), [(at(1), "D", 3)])
 
 
+def test_batches_for_one_race_touch_only_its_partition(spark, deliver, output, out, monkeypatch):
+    monkeypatch.setitem(lead_changes.LAYOUT, "n_buckets", 8)
+    deliver(lead_changes.follow_leads, *(report("D", 1, 0, f"U.S. Rep {n}") for n in range(1, 9)))
+    earlier, scanned, scan = files_below(out, "*.parquet"), [], StoredTable._scan
+
+    def noting_scan(table, commit, folders):
+        scanned.extend(folders)
+        return scan(table, commit, folders)
+
+    inbox, schema = output.folder("inbox"), SCHEMAS["election_returns"]
+    rows = spark.createDataFrame([report("DR"[n % 2], 2, n) for n in range(1, 18)], schema)
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(inbox, "append")
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", noting_scan)
+        one_by_one = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        catch_up(lead_changes.follow_leads(one_by_one, output))
+
+    def buckets(paths):
+        return {name for path in paths for name in path.split("/") if name.startswith("bucket=")}
+
+    written = files_below(out, "*.parquet").keys() - earlier.keys()
+    assert len(buckets(earlier)) > 1 and len(buckets([*written, *scanned])) == 1
+    assert lead_changes.leads_table(output).read().count() == 8 + 17
+
+
 def test_a_late_row_moves_a_voting_district_to_an_earlier_window(deliver, output):
     deliver(progress.follow_progress, report("D", 5, 30, "Governor"))
     deliver(progress.follow_progress, report("R", 2, 14, "Governor"))

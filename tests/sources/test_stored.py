@@ -60,6 +60,18 @@ def test_upserts_are_folded_together_from_time_to_time(output, pairs, monkeypatc
     assert len(table.folders()) == 2
 
 
+def test_folding_never_rewrites_the_bulk_of_a_table_for_a_few_rows(output, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+    table = output.table("t", by="year")
+    table.append(pairs((1, "once")))
+    for number in range(11):
+        table.append(pairs((2, str(number))))
+    assert_rows(table.read(), [(1, "once"), *((2, str(number)) for number in range(11))])
+    sizes = [output.spark.read.parquet(folder).count() for folder in table.folders()]
+    assert sizes == [1, 8, 2, 1]
+    assert output.spark.read.parquet(table.path).where("year = 1").count() == 1
+
+
 def test_a_missing_table_says_so(output):
     with pytest.raises(MissingOutputError, match="never finished"):
         output.table("t").read()

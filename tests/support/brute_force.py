@@ -4,7 +4,7 @@ import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache, cached_property
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 
@@ -227,6 +227,30 @@ class Region:
         widths = np.diff(walls)[slab[upwards]] * (is_ours.cumsum() % 2) * ((~is_ours).cumsum() % 2)
         return float(np.diff(heights[upwards]) @ widths[:-1])
 
+    def area_outside(self, others):
+        """The area that none of the other regions covers, slab by slab and region by region."""
+        regions = [self, *(other for other in others if self._window(other))]
+        walls = [region.edges[0] for region in regions]
+        for first, second in combinations(regions, 2):
+            if first._window(second):
+                a, b = first._touching_edges(second)
+                before, after = turn(b[:2], b[2:], a[:2]), turn(b[:2], b[2:], a[2:])
+                along = before / np.where(before == after, 1, before - after)
+                walls.append(a[0] + (a[2] - a[0]) * along)
+        total = 0.0
+        for west, east in pairwise(np.unique(np.concatenate(walls).clip(*self.box[::2]))):
+            own, *covers = (region._stretches((west + east) / 2) for region in regions)
+            levels = np.unique(np.concatenate([own, *covers]))
+            middles = (levels[:-1] + levels[1:]) / 2
+            bare = own.searchsorted(middles) % 2 == 1
+            for cover in covers:
+                bare &= cover.searchsorted(middles) % 2 == 0
+            total += np.diff(levels)[bare].sum() * (east - west)
+        return float(total)
+
+    def _stretches(self, x):
+        return np.sort(_height(self.edges[:, (self.edges[0] > x) != (self.edges[2] > x)], x))
+
     def _touching_edges(self, other):
         a, b = (region._within(*self._window(other)) for region in (self, other))
         near = np.minimum(a[:2], a[2:])[:, :, None] <= np.maximum(b[:2], b[2:])[:, None]

@@ -30,16 +30,17 @@ def shp_and_shx(records):
 
 
 def dbf(fields, rows, encoding="utf-8", deleted=()):
-    """The file for fields of (name, type, width) and rows of text."""
-    widths = [width for *_, width in fields]
+    """The file for fields of (name, type, width, and perhaps decimals) and rows of text."""
+    widths = [field[2] for field in fields]
     data = struct.pack("<4BIHH", 3, 99, 1, 1, len(rows), 33 + 32 * len(fields), 1 + sum(widths))
     data += bytes(20)
-    for name, kind, width in fields:
-        data += name.encode().ljust(11, b"\0") + kind.encode() + bytes([0] * 4 + [width] + [0] * 15)
+    for name, kind, *sizes in fields:
+        data += name.encode().ljust(11, b"\0") + kind.encode().ljust(5, b"\0")
+        data += bytes(sizes).ljust(16, b"\0")
     data += b"\r"
     for number, row in enumerate(rows):
         data += b"*" if number in deleted else b" "
-        for (_, kind, width), text in zip(fields, row, strict=True):
+        for (_, kind, width, *_), text in zip(fields, row, strict=True):
             data += (bytes.ljust if kind == "C" else bytes.rjust)(text.encode(encoding), width)
     return data + b"\x1a"
 

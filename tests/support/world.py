@@ -129,6 +129,8 @@ def build_world():
         "census_hispanic": hispanic,
         "survey_lines": _survey_lines([tract["geoid"] for tract in tracts], dice),
         "estimate_lines": _estimate_lines(dice),
+        "census_blocks": _blocks(dice),
+        "draft_plans": _drafts(),
     }
 
 
@@ -197,6 +199,48 @@ def _plans():
     return [row | {"fid": fid} for fid, row in enumerate(rows, 1)]
 
 
+def _drafts():
+    """Districts that are shifted, overlap, are stored twice, run backwards or have no shape."""
+
+    def stripe(first, last, shift=0.0):
+        shape = outline([cell for cell in STATES["0001"] if first <= cell[1] <= last])
+        return moved(shape, lambda point: (point[0] + shift, point[1] - shift / 2))
+
+    backwards = tuple(tuple(ring[::-1] for ring in rings) for rings in stripe(1, 3, -40.5))
+    drafts = {
+        ("0001", 1): [stripe(0, 1), stripe(2, 3, 7.25), stripe(4, 5)],
+        ("0001", 2): [stripe(0, 1), backwards, stripe(1, 1, 11.0), stripe(0, 1), None],
+        ("0002", 1): [None],
+    }
+    rows = [
+        dict(statefp=state, draft_no=number, district=place % 3, geom=shape)
+        for (state, number), shapes in drafts.items()
+        for place, shape in enumerate(shapes)
+    ]
+    return [row | {"fid": fid} for fid, row in enumerate(rows, 1)]
+
+
+def _blocks(dice):
+    """Blocks in every cell, and others in a lake, on its island, abroad and nowhere."""
+    places = [
+        (state, (u, v), (u + dice.random(), v + dice.random()))
+        for state, cells in STATES.items()
+        for u, v in cells * 3
+        if v != 5 or u < 2
+    ]
+    places += [("0001", (1, 1), at) for at in [(1.3, 1.3), (1.45, 1.45), (6.5, 0.5), None]]
+    rows = []
+    for number, (state, (u, v), at) in enumerate([*places, (SHAPELESS_STATE, (20, 0), (20, 0))]):
+        persons = 0 if (u // 2, v) == (1, 4) else dice.choice([None, 0, 50, 50, number])
+        row = dict(block_id=number, statefp=state, persons=persons, adults=persons and persons // 2)
+        row["geoid2"] = f"{state}{county_of((u, v))}{u - u % 2:02}{v}000"
+        if at:
+            lon, lat = to_degrees(position(*at))
+            row |= dict(intptlat=f"{lat:+011.7f}", intptlon=f"{lon:+012.7f}")
+        rows.append(row)
+    return rows
+
+
 def _plan_files():
     def file_set(year, districts, fields, prj=LCC_WKT, cpg=None, move=tuple, **changes):
         owned = ([c for c in STATES["0001"] if _district_of(2006, c) == d] for d in districts)
