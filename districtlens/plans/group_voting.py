@@ -1,22 +1,28 @@
 """How Hispanic and other adults vote, inferred from the make-up and results of VTDs."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.functions.geometry import GEOM, fingerprint
+from districtlens.execution import materialize
+from districtlens.functions.geometry import GEOM, area, fingerprint
 from districtlens.functions.shares import two_party_share
-from districtlens.operators.census import complete_adults
+from districtlens.operators.census import complete_adults, known_persons
 from districtlens.operators.ecological import split_rate
+from districtlens.operators.ranking import with_group_totals
 from districtlens.operators.regression import fit_lines
 from districtlens.operators.returns import ELECTION, VTD, top_race_votes, with_vtd
 from districtlens.operators.spatial_join import spatial_join
 from districtlens.plans.inputs import load_projected_tracts, load_tract_points
-from districtlens.plans.overlays import crosswalk
 from districtlens.sources.catalog import load_census, load_spread, load_table
 
 TURNOUTS = ("hispanic_turnout", "other_turnout")
 SUPPORTS = ("hispanic_support", "other_support")
 
+# The share of a VTD's land that must have complete census counts for its make-up to be trusted.
+LEAST_COVERAGE = 0.9
+
 
 def polarized_voting_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's Democratic share per state and election, by ecological regression.
@@ -42,48 +48,75 @@ def polarized_voting_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def vtd_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each VTD's adults and Hispanic adults, with tracts shared out among VTDs by area.
+    """Each drawable VTD's adults and Hispanic adults, with tracts shared out among VTDs by area.
 
-    A feature that is stored twice under one key counts once.
+    All known adults of a state are accounted for: those of land that no drawable VTD holds stand in
+    a row with a null cntyvtd. Missing counts are 0, and coverage tells the share of a VTD's land
+    whose tracts have complete counts. A feature that is stored twice under one key counts once.
     """
-    features = with_vtd(load_spread(spark, data_dir, "vtd_shapes"))
-    distinct = features.groupBy(*VTD, fingerprint()).agg(F.min("fid").alias("vtd_fid"))
-    return (
-        crosswalk(load_projected_tracts(spark, data_dir), features)
-        .join(distinct, "vtd_fid")
-        .join(complete_adults(*load_census(spark, data_dir)), F.expr("geoid = geoid2"))
-        .groupBy(*VTD)
-        .agg(
-            F.expr("sum(tract_share * adults) AS adults"),
-            F.expr("sum(tract_share * least(hispanic_adults, adults)) AS hispanic_adults"),
-        )
-        .withColumn("hispanic_share", F.try_divide("hispanic_adults", "adults"))
+    total, hispanic = load_census(spark, data_dir)
+    features = with_vtd(load_spread(spark, data_dir, "vtd_shapes")).dropna(subset=GEOM)
+    distinct = features.groupBy(*VTD, fingerprint().alias("shape"))
+    distinct = materialize(distinct.agg(F.min("fid").alias("fid"), F.max(area()).alias("land")))
+    tracts, shapes = load_projected_tracts(spark, data_dir), features.select("statefp", "fid", GEOM)
+    overlaps = spatial_join(tracts, shapes, on=["statefp"], areas=True).where("common_area > 0")
+    overlaps = overlaps.join(distinct.select("fid", "cntyvtd"), "fid")
+    # VTDs that lie on top of each other share their adults rather than doubling them.
+    parts = with_group_totals(overlaps, ["geoid"], claimed=F.sum("common_area")).selectExpr(
+        "geoid", *VTD, "common_area", "common_area / greatest(left_area, claimed) AS share"
+    )
+
+    is_complete = complete_adults(total, hispanic).selectExpr("geoid2 AS geoid", "true AS complete")
+    people = known_persons(total, hispanic).join(is_complete, "geoid", "left")
+    people = materialize(people.withColumn("hispanic_adults", F.least("hispanic_adults", "adults")))
+    placed = parts.groupBy("geoid").agg(F.sum("share").alias("placed"))
+    unplaced = people.join(placed, "geoid", "left").selectExpr(
+        "*", "left(geoid, 4) AS statefp", "greatest(1 - coalesce(placed, 0), 0) AS share"
+    )
+    rows = [parts.join(people, "geoid"), unplaced, distinct.select(*VTD, "land")]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+    counted_land = "try_divide(sum(if(complete, common_area, 0)), sum(land))"
+    return stacked.groupBy(*VTD).agg(
+        F.expr("coalesce(sum(share * adults), 0) AS adults"),
+        F.expr("coalesce(sum(share * hispanic_adults), 0) AS hispanic_adults"),
+        F.expr("try_divide(sum(share * hispanic_adults), sum(share * adults)) AS hispanic_share"),
+        F.expr(f"{counted_land} AS coverage"),
     )
 
 
 def precinct_group_vote_inference(
     spark: SparkSession, data_dir: str, level: float = 0.9
 ) -> DataFrame:
-    """Each group's turnout and Democratic share in each VTD's top race, with intervals."""
+    """Each group's turnout and Democratic share in each VTD's top race, with intervals.
+
+    Every VTD that reported has a row. Column basis says why one has no estimates.
+    """
     results = top_race_votes(load_table(spark, data_dir, "election_returns"))
-    vtds = results.join(vtd_demographics(spark, data_dir).where("adults > 0"), VTD)
-    return infer_group_votes(vtds, level)
+    return infer_group_votes(results.join(vtd_demographics(spark, data_dir), VTD, "left"), level)
 
 
 def infer_group_votes(vtds: DataFrame, level: float = 0.9) -> DataFrame:
     """Split first the turnout of adults and then the choice of voters between the two groups.
 
-    `vtds` has a row per election and VTD with its vote sums, adults and hispanic_share. Adults are
-    only estimates, so a VTD with more votes than adults is given a turnout of 1.
+    `vtds` has a row per election and VTD with its vote sums and its `vtd_demographics`. Estimates
+    are null, and a VTD plays no part in those of others, unless its basis is 'sound'. The other
+    bases are no_shape, no_adults, partly_counted and more_votes_than_adults: there the make-up of
+    the voters is not known, and any interval would claim too much.
     """
-    observed = vtds.select(
+    basis = f"""
+        CASE WHEN adults IS NULL THEN 'no_shape'
+             WHEN adults = 0 THEN 'no_adults'
+             WHEN coverage < {LEAST_COVERAGE} THEN 'partly_counted'
+             WHEN total_votes > adults THEN 'more_votes_than_adults'
+             ELSE 'sound' END"""
+    observed = vtds.withColumn("basis", F.expr(basis)).select(
         *ELECTION,
-        *("cntyvtd", "adults", "hispanic_share", "total_votes"),
-        F.expr("least(total_votes / adults, 1) AS turnout"),
+        *("cntyvtd", "basis", "adults", "hispanic_share", "total_votes"),
+        F.expr("if(basis = 'sound', total_votes / adults, NULL) AS turnout"),
         two_party_share().alias("dem_share"),
     )
     voters = split_rate(observed, ELECTION, "hispanic_share", "turnout", "adults", TURNOUTS, level)
-    of_voters = "least(try_divide(hispanic_share * coalesce({}, 0), turnout), 1)".format
+    of_voters = "if(turnout > 0, least(hispanic_share * coalesce({}, 0) / turnout, 1), NULL)".format
     share = of_voters("hispanic_turnout")
     margin = of_voters("(hispanic_turnout_high - hispanic_turnout_low) / 2")
     return split_rate(voters, ELECTION, share, "dem_share", "total_votes", SUPPORTS, level, margin)

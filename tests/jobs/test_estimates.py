@@ -131,23 +131,40 @@ def test_polarized_voting_regression(spark, tables):
 
 
 def test_vtd_demographics(spark, tables):
-    counts, sums = want.complete_adults(tables), defaultdict(lambda: np.zeros(2))
-    parts = {
-        (tract.geoid, vtd.statefp, vtd.cntyvtd, bf.segments_of(vtd.geom)): tract_share
-        for tract, vtd, _, tract_share, _ in want.crosswalk(tables)
-        if vtd.cntyvtd and tract.geoid in counts
-    }
-    for (geoid, state, key, _), tract_share in parts.items():
-        sums[state, key] += np.multiply(tract_share, [counts[geoid][0], min(counts[geoid])])
-    expected = [(*vtd, *n.tolist(), want.share(n[1], n[0])) for vtd, n in sums.items()]
-    assert_rows(group_voting.vtd_demographics(spark, tables.path), expected, tolerance=1e-6)
+    total, hispanic = (want.adults(tables, f"census_{n}", True) for n in ("total", "hispanic"))
+    features = (f for f in tables.rows("vtd_shapes") if f.cntyvtd and f.geom)
+    distinct = {(f.statefp, f.cntyvtd, bf.segments_of(f.geom)): f for f in features}
+    vtds, sums = bf.with_regions(distinct.values()), defaultdict(lambda: np.zeros(4))
+    for vtd, _ in vtds:
+        sums[vtd.statefp, vtd.cntyvtd][3] += bf.area(vtd.geom)
+    complete = want.complete_adults(tables)
+    for tract, region, size in want.projected_tracts(tables):
+        parts = [(v, region.common_area(other)) for v, other in vtds if v.statefp == tract.statefp]
+        whole, adults = max(size, sum(common for _, common in parts)), total.get(tract.geoid, 0)
+        own = np.array([adults, min(adults, hispanic.get(tract.geoid, 0))]) / whole
+        for vtd, common in parts:
+            sums[vtd.statefp, vtd.cntyvtd] += common * np.append(own, [tract.geoid in complete, 0])
+    expected = [
+        (*vtd, adults, part, want.share(part, adults), counted / land)
+        for vtd, (adults, part, counted, land) in ((vtd, n.tolist()) for vtd, n in sums.items())
+    ]
+    result = group_voting.vtd_demographics(spark, tables.path)
+    assert_rows(result.dropna(subset="cntyvtd"), expected, tolerance=1e-5)
+
+    by_state = Counter()
+    for geoid, adults in total.items():
+        by_state[geoid[:4]] += float(adults)
+    assert_rows(result.groupBy("statefp").sum("adults"), by_state.items(), tolerance=1e-3)
 
 
 def test_inferred_rates_add_up_to_the_observed_ones(spark, tables):
     vtds = group_voting.precinct_group_vote_inference(spark, tables.path).toPandas()
-    assert len(vtds) and not vtds.duplicated(["statefp", "election_year", "cntyvtd"]).any()
+    keys = vtds[["statefp", "election_year", "cntyvtd"]].itertuples(index=False)
+    reported = {(state, year, key) for state, year, _, key in want.tallies(tables, want.TOP)}
+    assert sorted(keys) == sorted(key for key in reported if key[2])
     for name in (*group_voting.TURNOUTS, *group_voting.SUPPORTS):
         known = vtds.dropna(subset=name)
+        assert len(known) and known.eval("basis == 'sound' and total_votes <= adults").all()
         assert known.eval(f"0 <= {name}_low <= {name} <= {name}_high <= 1").all()
 
     filled = vtds.fillna(0)
@@ -158,6 +175,25 @@ def test_inferred_rates_add_up_to_the_observed_ones(spark, tables):
     assert np.allclose(democrats, filled.turnout * filled.dem_share)
 
 
+def test_nothing_is_inferred_where_the_voters_are_unknown(spark):
+    cases = {
+        "sound": (100.0, 1.0),
+        "no_shape": (None, None),
+        "no_adults": (0.0, 1.0),
+        "partly_counted": (100.0, 0.5),
+        "more_votes_than_adults": (59.0, 1.0),
+    }
+    rows = [(name, *case) for name, case in cases.items()]
+    vtds = spark.createDataFrame(rows, "cntyvtd string, adults double, coverage double").selectExpr(
+        *("*", "'0001' AS statefp", "2012 AS election_year", "0.4D AS hispanic_share"),
+        *("60L AS total_votes", "25L AS dem_votes", "35L AS rep_votes"),
+    )
+    for row in group_voting.infer_group_votes(vtds).collect():
+        estimates = row.hispanic_turnout_low, row.other_turnout, row.hispanic_support_high
+        assert row.basis == row.cntyvtd
+        assert all((value is not None) == (row.basis == "sound") for value in estimates)
+
+
 def test_inference_recovers_rates_that_it_cannot_see(spark):
     dice, n = np.random.default_rng(1), 2000
     means = dict(hispanic_turnout=0.35, other_turnout=0.6, hispanic_support=0.75, other_support=0.3)
@@ -170,8 +206,9 @@ def test_inference_recovers_rates_that_it_cannot_see(spark):
     vtds = votes.eval("rep_votes = total_votes - dem_votes").assign(
         statefp="0001", election_year=2012, cntyvtd=range(n), adults=5000.0, hispanic_share=share
     )
+    vtds = spark.createDataFrame(vtds.assign(coverage=1.0))
 
-    found = group_voting.infer_group_votes(spark.createDataFrame(vtds)).sort("cntyvtd").toPandas()
+    found = group_voting.infer_group_votes(vtds).sort("cntyvtd").toPandas()
 
     for name, mean in means.items():
         assert found[name].isna().sum() == 1
