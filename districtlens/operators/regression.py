@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from districtlens.sources.stored import StoredTable
 
-# A fit is pulled towards zero as if this many further independent cases had shown no effect.
-SCEPTICAL_CASES = 100
+# The ridges to choose from, strongest first, as multiples of each feature's sum of squares.
+RIDGES = 10.0 ** np.arange(3, -4.5, -0.5)
+FOLDS = 10
 
 # Sums of doubles differ in their last digits from run to run. Coefficients are cut well above that.
 COEFFICIENT_DIGITS = 8
@@ -38,28 +39,45 @@ class LinearModel:
 
 
 def fit_ridge(
-    df: DataFrame, features: Sequence[str], target: str, weight: str, case: Sequence[str] = ()
+    df: DataFrame, features: Sequence[str], target: str, weight: str, case: Sequence[str]
 ) -> LinearModel:
     """Fit the SQL expression `target` on the rows where it is not null, without an intercept.
 
-    The ridge fades as cases are added. Each row is a case, unless rows that agree in the columns
-    `case` err together and so count as one. Without any rows, all coefficients are 0.
+    The ridge is chosen by cross-validation among these rows alone: the strongest that comes within
+    one standard error of the best. Rows that agree in the columns `case` err together, and so share
+    a fold. With fewer than two folds to compare, all coefficients are 0.
     """
     products = ", ".join(
         f"coalesce(sum(double({weight}) * `{a}` * ({b})), 0)"
         for a in features
         for b in [*(f"`{name}`" for name in features), target]
     )
-    known = df.where(f"({target}) IS NOT NULL")
-    count = F.count_distinct(*case) if case else F.count("*")
-    n_cases, sums = known.agg(count, F.expr(f"array({products})")).first()
-    moments = np.reshape(sums, (len(features), -1))
-    gram, cross = moments[:, :-1], moments[:, -1]
-    ridge = np.diag(gram.diagonal()) * SCEPTICAL_CASES / max(n_cases, 1)
-    solution = np.linalg.lstsq(gram + ridge, cross)[0].round(COEFFICIENT_DIGITS)
+    folds = df.where(f"({target}) IS NOT NULL").groupBy(F.pmod(F.xxhash64(*case), F.lit(FOLDS)))
+    sums = [row[1] for row in sorted(folds.agg(F.expr(f"array({products})")).collect())]
+    moments = np.reshape(sums, (len(sums), len(features), len(features) + 1))
+    if len(moments) < 2:
+        return LinearModel(dict.fromkeys(features, 0.0))
+
+    whole = moments.sum(axis=0)
+    errors = np.array(
+        [[_excess_error(fold, _solve(whole - fold, ridge)) for fold in moments] for ridge in RIDGES]
+    )
+    behind = errors - errors[errors.sum(axis=1).argmin()]
+    as_good = behind.mean(axis=1) <= behind.std(axis=1, ddof=1) / np.sqrt(len(moments))
+    solution = _solve(whole, RIDGES[as_good.argmax()]).round(COEFFICIENT_DIGITS)
     return LinearModel(dict(zip(features, solution.tolist())))
 
 
+def _solve(moments: np.ndarray, ridge: float) -> np.ndarray:
+    gram, cross = moments[:, :-1], moments[:, -1]
+    return np.linalg.lstsq(gram + ridge * np.diag(gram.diagonal()), cross)[0]
+
+
+def _excess_error(moments: np.ndarray, solution: np.ndarray) -> float:
+    """The weighted squared error of a solution, less that of predicting 0."""
+    return solution @ moments[:, :-1] @ solution - 2 * solution @ moments[:, -1]
+
+
 def fit_lines(df: DataFrame, by: Sequence[str], x: str, y: str, weight: str) -> DataFrame:
     """Fit y = a + b * x in each group: n_rows, mean, at_zero (a) and at_one (a + b).
 

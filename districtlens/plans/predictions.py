@@ -88,7 +88,7 @@ def vote_share_forecast(
     last = year - YEARS_BETWEEN_ELECTIONS
 
     past = series.where(F.col("election_year") < last)
-    model = fit_ridge(past, [*FORECAST_FEATURES], "next.lean - lean", "next.votes")
+    model = fit_ridge(past, [*FORECAST_FEATURES], "next.lean - lean", "next.votes", case=VTD)
     model.save(output.table("model"))
 
     latest = series.where(F.col("election_year") == last)
