@@ -7,8 +7,8 @@ from districtlens.kernels.douglas_peucker import segment_distance
 
 DISTANCES_AT_ONCE = 1 << 14
 
-# The search for a label gives up on a shape that is thinner than this share of its length.
-THINNEST = 1e-6
+# A polygon narrower than this share of its coordinates is a line, as far as doubles can tell.
+RESOLUTION = 1e-13
 
 _QUADRANTS = np.array([-1 - 1j, -1 + 1j, 1 - 1j, 1 + 1j])
 
@@ -32,34 +32,76 @@ def hull_area(polygons: Polygons) -> float:
 def deepest_point(polygons: Polygons, quality: float) -> tuple[float, float, float]:
     """An inner point and its clearance, which is at least `quality` of the greatest possible.
 
-    Branch and bound on squares: nowhere in a square can the clearance exceed that of its centre by
-    more than half the diagonal, so a square is quartered only while it might hold a better point.
+    Only a shape without any area has no inner point. It gets a point of its outline, and 0.
     """
-    best, best_clearance = complex(*polygons[0][0][0]), 0.0
+    best = complex(*polygons[0][0][0]), 0.0
     for rings in sorted(polygons, key=lambda rings: -np.ptp(rings[0], axis=0).min()):
-        low, high = rings[0].min(axis=0), rings[0].max(axis=0)
-        if (high - low).min() / 2 <= best_clearance:
+        if np.ptp(rings[0], axis=0).min() / 2 <= best[1]:
             break
         start = np.concatenate([ring[:-1] for ring in rings]) @ [1, 1j]
         end = np.concatenate([ring[1:] for ring in rings]) @ [1, 1j]
-        centres, half = np.array([complex(*(low + high) / 2)]), (high - low).max() / 2
-        while len(centres) and half > THINNEST * (high - low).max():
-            half /= 2
-            centres = (centres[:, None] + half * _QUADRANTS).ravel()
-            batches = np.array_split(centres, len(centres) * len(start) // DISTANCES_AT_ONCE + 1)
-            clearance = np.concatenate([_clearance(batch, start, end) for batch in batches])
-            if clearance.max() > best_clearance:
-                best, best_clearance = centres[clearance.argmax()], clearance.max()
-            centres = centres[quality * (clearance + half * np.sqrt(2)) > best_clearance]
-    return best.real, best.imag, best_clearance
-
-
-def _clearance(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The distance from each point to the nearest edge, negative outside the polygon."""
-    distance = segment_distance(points[:, None], start, end).min(axis=1)
+        best = _deepen(best, start, end, quality)
+    return best[0].real, best[0].imag, best[1]
+
+
+def _deepen(
+    best: tuple[complex, float], start: np.ndarray, end: np.ndarray, quality: float
+) -> tuple[complex, float]:
+    """Improve on a point and its clearance within the polygon of these edges.
+
+    Branch and bound on squares: nowhere in a square can the clearance exceed that of its centre by
+    more than half the diagonal, so a square is quartered only while it might hold a better point.
+    Its quarters need only the edges that can be nearest to some point of it.
+    """
+    inner = _on_a_scan_line(start, end)
+    depth = segment_distance(np.array([inner]), start, end).min()
+    if depth <= RESOLUTION * np.abs(start).max():
+        return best
+    best = max(best, (inner, depth), key=lambda candidate: candidate[1])
+    # No circle is wider than the polygon is across its longest edge. That settles thin strips.
+    longest = (end - start)[np.abs(end - start).argmax()]
+    ceiling = np.ptp(((start - inner) / longest).imag) * abs(longest) / 2
+
+    low, high = (complex(pick(start.real), pick(start.imag)) for pick in (np.min, np.max))
+    half = max((high - low).real, (high - low).imag) / 2
+    squares = [(np.array([(low + high) / 2]), np.array([ceiling]), half, np.arange(len(start)))]
+    while squares:
+        centres, bounds, half, edges = squares.pop()
+        centres = (centres[quality * bounds > best[1], None] + half / 2 * _QUADRANTS).ravel()
+        if not len(centres):
+            continue
+        reach = half / np.sqrt(2)
+        distances = segment_distance(centres[:, None], start[edges], end[edges])
+        nearest = distances.min(axis=1)
+        clearance = np.where(_inside(centres, start, end), nearest, -nearest)
+        if clearance.max() > best[1]:
+            best = centres[clearance.argmax()], clearance.max()
+        bounds = np.minimum(clearance + reach, ceiling)
+        hopeful = np.flatnonzero(quality * bounds > best[1])
+        near = distances[hopeful] <= nearest[hopeful, None] + 2 * reach
+        step = max(1, DISTANCES_AT_ONCE // (4 * max(1, near.any(axis=0).sum())))
+        runs = [slice(first, first + step) for first in range(0, len(hopeful), step)]
+        for run in sorted(runs, key=lambda run: bounds[hopeful[run]].max()):
+            own = hopeful[run]
+            squares.append((centres[own], bounds[own], half / 2, edges[near[run].any(axis=0)]))
+    return best
+
+
+def _on_a_scan_line(start: np.ndarray, end: np.ndarray) -> complex:
+    """The middle of the longest inner stretch of the level line farthest from any corner."""
+    levels = np.unique(start.imag)
+    if len(levels) < 2:
+        return start[0]
+    y = levels[np.diff(levels).argmax() :][:2].mean()
+    a, b = (ends[(start.imag > y) != (end.imag > y)] for ends in (start, end))
+    crossings = np.sort(a.real + (y - a.imag) / (b.imag - a.imag) * (b.real - a.real))
+    stretches = crossings.reshape(-1, 2)
+    return complex(stretches[np.diff(stretches).argmax()].mean(), y) if len(a) else start[0]
+
+
+def _inside(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     height = points.imag[:, None]
     point, edge = np.nonzero((start.imag > height) != (end.imag > height))
     a, b = start[edge] - points[point], end[edge] - points[point]
     to_the_right = (a.real * b.imag - b.real * a.imag > 0) == (b.imag > a.imag)
-    inside = np.bincount(point[to_the_right], minlength=len(points)) % 2 == 1
-    return np.where(inside, distance, -distance)
+    return np.bincount(point[to_the_right], minlength=len(points)) % 2 == 1

@@ -154,6 +154,8 @@ def test_hull_area(shape):
         (FRAME, 4 - 2 * math.sqrt(2)),
         ([[square(0, 0, 100), square(1, 1, 98)], [square(10, 10, 8)]], 4),
         ([[[(0, 0), (0, 1), (5000, 1), (5000, 0), (0, 0)]]], 0.5),
+        ([[[(0, 0), (0, 1 / 16), (1e5, 1 / 16), (1e5, 0), (0, 0)]]], 1 / 32),
+        ([[[(0, 0), (0, 1 / 16), (8e4, 6e4 + 1 / 16), (8e4, 6e4), (0, 0)]]], 0.025 + 1e-9),
     ],
 )
 def test_the_label_point_is_nearly_as_deep_as_possible(shape, greatest):
