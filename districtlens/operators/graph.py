@@ -1,4 +1,4 @@
-"""Components, distances and colourings of neighbour graphs.
+"""Components and distances in neighbour graphs.
 
 A graph is a table of `by`, node and link: nodes that lie on one link, such as a shared arc, are
 neighbours. Unlike a list of pairs, it stays linear when many copies lie on the same link.
@@ -11,7 +11,6 @@ what crosses between blocks is left for the next pass.
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ def connected_components(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     schema = graph.select(*node_key, F.col("node").alias("component")).schema
     merges = []
     while True:
-        blocks = _with_blocks(graph, by, ["link", "node"], rows).groupBy(*by, "block")
+        blocks = with_blocks(graph, by, ["link", "node"], rows).groupBy(*by, "block")
         merge = blocks.applyInArrow(lambda block: _merge_block(block, node_key), schema)
         if rows <= limits.TASK_ROWS:
             break
@@ -66,7 +65,7 @@ def hop_counts(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     hops = F.expr("if(is_source, 0, NULL) AS hops")
     graph, rows = counted(graph.select(*by, "node", "link", hops))
-    blocks = _with_blocks(graph, by, ["link", "node"], rows)
+    blocks = with_blocks(graph, by, ["link", "node"], rows)
     if rows > limits.TASK_ROWS:
         blocks = _settle_gates(materialize(blocks), by)
     return _relax(blocks, by).select(*by, "node", "hops").distinct()
@@ -79,40 +78,7 @@ def neighbour_pairs(graph: DataFrame, by: Sequence[str]) -> DataFrame:
     return pairs.select(*by, "node", "other").distinct()
 
 
-def greedy_colors(nodes: DataFrame, neighbours: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every node the smallest color, from 1, that no neighbour coloured before it has.
-
-    `nodes` has `by` and an integer node, and gains n_neighbors and color. `neighbours` are the
-    `neighbour_pairs`. Nodes with more neighbours go first, which keeps the colours few.
-    """
-    node_key = [*by, "node"]
-    neighbours, n_pairs = counted(neighbours.select(*node_key, "other"))
-    degrees = neighbours.groupBy(*node_key).agg(F.expr("int(count(*)) AS n_neighbors"))
-    # The hash keeps chains of nodes that wait for each other short.
-    turns = degrees.select(*node_key, F.expr("struct(-n_neighbors, xxhash64(node), node) AS turn"))
-    waiting = (
-        neighbours.join(turns, node_key)
-        .join(turns.toDF(*by, "other", "other_turn"), [*by, "other"])
-        .groupBy(*node_key, "turn")
-        .agg(F.expr("collect_list(if(other_turn < turn, other, NULL)) AS awaited"))
-        .withColumn("taken", F.expr("cast(array() AS array<int>)"))
-    )
-    schema = waiting.select(*node_key, F.lit(None).cast("int").alias("color")).schema
-    colors, n_waiting = None, n_pairs
-    while True:
-        blocks = _with_blocks(waiting, by, ["turn"], n_waiting).groupBy(*by, "block")
-        done = blocks.applyInPandas(lambda block: _color_block(block, node_key), schema)
-        last = n_waiting <= limits.TASK_ROWS
-        done = done if last else materialize(done)
-        colors = done if colors is None else colors.union(done)
-        if last:
-            break
-        waiting, n_waiting = carried_over(_pass_colors_on(waiting, done, by))
-    colored = nodes.join(degrees, node_key, "left").join(colors, node_key, "left")
-    return colored.fillna({"n_neighbors": 0, "color": 1})
-
-
-def _with_blocks(df: DataFrame, by: Sequence[str], order: list[str], max_rows: int) -> DataFrame:
+def with_blocks(df: DataFrame, by: Sequence[str], order: list[str], max_rows: int) -> DataFrame:
     """Add column block, which cuts each group, in order, into runs that one task can hold."""
     if max_rows <= limits.TASK_ROWS:
         return df.withColumn("block", F.lit(0))
@@ -174,30 +140,3 @@ def _accept(rows: DataFrame, offers: DataFrame, gate_key: list[str]) -> DataFram
         offered = rows.withColumn("gate", F.expr(gate)).join(offers, gate_key, "left")
         rows = offered.withColumn("hops", F.least("hops", "offer")).drop("gate", "offer")
     return rows
-
-
-def _color_block(block: pd.DataFrame, node_key: list[str]) -> pd.DataFrame:
-    """Colour, in turn, the nodes that wait for no uncoloured node outside the block."""
-    colors: dict[int, int] = {}
-    turns = [tuple(turn.values()) for turn in block["turn"]]
-    for _, node, awaited, taken in sorted(zip(turns, block.node, block.awaited, block.taken)):
-        if all(other in colors for other in awaited):
-            used = {*taken, *(colors[other] for other in awaited)}
-            colors[node] = min(set(range(1, len(used) + 2)) - used)
-    done = block.loc[block.node.isin(colors), node_key]
-    return done.assign(color=done.node.map(colors))
-
-
-def _pass_colors_on(waiting: DataFrame, done: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The nodes still waiting, which now know the colours that their neighbours just got."""
-    node_key = [*by, "node"]
-    return (
-        waiting.join(done, node_key, "left_anti")
-        .withColumn("other", F.explode("awaited"))
-        .join(done.toDF(*by, "other", "color"), [*by, "other"], "left")
-        .groupBy(*node_key, "turn")
-        .agg(
-            F.expr("collect_list(if(color IS NULL, other, NULL)) AS awaited"),
-            F.expr("array_union(any_value(taken), collect_set(color)) AS taken"),
-        )
-    )

@@ -8,7 +8,7 @@ from districtlens.functions.geometry import GEOM, area, first_moment, perimeter,
 from districtlens.kernels.arrays import each_shape
 from districtlens.kernels.shape_metrics import deepest_point, hull_area
 from districtlens.operators.borders import border_graph
-from districtlens.operators.graph import greedy_colors, neighbour_pairs
+from districtlens.operators.coloring import greedy_colors
 from districtlens.operators.history import merge_plans
 from districtlens.operators.ranking import number_rows
 from districtlens.operators.selection import select_district
@@ -93,6 +93,6 @@ def label_points(spark: SparkSession, data_dir: str, quality: float = 0.91) -> D
 def color_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few fill colours for each plan, such that districts with a common border always differ."""
     plans = load_spread(spark, data_dir, "district_plans")
-    neighbours = neighbour_pairs(border_graph(plans, PLAN, "district"), PLAN)
-    colored = greedy_colors(plans.selectExpr(*PLAN, "district AS node"), neighbours, PLAN)
+    borders = border_graph(plans, PLAN, "district")
+    colored = greedy_colors(plans.selectExpr(*PLAN, "district AS node"), borders, PLAN)
     return colored.withColumnRenamed("node", "district")

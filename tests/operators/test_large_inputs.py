@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from districtlens import limits
-from districtlens.execution import broadcast_if_small, carried_over
+from districtlens.execution import broadcast_if_small, carried_over, fits_broadcast
 from districtlens.operators.borders import feature_contacts
-from districtlens.operators.graph import (
-    connected_components,
-    greedy_colors,
-    hop_counts,
-    neighbour_pairs,
+from districtlens.operators.coloring import greedy_colors
+from districtlens.operators.graph import connected_components, hop_counts
+from districtlens.operators.ranking import (
+    number_rows,
+    share_cutoffs,
+    with_group_totals,
+    with_preceding,
 )
-from districtlens.operators.ranking import share_cutoffs, with_group_totals, with_preceding
 from districtlens.operators.spatial_join import spatial_join
 from tests.support import brute_force as bf
 from tests.support.tables import assert_rows, layer_of
@@ -31,6 +32,13 @@ def test_only_frames_that_are_proven_small_are_broadcast(spark, tiny_limits, cap
         assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', {})", "struct(sequence(1, {}))"])
+def test_a_few_rows_may_still_be_too_many_bytes(spark, monkeypatch, wide):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", 1000)
+    for size, fits in [(10, True), (600, False)]:
+        assert fits_broadcast(spark.range(2).selectExpr(f"{wide.format(size)} AS v"), 2)[1] == fits
+
+
 def test_loop_state_is_planned_by_its_true_size(spark, capsys):
     state, n_odd = carried_over(spark.range(10**5).join(spark.range(10**5), "id"), "id % 2 = 1")
     state.explain("cost")
@@ -110,13 +118,31 @@ def test_colours_do_not_depend_on_the_size_of_blocks(maze, monkeypatch):
 
     def colors():
         nodes = graph.select("g", "node").distinct()
-        colored = greedy_colors(nodes, neighbour_pairs(graph, ["g"]), ["g"])
-        return {row.node: row.color for row in colored.collect()}
+        colored = greedy_colors(nodes, graph, ["g"]).collect()
+        assert all(row.n_neighbors == len(neighbours[row.node]) for row in colored)
+        return {row.node: row.color for row in colored}
 
     in_one_block = colors()
     monkeypatch.setattr(limits, "TASK_ROWS", 40)
     assert colors() == in_one_block
-    assert all(in_one_block[a] != in_one_block[b] for a in neighbours for b in neighbours[a])
+    for node, color in in_one_block.items():
+        around = {in_one_block[other] for other in neighbours[node]}
+        assert color not in around and around >= set(range(1, color))
+
+
+def test_many_copies_are_coloured_without_pairing_them(spark):
+    links = "explode(if(id < 50000, array(0), if(id = 50000, array(0, 1), array(1)))) AS link"
+    graph = spark.range(50_003).selectExpr("'map' AS g", "id AS node", links)
+    colored = greedy_colors(graph.select("g", "node").distinct(), graph, ["g"]).toPandas()
+    assert sorted(colored[colored.node <= 50_000].color) == list(range(1, 50_002))
+    assert sorted(colored[colored.node >= 50_000].color) == [1, 2, 3]
+
+
+def test_a_null_key_is_a_group_like_any_other(spark, either_size):
+    df = spark.range(200).selectExpr("if(id % 2 = 0, 'a', NULL) AS g", "id", "array(id + 1D) AS v")
+    numbered = number_rows(df, ["g"], ["id"], "n").select("id", "n")
+    assert_rows(numbered, [(n, n // 2) for n in range(200)])
+    assert_rows(share_cutoffs(df, ["g"], "v", [0.1], 200), [("a", 0.1, 181.0), (None, 0.1, 182.0)])
 
 
 def test_contacts_of_many_copies(spark):
