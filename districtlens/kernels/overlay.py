@@ -102,7 +102,7 @@ def compare(a: Outlines, b: Outlines, measure: bool) -> tuple[np.ndarray, np.nda
     found.append((i, b.shape[ring], b.ring_areas[ring]))
 
     crossings = []
-    for e, f in _overlapping_boxes(a.edges.boxes(), b.edges.boxes()):
+    for e, f in overlapping_boxes(a.edges.boxes(), b.edges.boxes()):
         ours, theirs = a.edges.take(e), b.edges.take(f)
         touch = _straddles(ours, theirs) & _straddles(theirs, ours)
         touching = np.unique(a.shape[a.ring[e[touch]]] * len(b.areas) + b.shape[b.ring[f[touch]]])
@@ -131,7 +131,7 @@ def _area_below(edges: Edges, floor: np.ndarray | float) -> np.ndarray:
     return (edges.x1 - edges.x0) * ((edges.y0 - floor) + (edges.y1 - floor)) / 2
 
 
-def _overlapping_boxes(a: np.ndarray, b: np.ndarray) -> Iterator[Pairs]:
+def overlapping_boxes(a: np.ndarray, b: np.ndarray) -> Iterator[Pairs]:
     """Batches of the pairs of a box of `a` and a box of `b` that share a point.
 
     The plane is cut into horizontal strips, which are laid end to end and swept from west to east.

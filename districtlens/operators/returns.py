@@ -102,15 +102,14 @@ def party_standings(returns: DataFrame, by: list[str]) -> DataFrame:
     The usual parties are summed as columns, which is several times cheaper than collecting rows.
     Only other spellings, which count as parties of their own, are collected.
     """
-    usual = party_votes(returns, by, {party: party for party in PARTY_CODES})
-    unusual = (
-        total_votes(returns.where(f"party NOT IN {PARTY_CODES}"), [*by, "party"])
-        .groupBy(*by)
-        .agg(F.expr("collect_list(struct(total_votes AS votes, party)) AS others"))
+    other = F.expr(f"if(party IN {PARTY_CODES}, NULL, party) AS other")
+    tallies = party_votes(returns, [*by, other], {party: party for party in PARTY_CODES})
+    usual = ", ".join(f"struct(sum({p}_votes) AS votes, '{p}' AS party)" for p in PARTY_CODES)
+    others = "collect_list(if(other IS NULL, NULL, struct(total_votes AS votes, other AS party)))"
+    return tallies.groupBy(*by).agg(
+        F.sum("total_votes").alias("total_votes"),
+        F.expr(f"sort_array(concat(array({usual}), {others}), false) AS standings"),
     )
-    tallies = ", ".join(f"struct({p}_votes AS votes, '{p}' AS party)" for p in PARTY_CODES)
-    standings = f"sort_array(concat(array({tallies}), coalesce(others, array())), false)"
-    return usual.join(unusual, by, "left").selectExpr(*by, "total_votes", f"{standings} standings")
 
 
 def with_percentages(

@@ -18,14 +18,17 @@ from districtlens import limits
 from districtlens.execution import broadcast_if_small, measured, named
 from districtlens.functions.crs import IN_DEGREES, LCC, CoordinateSystemError, crs_of, with_crs
 from districtlens.functions.geometry import GEOM, bounds, point_count
-from districtlens.kernels.overlay import Outlines, compare
-from districtlens.operators.grid import BASE, CELL, box_level, place
+from districtlens.kernels.overlay import Outlines, compare, overlapping_boxes
+from districtlens.operators.grid import BASE, BOX, CELL, box_level, place
 
 AREAS = ("common_area", "left_area", "right_area")
 
 # Shapes with few points get roomier cells, so that a cell full of them has at least this many.
 _POINTS_PER_CELL = 2000
 
+# Ready-made pairs share one overlay so many at a time. More would waste work on each other.
+_ROWS_AT_ONCE = 32
+
 
 def spatial_join(
     left: DataFrame,
@@ -58,7 +61,7 @@ def spatial_join(
     fields += [StructField(name, DoubleType()) for name in AREAS if areas]
     block_key = [*on, *CELL, "left_block", "right_block"]
     pairs = (
-        blocks.select(*block_key, "is_left", "left", "right", GEOM)
+        blocks.select(*block_key, "is_left", "left", "right", GEOM, *BOX)
         .groupBy(*block_key)
         .applyInArrow(lambda block: _pairs_in_block(block, from_left, areas), StructType(fields))
     )
@@ -72,7 +75,13 @@ def filter_intersecting(pairs: DataFrame, a: str, b: str) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def intersects(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array([_meet(first[n : n + 1], second[n : n + 1]) for n in range(len(first))])
+        meet = np.zeros(len(first), bool)
+        rows = np.flatnonzero(pc.and_(first.is_valid(), second.is_valid()))
+        for some in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
+            if len(some):
+                i, j, _ = compare(Outlines(first.take(some)), Outlines(second.take(some)), False)
+                meet[some[i[i == j]]] = True
+        return pa.array(meet)
 
     box_a, box_b = bounds(a), bounds(b)
     for axis in "xy":
@@ -81,12 +90,6 @@ def filter_intersecting(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.where(intersects(a, b))
 
 
-def _meet(one: pa.Array, other: pa.Array) -> bool:
-    if one.null_count or other.null_count:
-        return False
-    return len(compare(Outlines(one), Outlines(other), measure=False)[0]) > 0
-
-
 def _require_comparable(left: DataFrame, right: DataFrame) -> None:
     systems = {crs_of(left), crs_of(right)}
     if systems != {LCC} and not systems <= set(IN_DEGREES):
@@ -136,16 +139,27 @@ def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int) -> DataFr
 
 
 def _pairs_in_block(block: pa.Table, from_left: list[str], areas: bool) -> pa.Table:
-    left, right = block.filter(block["is_left"]), block.filter(pc.invert(block["is_left"]))
-    a, b = (Outlines(side[GEOM].combine_chunks()) for side in (left, right))
-    i, j, common = compare(a, b, measure=areas)
-
     level, *cell = (block[name][0].as_py() for name in ("cell_level", "cell_x", "cell_y"))
-    corner = np.maximum(a.boxes[:2, i], b.boxes[:2, j])
-    here = (np.floor(corner.T / float(BASE) ** level) == cell).all(axis=1)
-    i, j, common = i[here], j[here], common[here]
 
+    def owned(a_boxes: np.ndarray, b_boxes: np.ndarray) -> np.ndarray:
+        corner = np.maximum(a_boxes[:2], b_boxes[:2])
+        return (np.floor(corner.T / float(BASE) ** level) == cell).all(axis=1)
+
+    # Only shapes with a pair of boxes that belongs to this cell are worth an overlay.
+    boxes, wanted = np.array([block[name] for name in BOX]), np.zeros(len(block), bool)
+    is_left = block["is_left"].to_numpy()
+    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    for i, j in overlapping_boxes(boxes[:, lefts], boxes[:, rights]):
+        here = owned(boxes[:, lefts[i]], boxes[:, rights[j]])
+        wanted[lefts[i[here]]] = wanted[rights[j[here]]] = True
+    left, right = block.filter(wanted & is_left), block.filter(wanted & ~is_left)
+
+    i, j, sizes = np.empty(0, int), np.empty(0, int), [np.empty(0)] * len(AREAS)
+    if wanted.any():
+        a, b = (Outlines(side[GEOM].combine_chunks()) for side in (left, right))
+        i, j, common = compare(a, b, measure=areas)
+        here = owned(a.boxes[:, i], b.boxes[:, j])
+        i, j = i[here], j[here]
+        sizes = common[here], a.areas[i], b.areas[j]
     columns = {name: left[name].take(i) for name in from_left} | {"right": right["right"].take(j)}
-    if areas:
-        columns |= dict(zip(AREAS, (common, a.areas[i], b.areas[j])))
-    return pa.table(columns)
+    return pa.table(columns | (dict(zip(AREAS, sizes)) if areas else {}))

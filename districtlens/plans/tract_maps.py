@@ -107,5 +107,6 @@ def _simplified_districts(
     if district is not None:
         wanted = select_district(plans, "district", district).select(*PLAN)
         plans = plans.join(wanted, PLAN, "left_semi")
-    districts = assemble_polygons(web_topology(plans, PLAN, KEEP_OUTLINES), keep_collapsed=True)
-    return district_outlines(districts, district)
+    # With the number in the key, the choice of a district reaches the references before assembly.
+    topology = web_topology(plans, PLAN, KEEP_OUTLINES, ids=["fid", "district"])
+    return district_outlines(assemble_polygons(topology, keep_collapsed=True), district)
