@@ -41,10 +41,12 @@ def load_projected_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_tract_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, state and internal point, in metres, of the tracts that the census was taken in."""
-    points = load_tracts(spark, data_dir, CENSUS_YEAR).selectExpr(
-        "geoid",
-        "statefp",
-        "try_cast(intptlon AS double) AS lon",
-        "try_cast(intptlat AS double) AS lat",
-    )
-    return to_lcc(with_shape(points.dropna(), point_shape("lon", "lat"), NAD83)).drop("lon", "lat")
+    points = at_internal_points(load_tracts(spark, data_dir, CENSUS_YEAR))
+    return points.select("geoid", "statefp", GEOM)
+
+
+def at_internal_points(areas: DataFrame) -> DataFrame:
+    """The tracts or blocks that have an internal point, with that point, in metres, as shape."""
+    lon, lat = (f"try_cast(intpt{axis} AS double)" for axis in ("lon", "lat"))
+    placed = areas.where(f"abs({lon}) <= 180 AND abs({lat}) < 90")
+    return to_lcc(with_shape(placed, point_shape(lon, lat), NAD83))
