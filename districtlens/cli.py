@@ -10,6 +10,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Collection, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,13 @@ from districtlens.session import build_session
 
 Job = Callable[..., DataFrame]
 
+PACKAGES = (plans, streaming)
 
-def find_jobs() -> dict[str, Job]:
+
+def find_jobs(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Job]:
     """The jobs by name: the public functions of (spark, data_dir, ...) that are not loaders."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
@@ -33,12 +36,12 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="districtlens", description=districtlens.__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(packages).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -52,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = PACKAGES) -> None:
     """Run one job, and store its result or show the start of it."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, cores, target = (arguments.pop(name) for name in ("job", "local", "result"))
     result = job(SparkSession.getActiveSession() or build_session(cores), **arguments)
     if target:
@@ -65,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
+    if get_origin(kind) is UnionType and type(None) in get_args(kind):
+        kind = get_args(kind)[0]
     if parameter.name.endswith("_dir"):
         return {"type": _path, "help": "default: a new folder below spark.checkpoint.dir"}
     if get_origin(kind) is Mapping:
