@@ -183,9 +183,12 @@ def _visit(
     demand = broadcast_if_small(demand)
     own_share = F.expr("pmod(xxhash64(query_id), n_shares)")
     every_share = F.expr("explode(sequence(0, n_shares - 1))")
-    visitors = routed.join(demand, "block").withColumn("share", own_share).groupBy("block", "share")
-    blocks = placed.join(demand, "block").withColumn("share", every_share).groupBy("block", "share")
-    return visitors.cogroup(blocks).applyInArrow(
+    visitors, blocks = (
+        side.join(demand, "block").withColumn("share", share).drop("n_shares")
+        for side, share in ((routed, own_share), (placed, every_share))
+    )
+    together = visitors.groupBy("block", "share").cogroup(blocks.groupBy("block", "share"))
+    return together.applyInArrow(
         lambda callers, rows: _search_block(callers, rows, dimension, k), _FOUND
     )
 
