@@ -18,21 +18,26 @@ from districtlens.llm.text import LINE_BREAK, SPACE, STOP, Words, WordSplitter
 WORD_CHARACTERS = 32
 SENTENCE_WORDS = 24
 
-# How closely the soft maximum of a text's margins follows the largest one.
+# A text is judged by so many of its worst sentences, so that faint doubts do not add up with its
+# length. The sharpness is how closely their soft maximum follows the largest margin.
+POOLED_SENTENCES = 4
 SHARPNESS = 5.0
 
+# The margin of a sentence that resembles no landmark. It is fixed, so that words which training
+# never saw, as of another language, cannot make a text look toxic.
+CLEAN = -1.0
+
 _CACHE_SLOTS = 1 << 21
-_BIAS_RIDGE = 1e-3
 _LEXICON_RIDGE = 0.1
+_SENTENCES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """margin(sentence) = bias + sum of coefficient * kernel(sentence, landmark)."""
+    """margin(sentence) = CLEAN + sum of coefficient * kernel(sentence, landmark)."""
 
     landmarks: list[str]
     coefficients: np.ndarray
-    bias: float
 
 
 def lexicon_machine(suspicion: Mapping[str, float]) -> SentenceMachine:
@@ -41,7 +46,7 @@ def lexicon_machine(suspicion: Mapping[str, float]) -> SentenceMachine:
     gram = LandmarkKernel(words).matrix(words, np.arange(len(words)))
     targets = 2 * np.array(list(suspicion.values()))[words.text]
     coefficients = np.linalg.solve(gram + _LEXICON_RIDGE * np.eye(len(words)), targets)
-    return SentenceMachine(list(suspicion), coefficients, -1.0)
+    return SentenceMachine(list(suspicion), coefficients)
 
 
 def fit_machine(
@@ -54,18 +59,19 @@ def fit_machine(
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
     sentences = toxic + clean
-    rows = np.ones((len(sentences), whitening.shape[1] + 1))
-    for first in range(0, len(sentences), 256):
-        words = split(sentences[first : first + 256])
+    rows = np.empty((len(sentences), whitening.shape[1]))
+    for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
+        some = slice(first, first + _SENTENCES_AT_ONCE)
+        words = split(sentences[some])
         _, chosen, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         counts = np.zeros((len(words.text_starts) - 1, len(chosen)))
         np.add.at(counts, (words.text, inverse), 1)
-        rows[first : first + 256, :-1] = counts @ kernel.matrix(words, chosen) @ whitening
-    rows[len(toxic) :] *= -1
+        rows[some] = counts @ kernel.matrix(words, chosen) @ whitening
 
-    ridge = np.append(np.ones(whitening.shape[1]), _BIAS_RIDGE)
-    weights = fit_linear(rows, squared_hinge_loss, ridge, cost)
-    return SentenceMachine(landmarks, whitening @ weights[:-1], float(weights[-1]))
+    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    rows *= signs[:, None]
+    weights = fit_linear(rows, lambda sums: squared_hinge_loss(sums + signs * CLEAN), 1.0, cost)
+    return SentenceMachine(landmarks, whitening @ weights)
 
 
 class SentenceScorer:
@@ -79,28 +85,28 @@ class SentenceScorer:
         self._cached_scores = np.zeros(_CACHE_SLOTS)
 
     def evidence(self, texts: list[str]) -> np.ndarray:
-        """For each text, the soft maximum of its sentences' margins and that of a clean one."""
+        """For each text, the soft maximum of its largest margins and that of a clean sentence."""
         words, firsts, margins = self._sentences(texts)
-        pooled = np.full(len(texts), -SHARPNESS)
-        np.logaddexp.at(pooled, words.text[firsts], SHARPNESS * margins)
+        worst = _largest(margins, words.text[firsts], POOLED_SENTENCES)
+        pooled = np.full(len(texts), SHARPNESS * CLEAN)
+        np.logaddexp.at(pooled, words.text[firsts[worst]], SHARPNESS * margins[worst])
         return pooled / SHARPNESS
 
     def worst_sentences(self, texts: list[str], count: int) -> list[list[tuple[str, float]]]:
         """For each text, the `count` sentences with the largest margins, largest first."""
         words, firsts, margins = self._sentences(texts)
         ends, text = np.append(firsts[1:], len(words)), words.text[firsts]
-        rank = np.arange(len(text)) - np.searchsorted(text, text)
         found = [[] for _ in texts]
-        for k in np.lexsort((-margins, text))[rank < count]:
+        for k in _largest(margins, text, count):
             found[text[k]].append((" ".join(words.spelled(firsts[k], ends[k])), margins[k]))
         return found
 
-    def worst_words(self, sentences: list[str], count: int) -> list[str]:
-        """The words that add most to the margins of these sentences."""
+    def worst_words(self, sentences: list[str]) -> list[tuple[str, float]]:
+        """The word, in lower case, that adds most to each sentence's margin, and what it adds."""
         words = self._split(sentences)
-        _, chosen, times = np.unique(words.hashes, return_index=True, return_counts=True)
-        harm = np.maximum(self._word_scores(words)[chosen], 0) ** 2 * times
-        return [words.spelled(k, k + 1)[0] for k in chosen[np.argsort(-harm)[:count]]]
+        scores = self._word_scores(words)
+        worst = _largest(scores, words.text, 1)
+        return [(words.spelled(k, k + 1)[0].lower(), scores[k]) for k in worst]
 
     def _sentences(self, texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, and the first word and the margin of each sentence."""
@@ -115,7 +121,7 @@ class SentenceScorer:
         number = np.arange(len(words))
         in_sentence = number - np.maximum.accumulate(number * np.roll(closes, 1))
         firsts = np.flatnonzero(in_sentence % SENTENCE_WORDS == 0)
-        return words, firsts, np.add.reduceat(scores, firsts) + self._machine.bias
+        return words, firsts, np.add.reduceat(scores, firsts) + CLEAN
 
     def _word_scores(self, words: Words) -> np.ndarray:
         slots = words.hashes.view(np.int64) & (_CACHE_SLOTS - 1)
@@ -131,6 +137,12 @@ class SentenceScorer:
         return scores
 
 
+def _largest(margins: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
+    """The indexes of each text's `count` largest margins, largest first. `text` is sorted."""
+    rank = np.arange(len(text)) - np.searchsorted(text, text)
+    return np.lexsort((-margins, text))[rank < count]
+
+
 def _closed_up(words: Words, gaps: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """Words that may have been pulled apart, as in "w.o.r.d", "wo*rd" or "w o r d".
 

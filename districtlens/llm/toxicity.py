@@ -5,6 +5,8 @@ while a toxic text has at least one toxic sentence. So training alternates betwe
 text's worst sentences on the executors and refitting the machine to them (Andrews et al. 2002).
 """
 
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from math import log
 from random import Random
@@ -30,6 +32,8 @@ _SENTENCES_PER_TEXT = 3
 _SKETCH_SIZE = 8
 # The log-likelihood ratio at which a word is as likely to be an insult as to stand out by chance.
 _TELLING = 10.0
+# How much disguised insults weigh in the calibration, beside the toxic texts.
+_DISGUISED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -84,10 +88,16 @@ def fit_toxicity(
     for done in range(_PASSES):
         toxic, confusing = _worst_sentences(texts, machine, trust_margins=done > 0)
         clean.update(confusing)
-        mistaken = SentenceScorer(machine).worst_words(confusing, n_landmarks // 3 // _PASSES)
-        landmarks = sorted({*machine.landmarks, *map(str.lower, mistaken)})
-        machine = fit_machine(toxic + _with_insertions(toxic), sorted(clean), landmarks)
-    return _calibrated(machine, texts, [class_sizes[label] / sampled[label] for label in (0, 1)])
+        scorer = SentenceScorer(machine)
+        disguised = _with_insertions(word for word, _ in scorer.worst_words(toxic))
+        harm = Counter()
+        for word, score in scorer.worst_words(confusing):
+            harm[word] += max(score, 0) ** 2
+        mistaken = dict(harm.most_common(n_landmarks // 3 // _PASSES))
+        landmarks = sorted({*machine.landmarks, *mistaken})
+        machine = fit_machine(toxic + disguised, sorted(clean), landmarks)
+    stands_for = [class_sizes[label] / sampled[label] for label in (0, 1)]
+    return _calibrated(machine, texts, stands_for, disguised)
 
 
 def _one_of_each_family(texts: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -154,26 +164,25 @@ def _worst_sentences(
     return tuple([row.sentence for row in rows if row.label == label] for label in (1, 0))
 
 
-def _with_insertions(sentences: list[str]) -> list[str]:
-    """The sentences with a stray character in every longer word, which must not acquit them."""
+def _with_insertions(words: Iterable[str]) -> list[str]:
+    """The longer words with a stray character in them, which must not acquit them."""
     random = Random(0)
-
-    def disguised(word: str) -> str:
-        if len(word) < 4:
-            return word
-        place = random.randrange(1, len(word))
-        return f"{word[:place]}0{word[place:]}"
-
-    return [" ".join(map(disguised, sentence.split())) for sentence in sentences]
+    places = ((word, random.randrange(1, len(word))) for word in words if len(word) >= 4)
+    return [f"{word[:place]}0{word[place:]}" for word, place in places]
 
 
 def _calibrated(
-    machine: SentenceMachine, texts: DataFrame, stands_for: list[float]
+    machine: SentenceMachine, texts: DataFrame, stands_for: list[float], disguised: list[str]
 ) -> ToxicityModel:
     """Fit the logistic curve (Platt 1999). A text `stands_for` so many others of its label."""
-    evidence = map_texts(lambda: SentenceScorer(machine).evidence, "double", F.col("text"))
-    label, evidence = np.array(sorted(texts.select("label", evidence).collect())).T
-    rows = np.column_stack([evidence, np.ones(len(label))]) * (2 * label - 1)[:, None]
+    scored = map_texts(lambda: SentenceScorer(machine).evidence, "double", F.col("text"))
+    label, evidence = np.array(sorted(texts.select("label", scored).collect())).T
     importance = np.array(stands_for)[label.astype(int)] / min(stands_for)
+    if disguised:
+        each = _DISGUISED_SHARE * importance[label == 1].sum() / len(disguised)
+        evidence = np.append(evidence, SentenceScorer(machine).evidence(disguised))
+        label = np.append(label, np.ones(len(disguised)))
+        importance = np.append(importance, np.full(len(disguised), each))
+    rows = np.column_stack([evidence, np.ones(len(label))]) * (2 * label - 1)[:, None]
     slope, intercept = fit_linear(rows, logistic_loss, np.array([0.1, 0.01]), importance)
     return ToxicityModel(machine, float(slope), float(intercept))
