@@ -15,10 +15,13 @@ import re
 from base64 import b64decode
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,9 +109,9 @@ class OffsetEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         ranks = vocabulary.ranks()
-        self._encoding = tiktoken.Encoding(
-            "vocabulary", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._pattern = vocabulary.pattern
+        self._build = partial(tiktoken.Encoding, "own", mergeable_ranks=ranks, special_tokens={})
+        self._encoding = self._build(pat_str=vocabulary.pattern)
         self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._sizes[list(ranks.values())] = list(map(len, ranks))
 
@@ -117,13 +120,22 @@ class OffsetEncoder:
 
         A character that is spread over several tokens is covered by each of them.
         """
-        ids = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+        ids = list(map(self._encode, texts))
         bounds = offsets(self._sizes[np.concatenate(ids)])
         data = np.frombuffer("".join(texts).encode(), np.uint8)
         characters_begun = np.cumsum((data & 0xC0) != 0x80)
         counts = np.array(list(map(len, ids)))
         return counts, characters_begun[bounds[:-1]] - 1, characters_begun[bounds[1:] - 1]
 
+    def _encode(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # A run of a million spaces exhausts the encoder's own splitter, but not this one.
+            unsplit = self._build(pat_str="(?s).+")
+            pieces = map(unsplit.encode_ordinary, regex.findall(self._pattern, text))
+            return np.fromiter(chain.from_iterable(pieces), np.uint32)
+
 
 def _cut(texts: list[str], boundary: re.Pattern) -> pa.ListArray:
     starts, ends, counts = [], [], []
