@@ -6,7 +6,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import broadcast_if_small, fits_broadcast
+from districtlens.execution import broadcast_if_small, fits_broadcast, shuffle_partitions
 
 
 def unused_name(df: DataFrame, stem: str) -> str:
@@ -17,11 +17,6 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that depends only on the columns, so a repeated task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
@@ -59,8 +54,8 @@ def salted_join(
     The rows are salted by `spread_by`, and each entry of the table is repeated for just the salts
     that its rows have. Finding those salts reads the rows a second time.
     """
-    salt = unused_name(rows, "salt")
-    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
+    salt, n_salts = unused_name(rows, "salt"), shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     salted = rows.select(key, salt).distinct().join(table, key)
     return rows.join(salted, [key, salt], how).drop(salt)
 

@@ -12,8 +12,8 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize
-from districtlens.llm.frames import Lookup, shuffle_partitions, uniform, unused_name
+from districtlens.execution import materialize, shuffle_partitions
+from districtlens.llm.frames import Lookup, uniform, unused_name
 
 
 def source_rates(
@@ -28,7 +28,8 @@ def source_rates(
     `size` measures a document, as in characters or tokens; by default each counts 1. Null and
     negative sizes count 0. Without `weights`, a source weighs its size to the power `exponent`,
     which flattens the mixture, and null is a source like any other. With them, sources that are not
-    named weigh 0, as do sources of size 0. The weights of the sources present are scaled to sum 1.
+    named get no row. The weights are scaled to sum 1. A source of size 0 cannot reach any weight,
+    and gets the rate `epochs`.
     """
     if not all(isfinite(value) and value >= 0 for value in [epochs, *(weights or {}).values()]):
         raise ValueError("weights and epochs must be finite and not negative")
@@ -37,17 +38,17 @@ def source_rates(
         entries = chain.from_iterable((name, float(value)) for name, value in weights.items())
         by_source = F.create_map(*map(F.lit, entries)).cast("map<string, double>")
         weight = F.try_element_at(by_source, F.col("source"))
-    weight = F.coalesce(F.when(F.col("size") > 0, weight), F.lit(0.0))
 
     size = F.lit(1) if size is None else F.greatest(size, F.lit(0))
     sources = docs.groupBy("source").agg(F.sum(size).alias("size"))
-    sources = materialize(sources.withColumn("weight", weight))
+    sources = materialize(sources.withColumn("weight", weight * F.sign("size")))
     # Decimals add up to the same in any order.
     exact_weight = F.sum(F.col("weight").cast("decimal(38, 15)"))
     total_size, total_weight = sources.agg(F.sum("size"), exact_weight).first()
     share = F.col("weight") / float(total_weight or 1)
-    rate = F.coalesce(F.try_divide(share * (epochs * (total_size or 0)), "size"), F.lit(0.0))
-    return sources.select("source", "size", share.alias("target_weight"), rate.alias("rate"))
+    rate = F.coalesce(F.try_divide(share * (epochs * (total_size or 0)), "size"), F.lit(epochs))
+    wanted = sources.where("weight IS NOT NULL")
+    return wanted.select("source", "size", share.alias("target_weight"), rate.alias("rate"))
 
 
 def poisson_quantile(rate: Column, draw: Column) -> Column:
@@ -97,6 +98,6 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     copies = copies.drop(key, found).withColumn("position", uniform(identity, "copy_no"))
 
     # Positions are uniform, so equal ranges are balanced without a pass that samples them.
-    n_ranges = shuffle_partitions(docs)
+    n_ranges = shuffle_partitions(docs.sparkSession)
     ranged = copies.repartitionById(n_ranges, (F.col("position") * n_ranges).cast("int"))
     return ranged.sortWithinPartitions("position")

@@ -15,13 +15,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from districtlens.execution import broadcast_if_small, counted, materialize, measured
 from districtlens.llm.components import smallest_reachable
-from districtlens.llm.frames import Lookup, document_key, without_documents
+from districtlens.llm.frames import Lookup, document_key, unused_name, without_documents
 from districtlens.llm.text import map_texts
 
 SHINGLE_WORDS = 3
@@ -83,7 +83,11 @@ def drop_near_duplicates(
         repeated=F.count_if(F.col("document") == F.col("leader")),
     )
     kept = without_documents(docs, surplus.where("document != leader").select("document"))
-    return kept.dropDuplicates(["doc_id", "text"]) if facts["repeated"] else kept
+    if not facts["repeated"]:
+        return kept
+    copy_no = unused_name(docs, "copy_no")
+    among_repeats = F.row_number().over(Window.partitionBy(document_key()).orderBy("doc_id"))
+    return kept.withColumn(copy_no, among_repeats).where(F.col(copy_no) == 1).drop(copy_no)
 
 
 def _with_leaders(docs: DataFrame, radius: int, shingle_words: int) -> DataFrame:
@@ -155,7 +159,7 @@ def _forest(shard: pa.Table, radius: int) -> pa.Table:
 
 
 def close_pairs(bits: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indexes of all fingerprints within the radius of each other, a pair of tiles at a time."""
+    """The indexes of all fingerprints within the radius of each other, two tiles at a time."""
     order = np.argsort(np.bitwise_count(bits), kind="stable")
     tiles = np.array_split(order, ceil(len(bits) / TILE_ROWS))
     contents = [bits[tile] for tile in tiles]
