@@ -69,40 +69,55 @@ def carried_over(df: DataFrame, count_where: str = "true") -> tuple[DataFrame, i
     return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+def fits_broadcast(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> tuple[DataFrame, bool]:
     """The frame, and whether both its rows and its bytes are proven few enough to broadcast.
 
-    `max_rows` is an upper bound that the caller already knows. If it proves nothing, or the rows
-    have no fixed width, the frame is materialized and measured.
+    `max_rows` and `max_bytes` are upper bounds that the caller already knows, the latter on the
+    `varying_bytes`. If they prove nothing, the frame is materialized and measured.
     """
-    rows, (fixed, varying) = max_rows, _row_bytes(df.schema, F.struct("*"))
-    extra = 0
-    if rows is None or rows > limits.BROADCAST_ROWS or varying:
-        total = F.coalesce(F.sum(sum(varying, F.lit(0).cast("long"))), F.lit(0))
-        df, metrics = measured(df, rows=F.count("*"), extra=total)
-        rows, extra = metrics["rows"], metrics["extra"]
-    return df, rows <= limits.BROADCAST_ROWS and rows * fixed + extra <= limits.BROADCAST_BYTES
+    row_bytes, varying = _field_sizes(df.schema, F.struct("*"))
 
+    def fits(rows: int | None, extra: int | None) -> bool:
+        if rows is None or extra is None:
+            return False
+        return rows <= limits.BROADCAST_ROWS and rows * row_bytes + extra <= limits.BROADCAST_BYTES
 
-def _row_bytes(schema: StructType, row: Column) -> tuple[int, list[Column]]:
+    if fits(max_rows, max_bytes if varying else 0):
+        return df, True
+    df, sizes = measured(df, rows=F.count("*"), extra=varying_bytes(df))
+    return df, fits(**sizes)
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Mark a frame for broadcast only if it `fits_broadcast`."""
+    df, fits = fits_broadcast(df, max_rows, max_bytes)
+    return F.broadcast(df) if fits else df
+
+
+def varying_bytes(df: DataFrame, *columns: str) -> Column:
+    """An aggregate: the bytes of the texts, arrays and maps in some columns, or in all."""
+    chosen = columns or ["*"]
+    _, varying = _field_sizes(df.select(*chosen).schema, F.struct(*chosen))
+    return F.coalesce(F.sum(sum(varying, F.lit(0).cast("long"))), F.lit(0))
+
+
+def _field_sizes(schema: StructType, row: Column) -> tuple[int, list[Column]]:
     """The bytes that every row takes, and the size of each field whose width varies."""
     fixed, varying = 8 * len(schema), []
     for field in schema:
         value = row[field.name]
         if isinstance(field.dataType, StructType):
-            inner_fixed, inner_varying = _row_bytes(field.dataType, value)
+            inner_fixed, inner_varying = _field_sizes(field.dataType, value)
             fixed, varying = fixed + inner_fixed, varying + inner_varying
         elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
             varying.append(F.coalesce(F.octet_length(value.cast("string")), F.lit(0)))
     return fixed, varying
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a frame for broadcast only if it `fits_broadcast`."""
-    df, fits = fits_broadcast(df, max_rows)
-    return F.broadcast(df) if fits else df
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from districtlens.execution import broadcast_if_small, measured
+from districtlens.execution import broadcast_if_small, measured, varying_bytes
 from districtlens.functions.crs import IN_DEGREES
 from districtlens.kernels.douglas_peucker import inner_weights
 from districtlens.operators.ranking import share_cutoffs
@@ -42,6 +42,7 @@ def with_cutoffs(topology: Topology, shares: Sequence[float]) -> Topology:
     arcs, found = measured(
         topology.arcs.withColumn("weights", weights),
         n_arcs=F.count("*"),
+        key_bytes=varying_bytes(topology.arcs, *topology.by),
         n_weights=F.expr("coalesce(sum(size(weights)), 0)"),
     )
     cutoffs = (
@@ -49,8 +50,8 @@ def with_cutoffs(topology: Topology, shares: Sequence[float]) -> Topology:
         .groupBy(*topology.by)
         .agg(F.expr("map_from_entries(collect_list(struct(share, cutoff))) AS cutoffs"))
     )
-    arcs = arcs.join(broadcast_if_small(cutoffs, found["n_arcs"]), topology.by, "left")
-    return replace(topology, arcs=arcs)
+    cutoffs = broadcast_if_small(cutoffs, found["n_arcs"], found["key_bytes"])
+    return replace(topology, arcs=arcs.join(cutoffs, topology.by, "left"))
 
 
 def simplify(topology: Topology, keep: float) -> Topology:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from districtlens import limits
-from districtlens.execution import broadcast_if_small, measured, named
+from districtlens.execution import broadcast_if_small, measured, named, varying_bytes
 from districtlens.functions.crs import IN_DEGREES, LCC, CoordinateSystemError, crs_of, with_crs
 from districtlens.functions.geometry import GEOM, bounds, point_count
 from districtlens.kernels.overlay import Outlines, compare, overlapping_boxes
@@ -46,15 +46,17 @@ def spatial_join(
     on = list(on)
     _require_comparable(left, right)
     left_boxes, right_boxes = _boxed(left, on, "left"), _boxed(right, on, "right")
+    shapes = left_boxes.unionByName(right_boxes, allowMissingColumns=True)
     shapes, found = measured(
-        left_boxes.unionByName(right_boxes, allowMissingColumns=True),
+        shapes,
         rows=F.count("*"),
+        key_bytes=varying_bytes(shapes, "level", *on),
         left_levels=F.expr("collect_set(if(is_left, level, NULL))"),
         right_levels=F.expr("collect_set(if(is_left, NULL, level))"),
     )
     placed = place(shapes, found["left_levels"], found["right_levels"])
     # Every cell with work has a host, and a host stays in at most four cells.
-    blocks = _in_blocks(placed, [*on, *CELL], max_cells=4 * found["rows"])
+    blocks = _in_blocks(placed, [*on, *CELL], 4 * found["rows"], 4 * found["key_bytes"])
 
     from_left = [*on, "left", *([GEOM] if keep_shape else [])]
     fields = [shapes.schema[name] for name in (*from_left, "right")]
@@ -115,7 +117,7 @@ def _boxed(layer: DataFrame, on: list[str], side: str) -> DataFrame:
     return boxed.dropna(subset=on) if on else boxed
 
 
-def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int) -> DataFrame:
+def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int, max_bytes: int) -> DataFrame:
     """Drop cells that lack a side, and split crowded cells into blocks of bounded size.
 
     A shape falls into one of its own side's blocks and is repeated for each of the other side's.
@@ -124,7 +126,8 @@ def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int) -> DataFr
         F.expr(f"ceil(sum(if(is_left, n_points, 0)) / {limits.JOIN_POINTS}) AS left_blocks"),
         F.expr(f"ceil(sum(if(is_left, 0, n_points)) / {limits.JOIN_POINTS}) AS right_blocks"),
     )
-    loads = broadcast_if_small(loads.where("left_blocks > 0 AND right_blocks > 0"), max_cells)
+    loads = loads.where("left_blocks > 0 AND right_blocks > 0")
+    loads = broadcast_if_small(loads, max_cells, max_bytes)
     own = "pmod(xxhash64(to_json(struct(`left`, `right`))), if(is_left, left_blocks, right_blocks))"
     others = "explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1))"
     return (
