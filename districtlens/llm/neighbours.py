@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from districtlens.execution import broadcast_if_small, counted, materialize
+from districtlens.execution import broadcast_if_small, counted, materialize, spread
 from districtlens.kernels.arrays import offsets, ranges
 from districtlens.llm.frames import bounded_sample
 from districtlens.llm.kmeans_tree import KMeansTree, grow_tree
@@ -109,9 +109,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _possible_answers(rows: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query, so only their k + 1 smallest ids can ever be returned."""
-    among_copies = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    firsts = rows.withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
-    return firsts.drop("copy").distinct()
+    by_id = Window.partitionBy("embedding").orderBy("vec_id")
+    firsts = rows.withColumn("copy", F.dense_rank().over(by_id)).where(F.col("copy") <= k + 1)
+    is_repeat = F.lag("vec_id").over(by_id).eqNullSafe(F.col("vec_id"))
+    return firsts.withColumn("copy", is_repeat).where("NOT copy").drop("copy")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -178,7 +179,7 @@ def _visit(
                 walks = (packing.stops(tree.best_bins(point), visits, k) for point in points)
                 yield pa.array(list(walks), stops)
 
-    routed = materialize(queries.select("query_id", "query", F.inline(route("query"))))
+    routed = materialize(spread(queries, "query_id").select("*", F.inline(route("query"))))
     demand = routed.groupBy("block").agg(F.ceil(F.count("*") / task_rows).alias("n_shares"))
     demand = broadcast_if_small(demand)
     own_share = F.expr("pmod(xxhash64(query_id), n_shares)")
