@@ -1,8 +1,8 @@
 """A support vector machine over sentences, with the subsequence kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words, and
-the landmarks are sentences of one word. So a sentence's margin is a sum over its words, and a task
-has to evaluate the kernel only once for each different word.
+The kernel of two sentences is the sum of the subsequence kernel over all pairs of their different
+words, and the landmarks are sentences of one word. So a sentence's margin is a sum over its words,
+no repetition makes a harmless word toxic, and a task evaluates the kernel only once for each word.
 """
 
 from collections.abc import Mapping
@@ -65,7 +65,7 @@ def fit_machine(
         words = split(sentences[some])
         _, chosen, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         counts = np.zeros((len(words.text_starts) - 1, len(chosen)))
-        np.add.at(counts, (words.text, inverse), 1)
+        counts[words.text, inverse] = 1
         rows[some] = counts @ kernel.matrix(words, chosen) @ whitening
 
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
@@ -120,8 +120,10 @@ class SentenceScorer:
         closes = ((gaps & LINE_BREAK) > 0) | ((gaps & (STOP | SPACE)) == STOP | SPACE)
         number = np.arange(len(words))
         in_sentence = number - np.maximum.accumulate(number * np.roll(closes, 1))
-        firsts = np.flatnonzero(in_sentence % SENTENCE_WORDS == 0)
-        return words, firsts, np.add.reduceat(scores, firsts) + CLEAN
+        opens = in_sentence % SENTENCE_WORDS == 0
+        sentence = np.cumsum(opens) - 1
+        _, once = np.unique(sentence << 32 | (words.hashes >> 32).view(np.int64), return_index=True)
+        return words, np.flatnonzero(opens), np.bincount(sentence[once], scores[once]) + CLEAN
 
     def _word_scores(self, words: Words) -> np.ndarray:
         slots = words.hashes.view(np.int64) & (_CACHE_SLOTS - 1)

@@ -86,6 +86,12 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model, copied):
     assert predictions(spark, model, texts) == [0, 1, 1, 0]
 
 
+def test_a_word_counts_once_in_its_sentence(spark, model):
+    scored = score_toxicity(documents(spark, ["Blockade", "Blockade " * 20]), model)
+    once, often = scored.collect()
+    assert once.score == often.score < 0.5
+
+
 def test_a_score_depends_on_nothing_but_the_text(spark, model):
     texts = sentences(random.Random(10), 30)[0] * 7
     scored = score_toxicity(documents(spark, texts).repartition(5), model)
