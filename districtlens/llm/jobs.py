@@ -10,7 +10,7 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize
+from districtlens.execution import materialize, spread
 from districtlens.llm import neighbours, pii, quality, secret_scan, simhash, toxicity
 from districtlens.llm.chat_layouts import canonical_turns, gather_turns
 from districtlens.llm.chat_template import format_chats
@@ -18,16 +18,31 @@ from districtlens.llm.decontamination import find_leaks
 from districtlens.llm.mixing import mix_sources, source_rates
 from districtlens.llm.spans import span_report
 from districtlens.llm.token_counts import Vocabulary, count_tokens
+from districtlens.sources.storage import input_files
 
 # For each label: the number of folds, and the fold that is held out of training.
 FOLDS = {"quality": (3, 1), "toxic": (5, 0)}
 
+# Bytes of Parquet. A smaller table is soon done, and a larger one has several row groups.
+_WORTH_DEALING_OUT = range(4 * 2**20, 256 * 2**20)
 
-def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+
+def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables."""
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small table in a few files would keep most cores idle, and is dealt out."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    files, cores = input_files(docs), spark.sparkContext.defaultParallelism
+    if 0 < 2 * len(files) <= cores:
+        (size,) = spark.read.load(files, "binaryFile").coalesce(1).agg(F.sum("length")).first()
+        if size in _WORTH_DEALING_OUT:
+            return materialize(spread(docs, "doc_id", tasks=cores))
+    return docs
+
+
 def held_out(label: str) -> Column:
     """Whether a document is kept out of training for this label, by a checksum of its id."""
     n_folds, fold = FOLDS[label]
@@ -43,19 +58,19 @@ def load_training_labels(spark: SparkSession, data_dir: str, label: str) -> Data
 def load_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model that the folder's training labels give."""
     labels = load_training_labels(spark, data_dir, "toxic")
-    return toxicity.fit_toxicity(load_corpus_table(spark, data_dir), labels)
+    return toxicity.fit_toxicity(load_corpus_table(spark, data_dir, "documents"), labels)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's passwords, keys and other random strings."""
-    docs = load_corpus_table(spark, data_dir)
+    docs = load_documents(spark, data_dir)
     spans = secret_scan.secret_spans(F.col("text"), secret_scan.calibrate(docs))
     return span_report(docs, spans, secret_scan.BASE_KINDS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, having learned to prefer good documents to bad ones."""
-    docs = load_corpus_table(spark, data_dir)
+    docs = load_documents(spark, data_dir)
     labels = load_training_labels(spark, data_dir, "quality")
     ranker = quality.fit_ranker(docs, quality.preferences_from_labels(labels))
     ranked = materialize(docs.select("doc_id", ranker.utility(F.col("text")).alias("utility")))
@@ -66,12 +81,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, verbatim or with other values."""
     benchmark = load_corpus_table(spark, data_dir, "benchmark")
-    return find_leaks(load_corpus_table(spark, data_dir), benchmark)
+    return find_leaks(load_documents(spark, data_dir), benchmark)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity by its worst sentences."""
-    docs = load_corpus_table(spark, data_dir)
+    docs = load_documents(spark, data_dir)
     scored = toxicity.score_toxicity(docs, load_toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out("toxic"), "score", "predicted")
 
@@ -81,7 +96,7 @@ def sentence_token_counts(
 ) -> DataFrame:
     """Count each document's tokens and share them out among its sentences."""
     vocabulary = Vocabulary.load(folder=tokenizers)
-    counted = count_tokens(load_corpus_table(spark, data_dir), vocabulary, rule=rule)
+    counted = count_tokens(load_documents(spark, data_dir), vocabulary, rule=rule)
     sentences = F.transform("sections", lambda section: section.dropFields("name"))
     return counted.select("doc_id", "n_tokens", sentences.alias("sentences"))
 
@@ -104,13 +119,13 @@ def nearest_neighbours(
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's addresses, phone numbers, cards and accounts."""
-    docs = load_corpus_table(spark, data_dir)
+    docs = load_documents(spark, data_dir)
     return span_report(docs, pii.pii_spans(F.col("text")), pii.BASE_KINDS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint, in hex, and the first document of its near copies."""
-    groups = simhash.near_duplicate_groups(load_corpus_table(spark, data_dir))
+    groups = simhash.near_duplicate_groups(load_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -121,5 +136,5 @@ def source_mixture(
 
     By default a source weighs the square root of its characters.
     """
-    docs = load_corpus_table(spark, data_dir)
+    docs = load_corpus_table(spark, data_dir, "documents")
     return mix_sources(docs, source_rates(docs, weights, size=F.col("n_chars")), seed)

@@ -69,7 +69,7 @@ def test_empty_tables_pass_through_all_stages(spark, planted, tmp_path):
 )
 def test_held_out_labels_are_predicted_without_being_seen(spark, tmp_path, label, job):
     samples = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    docs = jobs.load_corpus_table(spark, samples)
+    docs = jobs.load_documents(spark, samples)
     labels = jobs.load_corpus_table(spark, samples, "labels")
     scores = job(spark, samples)
     judged = scores.where("held_out").join(labels, "doc_id")
