@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from districtlens.execution import shared_folder
 from districtlens.llm.decontamination import drop_contaminated
-from districtlens.llm.jobs import load_corpus_table, load_toxicity_model
+from districtlens.llm.jobs import load_corpus_table, load_documents, load_toxicity_model
 from districtlens.llm.mixing import mix_sources, source_rates
 from districtlens.llm.pii import redact_pii
 from districtlens.llm.simhash import drop_near_duplicates
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     `spark.checkpoint.dir`.
     """
     out_dir = out_dir or join(shared_folder(spark), f"corpus-{uuid.uuid4().hex}")
-    docs = load_corpus_table(spark, sf_dir)
+    docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(join(out_dir, name))
         docs = spark.read.parquet(join(out_dir, name))
