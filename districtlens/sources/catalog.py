@@ -4,11 +4,14 @@ from math import ceil
 from posixpath import join
 
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from districtlens.functions.crs import LCC, NAD83, with_crs
 from districtlens.functions.geometry import GEOM, SHAPE_TYPE
 from districtlens.operators.fields import stack_vintages
+from districtlens.operators.reproject import to_lcc, to_wgs84
+from districtlens.sources.raw_folder import RawFolder
 from districtlens.sources.storage import file_size, input_files, open_input
 
 _SHAPE = f"{GEOM} {SHAPE_TYPE}"
@@ -71,12 +74,28 @@ _TASK_BYTES = 100 * 1024
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
-    """An input table with its declared columns, or with whatever columns its files have."""
+    """An input table with its declared columns, or with whatever columns its Parquet files have.
+
+    Where there is no `<name>.parquet`, the CSV files or shapefiles with the name in their path are
+    read instead.
+    """
     reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
-    table = reader.parquet(join(data_dir, f"{name}.parquet"))
+    try:
+        table = reader.parquet(join(data_dir, f"{name}.parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        table = _from_raw_files(RawFolder(spark, data_dir, required=True), name)
     return with_crs(table, COORDINATE_SYSTEMS[name]) if name in COORDINATE_SYSTEMS else table
 
 
+def _from_raw_files(folder: RawFolder, name: str) -> DataFrame:
+    if name not in COORDINATE_SYSTEMS:
+        return folder.table(name, SCHEMAS[name])
+    layer = folder.layer(name, SCHEMAS[name].removesuffix(f", {_SHAPE}"))
+    return to_lcc(layer) if COORDINATE_SYSTEMS[name] == LCC else to_wgs84(layer)
+
+
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose rows are about to get costly work, such as on each of their points."""
     return spread_if_compact(load_table(spark, data_dir, name))
@@ -107,7 +126,7 @@ def spread_if_compact(table: DataFrame) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     files = input_files(table)
-    if 2 * len(files) > cores:
+    if 2 * len(files) > cores or not all(file.endswith(".parquet") for file in files):
         return table
     sizes = list(map(file_size, files))
     scans = sum(min(_row_groups(f), ceil(size / _SPLIT_BYTES)) for f, size in zip(files, sizes))

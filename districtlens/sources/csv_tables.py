@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from posixpath import join
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from districtlens.operators.fields import quoted
@@ -31,7 +30,7 @@ READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "
 # A file whose cells span lines is read by a single task, so written files are kept small.
 ROWS_PER_FILE = 2_000_000
 
-MANIFEST = "_manifest.json"
+SCHEMA_FILE = "_schema.json"
 
 
 class MissingColumnError(ValueError):
@@ -64,10 +63,7 @@ class CsvTable:
 
     def write(self, df: DataFrame) -> None:
         """Replace all rows."""
-        texts = F.concat_ws("", *(quoted(name) for name, kind in df.dtypes if kind == "string"))
-        broken, observation = texts.contains("\n") | texts.contains("\r"), Observation()
-        writer = df.observe(observation, F.count_if(broken).alias("broken")).write
-        writer = writer.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
+        writer = df.write.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
         header = header_line([name for name in df.columns if name != self.by])
 
         with storage.staging_folder(self.path) as staging, ThreadPoolExecutor() as pool:
@@ -82,14 +78,12 @@ class CsvTable:
             for file in stale - set(moves.values()):
                 storage.write_text(file, header)
             list(pool.map(storage.move, moves, moves.values()))
-        manifest = {"schema": df.schema.jsonValue(), "multiline": observation.get["broken"] > 0}
-        storage.write_text(join(self.path, MANIFEST), json.dumps(manifest))
+        storage.write_text(join(self.path, SCHEMA_FILE), df.schema.json())
 
     def read(self) -> DataFrame:
         """The current rows, with the schema that they were written with."""
-        manifest = json.loads(storage.read_text(join(self.path, MANIFEST)))
-        schema = StructType.fromJson(manifest["schema"])
-        reader = self.spark.read.options(**READ_OPTIONS, multiLine=manifest["multiline"])
+        schema = StructType.fromJson(json.loads(storage.read_text(join(self.path, SCHEMA_FILE))))
+        reader = self.spark.read.options(**READ_OPTIONS, multiLine=True)
         return reader.csv(self.path, schema).select(*map(quoted, schema.names))
 
     def _parts(self, root: str) -> dict[str, list[str]]:

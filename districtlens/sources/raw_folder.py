@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StructType
 from districtlens.execution import materialize, measured
 from districtlens.functions.crs import with_crs
 from districtlens.functions.geometry import GEOM
+from districtlens.operators.fields import short_names
 from districtlens.operators.reproject import to_wgs84
 from districtlens.sources.csv_tables import bind_columns, files_below, read_headers
 from districtlens.sources.shapefile_reader import (
@@ -27,10 +28,13 @@ class UnusableLayerError(ValueError):
 
 
 class RawFolder:
-    """Files are chosen by a pattern that occurs, in any case, in their path below the folder."""
+    """Files are chosen by a pattern that occurs, in any case, in their path below the folder.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, normalised(qualified(spark, path))
+    A pattern that matches no file gives no rows, or an error if files are `required`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, required: bool = False):
+        self.spark, self.path, self.required = spark, normalised(qualified(spark, path)), required
 
     @cached_property
     def sets(self) -> DataFrame:
@@ -43,6 +47,7 @@ class RawFolder:
         """The columns `schema` of the matching CSV files. A file that lacks one is an error."""
         wanted = re.compile(rf"(?:{pattern}).*\.csv(\.gz|\.bz2)?\Z", re.IGNORECASE)
         files = [f for f in files_below(self.spark, self.path) if wanted.search(f, len(self.path))]
+        self._require(files, "CSV file", pattern)
         return bind_columns(self.spark, read_headers(files), schema)
 
     def layer(self, pattern: str, schema: str, suffix: str = "") -> DataFrame:
@@ -51,7 +56,10 @@ class RawFolder:
         The layer keeps the coordinate system of its files. If they differ, it is in degrees.
         """
         fields = StructType.fromDDL(schema)
-        spellings = {name: rf"(?i)^{name}(?:{suffix})?\z" for name in fields.names}
+        spellings = {
+            name: rf"(?i)^(?:{name}(?:{suffix})?|{short})\z"
+            for name, short in short_names(fields.names).items()
+        }
         faults = [F.nullif("status", F.lit("ok"))]
         for name, spelling in spellings.items():
             present = F.exists("fields", lambda field: field["name"].rlike(spelling))
@@ -63,6 +71,7 @@ class RawFolder:
         )
         if found["fault"]:
             raise UnusableLayerError(found["fault"])
+        self._require(found["systems"], "shapefile", pattern)
 
         columns = []
         for field in fields:
@@ -73,3 +82,7 @@ class RawFolder:
         records, systems = read_records(sets, ["source"]), found["systems"]
         layer = with_crs(records, systems[0]) if len(systems) == 1 else to_wgs84(records)
         return layer.select(*columns, GEOM)
+
+    def _require(self, found: list, kind: str, pattern: str) -> None:
+        if self.required and not found:
+            raise FileNotFoundError(f"{self.path} has no {kind} whose path holds {pattern!r}")
