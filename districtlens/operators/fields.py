@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `df` has."""
+    taken = {name.lower() for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def select_fields(layer: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep the shape and the fields that `mapping` lists, each under the name that it maps to."""
     return layer.select(*(F.col(quoted(old)).alias(new) for old, new in mapping.items()), GEOM)

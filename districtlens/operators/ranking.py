@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from districtlens import limits
 from districtlens.execution import broadcast_if_small, counted, materialize, measured, named
+from districtlens.operators.lookup import Lookup
 
 # How finely one pass of `share_cutoffs` divides the range in which a cutoff is known to lie.
 _BUCKETS_PER_OCTAVE = 32
@@ -72,9 +73,9 @@ def number_rows(
 
 def with_group_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's whole group, in which null is a key like any other."""
-    keyed, rows = counted(df.withColumn("_group", F.struct(*by)))
-    groups = broadcast_if_small(keyed.groupBy("_group").agg(*named(totals)), rows)
-    return keyed.join(groups, "_group", "left").drop("_group")
+    keyed = materialize(df.withColumns({"_group": F.struct(*by), "_task": F.spark_partition_id()}))
+    groups = Lookup(keyed.groupBy("_group").agg(*named(totals)))
+    return groups.join(keyed, "left", spread_by=F.col("_task")).drop("_group", "_task")
 
 
 def share_cutoffs(

@@ -23,6 +23,7 @@ from districtlens.operators.census import (
     MALES,
     band_sum,
 )
+from districtlens.operators.lookup import Lookup
 from districtlens.operators.returns import (
     ELECTION,
     RACE,
@@ -76,10 +77,11 @@ def layer_faults(vtds: DataFrame) -> DataFrame:
             has_wrong_winding().alias("wrong_winding"),
         )
     )
-    keys = with_vtd(facts).groupBy(*VTD).agg(F.expr("count(*) > 1 AS shared_key"))
-    shapes = facts.groupBy("shape").agg(F.expr("count(*) > 1 AS same_shape"))
-    compared = facts.join(keys.where("shared_key"), VTD, "left")
-    compared = compared.join(shapes.where("same_shape"), "shape", "left")
+    compared = facts = facts.withColumn("key", F.struct(*VTD))
+    checks = [("shared_key", "key", with_vtd(facts)), ("same_shape", "shape", facts)]
+    for fault, key, rows in checks:
+        repeated = rows.groupBy(key).agg((F.count("*") > 1).alias(fault)).where(fault)
+        compared = Lookup(repeated).join(compared, "left", spread_by=F.col("fid"))
     faults = {
         "no_shape": "shape IS NULL",
         "no_key": "coalesce(cntyvtd, '') = ''",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from districtlens.execution import counted
 from districtlens.functions.shares import two_party_leader, two_party_share
+from districtlens.operators.lookup import Lookup
 from districtlens.operators.ranking import number_rows, with_preceding
 from districtlens.operators.returns import (
     ELECTION,
@@ -121,7 +122,9 @@ def partisan_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     below = {"n_below": F.col("n_tied"), "votes_below": F.col("tied_votes")}
     scale = with_preceding(steps, race, ["dem_share"], below, max_rows=n_vtds)
     totals = vtds.groupBy(*race).agg(F.sum("votes").alias("all_votes"))
-    return vtds.join(scale.join(totals, race), [*race, "dem_share"]).selectExpr(
+    step = F.struct(*race, "dem_share").alias("step")
+    places = Lookup(scale.join(totals, race).select(step, *below, "tied_votes", "all_votes"))
+    return places.join(vtds.select("*", step), "inner", spread_by=F.struct(*VTD)).selectExpr(
         *race,
         *VTD,
         "dem_share",
