@@ -2,36 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from districtlens import limits
 from districtlens.operators.ranking import number_rows, with_group_totals
 
 
-def with_quota_weights(members: DataFrame, by: Sequence[str], size: str) -> DataFrame:
-    """Add weight, a member's `size`, and group_weight. In a group without any size, all weigh 1."""
-    known = F.coalesce(size, F.lit(0))
-    counted = with_group_totals(members, by, _size=F.sum(known), _members=F.count("*"))
-    sized = F.col("_size") > 0
-    weights = {
-        "weight": F.when(sized, known).otherwise(1),
-        "group_weight": F.when(sized, F.col("_size")).otherwise(F.col("_members")),
-    }
-    return counted.withColumns(weights).drop("_size", "_members")
-
-
-def apportion(members: DataFrame, by: Sequence[str], total: str, tiebreak: str) -> DataFrame:
-    """Add share: whole numbers in proportion to the `with_quota_weights` that add up to `total`.
-
-    Each member gets its quota rounded down. What is left goes, one each, to the largest remainders,
-    and among equal ones to the smallest `tiebreak`. The arithmetic is exact, and a group may be of
-    any size.
+def apportion(
+    members: DataFrame,
+    by: Sequence[str],
+    totals: Sequence[str],
+    size: str,
+    tiebreak: str,
+    largest_group: int,
+) -> DataFrame:
+    """Replace each group's `totals` by its members' shares: whole numbers that add up to them.
+
+    Quotas follow `size`, and are equal in a group without any. Each member gets its quota rounded
+    down. What is left goes, one each, to the largest remainders, and among equal ones to the
+    smallest `tiebreak`. The arithmetic is exact. Unless `largest_group`, a bound on the members of
+    one group, proves that a task can hold each group, groups are ranked in slices.
     """
-    product = f"cast({total} AS decimal(19)) * cast(weight AS decimal(18))"
-    quotas = members.selectExpr(
-        "*", f"{product} div group_weight AS share", f"bigint({product} % group_weight) AS _rest"
-    )
-    quotas = with_group_totals(quotas, by, _given=F.sum("share"))
-    ranked = number_rows(quotas, by, [F.desc("_rest"), tiebreak], "_before")
-    share = F.expr(f"share + int(_before < {total} - _given)")
-    return ranked.withColumn("share", share).drop("_rest", "_given", "_before")
+    fits = largest_group <= limits.TASK_ROWS
+
+    def with_sums(rows: DataFrame, **terms: str) -> DataFrame:
+        sums = {name: F.sum(F.expr(term)) for name, term in terms.items()}
+        if not fits:
+            return with_group_totals(rows, by, **sums)
+        return rows.withColumns({name: sums[name].over(Window.partitionBy(*by)) for name in sums})
+
+    weight = f"cast(if(_size > 0, coalesce({size}, 0), 1) AS decimal(18))"
+    whole, quotas = "if(_size > 0, _size, _members)", {}
+    for total in totals:
+        product = f"cast({total} AS decimal(19)) * {weight}"
+        quotas[f"_floor_{total}"] = F.expr(f"{product} div {whole}")
+        quotas[f"_rest_{total}"] = F.expr(f"bigint({product} % {whole})")
+    rows = with_sums(members, _size=size, _members="1").withColumns(quotas)
+    rows = with_sums(rows, **{f"_given_{total}": f"_floor_{total}" for total in totals})
+
+    for total in totals:
+        order = [F.desc(f"_rest_{total}"), tiebreak]
+        rows = number_rows(rows, by, order, "_before", max_rows=largest_group if fits else None)
+        share = F.expr(f"_floor_{total} + int(_before < {total} - _given_{total})")
+        rows = rows.withColumn(total, share).drop("_before")
+    return rows.select(members.columns)

@@ -8,9 +8,9 @@ given to the nearest shape instead.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize, side_by_side
+from districtlens.execution import materialize, measured, side_by_side
 from districtlens.functions.geometry import GEOM
-from districtlens.operators.apportion import apportion, with_quota_weights
+from districtlens.operators.apportion import apportion
 from districtlens.operators.returns import ELECTION, VTD, party_votes, top_races, with_vtd
 from districtlens.operators.spatial_join import spatial_join
 from districtlens.plans.inputs import DISTRICT_OF_PLAN, PLAN, at_internal_points, load_plan_terms
@@ -56,23 +56,24 @@ def block_votes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     output = Output(spark, out_dir)
     held = _blocks_in(spark, data_dir, "vtd_shapes", ["fid", "cntyvtd"], "adults")
     blocks = held.groupBy("block_id", "statefp", "adults")
-    blocks = with_vtd(blocks.agg(F.min_by("cntyvtd", "fid").alias("cntyvtd")))
-    blocks = with_quota_weights(blocks, VTD, "adults")
+    blocks = materialize(with_vtd(blocks.agg(F.min_by("cntyvtd", "fid").alias("cntyvtd"))))
+    vtds, found = measured(blocks.groupBy(*VTD).count(), largest=F.max("count"))
 
     contest = [*ELECTION, "cntyvtd"]
     votes = party_votes(top_races(load_table(spark, data_dir, "election_returns")), contest)
     votes = materialize(votes.selectExpr("*", "total_votes - dem_votes - rep_votes AS other_votes"))
-    tallies = votes.select(*contest, F.posexplode(F.array(*TALLIES)).alias("tally", "votes"))
+    members = blocks.join(votes, VTD)
+    shares = apportion(members, contest, TALLIES, "adults", "block_id", found["largest"] or 0)
+    shares = shares.select("block_id", "election_year", *VTD, *TALLIES)
 
-    def save_shares() -> DataFrame:
-        shares = apportion(blocks.join(tallies, VTD), [*contest, "tally"], "votes", "block_id")
-        own = (F.expr(f"sum(if(tally = {n}, share, 0)) AS {t}") for n, t in enumerate(TALLIES))
-        spread = shares.groupBy("block_id", "election_year", *VTD).agg(*own)
-        return output.save("block_votes", spread, by="election_year")
-
-    stranded = votes.join(blocks.select(*VTD).distinct(), VTD, "left_anti").groupBy(*ELECTION)
-    stranded = stranded.agg(*(F.sum(name).alias(name) for name in TALLIES))
-    return side_by_side(spark, save_shares, lambda: output.table("unplaced").write(stranded))[0]
+    unplaced = votes.join(vtds, VTD, "left_anti").groupBy(*ELECTION)
+    unplaced = unplaced.agg(*(F.sum(name).alias(name) for name in TALLIES))
+    stored, _ = side_by_side(
+        spark,
+        lambda: output.save("block_votes", shares, by="election_year"),
+        lambda: output.table("unplaced").write(unplaced),
+    )
+    return stored
 
 
 def district_survey_estimates(

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from districtlens.operators.apportion import apportion, with_quota_weights
+from districtlens.operators.apportion import apportion
 from districtlens.plans import blocks, plan_audit
 from districtlens.sources.stored import Output
 from tests.support import brute_force as bf
@@ -80,8 +80,8 @@ def test_block_votes(spark, tables, out):
 def test_apportioning_is_exact_for_huge_numbers_and_large_groups(spark, either_size):
     total, sizes = 2**62 + 12345, {n: 10**14 + n % 7 for n in range(200)}
     members = spark.createDataFrame(list(sizes.items()), "id int, size long")
-    members = with_quota_weights(members.selectExpr("*", f"{total} AS total"), ["total"], "size")
-    shares = apportion(members, ["total"], "total", "id").select("id", "share")
+    members = members.selectExpr("*", "'vtd' AS g", f"{total} AS votes")
+    shares = apportion(members, ["g"], ["votes"], "size", "id", len(sizes)).select("id", "votes")
     assert_rows(shares, largest_remainders(total, sizes).items())
 
 
