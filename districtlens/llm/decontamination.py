@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from districtlens.execution import materialize
-from districtlens.llm.frames import Lookup, document_key, without_documents
+from districtlens.llm.frames import document_key, without_documents
 from districtlens.llm.templates import NAME, WINDOWS_TYPE, Chooser, TemplateReader
 from districtlens.llm.text import Kernel, map_texts
+from districtlens.operators.lookup import Lookup
 
 # The Bloom filter takes 16 MB at most. A larger benchmark only lets more windows reach the join.
 _MAX_FILTER_BITS = 27

@@ -1,20 +1,12 @@
-"""Repeatable draws, bounded samples, and joins that stand up to hot keys."""
+"""Repeatable draws, bounded samples, and the keys that tell documents apart."""
 
-from collections.abc import Sequence
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import broadcast_if_small, fits_broadcast, shuffle_partitions
-
-
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `df` has."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
+from districtlens.execution import broadcast_if_small
+from districtlens.operators.fields import unused_name
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -46,36 +38,6 @@ def label_sample(labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[int
     return negative.union(positive), sizes
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Column
-) -> DataFrame:
-    """Join `rows` to a `table` of any size on `key`, although one key may hold most of the rows.
-
-    The rows are salted by `spread_by`, and each entry of the table is repeated for just the salts
-    that its rows have. Finding those salts reads the rows a second time.
-    """
-    salt, n_salts = unused_name(rows, "salt"), shuffle_partitions(rows.sparkSession)
-    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    salted = rows.select(key, salt).distinct().join(table, key)
-    return rows.join(salted, [key, salt], how).drop(salt)
-
-
-class Lookup:
-    """A stored table to join to: by broadcast if it proves small, else by a `salted_join`."""
-
-    def __init__(self, table: DataFrame):
-        self.table, self.is_small = fits_broadcast(table)
-
-    def join(
-        self, rows: DataFrame, how: str, spread_by: Column, names: Sequence[str] = ()
-    ) -> DataFrame:
-        """Join `rows` on the table's first column, after giving its columns `names` if any."""
-        table = self.table.toDF(*names) if names else self.table
-        if self.is_small:
-            return rows.join(F.broadcast(table), table.columns[0], how)
-        return salted_join(rows, table, table.columns[0], how, spread_by)
-
-
 def document_key() -> Column:
     """What tells documents apart even if ids are null or repeated: the id and a text digest.
 

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from districtlens.execution import materialize, shuffle_partitions
-from districtlens.llm.frames import Lookup, uniform, unused_name
+from districtlens.llm.frames import uniform
+from districtlens.operators.fields import unused_name
+from districtlens.operators.lookup import Lookup
 
 
 def source_rates(

@@ -21,8 +21,10 @@ from xxhash import xxh64_intdigest
 
 from districtlens.execution import broadcast_if_small, counted, materialize, measured
 from districtlens.llm.components import smallest_reachable
-from districtlens.llm.frames import Lookup, document_key, unused_name, without_documents
+from districtlens.llm.frames import document_key, without_documents
 from districtlens.llm.text import map_texts
+from districtlens.operators.fields import unused_name
+from districtlens.operators.lookup import Lookup
 
 SHINGLE_WORDS = 3
 RADIUS = 3
