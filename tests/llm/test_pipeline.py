@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from districtlens import cli, llm
 from districtlens.llm import jobs
+from districtlens.llm.chat_template import read_turns
 from tests.llm.corpus import (
     INSULTS,
     assert_same_rows,
@@ -64,6 +66,19 @@ def test_empty_tables_pass_through_all_stages(spark, planted, tmp_path):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
 
+def test_the_command_line_runs_a_job_with_its_options(spark, planted, tmp_path, out):
+    folder = write_tables(tmp_path, documents=planted["documents"])
+    cli.main(["source_mixture", folder, "--weights", '{"source0": 1}', "--result", out], [llm])
+    assert_rows(spark.read.parquet(out).select("source").distinct(), [("source0",)])
+
+
+def test_every_sample_conversation_is_formatted(spark):
+    samples = str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    turns = jobs.load_corpus_table(spark, samples, "conversations").groupBy("conv_id").count()
+    chats = jobs.formatted_conversations(spark, samples)
+    assert_rows(chats.select("conv_id", F.size(read_turns(F.col("formatted")))), turns.collect())
+
+
 @pytest.mark.parametrize(
     ("label", "job"), [("quality", jobs.quality_scores), ("toxic", jobs.toxicity_scores)]
 )
