@@ -38,7 +38,8 @@ def find_jobs(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Job]:
 
 def build_parser(packages: Sequence[ModuleType] = PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="districtlens", description=districtlens.__doc__)
+    home = packages[0] if len(packages) == 1 else districtlens
+    parser = argparse.ArgumentParser(prog=home.__name__, description=home.__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(find_jobs(packages).items()):

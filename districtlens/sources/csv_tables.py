@@ -25,7 +25,7 @@ WRITE_OPTIONS = {
 
 # A blank cell is always read as null. Unless some other text is declared to mean null, Spark takes
 # a quoted empty cell for null as well, so a code point that is no character plays that part.
-READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "￿", "mode": "FAILFAST"}
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\uffff", "mode": "FAILFAST"}
 
 # A file whose cells span lines is read by a single task, so written files are kept small.
 ROWS_PER_FILE = 2_000_000
@@ -62,7 +62,9 @@ class CsvTable:
     by: str | None = None
 
     def write(self, df: DataFrame) -> None:
-        """Replace all rows."""
+        """Replace all rows. A folder with files that no CsvTable wrote is refused."""
+        if (present := storage.child_names(self.path)) and SCHEMA_FILE not in present:
+            raise FileExistsError(f"{self.path} holds other files; choose a new folder")
         writer = df.write.options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
         header = header_line([name for name in df.columns if name != self.by])
 
@@ -75,10 +77,10 @@ class CsvTable:
             }
             earlier = self._parts(self.path).items()
             stale = {join(self.path, folder, name) for folder, names in earlier for name in names}
+            storage.write_text(join(self.path, SCHEMA_FILE), df.schema.json())
             for file in stale - set(moves.values()):
                 storage.write_text(file, header)
             list(pool.map(storage.move, moves, moves.values()))
-        storage.write_text(join(self.path, SCHEMA_FILE), df.schema.json())
 
     def read(self) -> DataFrame:
         """The current rows, with the schema that they were written with."""

@@ -88,7 +88,7 @@ def test_apportioning_is_exact_for_huge_numbers_and_large_groups(spark, either_s
 def test_district_survey_estimates(spark, tables, out):
     figures, weights = {}, defaultdict(Counter)
     for line in sorted(tables.rows("survey_lines"), key=lambda line: line.line_id):
-        cells = next(csv.reader([line.line_text.removeprefix("﻿").removesuffix("\r")]), [])
+        cells = next(csv.reader([line.line_text.removeprefix("\ufeff").removesuffix("\r")]), [])
         if len(cells) == 9 and cells[0] not in ("GEO.id", "Id"):
             texts = [cells[n] for n in (3, 4, 7, 8)]
             texts[1::2] = ["0" if text in ("*****", "$*****") else text for text in texts[1::2]]
