@@ -5,6 +5,8 @@ line up make an occurrence of an item. It counts if it is long enough and fills
 consistently: what was one value must still be one value, and different people stay different.
 
 Only the few windows that pass a Bloom filter of the benchmark leave the task that read the text.
+A stock phrase, too short to make an occurrence, is not joined to all the items that share it, but
+only to those of which the document has another window too.
 """
 
 from collections.abc import Iterable
@@ -14,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from districtlens.execution import materialize
+from districtlens.execution import counted, materialize
 from districtlens.llm.frames import document_key, without_documents
 from districtlens.llm.templates import NAME, WINDOWS_TYPE, Chooser, TemplateReader
 from districtlens.llm.text import Kernel, map_texts
@@ -24,6 +26,9 @@ from districtlens.operators.lookup import Lookup
 _MAX_FILTER_BITS = 27
 _PROBE_SHIFTS = (0, 18, 36)
 
+# A window that the benchmark has more often than this is a stock phrase. No result depends on it.
+STOCK_USES = 16
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -35,6 +40,11 @@ class LeakRule:
     enough_share: float = 0.8  # and so is this share of a short item
     consistency: float = 0.8  # the share of slots that must be free of conflicts
 
+    def is_enough(self, matched_tokens: Column, n_tokens: Column) -> Column:
+        """Whether so many matched tokens make an occurrence of an item of `n_tokens`."""
+        long_enough = matched_tokens >= self.enough_tokens
+        return long_enough | (matched_tokens / n_tokens >= self.enough_share)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each item (item_id, text) in it, with its best occurrence.
@@ -67,7 +77,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataF
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            _union(F.expr("sequence(item_place, item_place + width - 1)")).alias("covered"),
+            _union(_item_tokens()).alias("covered"),
             _union(F.expr(bindings)).alias("bindings"),
         )
     )
@@ -89,9 +99,12 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataF
             "consistency": _consistency(F.col("bindings")),
         }
     )
-    long_enough = F.col("matched_tokens") >= rule.enough_tokens
-    whole_enough = F.col("coverage") >= rule.enough_share
-    return judged.where((long_enough | whole_enough) & (F.col("consistency") >= rule.consistency))
+    enough = rule.is_enough(F.col("matched_tokens"), F.col("n_tokens"))
+    return judged.where(enough & (F.col("consistency") >= rule.consistency))
+
+
+def _item_tokens() -> Column:
+    return F.expr("sequence(item_place, item_place + width - 1)")
 
 
 def _union(arrays: Column) -> Column:
@@ -111,7 +124,7 @@ def _consistency(bindings: Column) -> Column:
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every window of a document, joined to each window of an item that has the same template."""
+    """The windows of documents joined to like windows of items, wherever an item may occur."""
 
     def telling(width: int, _: np.ndarray, n_slots: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
         """Windows as wide as their item allows, and not nearly all placeholders."""
@@ -127,10 +140,35 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
     likely = _bloom_filter(index.table, sum(widths.values()))
     windows = docs.select(document_key().alias("document"), _windows(widths or possible, likely))
     windows = windows.drop("templated", "n_tokens", "width")
+    stock, n_stock = counted(index.table.groupBy("key").count().where(f"count > {STOCK_USES}"))
+    if n_stock:
+        entries = Lookup(stock).join(index.table, "left", spread_by=F.col("item"))
+        return _join_rare_first(materialize(windows), entries, rule)
     windows = windows if index.is_small else materialize(windows)
     return index.join(windows, "inner", spread_by=F.col("document"))
 
 
+def _join_rare_first(windows: DataFrame, entries: DataFrame, rule: LeakRule) -> DataFrame:
+    """Join to the items' `entries`, of which the stock phrases have a count.
+
+    An item's commonest phrases wait, as long as they cover too few tokens for an occurrence. So
+    every occurrence has one of the other windows, and those name the pairs that need the rest.
+    """
+    commonest_first = Window.partitionBy("item", "templated").orderBy(F.desc("count"), "item_place")
+    # Each window adds a token, so a frame of this many covers enough if any longer one does.
+    so_far = commonest_first.rowsBetween(-rule.enough_tokens, 0)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(_item_tokens()).over(so_far))))
+    waits = F.col("count").isNotNull() & ~rule.is_enough(covered, F.col("n_tokens"))
+    entries = materialize(entries.withColumn("waits", waits))
+
+    document, details = F.col("document"), entries.drop("key", "item", "count", "waits").columns
+    rare = Lookup(entries.where("NOT waits").select("key", "item", *details))
+    waiting = Lookup(entries.where("waits").select("item", "key", *details))
+    found = rare.join(windows, "inner", spread_by=document)
+    wanted = waiting.join(found.select("document", "item").distinct(), "inner", spread_by=document)
+    return found.unionByName(wanted.join(windows, ["key", "document"]))
+
+
 def _windows(widths: Iterable[int], choose: Chooser) -> Column:
     def start() -> Kernel:
         reader = TemplateReader()

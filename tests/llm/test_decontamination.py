@@ -2,6 +2,7 @@
 
 import random
 
+from districtlens.llm import decontamination
 from districtlens.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.llm.corpus import assert_same_rows, documents, odd_documents, prose
 from tests.support.tables import assert_rows
@@ -54,6 +55,21 @@ def test_passages_are_caught_anywhere_and_chance_overlaps_are_not(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), docs.where("doc_id > 2"))
 
 
+def test_stock_phrases_count_towards_a_leak_without_being_one(spark, monkeypatch, either_size):
+    dice = random.Random(12)
+    phrase, instruction = "which of the following is the best answer", prose(dice, 14).lower()
+    items = [f"{opening} {prose(dice, 20).lower()}" for opening in [phrase, instruction] * 20]
+    barely, not_quite = (" ".join(items[4].split()[:n_words]) for n_words in (13, 12))
+    texts = [items[0], barely, instruction, not_quite, *[f"{phrase} {prose(dice, 9)}"] * 30]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, *items)
+
+    leaks = find_leaks(docs, benchmark)
+    expected = [(0, 0, 28), (1, 4, 13), *((2, item, 14) for item in range(1, 40, 2))]
+    assert_rows(leaks.select("doc_id", "item_id", "matched_tokens"), expected)
+    monkeypatch.setattr(decontamination, "STOCK_USES", len(items))
+    assert_same_rows(leaks, find_leaks(docs, benchmark))
+
+
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
     docs = odd_documents(spark)
     is_leak = "coalesce(n_chars IN (1, 5), false)"
