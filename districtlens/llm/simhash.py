@@ -3,13 +3,12 @@
 Fingerprints are sorted by their number of set bits and cut into tiles. Two tiles are compared by
 exclusive-or and bit counts, unless their numbers of set bits differ by more than the radius.
 
-That is quadratic, so large inputs are first dealt into shards of bounded size, in several ways.
-Two fingerprints within the radius agree on some blocks of bits and meet in at least one shard.
-No link is lost, and the work grows in proportion to the input.
+That is quadratic, so large inputs are first dealt into the bounded groups of `shards`. Two
+fingerprints within the radius meet in at least one of them, so no link is lost.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, count, repeat
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -22,6 +21,7 @@ from xxhash import xxh64_intdigest
 from districtlens.execution import broadcast_if_small, counted, materialize, measured
 from districtlens.llm.components import smallest_reachable
 from districtlens.llm.frames import document_key, without_documents
+from districtlens.llm.shards import meeting_groups
 from districtlens.llm.text import map_texts
 from districtlens.operators.fields import unused_name
 from districtlens.operators.lookup import Lookup
@@ -30,8 +30,6 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
 
-# The fingerprints of a usual shard. One with over twice as many is split into parts of that size.
-SHARD_ROWS = 2048
 TILE_ROWS = 192
 
 
@@ -101,7 +99,7 @@ def _with_leaders(docs: DataFrame, radius: int, shingle_words: int) -> DataFrame
     nodes, n_nodes = counted(
         rows.groupBy("fingerprint").agg(F.min("document").alias("node"), F.count("*").alias("n"))
     )
-    shards = _dealt(nodes.drop("n"), n_nodes, radius).groupBy("shard", "parts")
+    shards = meeting_groups(nodes.drop("n"), n_nodes, radius)
     schema = nodes.select("node", F.col("node").alias("parent")).schema
     parents = smallest_reachable(shards.applyInArrow(lambda shard: _forest(shard, radius), schema))
 
@@ -112,39 +110,6 @@ def _with_leaders(docs: DataFrame, radius: int, shingle_words: int) -> DataFrame
     return rows.withColumn("leader", F.coalesce("leader", "document"))
 
 
-def block_masks(n_shards: int, radius: int) -> list[int]:
-    """Sets of bits such that fingerprints within the radius agree on all bits of at least one.
-
-    Of radius + k blocks, k are free of differences (Manku et al. 2007). k is the smallest number
-    that leaves enough bits to tell the shards apart.
-    """
-    needed = min(n_shards.bit_length() + 2, 32) if n_shards > 1 else 0
-    k = next(k for k in count() if 64 * k >= needed * max(radius + k, 1))
-    blocks = [sum(1 << bit for bit in range(n, 64, radius + k)) for n in range(radius + k)]
-    return [sum(chosen) for chosen in combinations(blocks, k)]
-
-
-def _dealt(nodes: DataFrame, n_nodes: int, radius: int) -> DataFrame:
-    """The nodes, repeated for each shard that they belong to.
-
-    A crowded shard is split into parts, and every two of its parts form a group of their own.
-    """
-    n_shards = max(1, ceil(n_nodes / SHARD_ROWS))
-    masks = np.array(block_masks(n_shards, radius), np.uint64).view(np.int64).tolist()
-    shards = [
-        F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(n_shards)) + n * n_shards
-        for n, mask in enumerate(masks)
-    ]
-    dealt = nodes.withColumn("shard", F.explode(F.array(*shards)))
-    sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).alias("n_parts"))
-    dealt = Lookup(sizes.where("n_parts > 1")).join(dealt, "left", F.col("fingerprint"))
-
-    own = F.pmod(F.xxhash64("fingerprint", "shard"), F.col("n_parts"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("n_parts") - 1), own)
-    pairs = F.transform(others, lambda n: F.least(own, n) * F.col("n_parts") + F.greatest(own, n))
-    return dealt.select("shard", "fingerprint", "node", F.explode_outer(pairs).alias("parts"))
-
-
 def _forest(shard: pa.Table, radius: int) -> pa.Table:
     """Link each node to the smallest that it reaches within the shard, however many pairs match."""
     nodes = shard["node"].combine_chunks()

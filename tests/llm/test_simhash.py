@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from districtlens import limits
-from districtlens.llm import simhash
+from districtlens.llm import shards, simhash
 from districtlens.llm.components import smallest_reachable
 from tests.llm.corpus import documents, odd_documents, prose, with_words
 from tests.support import brute_force as bf
@@ -28,7 +28,7 @@ def fingerprint(text):
 @pytest.fixture(params=["one shard", "crowded shards"])
 def either_sharding(request, monkeypatch):
     if request.param == "crowded shards":
-        monkeypatch.setattr(simhash, "SHARD_ROWS", 4)
+        monkeypatch.setattr(shards, "SHARD_ROWS", 4)
         monkeypatch.setattr(simhash, "TILE_ROWS", 3)
         monkeypatch.setattr(limits, "BROADCAST_ROWS", 2)
 
@@ -70,12 +70,39 @@ def test_skipped_tiles_hold_no_close_pair(monkeypatch):
 @pytest.mark.parametrize("radius", [0, 1, 3])
 @pytest.mark.parametrize("n_shards", [1, 100, 10**5, 10**7])
 def test_some_mask_avoids_any_differing_bits(n_shards, radius):
-    masks = simhash.block_masks(n_shards, radius)
+    masks = shards.block_masks(n_shards, radius)
     for places in combinations(range(64), radius):
         difference = sum(1 << place for place in places)
         assert any(not mask & difference for mask in masks)
 
 
+@pytest.mark.parametrize(("n_varying", "n_flipped"), [(64, 4), (20, 8)])
+def test_a_swarm_of_near_copies_is_divided_and_loses_no_link(
+    spark, monkeypatch, n_varying, n_flipped
+):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 8)
+    dice = random.Random(11)
+    # The first varying bits avoid one of the four blocks, which then tells no copies apart.
+    varying = sorted(range(64), key=lambda bit: bit % 4 == 0)[:n_varying]
+    flips = {sum(1 << bit for bit in dice.sample(varying, n_flipped)) for _ in range(3000)}
+    bits = np.array(sorted(flips), np.uint64) ^ np.uint64(dice.getrandbits(64))
+    rows = list(enumerate(bits.view(np.int64).tolist()))
+    nodes = spark.createDataFrame(rows, "node long, fingerprint long")
+    groups = shards.meeting_groups(nodes, len(rows), 3).agg(F.collect_list("node").alias("nodes"))
+
+    meetings = np.zeros((len(rows), len(rows)), np.int32)
+    for group in groups.collect():
+        meetings[np.ix_(group.nodes, group.nodes)] += 1
+        assert len(group.nodes) <= 8 * shards.SHARD_ROWS
+    close = np.bitwise_count(bits[:, None] ^ bits) <= 3
+    assert close.sum() > 2 * len(rows) and meetings[close].all()
+
+    monkeypatch.setattr(shards, "_with_half_the_work", lambda rows: rows.select("origin").limit(0))
+    undivided = shards.meeting_groups(nodes, len(rows), 3).count()
+    n_rows, n_comparisons = undivided.agg(F.sum("count"), F.sum(F.pow("count", 2))).first()
+    assert meetings.trace() < n_rows and meetings.sum() < n_comparisons / 2
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     order = random.Random(5).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in zip(order, order[1:])]
