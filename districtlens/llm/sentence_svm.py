@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from districtlens.llm.linear import fit_linear, squared_hinge_loss
+from districtlens.llm.respellings import respellings
 from districtlens.llm.string_kernel import LandmarkKernel
 from districtlens.llm.text import LINE_BREAK, SPACE, STOP, Words, WordSplitter
 
@@ -112,10 +113,10 @@ class SentenceScorer:
         """The words, and the first word and the margin of each sentence."""
         words = self._split(texts)
         gaps, scores = words.gaps(), self._word_scores(words)
-        places, spellings = _closed_up(words, gaps)
+        places, spellings = respellings(words, gaps)
         if spellings:
-            closed = self._split(spellings)
-            np.maximum.at(scores, places[closed.text], self._word_scores(closed))
+            respelled = self._split(spellings)
+            np.maximum.at(scores, places[respelled.text], self._word_scores(respelled))
 
         closes = ((gaps & LINE_BREAK) > 0) | ((gaps & (STOP | SPACE)) == STOP | SPACE)
         number = np.arange(len(words))
@@ -143,15 +144,3 @@ def _largest(margins: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
     """The indexes of each text's `count` largest margins, largest first. `text` is sorted."""
     rank = np.arange(len(text)) - np.searchsorted(text, text)
     return np.lexsort((-margins, text))[rank < count]
-
-
-def _closed_up(words: Words, gaps: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """Words that may have been pulled apart, as in "w.o.r.d", "wo*rd" or "w o r d".
-
-    Gives the first piece of each, and its pieces joined.
-    """
-    single = words.ends - words.starts == 1
-    linked = ((gaps & SPACE) == 0) | (single & np.roll(single, -1))
-    edges = np.flatnonzero(np.diff(linked & ((gaps & LINE_BREAK) == 0), prepend=False))
-    firsts, lasts = edges[::2], edges[1::2]
-    return firsts, ["".join(words.spelled(a, b + 1)) for a, b in zip(firsts, lasts)]

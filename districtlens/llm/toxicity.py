@@ -34,6 +34,8 @@ _SKETCH_SIZE = 8
 _TELLING = 10.0
 # How much disguised insults weigh in the calibration, beside the toxic texts.
 _DISGUISED_SHARE = 0.1
+# A letter that hardly any word has, and that no other reading of a word takes out again.
+_STRAY = "ǂ"
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,7 @@ def _with_insertions(words: Iterable[str]) -> list[str]:
     """The longer words with a stray character in them, which must not acquit them."""
     random = Random(0)
     places = ((word, random.randrange(1, len(word))) for word in words if len(word) >= 4)
-    return [f"{word[:place]}0{word[place:]}" for word, place in places]
+    return [f"{word[:place]}{_STRAY}{word[place:]}" for word, place in places]
 
 
 def _calibrated(

@@ -80,6 +80,23 @@ def test_disguised_insults_are_recognised(spark, model):
     assert predictions(spark, model, [f"Kalo {word} misa." for word in disguises]) == [1] * 6
 
 
+@pytest.mark.parametrize(
+    "disguise",
+    [
+        lambda word: word[:2] + word[2] * 6 + word[3:],
+        lambda word: "".join(2 * letter for letter in word),
+        lambda word: "x".join(word).upper(),
+        lambda word: "".join(f"{letter}{n}" for n, letter in enumerate(word)),
+        lambda word: word.replace("i", "1").replace("e", "3").replace("s", "5"),
+    ],
+    ids=["stretched", "doubled", "filled", "numbered", "lookalikes"],
+)
+def test_padding_neither_hides_an_insult_nor_makes_one(spark, model, disguise):
+    harmless = prose(random.Random(13), 40).lower().replace(".", "").split()
+    texts = [f"Kalo {disguise(word)} misa." for word in INSULTS + harmless]
+    assert predictions(spark, model, texts) == [1] * len(INSULTS) + [0] * len(harmless)
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model, copied):
     long = prose(random.Random(9), 30_000)
     texts = [long, f"{long} Nitwit!", long.replace(".", "") + " nitwit", copied]
