@@ -88,6 +88,18 @@ def test_read_shapefiles(spark, tables, out):
     assert_rows(quarantine, [item for item in statuses.items() if item[1] != "ok"])
 
 
+def assert_delivered_fields(web_map, deliveries):
+    records = [record for delivery in deliveries for record in records_of(delivery)]
+    for shown, (key, cells, _) in zip(web_map.properties, records, strict=True):
+        assert (shown["file_id"], shown["record_no"]) == key[:2]
+        for name, cell in cells.items():
+            if isinstance(shown[name], (int, float)):
+                assert shown[name] == float(cell)
+            else:
+                assert (shown[name] or "") == (cell or "")
+        assert not isinstance(shown.get("DISTRICT"), str)
+
+
 def test_archived_plan_maps(spark, tables, out):
     result, expected = boundary_maps.archived_plan_maps(spark, tables.path, out), []
     deliveries = tables.rows("plan_files")
@@ -102,7 +114,7 @@ def test_archived_plan_maps(spark, tables, out):
             n_points, west, _, _, north = want.footprint(record.geom, kept, convert)
             expected.append((*record.key, n_points, west, north))
         if records:
-            assert len(WebMap(f"{out}/maps/{state}/plan_{year}.topojson").shapes) == len(records)
+            assert_delivered_fields(WebMap(f"{out}/maps/{state}/plan_{year}.topojson"), sets)
             assert len(read_shapefile(f"{out}/shapefiles/{state}/plan_{year}")) == len(records)
     assert_rows(result, expected)
     assert Output(spark, out).table("quarantine").read().count() == len(deliveries) - len(accepted)
