@@ -58,15 +58,21 @@ def counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def carried_over(df: DataFrame, count_where: str = "true") -> tuple[DataFrame, int]:
-    """Store the state of a loop for its next pass, and count the rows that meet a condition.
+    """Store the state of a loop for its next pass, and count the rows that meet a condition."""
+    stored, metrics = tabled(df, rows=F.expr(f"count_if({count_where})"))
+    return stored, metrics["rows"]
+
+
+def tabled(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `measured`, but into a table, whose true size Spark knows when it plans later joins.
 
     A checkpoint would inherit the estimated size of its plan. Every join multiplies that estimate,
-    and after twenty passes the number alone takes minutes to work out. A table has its true size.
+    and after twenty passes of a loop the number alone takes minutes to work out.
     """
     spark, observation = df.sparkSession, Observation()
     path = join(shared_folder(spark), f"state-{uuid.uuid4().hex}")
-    df.observe(observation, F.expr(f"count_if({count_where}) AS rows")).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
+    df.observe(observation, *named(metrics)).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observation.get
 
 
 def fits_broadcast(

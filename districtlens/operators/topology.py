@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import counted, materialize
+from districtlens import limits
+from districtlens.execution import materialize, measured, tabled
 from districtlens.functions.crs import crs_of, with_shape
 from districtlens.functions.geometry import (
     GEOM,
@@ -39,6 +40,7 @@ class Topology:
 
     `max_arcs` is an upper bound on the number of arcs and of references, for size checks. Keys
     start with their most varied column, as Spark sorts fastest when the first column decides.
+    `is_small` says that the references were counted to have at most TOPOLOGY_POINTS points.
     """
 
     features: DataFrame
@@ -48,19 +50,27 @@ class Topology:
     key: list[str]
     crs: str
     max_arcs: int
+    is_small: bool = False
 
     @property
     def arc_key(self) -> list[str]:
         """The columns that identify an arc."""
         return ["arc_id", *self.by]
 
-    def uses(self) -> DataFrame:
-        """The references with the points of their arcs."""
-        return self.refs.join(self.arcs.select(*self.arc_key, "points"), self.arc_key)
+    def uses(self, arcs: DataFrame | None = None) -> DataFrame:
+        """The references with the points of their arcs, or with the columns of other `arcs`."""
+        arcs = self.arcs.select(*self.arc_key, "points") if arcs is None else arcs
+        return self.refs.join(arcs.hint("shuffle_hash") if self.is_small else arcs, self.arc_key)
+
+    def together(self, rows: DataFrame) -> DataFrame:
+        """Rows of a small topology as one partition, which is grouped and joined unshuffled."""
+        return rows.coalesce(1) if self.is_small else rows
 
     def materialized(self) -> "Topology":
         """The same topology with its arcs computed once, for writing it in several forms."""
-        return replace(self, arcs=materialize(self.arcs))
+        if not self.is_small:
+            return replace(self, arcs=materialize(self.arcs))
+        return replace(self, arcs=self.together(tabled(self.arcs, rows=F.count("*"))[0]))
 
 
 def build_topology(layer: DataFrame, by: Sequence[str], ids: Sequence[str] = ("fid",)) -> Topology:
@@ -119,6 +129,8 @@ def subset_topology(
     key = _merged(topology.key, by)
     ring_key = [*key, *RING]
     uses = materialize(topology.uses().join(features.select(*key), topology.key))
+    # Only a condition is sure to repeat no feature.
+    uses = topology.together(uses) if isinstance(chosen, Column) else uses
 
     point_key = ["x", "y", *by]
     junctions = (
@@ -151,7 +163,7 @@ def assemble_polygons(topology: Topology, keep_collapsed: bool = False) -> DataF
     Rings that simplification left with fewer than three distinct points are dropped, and a dropped
     shell takes its holes along, unless `keep_collapsed` is set.
     """
-    nested = nest_uses(topology.uses(), topology.key, F.expr(POINTS_ALONG_RING), GEOM)
+    nested = nest_uses(topology, topology.uses(), F.expr(POINTS_ALONG_RING), GEOM)
     joined_up = f"transform({GEOM}, rings -> transform(rings, arcs -> flatten(arcs)))"
     layer = topology.features.join(nested, topology.key, "left")
     layer = with_shape(layer, without_repeats(joined_up), topology.crs)
@@ -160,11 +172,12 @@ def assemble_polygons(topology: Topology, keep_collapsed: bool = False) -> DataF
     return layer.select(*(f"`{name}`" for name in topology.features.columns), GEOM)
 
 
-def nest_uses(uses: DataFrame, key: Sequence[str], item: Column, name: str) -> DataFrame:
+def nest_uses(topology: Topology, uses: DataFrame, item: Column, name: str) -> DataFrame:
     """Collect one `item` per reference into column `name`: per feature, polygons of rings."""
     # Grouping by feature first lets all three levels be built after a single shuffle.
-    levels = [*RING, "seq"]
-    nested = uses.select(*key, *levels, item.alias(name)).repartition(*key)
+    key, levels = topology.key, [*RING, "seq"]
+    nested = uses.select(*key, *levels, item.alias(name))
+    nested = topology.together(nested) if topology.is_small else nested.repartition(*key)
     while levels:
         in_order = f"sort_array(collect_list(struct({levels.pop()}, {name}))).{name} AS {name}"
         nested = nested.groupBy(*key, *levels).agg(F.expr(in_order))
@@ -214,8 +227,11 @@ def _cut_rings(rings: DataFrame, ring_key: Sequence[str]) -> DataFrame:
 def _from_uses(
     uses: DataFrame, features: DataFrame, by: list[str], key: list[str], crs: str
 ) -> Topology:
-    uses, n_uses = counted(uses)
-    return Topology(features, distinct_arcs(uses, by), uses.drop("points"), by, key, crs, n_uses)
+    uses, found = tabled(uses, rows=F.count("*"), points=F.expr("coalesce(sum(size(points)), 0)"))
+    is_small = found["points"] <= limits.TOPOLOGY_POINTS
+    uses = uses.coalesce(1) if is_small else uses
+    arcs, refs = distinct_arcs(uses, by), uses.drop("points")
+    return Topology(features, arcs, refs, by, key, crs, found["rows"], is_small)
 
 
 def _merged(first: Sequence[str], second: Sequence[str]) -> list[str]:
