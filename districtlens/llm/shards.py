@@ -77,9 +77,9 @@ def _dealt_again(swarms: DataFrame, radius: int) -> DataFrame:
     blocks = swarms.groupBy("shard", "size").agg(ones.alias("ones")).selectExpr("shard", masks)
     rows = Lookup(blocks).join(swarms, "inner", spread_by=F.col("fingerprint"))
     bucket = f"pmod(xxhash64(shard, fingerprint & mask), ceil(size / {SHARD_ROWS}))"
-    return rows.withColumn("mask", F.explode("masks")).selectExpr(
-        "shard AS origin", "size", f"xxhash64(shard, mask, {bucket}) AS shard", "fingerprint", "node"
-    )
+    rows = rows.withColumn("mask", F.explode("masks"))
+    shard = f"xxhash64(shard, mask, {bucket}) AS shard"
+    return rows.selectExpr("shard AS origin", "size", shard, "fingerprint", "node")
 
 
 def _with_half_the_work(again: DataFrame) -> DataFrame:
