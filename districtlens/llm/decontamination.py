@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from districtlens.execution import counted, materialize
+from districtlens.llm.alignment import aligned
 from districtlens.llm.frames import document_key, without_documents
 from districtlens.llm.templates import NAME, WINDOWS_TYPE, Chooser, TemplateReader
 from districtlens.llm.text import Kernel, map_texts
@@ -85,13 +86,12 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataF
     by_shift = Window.partitionBy(*pair).orderBy("shift")
     apart = F.col("shift") - F.lag("shift").over(by_shift) > rule.window
     runs = runs.repartition("document", "item").withColumn("apart", apart)
-    runs = runs.withColumn("occurrence", F.count_if("apart").over(by_shift))
-    occurrences = runs.groupBy(*pair, "occurrence").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.size(_union(F.col("covered"))).alias("matched_tokens"),
-        _union(F.col("bindings")).alias("bindings"),
-    )
+    runs = runs.withColumn("stretch", F.count_if("apart").over(by_shift))
+    run = F.struct("shift", "start", "end", "covered", "bindings")
+    stretches = runs.groupBy(*pair, "stretch").agg(F.collect_list(run).alias("runs"))
+    at_most = F.size(F.array_distinct(F.flatten("runs.covered")))
+    stretches = stretches.where(rule.is_enough(at_most, F.col("n_tokens")))
+    occurrences = stretches.select(*pair, F.inline_outer(aligned(F.col("runs"), rule.window)))
     judged = occurrences.withColumns(
         {
             "coverage": F.col("matched_tokens") / F.col("n_tokens"),

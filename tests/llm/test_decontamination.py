@@ -34,6 +34,34 @@ def test_a_question_is_caught_with_other_values_only_if_they_are_consistent(spar
     assert_rows(lenient.select("coverage", "consistency"), [(1.0, 1 - 3 / 11)])
 
 
+def test_parallel_clauses_are_bound_to_their_own_copies(spark):
+    question = "{} has {} apples, {} has {} apples, {} has {} apples. "
+    question += "How many apples do they have in all?"
+    texts = [
+        question.format("Ann", 4, "Bob", 6, "Sam", 9),
+        question.format("Eve", 4, "Tom", 6, "Uma", 9),
+        question.format("Eve", 4, "Eve", 6, "Eve", 9),
+    ]
+    benchmark = benchmark_of(spark, question.format("Ann", 3, "Bob", 5, "Sam", 7))
+    leaks = find_leaks(documents(spark, texts), benchmark).drop("item_id")
+    end = len(texts[0]) - 1
+    assert_rows(leaks, [(0, 0, end, 20, 1.0, 3, 1.0), (1, 0, end, 20, 1.0, 6, 1.0)])
+
+
+def test_parallel_clauses_count_once_despite_insertions_and_neighbouring_copies(spark):
+    def question(names, first):
+        clauses = [f"{name} has {n} apples," for n, name in enumerate(names, first)]
+        return [*clauses, f"so do {names[0]} and {names[1]} have most?"]
+
+    item = question(["Ann", "Bob", "Sam", "Kim", "Joe", "Liz"], 1)
+    copy = question(["Eve", "Tom", "Uma", "Ida", "Max", "Ned"], 11)
+    texts = [[*copy[:n], "and", *copy[n:]] for n in (2, 4)]
+    texts += [question(["Eve"] * 6, 21) + copy, copy[:3]]
+    docs, benchmark = documents(spark, [*map(" ".join, texts)]), benchmark_of(spark, " ".join(item))
+    leaks = find_leaks(docs, benchmark).select("doc_id", "coverage", "consistency")
+    assert_rows(leaks, [(n, 1.0, 1.0) for n in range(3)])
+
+
 def test_passages_are_caught_anywhere_and_chance_overlaps_are_not(spark):
     dice = random.Random(4)
     items = [prose(dice, 40), prose(dice, 16), "what is the airspeed", "too short", "", None]
