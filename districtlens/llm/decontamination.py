@@ -6,7 +6,7 @@ consistently: what was one value must still be one value, and different people s
 
 Only the few windows that pass a Bloom filter of the benchmark leave the task that read the text.
 A stock phrase, too short to make an occurrence, is not joined to all the items that share it, but
-only to those of which the document has another window too.
+only to those of which the document has another window too. So is a window of placeholders alone.
 """
 
 from collections.abc import Iterable
@@ -46,6 +46,10 @@ class LeakRule:
         long_enough = matched_tokens >= self.enough_tokens
         return long_enough | (matched_tokens / n_tokens >= self.enough_share)
 
+    def is_telling(self, matched_words: Column, coverage: Column) -> Column:
+        """Part of an item needs a third of a window in words, or any list of numbers would do."""
+        return (3 * matched_words >= self.window) | (coverage == 1)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each item (item_id, text) in it, with its best occurrence.
@@ -100,13 +104,19 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataF
         }
     )
     enough = rule.is_enough(F.col("matched_tokens"), F.col("n_tokens"))
-    return judged.where(enough & (F.col("consistency") >= rule.consistency))
+    telling = rule.is_telling(F.col("matched_tokens") - F.size("bindings"), F.col("coverage"))
+    return judged.where(enough & telling & (F.col("consistency") >= rule.consistency))
 
 
 def _item_tokens() -> Column:
     return F.expr("sequence(item_place, item_place + width - 1)")
 
 
+def _is_bare() -> Column:
+    """Whether an item's window has only placeholders."""
+    return F.size("item_slots") == F.col("width")
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -126,22 +136,22 @@ def _consistency(bindings: Column) -> Column:
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The windows of documents joined to like windows of items, wherever an item may occur."""
 
-    def telling(width: int, _: np.ndarray, n_slots: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-        """Windows as wide as their item allows, and not nearly all placeholders."""
-        widest = np.minimum(n_tokens, rule.window) == width
-        return np.flatnonzero(widest & (3 * n_slots <= 2 * width))
+    def widest(width: int, _: np.ndarray, __: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+        """Windows as wide as their item allows."""
+        return np.flatnonzero(np.minimum(n_tokens, rule.window) == width)
 
     item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
     possible = range(min(rule.shortest_item, rule.window), rule.window + 1)
-    items = benchmark.select("item_id", "text").distinct().select(item, _windows(possible, telling))
+    items = benchmark.select("item_id", "text").distinct().select(item, _windows(possible, widest))
     own = F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
     index = Lookup(items.select("key", "item", "templated", "n_tokens", "width", *own))
-    widths = dict(index.table.groupBy("width").count().collect())
+    sizes = index.table.groupBy("width").agg(F.count("*"), F.count_if(_is_bare())).collect()
+    widths = {width: n_windows for width, n_windows, _ in sizes}
     likely = _bloom_filter(index.table, sum(widths.values()))
     windows = docs.select(document_key().alias("document"), _windows(widths or possible, likely))
     windows = windows.drop("templated", "n_tokens", "width")
     stock, n_stock = counted(index.table.groupBy("key").count().where(f"count > {STOCK_USES}"))
-    if n_stock:
+    if n_stock or any(n_bare for *_, n_bare in sizes):
         entries = Lookup(stock).join(index.table, "left", spread_by=F.col("item"))
         return _join_rare_first(materialize(windows), entries, rule)
     windows = windows if index.is_small else materialize(windows)
@@ -151,14 +161,18 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
 def _join_rare_first(windows: DataFrame, entries: DataFrame, rule: LeakRule) -> DataFrame:
     """Join to the items' `entries`, of which the stock phrases have a count.
 
-    An item's commonest phrases wait, as long as they cover too few tokens for an occurrence. So
-    every occurrence has one of the other windows, and those name the pairs that need the rest.
+    An item's bare windows wait, and so do its commonest phrases, as long as together they cover too
+    few tokens for an occurrence. So every occurrence has one of the other windows, and those name
+    the pairs that need the rest. A wordless item occurs only whole, so its first window will do.
     """
-    commonest_first = Window.partitionBy("item", "templated").orderBy(F.desc("count"), "item_place")
+    reading = Window.partitionBy("item", "templated")
+    commonest_first = reading.orderBy(_is_bare().desc(), F.desc("count"), "item_place")
     # Each window adds a token, so a frame of this many covers enough if any longer one does.
     so_far = commonest_first.rowsBetween(-rule.enough_tokens, 0)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list(_item_tokens()).over(so_far))))
     waits = F.col("count").isNotNull() & ~rule.is_enough(covered, F.col("n_tokens"))
+    opens_wordless = F.bool_and(_is_bare()).over(reading) & (F.col("item_place") == 0)
+    waits = F.when(_is_bare(), ~opens_wordless).otherwise(waits)
     entries = materialize(entries.withColumn("waits", waits))
 
     document, details = F.col("document"), entries.drop("key", "item", "count", "waits").columns

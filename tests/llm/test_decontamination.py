@@ -62,6 +62,32 @@ def test_parallel_clauses_count_once_despite_insertions_and_neighbouring_copies(
     assert_rows(leaks, [(n, 1.0, 1.0) for n in range(3)])
 
 
+def test_questions_of_mostly_placeholders_are_caught_and_mere_lists_are_not(spark, either_size):
+    def listed(numbers):
+        return ", ".join(map(str, numbers))
+
+    items = [
+        "Tom ran 5 miles, Ann 3 miles and Bob 8 miles. Who ran farthest?",
+        "What is the mean of 3, 7, 9, 12, 15, 20, 22, 31?",
+        "Tom: 5 miles, Ann: 3 miles, Bob: 8 miles?",
+        "3 feet 2 inches in meters?",
+        f"What is the largest of {listed(range(30))}?",
+    ]
+    copies = [
+        "Eve ran 2 km, Sam 9 km and Uma 4 km. Who ran farthest?",
+        "What is the mean of 4, 8, 10, 13, 16, 21, 25, 40?",
+        "Eve: 2 km, Sam: 9 km, Uma: 4 km?",
+        "7 pounds 9 ounces in grams?",
+        f"What is the largest of {listed(range(50, 80))}?",
+    ]
+    table = listed(range(100, 400))
+    others = [table, f"What is the largest of 2 towns? {prose(random.Random(5), 60)} {table}"]
+    docs, benchmark = documents(spark, copies + others), benchmark_of(spark, *items)
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "coverage", "consistency")
+    assert_rows(leaks, [(n, n, 1.0, 1.0) for n in range(5)])
+    assert_same_rows(drop_contaminated(docs, benchmark), docs.where("doc_id >= 5"))
+
+
 def test_passages_are_caught_anywhere_and_chance_overlaps_are_not(spark):
     dice = random.Random(4)
     items = [prose(dice, 40), prose(dice, 16), "what is the airspeed", "too short", "", None]
