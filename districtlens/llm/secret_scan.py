@@ -5,17 +5,20 @@ for a short string, as words pass too. So a survey of the corpus learns how ordi
 one character with another, and how often such text of each encoding and length would do as well.
 Within each encoding and length, the procedure of Benjamini and Hochberg (1995) then sets the bar
 so that the expected share of ordinary strings among the discoveries stays below a given rate.
+The rarer keys are among the candidates, the smaller the p-values that this takes, so the number of
+simulated strings grows with the number of candidates.
 """
 
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -35,7 +38,12 @@ REJECTED = 40
 # For an encoding and a class of lengths, the most doubt that a discovery may have.
 Bars = Mapping[tuple[str, int], int]
 
-_SIMULATED_STRINGS = 20_000
+# Ordinary strings are simulated in blocks of this many, each block from a seed of its own.
+_BLOCK_STRINGS = 20_000
+_TASK_BLOCKS = 100
+
+# A share is resolved once it amounts to so many of the simulated strings: to about a tenth.
+_RESOLVED_STRINGS = 100
 
 # Patterns over ASCII bytes; the first is applied to lower case.
 _ASSIGNMENT = re.compile(
@@ -64,12 +72,9 @@ def calibrate(docs: DataFrame, false_discovery_rate: float = 0.02) -> Bars:
 
     bars = {}
     for (encoding, length), observed in doubts.items():
-        ordinary = _doubt(_ordinary_strings(pairs.reshape(128, 128), encoding, length), encoding)
-        as_good = np.cumsum(np.bincount(ordinary, minlength=REJECTED + 1))
-        p_values = (1 + as_good) / (1 + _SIMULATED_STRINGS)
-        passing = p_values <= false_discovery_rate * np.cumsum(observed) / observed.sum()
-        if passing[:REJECTED].any():
-            bars[encoding, length] = int(np.flatnonzero(passing[:REJECTED])[-1])
+        simulate = partial(_simulate, docs.sparkSession, pairs.reshape(128, 128), encoding, length)
+        if (bar := _bar(observed, false_discovery_rate, simulate)) >= 0:
+            bars[encoding, length] = bar
     return bars
 
 
@@ -163,7 +168,54 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _ordinary_strings(pairs: np.ndarray, encoding: str, length: int) -> np.ndarray:
+def _bar(observed: np.ndarray, rate: float, simulate: Callable[[range], np.ndarray]) -> int:
+    """The most doubt that passes, or -1, given the number of candidates with each doubt.
+
+    The simulation grows until it resolves every comparison on which a candidate depends, or until
+    its smallest p-value would let even a single key among all the candidates pass.
+    """
+    allowed = rate * np.cumsum(observed)[:REJECTED] / observed.sum()
+    levels = np.flatnonzero(observed[:REJECTED] * allowed)
+    as_good, blocks = np.zeros(REJECTED), range(1)
+    while blocks:
+        as_good += np.cumsum(simulate(blocks))[:REJECTED]
+        n_strings = blocks.stop * _BLOCK_STRINGS
+        p_values = (1 + as_good) / (1 + n_strings)
+        bar = np.flatnonzero(p_values <= allowed).max(initial=-1)
+        # Candidates with less doubt pass along with the most doubtful one that does.
+        deciding = levels[levels >= levels[levels <= bar].max(initial=0)]
+        if not len(deciding):
+            break
+        finest = np.maximum(p_values, allowed)[deciding].min()
+        needed = min(_RESOLVED_STRINGS / finest, observed.sum() / rate)
+        blocks = range(blocks.stop, ceil(needed / _BLOCK_STRINGS))
+    return int(bar)
+
+
+def _simulate(
+    spark: SparkSession, pairs: np.ndarray, encoding: str, length: int, blocks: range
+) -> np.ndarray:
+    """How many ordinary strings of some blocks have each doubt. Tasks share out several blocks."""
+
+    def tally(block: int) -> np.ndarray:
+        doubts = _doubt(_ordinary_strings(pairs, encoding, length, block), encoding)
+        return np.bincount(doubts, minlength=REJECTED + 1)
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for times in map(tally, batch[0].to_pylist()):
+                yield pa.record_batch({"doubt": np.arange(REJECTED + 1), "times": times})
+
+    if len(blocks) == 1:
+        return tally(blocks.start)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(len(blocks), cores), len(blocks) // _TASK_BLOCKS)
+    seeds = spark.range(blocks.start, blocks.stop, numPartitions=tasks)
+    totals = seeds.mapInArrow(tallies, "doubt long, times long").groupBy("doubt").sum("times")
+    return np.array([times for _, times in sorted(totals.collect())])
+
+
+def _ordinary_strings(pairs: np.ndarray, encoding: str, length: int, seed: int) -> np.ndarray:
     """Strings over an alphabet in which characters follow each other as they do in the corpus."""
     alphabet = ALPHABETS[encoding]
     # An alphabet of one case takes in the letters of both.
@@ -173,14 +225,14 @@ def _ordinary_strings(pairs: np.ndarray, encoding: str, length: int) -> np.ndarr
     overall = member @ pairs.sum(axis=1) + 1e-3
     counts += overall / overall.sum()
 
-    size, random = len(alphabet), np.random.default_rng(0)
+    size, random = len(alphabet), np.random.default_rng(seed)
     # Row k holds the cumulative chances of what follows symbol k, plus k: one search serves all.
     chances = counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)
     ladder = (chances + np.arange(size)[:, None]).ravel()
-    strings = np.empty((_SIMULATED_STRINGS, length), np.uint8)
-    symbol = random.choice(size, _SIMULATED_STRINGS, p=overall / overall.sum())
+    strings = np.empty((_BLOCK_STRINGS, length), np.uint8)
+    symbol = random.choice(size, _BLOCK_STRINGS, p=overall / overall.sum())
     for place in range(length):
         strings[:, place] = symbol
-        rung = np.searchsorted(ladder, symbol + random.random(_SIMULATED_STRINGS))
+        rung = np.searchsorted(ladder, symbol + random.random(_BLOCK_STRINGS))
         symbol = np.clip(rung - symbol * size, 0, size - 1)
     return strings

@@ -81,6 +81,17 @@ def test_keys_without_a_cue_are_found_and_long_words_are_not(spark):
     assert len(discovered & set(words)) <= 0.05 * len(discovered)
 
 
+def test_a_few_keys_are_found_among_very_many_slugs(spark):
+    dice = random.Random(2)
+    keys = [random_key(dice, "base64url", 63) + "_" for _ in range(5)]
+    slugs = [f"{re.sub(r'\W+', '-', prose(dice, 16))}{n}" for n in range(100_000)]
+    texts = [" ".join([prose(dice, 60), *slugs[n::200]]) for n in range(200)]
+    bars = calibrate(documents(spark, texts + keys))
+
+    assert [find_secrets(key, bars) for key in keys] == [[("random", 0, 64)]] * 5
+    assert find_secrets(texts[0], bars) == []
+
+
 def test_the_report_counts_digests_and_lists_spans(spark):
     text = "😀 token: " + "ab12" * 6 + " AKIA" + "Q" * 16 + " secret=abc"
     report = span_report(
