@@ -13,9 +13,6 @@ FILE_ROWS = 100_000
 # Bare numbers that a task may sort as one array.
 TASK_VALUES = 2_000_000
 
-# Points of a whole topology up to which one task works on it faster than shuffles would share it.
-TOPOLOGY_POINTS = 200_000
-
 # Points of either layer that a task of a spatial join compares at once.
 JOIN_POINTS = 200_000
 

@@ -45,7 +45,6 @@ def with_cutoffs(topology: Topology, shares: Sequence[float]) -> Topology:
         key_bytes=varying_bytes(topology.arcs, *topology.by),
         n_weights=F.expr("coalesce(sum(size(weights)), 0)"),
     )
-    arcs = topology.together(arcs)
     cutoffs = (
         share_cutoffs(arcs, topology.by, "weights", shares, found["n_weights"])
         .groupBy(*topology.by)
@@ -75,7 +74,6 @@ def simplify_to_levels(topology: Topology, shares: Sequence[float]) -> Topology:
         by=[*weighed.by, "keep"],
         key=[*weighed.key, "keep"],
         max_arcs=weighed.max_arcs * len(shares),
-        is_small=False,
     )
     return _thinned(levels, F.col("keep"))
 

@@ -55,7 +55,6 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(limits, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(limits, "TASK_ROWS", 60)
     monkeypatch.setattr(limits, "TASK_VALUES", 10)
-    monkeypatch.setattr(limits, "TOPOLOGY_POINTS", 0)
     monkeypatch.setattr(limits, "JOIN_POINTS", 400)
     monkeypatch.setattr(limits, "SHAPEFILE_BLOCK_BYTES", 500)
 

@@ -5,7 +5,9 @@ from itertools import pairwise
 
 import pytest
 
+from districtlens.operators.topology import build_topology
 from districtlens.plans import arcs, simplification
+from districtlens.sources.catalog import load_table
 from districtlens.sources.stored import Output
 from districtlens.sources.topology_tables import load_topology
 from tests.support import brute_force as bf
@@ -33,6 +35,12 @@ def test_build_arcs(spark, tables, out):
     assert stored.uses().count() == sum(row[-1] for row in expected)
 
 
+def test_a_small_topology_is_shared_out_by_arc(spark, tables, capsys):
+    build_topology(load_table(spark, tables.path, "county_shapes"), ["statefp"]).arcs.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(arc_id" in plan and "Coalesce 1" not in plan
+
+
 def test_ring_arc_refs(spark, tables):
     expected = []
     for districts in plans(tables).values():

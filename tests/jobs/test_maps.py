@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from districtlens import limits
 from districtlens.plans import boundary_maps, election_maps, publishing, tract_maps
 from districtlens.sources.stored import MissingOutputError, Output
 from tests.support import brute_force as bf
@@ -182,15 +181,17 @@ def test_all_race_maps(spark, tables, out, either_size):
     assert_rows(result, expected)
 
 
-def test_a_map_is_the_same_with_and_without_shuffles(spark, tables, tmp_path, monkeypatch):
+def test_a_map_is_the_same_with_and_without_merged_partitions(spark, tables, tmp_path, request):
     def extracted(folder):
         rows = boundary_maps.county_extract(spark, tables.path, str(folder)).collect()
         maps = {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.topojson")}
         return sorted(rows), maps
 
-    rows, maps = extracted(tmp_path / "unshuffled")
-    monkeypatch.setattr(limits, "TOPOLOGY_POINTS", 0)
-    assert maps and extracted(tmp_path / "shuffled") == (rows, maps)
+    rows, maps = extracted(tmp_path / "merged")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    request.addfinalizer(lambda: spark.conf.unset(merging))
+    spark.conf.set(merging, "false")
+    assert maps and extracted(tmp_path / "apart") == (rows, maps)
 
 
 def test_publish_all_maps(spark, tables, out):
