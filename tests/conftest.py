@@ -49,6 +49,20 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Make small inputs take the paths that are meant for large ones."""
