@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from districtlens.operators.lookup import with_possible_match
+
 COUNT = ["statefp", "election_year", "cntyvtd", "office", "candidate"]
 
 # What is known about a count. The first two columns order the decisions on it.
@@ -36,11 +38,15 @@ def first_counts(returns: DataFrame) -> DataFrame:
     )
 
 
-def merge_decisions(counts: DataFrame, decisions: DataFrame, touched: DataFrame) -> DataFrame:
+def merge_decisions(counts: DataFrame, decisions: DataFrame) -> DataFrame:
     """The counts after some decisions, in whatever order and however often those are merged.
 
-    `touched` has the decisions' `COUNT` columns. If it is broadcast, other counts are not shuffled.
+    Only counts that a decision may concern are shuffled. One that has none comes out unchanged.
     """
-    contested = counts.join(touched, COUNT, "left_semi")
+    key = [F.col(name).cast(counts.schema[name].dataType) for name in COUNT]
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COUNT))
+    digest = F.when(has_key, F.xxhash64(*key))
+    marked = with_possible_match(counts, "is_contested", digest, decisions.select(digest))
+    contested = marked.where("is_contested").drop("is_contested")
     settled = decisions_in_force(contested.unionByName(decisions.select(*COUNT, *DECISION)))
-    return counts.join(touched, COUNT, "left_anti").unionByName(settled)
+    return marked.where("NOT is_contested").drop("is_contested").unionByName(settled)

@@ -1,13 +1,41 @@
-"""Joins to a table that stand up to a key which holds most of the rows."""
+"""Lookups in a table of any size that stand up to a key which holds most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.execution import fits_broadcast, shuffle_partitions
+from districtlens import limits
+from districtlens.execution import fits_broadcast, materialize, shuffle_partitions
 from districtlens.operators.fields import unused_name
 
+# The words of a block of a Bloom filter, each with the bit that a digest sets in it.
+_FILTER_BITS = {
+    f"_word_{n}": f"shiftleft(1L, int(shiftright(xxhash64(_digest), {6 * n}) & 63))"
+    for n in range(6)
+}
+
+
+def with_possible_match(
+    rows: DataFrame, name: str, digest: Column, digests: DataFrame
+) -> DataFrame:
+    """Add column `name`, false only where the 64-bit `digest` is null or not among the `digests`.
+
+    The digests are broadcast as a Bloom filter of bounded size, so the rows are not shuffled. Some
+    are marked in vain, hardly any up to several million digests: marked rows need an exact check.
+    """
+    block = F.expr(f"pmod(_digest, {limits.BROADCAST_ROWS}) AS _block")
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _FILTER_BITS.items()]
+    blocks = materialize(digests.toDF("_digest").groupBy(block).agg(*words))
+    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _FILTER_BITS.items())
+    return (
+        rows.withColumn("_digest", digest)
+        .select("*", block)
+        .join(F.broadcast(blocks), "_block", "left")
+        .withColumn(name, F.expr(f"coalesce({all_set}, false)"))
+        .drop("_digest", "_block", *_FILTER_BITS)
+    )
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Column

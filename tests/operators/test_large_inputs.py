@@ -14,6 +14,7 @@ from districtlens.execution import broadcast_if_small, carried_over, fits_broadc
 from districtlens.operators.borders import feature_contacts
 from districtlens.operators.coloring import greedy_colors
 from districtlens.operators.graph import connected_components, hop_counts
+from districtlens.operators.lookup import with_possible_match
 from districtlens.operators.ranking import (
     number_rows,
     share_cutoffs,
@@ -169,3 +170,12 @@ def test_spatial_join_of_mixed_sizes_and_many_copies(spark, either_size):
     ]
     layers = layer_of(spark, left), layer_of(spark, right, id_column="other")
     assert_rows(spatial_join(*layers, areas=True), expected)
+
+
+def test_possible_matches_miss_no_row_and_add_few(spark, monkeypatch):
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", 100)
+    rows, digest = spark.range(100_000), F.xxhash64("id")
+    marked = with_possible_match(rows, "maybe", digest, rows.where("id < 2000").select(digest))
+    assert marked.columns == ["id", "maybe"] and marked.count() == 100_000
+    assert marked.where("maybe AND id < 2000").count() == 2000
+    assert marked.where("maybe AND id >= 2000").count() < 500

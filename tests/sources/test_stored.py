@@ -125,3 +125,22 @@ def test_rejected_lines_and_incomplete_files_are_reported(spark, world, output,
     population.read_survey_table(spark, world.path, out)
     rejected = output.table("quarantine").read().groupBy("file_name").count()
     assert_rows(rejected, [("survey_2010.csv", 2), ("survey_2012.csv", 2)])
+
+
+def test_many_amendments_do_not_shuffle_all_counts(
+    spark, world, request, configure, monkeypatch, capsys
+):
+    expected = as_tuples(loading.apply_amendments(spark, world.path))
+    replace = stored.StoredTable.replace
+
+    def explain_and_replace(table, rows, partitions):
+        rows.explain()
+        replace(table, rows, partitions)
+
+    request.getfixturevalue("tiny_limits")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(stored.StoredTable, "replace", explain_and_replace)
+    assert_rows(loading.apply_amendments(spark, world.path), expected)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
