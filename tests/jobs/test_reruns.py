@@ -1,5 +1,6 @@
 """Jobs that run twice into one folder, as seen by a reader who knows nothing of this library."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -82,3 +83,14 @@ def test_a_corrected_file_is_loaded_again(spark, world, tmp_path, out):
         os.utime(file, (seconds, seconds))
         loading.load_returns(spark.read.csv(str(file), SCHEMAS["election_returns"]), vtds, *targets)
         assert_rows(targets[0].read().select("votes"), [(votes,)])
+
+
+def test_returns_are_staged_compressed_and_replaced_by_a_smaller_load(spark, world, one_state, out):
+    loading.ingest_returns(spark, world.path, out)
+    staged = next(Path(out, "files").rglob("part-00000.csv.gz"))
+    surplus = staged.with_name("part-00099.csv.gz")
+    surplus.write_bytes(staged.read_bytes())
+    loaded = loading.ingest_returns(spark, one_state.path, out).collect()
+    assert sum(row.n_rows for row in loaded) == len(one_state.rows("election_returns"))
+    assert len(gzip.decompress(surplus.read_bytes()).splitlines()) == 1
+    assert not files_below(out, "*.csv")
