@@ -70,6 +70,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(limits, "TASK_ROWS", 60)
     monkeypatch.setattr(limits, "TASK_VALUES", 10)
     monkeypatch.setattr(limits, "JOIN_POINTS", 400)
+    monkeypatch.setattr(limits, "MAP_POINTS", 400)
     monkeypatch.setattr(limits, "SHAPEFILE_BLOCK_BYTES", 500)
 
 
