@@ -152,3 +152,14 @@ def test_an_older_decision_cannot_revive_a_voided_count(deliver, output):
     in_force = recounts.decisions_table(output).read().select("kind", "votes", "n_decisions")
     assert_rows(in_force, [("void", None, 2)])
     assert_rows(output.table("quarantine").read(), [decision(3, "set", None)])
+
+
+def test_a_batch_writes_one_file_to_each_partition(spark, deliver, output, out):
+    features = spark.range(40).selectExpr("id AS fid", "'0001' AS statefp", "string(id) AS cntyvtd")
+    deliver(
+        lambda stream, into: live_map.follow_map(stream, features, into),
+        *(report("D", 1, 0, "Governor", str(n)) for n in range(40)),
+    )
+    table = live_map.properties_table(output)
+    assert table.read().count() == 40
+    assert len(files_below(f"{out}/properties", "*.parquet")) == len(table.folders())
