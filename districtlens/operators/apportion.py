@@ -1,11 +1,13 @@
 """Sharing out whole numbers by the method of largest remainders."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from districtlens import limits
+from districtlens.execution import spread
 from districtlens.operators.ranking import number_rows, with_group_totals
 
 
@@ -16,15 +18,21 @@ def apportion(
     size: str,
     tiebreak: str,
     largest_group: int,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Replace each group's `totals` by its members' shares: whole numbers that add up to them.
 
     Quotas follow `size`, and are equal in a group without any. Each member gets its quota rounded
     down. What is left goes, one each, to the largest remainders, and among equal ones to the
     smallest `tiebreak`. The arithmetic is exact. Unless `largest_group`, a bound on the members of
-    one group, proves that a task can hold each group, groups are ranked in slices.
+    one group, proves that a task can hold each group, groups are ranked in slices. `max_rows` is a
+    known upper bound on all members; without it they are counted.
     """
     fits = largest_group <= limits.TASK_ROWS
+    if fits:
+        # A task holds its rows once for the sums, and once more for the ranking of each total.
+        held = (members.count() if max_rows is None else max_rows) * (len(totals) + 1)
+        members = spread(members, *by, tasks=ceil(held / limits.TASK_ROWS))
 
     def with_sums(rows: DataFrame, **terms: str) -> DataFrame:
         sums = {name: F.sum(F.expr(term)) for name, term in terms.items()}

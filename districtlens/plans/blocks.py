@@ -57,13 +57,17 @@ def block_votes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     held = _blocks_in(spark, data_dir, "vtd_shapes", ["fid", "cntyvtd"], "adults")
     blocks = held.groupBy("block_id", "statefp", "adults")
     blocks = materialize(with_vtd(blocks.agg(F.min_by("cntyvtd", "fid").alias("cntyvtd"))))
-    vtds, found = measured(blocks.groupBy(*VTD).count(), largest=F.max("count"))
+    vtds, sizes = measured(blocks.groupBy(*VTD).count(), largest=F.max("count"), all=F.sum("count"))
 
     contest = [*ELECTION, "cntyvtd"]
     votes = party_votes(top_races(load_table(spark, data_dir, "election_returns")), contest)
-    votes = materialize(votes.selectExpr("*", "total_votes - dem_votes - rep_votes AS other_votes"))
+    votes, found = measured(
+        votes.selectExpr("*", "total_votes - dem_votes - rep_votes AS other_votes"),
+        years=F.collect_set("election_year"),
+    )
     members = blocks.join(votes, VTD)
-    shares = apportion(members, contest, TALLIES, "adults", "block_id", found["largest"] or 0)
+    largest, max_rows = sizes["largest"] or 0, (sizes["all"] or 0) * len(found["years"])
+    shares = apportion(members, contest, TALLIES, "adults", "block_id", largest, max_rows)
     shares = shares.select("block_id", "election_year", *VTD, *TALLIES)
 
     unplaced = votes.join(vtds, VTD, "left_anti").groupBy(*ELECTION)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from districtlens import limits
 from districtlens.execution import broadcast_if_small, carried_over, fits_broadcast
+from districtlens.operators.apportion import apportion
 from districtlens.operators.borders import feature_contacts
 from districtlens.operators.coloring import greedy_colors
 from districtlens.operators.graph import connected_components, hop_counts
@@ -179,3 +180,12 @@ def test_possible_matches_miss_no_row_and_add_few(spark, monkeypatch):
     assert marked.columns == ["id", "maybe"] and marked.count() == 100_000
     assert marked.where("maybe AND id < 2000").count() == 2000
     assert marked.where("maybe AND id >= 2000").count() < 500
+
+
+def test_a_task_apportions_a_bounded_number_of_members(spark, monkeypatch):
+    monkeypatch.setattr(limits, "TASK_ROWS", 400)
+    members = spark.range(4000).selectExpr("id", "id div 4 AS g", "1 AS size", "6L AS votes")
+    shares = apportion(members, ["g"], ["votes"], "size", "id", 4)
+    rows = shares.select("id", "votes", F.spark_partition_id().alias("task")).toPandas()
+    assert rows.task.value_counts().max() <= 400
+    assert list(rows.sort_values("id").votes) == [2, 2, 1, 1] * 1000
