@@ -7,7 +7,10 @@ import pytest
 from districtlens import limits
 from districtlens.functions.crs import LCC, with_crs
 from districtlens.functions.geometry import SHAPE_TYPE
-from districtlens.operators.topology import arc_uses
+from districtlens.operators import ranking
+from districtlens.operators.simplify import simplify
+from districtlens.operators.topology import arc_uses, build_topology
+from districtlens.sources.topojson_writer import numbered_arcs
 from tests.support.tables import as_tuples, assert_rows
 from tests.support.world import square
 
@@ -38,3 +41,20 @@ def test_arcs_do_not_depend_on_which_maps_count_as_large(maps, monkeypatch, map_
     expected = as_tuples(uses())
     monkeypatch.setattr(limits, "MAP_POINTS", map_points)
     assert_rows(uses(), expected)
+
+
+def test_small_maps_are_ranked_in_one_pass_however_many_they_are(maps, monkeypatch, capsys):
+    layer = maps.selectExpr("*", "explode(sequence(1, 10)) AS edition")
+
+    def arcs():
+        topology = simplify(build_topology(layer, ["side", "edition"]), 0.5)
+        return numbered_arcs(topology).selectExpr("to_json(struct(*))")
+
+    expected = as_tuples(arcs())
+    monkeypatch.setattr(limits, "TASK_ROWS", 150)
+    monkeypatch.setattr(limits, "TASK_VALUES", 150)
+    monkeypatch.setattr(ranking, "_histogram", lambda *_: pytest.fail("ranked in several passes"))
+    ranked = arcs()
+    ranked.explain()
+    assert len(expected) > 150 and "_slice" not in capsys.readouterr().out
+    assert_rows(ranked, expected)
