@@ -8,9 +8,11 @@ from collections.abc import Callable
 from dataclasses import replace
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from districtlens import limits
+from districtlens.execution import session_settings, shuffle_partitions
 from districtlens.sources.stored import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -20,7 +22,13 @@ def upsert_into(
     changes: DataFrame, table: StoredTable, interval: str | None, finish: Step = lambda rows: rows
 ) -> StreamingQuery:
     """Keep a keyed table at the latest rows of a streaming aggregate, passed through `finish`."""
-    return _start(changes, "update", table, interval, lambda batch, _: table.upsert(finish(batch)))
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        table.upsert(finish(batch))
+
+    # A query keeps a copy of the settings that it was started with.
+    with session_settings(changes.sparkSession, _state_settings(changes.sparkSession)):
+        return _start(changes, "update", table, interval, upsert)
 
 
 def append_to(rows: DataFrame, table: StoredTable, interval: str | None) -> StreamingQuery:
@@ -62,6 +70,16 @@ def append_once(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id=batch_id)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings of a query with state. One that resumes keeps those of its checkpoint.
+
+    Every batch opens and commits a store per partition and step, however few rows it has. So the
+    partitions follow the cores, not the size of the session's largest shuffle.
+    """
+    enough = max(spark.sparkContext.defaultParallelism, limits.STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), enough))}
+
+
 def _start(
     rows: DataFrame,
     mode: str,

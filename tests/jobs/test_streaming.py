@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from districtlens import limits
 from districtlens.session import CLUSTER_SETTINGS
 from districtlens.sources.catalog import SCHEMAS
 from districtlens.sources.stored import Output, StoredTable
@@ -163,3 +164,13 @@ def test_a_batch_writes_one_file_to_each_partition(spark, deliver, output, out):
     table = live_map.properties_table(output)
     assert table.read().count() == 40
     assert len(files_below(f"{out}/properties", "*.parquet")) == len(table.folders())
+
+
+def test_state_is_not_split_as_finely_as_a_large_shuffle(spark, deliver, output, out, configure):
+    configure("spark.sql.shuffle.partitions", "60")
+    decision = (1, "0001", 2014, "1A", "Governor", "Candidate", "D", "set", 5, at(1))
+    deliver(recounts.follow_amendments, decision, table="return_amendments")
+    assert_rows(recounts.decisions_table(output).read().select("votes"), [(5,)])
+    stores = list(Path(out, "decisions/_checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == limits.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
