@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from districtlens import limits
-from districtlens.execution import session_settings, shuffle_partitions
+from districtlens.execution import on_cluster, session_settings, shuffle_partitions
+from districtlens.session import CLUSTER_SETTINGS, STATE_STORE
 from districtlens.sources.stored import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -74,10 +75,14 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     """The settings of a query with state. One that resumes keeps those of its checkpoint.
 
     Every batch opens and commits a store per partition and step, however few rows it has. So the
-    partitions follow the cores, not the size of the session's largest shuffle.
+    partitions follow the cores, not the size of the session's largest shuffle. State only grows, so
+    on a cluster it is kept on disk, unless the session names a store of its own.
     """
     enough = max(spark.sparkContext.defaultParallelism, limits.STATE_PARTITIONS)
-    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), enough))}
+    settings = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), enough))}
+    if on_cluster(spark) and not spark.conf.get(STATE_STORE, None):
+        settings |= {name: spark.conf.get(name, usual) for name, usual in CLUSTER_SETTINGS.items()}
+    return settings
 
 
 def _start(

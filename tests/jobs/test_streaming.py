@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from districtlens import limits
-from districtlens.session import CLUSTER_SETTINGS
+from districtlens.session import CLUSTER_SETTINGS, STATE_STORE
 from districtlens.sources.catalog import SCHEMAS
 from districtlens.sources.stored import Output, StoredTable
-from districtlens.streaming import lead_changes, live_map, live_results, progress, recounts
+from districtlens.streaming import lead_changes, live_map, live_results, progress, recounts, sinks
 from districtlens.streaming.feeds import arriving_files, catch_up, replay
 from tests.support.formats import files_below
 from tests.support.tables import assert_rows
@@ -174,3 +174,12 @@ def test_state_is_not_split_as_finely_as_a_large_shuffle(spark, deliver, output,
     stores = list(Path(out, "decisions/_checkpoint/state/0").glob("[0-9]*"))
     assert len(stores) == limits.STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+
+
+def test_any_cluster_session_keeps_its_state_off_the_heap(spark, deliver, output, out, monkeypatch):
+    monkeypatch.setattr(sinks, "on_cluster", lambda _: True)
+    for _ in range(2):
+        deliver(live_results.follow_results, report("D", 30, 10))
+    assert_rows(live_results.results_table(output).read().select("total_votes"), [(30,)])
+    assert "RocksDBStateStoreProvider" in Path(out, "results/_checkpoint/offsets/1").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
