@@ -5,7 +5,7 @@ travels once per cell, not once per partner. A pair is reported only by the cell
 lower left corner of its boxes' overlap (Dittrich and Seeger, 2000), so no pair is found twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from districtlens.execution import broadcast_if_small, measured, named, varying_
 from districtlens.functions.crs import IN_DEGREES, LCC, CoordinateSystemError, crs_of, with_crs
 from districtlens.functions.geometry import GEOM, bounds, point_count
 from districtlens.kernels.overlay import Outlines, compare, overlapping_boxes
-from districtlens.operators.grid import BASE, BOX, CELL, box_level, place
+from districtlens.operators.grid import BASE, BOX, CELL, box_level, cell_index, place
 
 AREAS = ("common_area", "left_area", "right_area")
 
@@ -32,7 +32,7 @@ _ROWS_AT_ONCE = 32
 
 def spatial_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Mapping[str, str],
     on: Sequence[str] = (),
     areas: bool = False,
     keep_shape: bool = False,
@@ -42,8 +42,13 @@ def spatial_join(
     Touching and containment count, lying inside a hole does not, and null shapes match nothing.
     The result has the attributes of both sides. `areas` adds the planar common_area, left_area and
     right_area, and `keep_shape` the left feature's whole shape.
+
+    To join a layer with itself, give as `right` the names that its attributes get on that side.
+    Each shape then travels once for both sides.
     """
     on = list(on)
+    if isinstance(right, Mapping):
+        return _self_join(left, right, on, areas, keep_shape)
     _require_comparable(left, right)
     left_boxes, right_boxes = _boxed(left, on, "left"), _boxed(right, on, "right")
     shapes = left_boxes.unionByName(right_boxes, allowMissingColumns=True)
@@ -141,10 +146,90 @@ def _in_blocks(placed: DataFrame, cell_key: list[str], max_cells: int, max_bytes
     )
 
 
+def _self_join(
+    layer: DataFrame, names: Mapping[str, str], on: list[str], areas: bool, keep_shape: bool
+) -> DataFrame:
+    _require_comparable(layer, layer)
+    shapes = _boxed(layer, on, "left")
+    shapes, found = measured(
+        shapes,
+        rows=F.count("*"),
+        key_bytes=varying_bytes(shapes, "level", *on),
+        levels=F.collect_set("level"),
+    )
+    max_cells, max_bytes = 4 * found["rows"], 4 * found["key_bytes"]
+    blocks = _in_shared_blocks(shapes, on, found["levels"], max_cells, max_bytes)
+
+    from_left, attributes = [*on, "left", *([GEOM] if keep_shape else [])], shapes.schema["left"]
+    fields = [shapes.schema[name] for name in from_left]
+    fields += [StructField("right", attributes.dataType)]
+    fields += [StructField(name, DoubleType()) for name in AREAS if areas]
+    block_key = [*on, *CELL, "left_block", "right_block"]
+    pairs = (
+        blocks.select(*block_key, "hosts", "as_left", "as_right", "left", GEOM, *BOX)
+        .groupBy(*block_key)
+        .applyInArrow(lambda block: _pairs_both_ways(block, from_left, areas), StructType(fields))
+    )
+    others = [F.col("right")[name].alias(names[name]) for name in attributes.dataType.names]
+    extra = [name for name in pairs.columns if name in (GEOM, *AREAS)]
+    joined = pairs.select(*on, "left.*", *others, *extra)
+    return with_crs(joined, crs_of(layer)) if keep_shape else joined
+
+
+def _in_shared_blocks(
+    shapes: DataFrame, on: list[str], levels: list[int], max_cells: int, max_bytes: int
+) -> DataFrame:
+    """Deal one layer into cells and blocks, where a row may serve both as_left and as_right.
+
+    A group that fits into one block needs no grid. Its shapes all host a single cell, named null.
+    """
+    cell_key = [*on, *CELL]
+    # A left shape visits its own level too, so it is already in the cells that it hosts.
+    placed = place(shapes, levels, levels).where("NOT left_hosts")
+    placed = placed.withColumn("hosts", F.expr("level = cell_level"))
+    loads = placed.groupBy(*cell_key).agg(
+        F.expr(f"ceil(sum(n_points) / {limits.JOIN_POINTS}) AS left_blocks"),
+        F.expr(f"ceil(sum(if(hosts, n_points, 0)) / {limits.JOIN_POINTS}) AS right_blocks"),
+    )
+    needs_grid = F.expr(f"sum(n_points) > {limits.JOIN_POINTS} AS needs_grid")
+    loads = loads.where("right_blocks > 0").join(shapes.groupBy(*on).agg(needs_grid), on or None)
+
+    in_corner = " AND ".join(f"cell_{axis} = {cell_index(f'min_{axis}')}" for axis in "xy")
+    own = "pmod(xxhash64(to_json(`left`)), {0}_blocks) AS own_{0}".format
+    lefts = "explode(if(hosts, sequence(0, left_blocks - 1), array(own_left)))"
+    rights = "explode(if(as_left, sequence(0, right_blocks - 1), array(own_right)))"
+    return (
+        placed.join(broadcast_if_small(loads, max_cells, max_bytes), cell_key)
+        .where(f"needs_grid OR (hosts AND {in_corner})")
+        .withColumns({name: F.expr(f"if(needs_grid, {name}, NULL)") for name in CELL})
+        .selectExpr("*", own("left"), own("right"))
+        .selectExpr("*", f"{lefts} AS left_block")
+        .selectExpr("*", "left_block = own_left AS as_left")
+        .selectExpr("*", f"{rights} AS right_block")
+        .selectExpr("*", "hosts AND right_block = own_right AS as_right")
+    )
+
+
+def _pairs_both_ways(block: pa.Table, from_left: list[str], areas: bool) -> pa.Table:
+    """Pair all shapes of a shared block with its hosts, and the hosts with the guests."""
+    block = block.append_column("right", block["left"])
+
+    def pairs(left: pa.Table, right: pa.Table) -> pa.Table:
+        both = pa.concat_tables([left, right])
+        is_left = pa.array(np.arange(len(both)) < len(left))
+        return _pairs_in_block(both.append_column("is_left", is_left), from_left, areas)
+
+    hosts, guests = block.filter(block["as_right"]), block.filter(pc.invert(block["hosts"]))
+    found = pairs(block.filter(block["as_left"]), hosts)
+    return pa.concat_tables([found, pairs(hosts, guests)]) if len(guests) else found
+
+
 def _pairs_in_block(block: pa.Table, from_left: list[str], areas: bool) -> pa.Table:
     level, *cell = (block[name][0].as_py() for name in ("cell_level", "cell_x", "cell_y"))
 
     def owned(a_boxes: np.ndarray, b_boxes: np.ndarray) -> np.ndarray:
+        if level is None:
+            return np.ones(a_boxes.shape[1], bool)
         corner = np.maximum(a_boxes[:2], b_boxes[:2])
         return (np.floor(corner.T / float(BASE) ** level) == cell).all(axis=1)
 

@@ -10,6 +10,7 @@ from districtlens.execution import materialize, side_by_side
 from districtlens.functions.geometry import GEOM, area, fingerprint, polygon_areas
 from districtlens.kernels.coverage import uncovered_area
 from districtlens.kernels.overlay import Outlines
+from districtlens.operators.lookup import with_possible_match
 from districtlens.operators.spatial_join import spatial_join
 from districtlens.plans.defaults import TOUCHING_M2
 from districtlens.sources.catalog import load_spread, load_table
@@ -56,7 +57,7 @@ def plan_coverage_audit(
 
 def _overlaps(plans: DataFrame) -> DataFrame:
     """The features of a plan that have any area in common, each pair in both orders."""
-    others = plans.withColumnsRenamed({"fid": "other_fid", "district": "other_district"})
+    others = {"fid": "other_fid", "district": "other_district"}
     pairs = spatial_join(plans, others, AUDITED, areas=True).drop("left_area", "right_area")
     pairs = pairs.where("fid != other_fid AND common_area > 0")
     return materialize(pairs.withColumnRenamed("common_area", "area_m2"))
@@ -93,15 +94,35 @@ def _gaps(
         shapes = ((lands[n : n + 1], covers[n].values) for n in range(len(lands)))
         return pa.array([uncovered_area(*map(Outlines, pair)) for pair in shapes], pa.float64())
 
-    involved = parts.join(cases.where("tangled"), case, "left_semi")
-    shapes = plans.join(involved.select(*feature).distinct(), feature)
-    originals = shapes.groupBy(*AUDITED, fingerprint()).agg(F.min("fid").alias("fid"))
-    covers = shapes.join(originals, feature, "left_semi").join(involved, feature).groupBy(*case)
-    covers = covers.agg(F.collect_list(GEOM).alias("covers"))
-    tangled = covers.join(counties, ["statefp", "county"]).select(*case, uncovered(GEOM, "covers"))
+    involved = parts.join(cases.where("tangled"), case, "left_semi").select(*case, "fid")
+    tangled = _with_covers(counties, plans, materialize(involved))
+    tangled = tangled.select(*case, uncovered(GEOM, "covers"))
     return plain.union(tangled).toDF(*AUDITED, "fid", "area_m2")
 
 
+def _with_covers(counties: DataFrame, plans: DataFrame, involved: DataFrame) -> DataFrame:
+    """Per plan, each `involved` county with covers, the distinct shapes of its features.
+
+    Which shapes go where is settled on keys and digests, so that only those needed are shuffled.
+    """
+    feature, case = [*AUDITED, "fid"], [*AUDITED, "county"]
+    digest = F.xxhash64(*feature)
+    shapes = with_possible_match(plans, "wanted", digest, involved.select(digest)).where("wanted")
+    outlines = shapes.select(*feature, fingerprint().alias("outline"))
+    outlines = outlines.join(involved, feature, "left_semi")
+    originals = outlines.groupBy(*AUDITED, "outline").agg(F.min("fid").alias("fid"))
+    covers = shapes.join(involved.join(originals, feature, "left_semi"), feature)
+    lands = counties.join(involved.select(*case).distinct(), ["statefp", "county"])
+    return (
+        covers.selectExpr(*case, f"{GEOM} AS cover")
+        .unionByName(lands.select(*case, GEOM), allowMissingColumns=True)
+        .groupBy(*case)
+        .agg(F.collect_list(GEOM).alias("lands"), F.collect_list("cover").alias("covers"))
+        .where("size(covers) > 0")
+        .select(*case, F.explode("lands").alias(GEOM), "covers")
+    )
+
+
 def _broken(plans: DataFrame) -> DataFrame:
     pieces = plans.where(f"size({GEOM}) > 1").withColumn("areas", F.sort_array(polygon_areas()))
     return pieces.selectExpr(
