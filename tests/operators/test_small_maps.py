@@ -1,15 +1,19 @@
 """Many small maps are worked on map by map, with the results that large ones would get."""
 
+import random
+import re
 from itertools import product
 
 import pytest
 
 from districtlens import limits
+from districtlens.execution import measured
 from districtlens.functions.crs import LCC, with_crs
 from districtlens.functions.geometry import SHAPE_TYPE
 from districtlens.operators import ranking
 from districtlens.operators.simplify import simplify
-from districtlens.operators.topology import arc_uses, build_topology
+from districtlens.operators.topology import arc_uses, build_topology, distinct_arcs
+from districtlens.plans.election_maps import all_race_maps
 from districtlens.sources.topojson_writer import numbered_arcs
 from tests.support.tables import as_tuples, assert_rows
 from tests.support.world import square
@@ -58,3 +62,49 @@ def test_small_maps_are_ranked_in_one_pass_however_many_they_are(maps, monkeypat
     ranked.explain()
     assert len(expected) > 150 and "_slice" not in capsys.readouterr().out
     assert_rows(ranked, expected)
+
+
+def shuffled_columns(plan):
+    """The names of the columns that enter any shuffle of a formatted plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
+def test_the_distinct_arcs_of_small_maps_take_no_shuffle(maps, capsys):
+    build_topology(maps, ["side"]).arcs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("map_points", [60, 1000])
+def test_arcs_counted_in_their_map_are_those_found_by_grouping(maps, monkeypatch, map_points):
+    # Made-up scribbles that touch themselves, double back, are single points or are empty.
+    chance, lattice = random.Random(1), list(product((0.0, 1.0, 2.0), repeat=2))
+    lines = [chance.choices(lattice, k=chance.randrange(7)) for _ in range(600)]
+    rows = [(5 + n // 3, n, [[line + line[:1]]]) for n, line in enumerate(lines)]
+    rows += [*rows[::5], (None, 1, [[square(0, 0, 1)]]), (1, None, [[square(0, 0, 1)]])]
+    layer = with_crs(maps.union(maps.sparkSession.createDataFrame(rows, maps.schema)), LCC)
+    monkeypatch.setattr(limits, "MAP_POINTS", map_points)
+
+    uses, topology = arc_uses(layer, ["side"]), build_topology(layer, ["side"])
+    summary = ("hex(arc_id)", "side", "n_uses")
+    expected = as_tuples(distinct_arcs(uses, ["side"]).selectExpr(*summary))
+    assert_rows(topology.arcs.selectExpr(*summary), expected)
+    assert topology.arcs.join(uses, ["arc_id", "side", "points"], "left_anti").isEmpty()
+    assert topology.refs.columns == uses.drop("points").columns
+
+
+def test_arcs_are_numbered_for_their_rings_without_their_points(maps, capsys):
+    numbered_arcs(build_topology(maps, ["side"])).select("arc_no", "sweep").explain("formatted")
+    assert shuffled_columns(capsys.readouterr().out) == {"arc_id", "side", "sweep"}
+
+
+def test_race_maps_are_sized_without_their_shapes(spark, world, configure, monkeypatch, capsys):
+    def explained(df, **metrics):
+        df.explain("formatted")
+        return measured(df, **metrics)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("districtlens.operators.topology.measured", explained)
+    all_race_maps(spark, world.path)
+    columns = shuffled_columns(capsys.readouterr().out)
+    assert "cntyvtd" in columns and "geom" not in columns
