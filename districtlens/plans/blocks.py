block_assignment: expand blocks into plan rows and text after shuffling

Symptom: The block lists wrote and read 37 MB of shuffle for 2 MB of input.
Evidence: Choosing districts shuffled two rows per block and plan (902,475 rows, 7.2 MB). The CSV export shuffled each row as a finished line plus a text sort key (6.8 MB). The spatial join took 21.5 MB.
Fix: A block is grouped with its districts of all plans and gets its row per plan afterwards. The export shuffles typed rows and makes the lines after sorting, in tasks of about 100,000 rows so that smaller rows do not crowd into fewer tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1505 -> 1600 s, shuffle 3.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 7325 -> 5821 s, shuffle 20.01 -> 13.90 GB, spill 2.23 -> 2.06 GB, read 2.11 -> 2.11 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1625 -> 1505 s, shuffle 3.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -31,11 +31,15 @@ def block_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     output = Output(spark, out_dir)
     held = _blocks_in(spark, data_dir, "district_plans", ["plan_year", "district"])
     listed = load_table(spark, data_dir, "census_blocks").select("block_id", "statefp")
-    listed = listed.join(load_plan_terms(spark, data_dir), "statefp").select("block_id", *PLAN)
+    held = held.selectExpr("block_id", "statefp", "struct(plan_year, district) AS holder")
+    district = "array_min(filter(holders, holder -> holder.plan_year <=> plan_year).district)"
+    # A block is shuffled with its districts of all plans, and only then gets a row for each plan.
     assigned = materialize(
         listed.unionByName(held, allowMissingColumns=True)
-        .groupBy("block_id", "plan_year", "statefp")
-        .agg(F.min("district").alias("district"))
+        .groupBy("block_id", "statefp")
+        .agg(F.collect_set("holder").alias("holders"))
+        .join(load_plan_terms(spark, data_dir), "statefp")
+        .selectExpr("block_id", "plan_year", "statefp", f"{district} AS district")
     )
     unassigned = assigned.where("district IS NULL").drop("district")
     side_by_side(

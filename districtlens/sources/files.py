@@ -94,18 +94,28 @@ def write_files(
     folder: str,
     blanks: Mapping[str, bytes] | None = None,
     max_rows: int | None = None,
+    order: Sequence[Column] | None = None,
+    data: Column | None = None,
+    tasks: int | None = None,
 ) -> WrittenFiles:
     """Write files from rows of file (a path below `folder`) and data (bytes or text).
 
     The other columns order the fragments within their file. No file appears before all pieces of
     all files are written, each appears whole, and it replaces an earlier file of its name.
     If `max_rows` proves that no file has many fragments, files are not cut into pieces.
+
+    Rows that are smaller than their text are best shuffled as they are. For those, give their
+    `order` and their `data` as expressions instead of columns, and the number of `tasks` that sort
+    them: Spark goes by shuffled bytes, and would give each task too many such rows.
     """
-    order = ["file", *(name for name in fragments.columns if name not in ("file", "data"))]
+    others = [name for name in fragments.columns if name not in ("file", "data")]
+    order = ["file", *(others if order is None else order)]
+    data = (F.col("data") if data is None else data).cast("binary").alias("data")
     small = max_rows is not None and max_rows <= limits.FILE_ROWS
-    dealt = fragments.repartition("file") if small else fragments.repartitionByRange(*order)
+    ranges = [tasks, *order] if tasks else order
+    dealt = fragments.repartition("file") if small else fragments.repartitionByRange(*ranges)
     with staging_folder(folder) as staging:
-        ordered = dealt.sortWithinPartitions(*order).selectExpr("file", "binary(data) AS data")
+        ordered = dealt.sortWithinPartitions(*order).select("file", data)
         pieces = ordered.mapInArrow(
             partial(_write_pieces, staging), "file string, place bigint, piece string"
         )
