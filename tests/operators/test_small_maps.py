@@ -71,7 +71,8 @@ def shuffled_columns(plan):
 
 
 def test_the_distinct_arcs_of_small_maps_take_no_shuffle(maps, capsys):
-    build_topology(maps, ["side"]).arcs.explain()
+    layer = maps.selectExpr("*", "explode(sequence(1, 10)) AS edition")
+    build_topology(layer, ["side", "edition"]).arcs.explain()
     assert "Exchange" not in capsys.readouterr().out
 
 
@@ -94,8 +95,10 @@ def test_arcs_counted_in_their_map_are_those_found_by_grouping(maps, monkeypatch
 
 
 def test_arcs_are_numbered_for_their_rings_without_their_points(maps, capsys):
-    numbered_arcs(build_topology(maps, ["side"])).select("arc_no", "sweep").explain("formatted")
-    assert shuffled_columns(capsys.readouterr().out) == {"arc_id", "side", "sweep"}
+    layer = maps.selectExpr("*", "explode(sequence(1, 10)) AS edition")
+    arcs = numbered_arcs(build_topology(layer, ["side", "edition"]))
+    arcs.select("arc_no", "sweep").explain("formatted")
+    assert shuffled_columns(capsys.readouterr().out) == {"arc_id", "side", "edition", "sweep"}
 
 
 def test_race_maps_are_sized_without_their_shapes(spark, world, configure, monkeypatch, capsys):
